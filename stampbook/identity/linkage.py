@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stampbook.functions.contact import phone_number
 from stampbook.identity.households import residences
-from stampbook.identity.match_model import COMBINATIONS, FIELDS, fields_of, match_probabilities
+from stampbook.identity.match_model import COMBINATIONS, FIELDS, match_probabilities
 from stampbook.operators.components import connected_components
 from stampbook.operators.joins import salted_join
 from stampbook.operators.near_texts import near_texts
@@ -22,6 +22,7 @@ from stampbook.storage.scratch import materialize
 
 MERGE_FROM = 0.5
 REPORT_FROM = 0.001
+DOUBT_PER_RECORD = 10.0
 
 # What a merged record holds. Each is a struct that begins with its date or document id, so the
 # greatest among a person's records is the newest.
@@ -152,13 +153,13 @@ def _keyed(records: DataFrame, masks: Iterable[int]) -> DataFrame:
 def _links(records: DataFrame) -> DataFrame:
     """For each record and key it shares: the first `other` record with it, and the `probability`.
 
-    A key that n records share, such as a shop's own address and phone, says less about any two of
-    them, so the odds are divided by n - 1 squared.
+    Few people register many times, so a key that many records share is more likely a shop's own
+    address and phone. Each record beyond two divides the odds by `DOUBT_PER_RECORD`.
     """
     learned = match_probabilities(agreeing_pairs(records))
     keyed = _keyed(records, [mask for mask, chance in learned.items() if chance >= REPORT_FROM])
     chance = F.lit(list(learned.values()))[F.col("mask")]
-    doubt = F.greatest(1 - chance, F.lit(REPORT_FROM)) * F.pow(F.col("size") - 1, 2)
+    doubt = F.greatest(1 - chance, F.lit(REPORT_FROM)) * F.pow(DOUBT_PER_RECORD, F.col("size") - 2)
     shared = (
         keyed.groupBy("mask", "key")
         .agg(F.min("cnsm_id").alias("other"), F.count("*").alias("size"))

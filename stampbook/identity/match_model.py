@@ -22,10 +22,6 @@ ITERATIONS = 200
 COMBINATIONS = (np.arange(2 ** len(FIELDS))[:, None] >> np.arange(len(FIELDS))) & 1
 
 
-def fields_of(mask: int) -> list[str]:
-    return [name for name, held in zip(FIELDS, COMBINATIONS[mask], strict=True) if held]
-
-
 def exact_patterns(at_least: Mapping[int, int]) -> list[int]:
     """The pairs that agree on exactly each combination, from those that agree on at least it."""
     pairs = [at_least.get(mask, 0) for mask in range(len(COMBINATIONS))]

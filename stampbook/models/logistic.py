@@ -18,6 +18,6 @@ def with_probability(cases: DataFrame, examples: DataFrame, encoder: Transformer
     )
     padded = examples.unionByName(both_labels, allowMissingColumns=True).fillna(0)
     training = encoder.transform(padded).withColumn("label", F.col("label").cast("double"))
-    model = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4).fit(training)
+    model = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-3).fit(training)
     scored = model.transform(encoder.transform(cases))
     return scored.select(*cases.columns, vector_to_array("probability")[1].alias("probability"))

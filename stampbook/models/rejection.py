@@ -13,7 +13,7 @@ from stampbook.operators.joins import salted_join
 from stampbook.snapshot import LOAD_DAY, Snapshot
 from stampbook.storage.scratch import materialize
 
-FEATURES = ("system", "items", "points", "has_device", "card_record")
+FEATURES = ("system", "has_products", "items", "points", "has_device", "card_record")
 
 # A card's own verdicts are added to these, so that a few of them change its record little.
 PRIOR_REJECTED, PRIOR_APPROVED = 1, 9
@@ -23,7 +23,7 @@ def rejection_chances(receipts: DataFrame, known_until: date) -> DataFrame:
     """Each distinct approved or rejected receipt after `known_until`, with its predicted chance.
 
     Only verdicts up to that date are learned from, and the message code, which comes with the
-    verdict, is no feature. All features are categories, so the model is trained on one weighted
+    verdict, is no feature. Features take few values, so the model is trained on one weighted
     row per combination of them, however many receipts there are.
     """
     decided = receipts.where(F.col("receipt_status").isin("APPROVED", "REJECTED")).distinct()
@@ -35,6 +35,7 @@ def rejection_chances(receipts: DataFrame, known_until: date) -> DataFrame:
         rejected.alias("rejected"),
         F.when(F.col("ins_dt") <= F.lit(known_until), rejected).alias("label"),
         F.coalesce(F.lower(F.substring_index("mobile_os", "-", 1)), F.lit("none")).alias("system"),
+        F.col("products").isNotNull().alias("has_products"),
         _magnitude(item_count()).alias("items"),
         _magnitude(to_integer("base_point_value")).alias("points"),
         F.col("mobile_uid").isNotNull().alias("has_device"),
@@ -43,7 +44,7 @@ def rejection_chances(receipts: DataFrame, known_until: date) -> DataFrame:
 
     known = F.col("label").isNotNull()
     examples = described.where(known).groupBy("label", *FEATURES).agg(F.count("*").alias("weight"))
-    encoder = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=4096)
+    encoder = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=1024)
     scored = with_probability(described.where(~known), materialize(examples, "examples"), encoder)
     return scored.select("sblp_transaction_id", "loyalty_id", "ins_dt", "rejected", "probability")
 
@@ -56,19 +57,19 @@ def receipt_rejection_model(
 
 
 def _magnitude(amount: Column) -> Column:
-    """A positive amount in steps of half a doubling; `none` for anything else."""
-    step = F.when(amount > 0, F.floor(2 * F.log2(amount)))
-    return F.coalesce(step.cast("string"), F.lit("none"))
+    """The logarithm of a positive amount, in steps of half a doubling; 0 for anything else."""
+    return F.when(amount > 0, F.floor(2 * F.log2(amount))).otherwise(0)
 
 
 def _with_card_record(described: DataFrame) -> DataFrame:
-    """Add the odds of rejection among the card's known verdicts of earlier load dates."""
+    """Add how much the card's known verdicts of earlier load dates raise the odds of rejection."""
     card_day = ["loyalty_id", "ins_dt"]
     days = described.groupBy(card_day).agg(
         F.count_if("label").alias("bad"), F.count_if(~F.col("label")).alias("good")
     )
     so_far = Window.partitionBy("loyalty_id").orderBy("ins_dt")
     bad, good = (F.sum(name).over(so_far) - F.col(name) for name in ("bad", "good"))
-    odds = (bad + PRIOR_REJECTED) / (good + PRIOR_APPROVED)
+    odds = (bad / PRIOR_REJECTED + 1) / (good / PRIOR_APPROVED + 1)
     records = days.select(*card_day, _magnitude(odds).alias("card_record"))
-    return salted_join(described, records, card_day, "left", spread_by="sblp_transaction_id")
+    joined = salted_join(described, records, card_day, "left", spread_by="sblp_transaction_id")
+    return joined.fillna({"card_record": 0})

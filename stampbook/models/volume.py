@@ -49,7 +49,12 @@ def forecast_volumes(volumes: DataFrame, start: date, days: int = FORECAST_DAYS)
         .where("has_past")
     )
     seen, even = F.sum(weight * actual).over(weekday), F.sum(weight).over(weekday) * F.col("usual")
-    series = series.withColumns({"pattern": (seen + 1) / (even + 1), "centred": time - mean(time)})
+    # A quiet weekday says less about the level than a busy one, and a closed one says nothing.
+    series = (
+        series.withColumn("pattern", (seen + 1) / (even + 1))
+        .withColumn("weight", weight * F.col("pattern"))
+        .withColumn("centred", time - mean(time))
+    )
     level, centred = actual / F.col("pattern"), F.col("centred")
     # A history of few weeks says little about a trend; the added term then holds the slope back.
     slope = mean(centred * level) / (mean(centred * centred) + 7**2)

@@ -9,6 +9,8 @@ from stampbook.session import shuffle_partitions
 
 PROBE_FRACTION = 0.01
 MAX_HOT_KEYS = 1000
+# Salts are hashed to tasks, so it takes many per task for all tasks to get about as much.
+SALTS_PER_TASK = 32
 _LEFT_PRESERVING = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -29,10 +31,11 @@ def salted_join(
         raise ValueError(f"A salted join is one of {_LEFT_PRESERVING}, not {how!r}.")
     if rows.select(*on).dtypes != lookup.select(*on).dtypes:
         raise ValueError(f"Both sides of a salted join need the same types in {list(on)}.")
-    salts = shuffle_partitions(rows.sparkSession)
-    hot = hot_key_hashes(rows, on, share=0.5 / salts)
+    tasks = shuffle_partitions(rows.sparkSession)
+    hot = hot_key_hashes(rows, on, share=0.5 / tasks)
     if not hot:
         return rows.join(lookup, list(on), how)
+    salts = tasks * SALTS_PER_TASK
     is_hot = F.xxhash64(*on).isin([F.lit(key).cast("bigint") for key in hot])
     one_salt = F.pmod(F.hash(spread_by, F.spark_partition_id()), F.lit(salts))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))

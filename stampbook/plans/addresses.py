@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stampbook import sql_fragments as sql
 from stampbook.snapshot import Snapshot
 from stampbook.sources.documents import DocumentCollection
 from stampbook.sources.lines import restore_files
@@ -16,15 +17,14 @@ DOCUMENT_SCHEMA = "consumer_id string, state string, city string, street string,
 
 
 def read_address_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One nested row per line that is not blank; a line that is no JSON gives a row of nulls.
+    """One nested row per object, alone on its line or in an array; a broken line gives nulls.
 
     The declared schema saves a pass over the files, and reads a phone number as text even where
     it is written as a number.
     """
     schema = f"{ADDRESS_FILE_SCHEMA}, unread string"
-    rows = spark.read.json(
-        folder, schema, recursiveFileLookup=True, columnNameOfCorruptRecord="unread"
-    )
+    reader = spark.read.options(recursiveFileLookup=True, allowSingleQuotes=False)
+    rows = reader.json(folder, schema, columnNameOfCorruptRecord="unread")
     # Spark keeps the first fields of some cut-off lines and not of others; none should count.
     is_json = F.col("unread").isNull() | F.json_object_keys("unread").isNotNull()
     fields = rows.drop("unread").columns
@@ -59,14 +59,15 @@ def append_address_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.read(spark)
 
 
-APPENDED_ADDRESSES_SQL = """
+APPENDED_ADDRESSES_SQL = f"""
 SELECT consumer_id, state, city, street, mobile_no FROM address_documents
 UNION ALL
 SELECT document ->> '$.consumer_id', document ->> '$.address.state', document ->> '$.address.city',
        document ->> '$.address.street', document ->> '$."mobile-no"'
 FROM (
-    SELECT CASE WHEN json_valid(line_text) THEN line_text END AS document
-    FROM address_json_lines
+    SELECT {sql.json_object("entry")} AS document
+    FROM address_json_lines,
+         unnest(CASE WHEN line_text LIKE '[%]' THEN line_text ->> '$[*]' ELSE [line_text] END) t(entry)
     WHERE NOT regexp_full_match(line_text, '[[:space:]]*')
 )
 """

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stampbook import sql_fragments as sql
 from stampbook.feeds import ADDRESSES
 from stampbook.functions.json_fields import field, json_type, nested_fields, object_fields, untagged
 from stampbook.plans.addresses import work_collection
@@ -94,11 +95,7 @@ def _parse(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("address", nested_fields(field(F.col("fields"), "address")))
 
 
-_OBJECTS = """
-    SELECT *, CASE WHEN NOT json_valid(line_text) THEN NULL
-                   WHEN json_type(line_text) = 'OBJECT' THEN line_text END AS document
-    FROM address_json_lines
-"""
+_OBJECTS = f"SELECT *, {sql.json_object('line_text')} AS document FROM address_json_lines"
 
 FAULTY_ADDRESS_LINES_SQL = f"""
 SELECT file_name, line_no,

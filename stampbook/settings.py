@@ -85,12 +85,15 @@ def read_settings(
     *files: str | Path,
     credentials: str | Path | None = None,
     variables: Mapping[str, object] | None = None,
+    feeds: Sequence[str] | None = None,
+    targets: Sequence[str] | None = None,
 ) -> Settings:
     """Read TOML files on top of the built-in star schema; later files add to or replace earlier.
 
     `${name}` in a path or option is filled from `variables`. A feed or the warehouse may name a
     section of the separate `credentials` file, whose entries join its options. Passwords in the
-    configuration itself are refused, so that it can be kept under version control.
+    configuration itself are refused, so that it can be kept under version control. `feeds` and
+    `targets` take the place of the configured `feed_list` and `target_list`.
     """
     merged: dict = {"feeds": {}, "targets": {}}
     for file in (PLANS / "star_schema.toml", *map(Path, files)):
@@ -111,7 +114,7 @@ def read_settings(
         feeds={name: _source(name, feed, secrets) for name, feed in places["feeds"].items()},
         targets={name: _target(name, merged["targets"]) for name in merged["targets"]},
     )
-    return settings.only(merged.get("feed_list"), merged.get("target_list"))
+    return settings.only(feeds or merged.get("feed_list"), targets or merged.get("target_list"))
 
 
 def _read_layer(file: Path) -> dict:

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
 
-# The CSV writer starts every part with a header; these options make it leave the text alone.
+# The CSV writer starts every part with a header. With no special character that a line can hold,
+# it leaves the text alone.
 _VERBATIM = {
     "sep": "\n",
-    "quote": "",
+    "comment": "\n",
+    "quote": "\n",
     "escapeQuotes": False,
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
@@ -41,7 +43,8 @@ def restore_files(lines: DataFrame, folder: str, header: str | None = None) -> N
     """Add the files that a table of lines holds to a landing folder, to be ingested again.
 
     Each file becomes a folder `file_name=NAME` of parts, so that no task has to write a large file
-    alone. If the files have a header, every part starts with `header` in place of line 1.
+    alone. If the files have a header, every part starts with `header` in place of line 1. Empty
+    lines, which no reader uses, are left out.
     """
     body = lines.where(F.col("line_no") != 1) if header else lines
     text = body.select("file_name", F.col("line_text").alias(header or "line_text"))

@@ -24,6 +24,13 @@ def iso_date(text: str) -> str:
     return f"CASE WHEN {written} THEN TRY_CAST({text} AS DATE) END"
 
 
+def json_object(text: str) -> str:
+    """The text if it is a JSON object; DuckDB alone would allow trailing commas and NaN."""
+    bare = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '0', 'g')"""
+    lax = rf"regexp_matches({bare}, '(?i),\s*[]}}]|nan|inf')"
+    return rf"CASE WHEN json_valid({text}) AND {text} ~ '(?s)\s*[{{].*' AND NOT {lax} THEN {text} END"
+
+
 def content_key(*columns: str) -> str:
     framed = [f"coalesce(strlen({each}::TEXT) || ':' || {each}::TEXT, '-')" for each in columns]
     return f"left(sha256({' || '.join(framed)}), 32)"

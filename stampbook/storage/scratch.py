@@ -2,6 +2,8 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +43,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(table)
 
 
-def remove_work_folders() -> None:
-    """Remove the work folders that this process made, once no result depends on them."""
-    while _work_folders:
-        _work_folders.pop().remove()
+@contextmanager
+def removing_work_folders() -> Iterator[None]:
+    """On leaving the block, remove the work folders made in it; use or save results before that."""
+    earlier = len(_work_folders)
+    try:
+        yield
+    finally:
+        while len(_work_folders) > earlier:
+            _work_folders.pop().remove()
