@@ -2,18 +2,16 @@
 
 from datetime import date
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stampbook import sql_fragments as sql
 from stampbook.feeds import loaded_on
 from stampbook.functions.receipts import product_entries, receipt_txn_id
+from stampbook.operators.item_sets import frequent_sets
 from stampbook.operators.joins import salted_join
-from stampbook.session import shuffle_partitions
 from stampbook.snapshot import LOAD_DAY, Snapshot
 from stampbook.star.dimensions import countries_by, registration_dim
-from stampbook.storage.scratch import materialize
 
 MIN_BASKETS = 10
 ONE_BASKET_IN = 500
@@ -49,34 +47,23 @@ def products_bought_together(
     """Every set of two or more products that enough baskets contain, with support and lift.
 
     A basket holds the products on all receipts of one transaction. A set must be in `min_baskets`
-    of them and in one of every `one_in`. Parallel FP-growth finds the sets without listing the
-    combinations within any basket.
+    of them and in one of every `one_in`.
     """
-    listed = receipts.select(receipt_txn_id().alias("txn_id"), "products").select(
-        "txn_id", F.explode(product_entries()).alias("product")
-    )
-    # A basket is a set, so it cannot outgrow the product range however often an id repeats.
-    baskets = listed.dropna().groupBy("txn_id").agg(F.collect_set("product").alias("items"))
-    baskets = materialize(baskets.select("items"), "baskets")
-    total = max(baskets.count(), 1)
-    needed = max(min_baskets, -(-total // one_in))
-    miner = FPGrowth(
-        minSupport=min((needed - 0.5) / total, 1.0),
-        numPartitions=shuffle_partitions(receipts.sparkSession),
-    )
-    enough = baskets.where(F.lit(total >= needed))
-    frequent = materialize(miner.fit(enough).freqItemsets, "product-sets")
+    scans = receipts.select(receipt_txn_id().alias("basket"), "products").dropna()
+    total = scans.where(F.btrim("products", F.lit(", ")) != "").select("basket").distinct().count()
+    listed = scans.select("basket", F.explode(product_entries()).alias("item"))
+    frequent = frequent_sets(listed, needed=max(min_baskets, -(-total // one_in)))
 
+    support = F.try_divide("baskets", F.lit(total))
     singles = frequent.where(F.size("items") == 1).select(
-        F.col("items")[0].alias("product"), (F.col("freq") / total).alias("own_support")
+        F.col("items")[0].alias("product"), support.alias("own_support")
     )
     members = frequent.where(F.size("items") > 1).select(
-        F.array_join(F.sort_array("items"), ",").alias("product_set"),
+        F.array_join("items", ",").alias("product_set"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
+        "baskets",
         F.explode("items").alias("product"),
     )
-    support = F.col("baskets") / total
     return (
         members.join(singles, "product")
         .groupBy("product_set", "set_size", "baskets")

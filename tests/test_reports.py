@@ -66,17 +66,28 @@ def test_quiet_days_use_up_the_rolling_windows():
 
 def test_a_set_needs_its_baskets_exactly_and_may_span_receipts():
     scans = [receipt(str(n), products=part) for n in range(10) for part in ("a,b,a", "c")]
-    scans += [receipt(str(n), products="x,y") for n in range(10, 19)] + [receipt("19", products="x")]
+    scans += [receipt(str(n), products="x,y") for n in range(10, 19)]
+    scans += [receipt("19", products="x")]
     assert bag(products_bought_together(receipts(*scans)), "product_set", "baskets", "lift") == bag(
         [("a,b", 10, 2.0), ("a,c", 10, 2.0), ("b,c", 10, 2.0), ("a,b,c", 10, 4.0)]
     )
 
 
+def test_one_basket_may_hold_every_frequent_product():
+    products = [f"p{n:04}" for n in range(1500)]
+    scans = [receipt(str(n), products=product) for n, product in enumerate(products)]
+    scans += [receipt("-1", products=",".join(products)), receipt("-2", products="p1499,p0000")]
+    together = products_bought_together(receipts(*scans), min_baskets=2, one_in=10_000)
+    assert listed(together, "product_set", "baskets") == [("p0000,p1499", 2)]
+
+
 def test_devices_count_once_across_cards_even_beside_a_card_that_everyone_holds():
     holders = [registration(f"C{n}", "GUEST") for n in range(20_000)] + [registration("C0", "own")]
     scans = [receipt("1", "GUEST", device=f"d{n}") for n in range(20_000)]
     scans += [receipt("1", "own", device=device) for device in ("d1", "private", None)]
-    profiles = consumer_profiles(registrations(*holders), addresses(), transactions(), receipts(*scans))
+    profiles = consumer_profiles(
+        registrations(*holders), addresses(), transactions(), receipts(*scans)
+    )
     assert bag(profiles, "cards", "devices") == {(1, 20_000): 19_999, (2, 20_001): 1}
 
 
@@ -89,7 +100,8 @@ def assert_members_are_close(estimated, exact):
 def test_estimated_members_are_close_to_the_exact_counts(spark, snapshot):
     exact = """
         WITH active AS (
-            SELECT internal_member_id AS member, date_trunc('month', activity_timestamp)::DATE AS month
+            SELECT internal_member_id AS member,
+                   date_trunc('month', activity_timestamp)::DATE AS month
             FROM staged_transactions WHERE member NOTNULL AND activity_timestamp NOTNULL
         )
         SELECT month, count(*), count(DISTINCT member),
