@@ -33,7 +33,8 @@ LEVELS_PER_UNIT = 20
 def member_traits(transactions: DataFrame, receipts: DataFrame) -> DataFrame:
     """The number of transactions and the `TRAITS` of each member seen in either feed."""
     traits = _spending_traits(transactions).join(_device_traits(receipts), "member", "full")
-    return traits.fillna(0).select(F.col("member").alias("internal_member_id"), "transactions", *TRAITS)
+    member = F.col("member").alias("internal_member_id")
+    return traits.fillna(0).select(member, "transactions", *TRAITS)
 
 
 def anomaly_scores(transactions: DataFrame, receipts: DataFrame) -> DataFrame:

@@ -30,10 +30,9 @@ def distance_to_flagged(receipts: DataFrame) -> DataFrame:
     while not rings[-1].isEmpty():
         rings.append(materialize(_next_ring(links, rings), "ring"))
     numbered = [
-        ring.select("loyalty_id", F.lit(hops).alias("hops"), F.col("nearest").alias("nearest_flagged"))
-        for hops, ring in enumerate(rings)
+        ring.select("loyalty_id", F.lit(hops), "nearest") for hops, ring in enumerate(rings)
     ]
-    return reduce(DataFrame.union, numbered)
+    return reduce(DataFrame.union, numbered).toDF("loyalty_id", "hops", "nearest_flagged")
 
 
 def flagged_account_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +51,9 @@ def _next_ring(links: DataFrame, rings: list[DataFrame]) -> DataFrame:
     touched = links.join(rings[-1], "loyalty_id")
     # Taking the device from the aggregate's value gives the next join a shuffle of its own on both
     # sides, so Spark can split a device that has very many cards.
-    devices = touched.groupBy("mobile_uid").agg(F.min(F.struct("nearest", "mobile_uid")).alias("by"))
-    reached = links.join(devices.select("by.*"), "mobile_uid").select("loyalty_id", "nearest")
+    reached_by = F.min(F.struct("nearest", "mobile_uid")).alias("by")
+    devices = touched.groupBy("mobile_uid").agg(reached_by).select("by.*")
+    reached = links.join(devices, "mobile_uid").select("loyalty_id", "nearest")
     # Links go both ways, so a card that was reached before lies in one of the last two rings.
     known = [ring.select("loyalty_id", F.lit(None)) for ring in rings[-2:]]
     cards = (

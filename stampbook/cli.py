@@ -6,8 +6,11 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+import stampbook
 from stampbook.commands import STREAMS, Site
 from stampbook.jobs import JOBS, NEED_A_SNAPSHOT
+from stampbook.maintenance.erasure import TooManyDepartures
+from stampbook.quality.star_audit import AuditFailed
 from stampbook.session import start_session
 from stampbook.settings import SettingsError, read_settings
 from stampbook.storage.scratch import removing_work_folders
@@ -23,10 +26,12 @@ def main(argv: Sequence[str] | None = None) -> None:
             arguments.pop("handler")(**arguments)
     except SettingsError as error:
         parser.exit(2, f"stampbook: {error}\n")
+    except (AuditFailed, TooManyDepartures) as error:
+        parser.exit(1, f"stampbook: check failed: {error}\n")
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("stampbook", description="Load a loyalty star schema on Spark.")
+    parser = argparse.ArgumentParser("stampbook", description=stampbook.__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, handler: Callable, summary: str) -> argparse.ArgumentParser:
@@ -48,6 +53,9 @@ def build_parser() -> argparse.ArgumentParser:
     add_for_site(Site.load, "targets")
     daily = add_for_site(Site.daily, "feeds", "targets")
     daily.add_argument("--fresh", action="store_true", help="redo finished steps too")
+    add_for_site(Site.status)
+    add_for_site(Site.preview, "targets").add_argument("--rows", type=int, default=5)
+    add_for_site(Site.audit)
     append = add_for_site(Site.append_addresses)
     append.add_argument("folder", help="folder of the JSON files")
     append.add_argument("--quarantine", help="check the lines, and put faulty ones in this folder")
@@ -57,11 +65,12 @@ def build_parser() -> argparse.ArgumentParser:
     backfill.add_argument("--dates", nargs="+", type=date.fromisoformat, help="default: all")
     export = add_for_site(Site.export)
     export.add_argument("target")
-    export.add_argument("folder", help="transfer folder; its contents are replaced")
+    export.add_argument("folder", help="new transfer folder")
     for merge in (Site.merge_transactions, Site.merge_consumers, Site.repair_fact):
         add_for_site(merge).add_argument("table", help="folder of the table")
     add_for_site(Site.compact, "feeds").add_argument("--target-mb", type=int, default=128)
-    add_for_site(Site.erase)
+    erase = add_for_site(Site.erase)
+    erase.add_argument("--at-most", type=int, help="refuse to erase more consumers than this")
     stream = add_for_site(Site.stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("folder", help="folder of the stream's checkpoint and output")

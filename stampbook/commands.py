@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from stampbook.feeds import ADDRESSES, RECEIPTS, REGISTRATIONS, TRANSACTIONS
 from stampbook.maintenance import compaction, consumers, erasure, late_receipts, transactions
 from stampbook.plans.addresses import append_address_files
-from stampbook.plans.daily import run_day
+from stampbook.plans.daily import run_day, step_totals
 from stampbook.plans.ingest import ingest
-from stampbook.plans.load import load
+from stampbook.plans.load import CONTROL_COLUMNS, load, target_rows
 from stampbook.quality.address_lines import append_sound_addresses
 from stampbook.quality.receipt_lines import stage_sound_receipts
+from stampbook.quality.star_audit import AuditFailed, audit_tables
 from stampbook.settings import Settings
 from stampbook.sources.lines import read_lines
 from stampbook.star.history import reload_history
 from stampbook.storage.bulk_files import write_bulk_files
+from stampbook.storage.scratch import materialize
 from stampbook.storage.staging import Staging
 from stampbook.streaming.balances import start_balances
 from stampbook.streaming.card_lookup import start_card_lookup
@@ -56,6 +58,25 @@ class Site:
         """Ingest and load, resuming the date's last run if it stopped."""
         run_day(self.spark, self.settings, self.run_date, fresh)
 
+    def status(self) -> None:
+        """Show the finished steps of the date's daily run, and the rows in their output."""
+        step_totals(self.spark, self.settings, self.run_date).show(truncate=False)
+
+    def preview(self, rows: int) -> None:
+        """Show the columns and first rows that a load would write, and write nothing."""
+        for name in self.settings.targets:
+            result = target_rows(self.spark, self.settings, name, self.run_date)
+            print(f"{name}: {result.schema.simpleString()}")
+            result.show(rows)
+
+    def audit(self) -> None:
+        """Check the keys, dates and references of the loaded star; fail if one is broken."""
+        tables = {name: self._target(name) for name in CONTROL_COLUMNS}
+        findings = materialize(audit_tables(tables, self.run_date), "audit")
+        findings.orderBy("target", "rule_name").show(truncate=False)
+        if broken := findings.where("NOT passed").collect():
+            raise AuditFailed(", ".join(f"{row.target} {row.rule_name}" for row in broken))
+
     def append_addresses(self, folder: str, quarantine: str | None) -> None:
         """Append JSON address files to the address collection."""
         collection = self._source(ADDRESSES)
@@ -104,9 +125,9 @@ class Site:
         for feed in self.settings.feeds:
             compaction.compact_feed(self._staging, feed, target_mb * 1024 * 1024)
 
-    def erase(self) -> None:
+    def erase(self, at_most: int | None) -> None:
         """Erase departed consumers from the staged feeds, in place."""
-        erasure.erase_departed(self._staging).show(truncate=False)
+        erasure.erase_departed(self._staging, at_most).show(truncate=False)
 
     def stream(self, name: str, folder: str, every: str | None) -> None:
         """Run a streaming job until it has caught up or, with --every, until it is stopped."""
@@ -130,5 +151,4 @@ class Site:
         return self.settings.only(feeds=[feed]).feeds[feed]
 
     def _target(self, name: str) -> DataFrame:
-        table = self.settings.only(targets=[name]).targets[name].table
-        return self.settings.open_warehouse(self.spark).read(table)
+        return self.settings.read_target(self.spark, name)

@@ -10,6 +10,8 @@ from stampbook.functions.integers import INTEGER_PATTERN
 
 def register_statement_functions(spark: SparkSession) -> None:
     """Define `fn_uuid()` for surrogate keys, and `text_to_smallint`, `_int` and `_bigint`."""
+    if spark.catalog.functionExists("text_to_bigint"):
+        return
     spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION fn_uuid() RETURNS STRING RETURN uuid()")
     for sql_type in ("smallint", "int", "bigint"):
         spark.sql(

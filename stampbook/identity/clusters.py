@@ -13,8 +13,9 @@ def linked_consumers(registrations: DataFrame, addresses: DataFrame) -> DataFram
     """Every consumer with the smallest id in their cluster, and the cluster's size."""
     card = F.concat(F.lit("card "), F.nullif("regis_lty_id", F.lit("")))
     phone = F.concat(F.lit("phone "), phone_number("mobile_no"))
-    holdings = registrations.select("regis_cnsm_id", card).union(addresses.select("consumer_id", phone))
-    holdings = holdings.toDF("node", "key").where(F.col("node").isNotNull())
+    cards = registrations.select("regis_cnsm_id", card)
+    phones = addresses.select("consumer_id", phone)
+    holdings = cards.union(phones).toDF("node", "key").where(F.col("node").isNotNull())
     holdings = materialize(holdings.distinct(), "identifiers")
 
     clusters = connected_components(edges_by_shared_key(holdings.dropna()))

@@ -33,9 +33,8 @@ def housemates(addresses: DataFrame) -> DataFrame:
     homes = materialize(residences(addresses), "residences")
     spellings = materialize(homes.groupBy("block", "text").count(), "spellings")
     shared = spellings.where(F.col("count") > 1)
-    matches = near_texts(spellings.drop("count")).union(
-        shared.select("block", "text", "text", F.lit(0))
-    )
+    identical = shared.select("block", "text", "text", F.lit(0))
+    matches = materialize(near_texts(spellings.drop("count")).union(identical), "matches")
 
     one_side = salted_join(homes, matches, ["block", "text"], "inner", spread_by="consumer_id")
     one_side = one_side.repartition(shuffle_partitions(addresses.sparkSession), "consumer_id")

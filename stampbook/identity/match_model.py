@@ -46,5 +46,6 @@ def match_probabilities(at_least: Mapping[int, int]) -> dict[int, float]:
         posterior = fits / fits.sum(axis=1, keepdims=True)
         weighted = posterior * pairs[:, None]
         sizes = weighted.sum(axis=0) + 1
-        agreement = (weighted.T @ COMBINATIONS + PRIOR_PAIRS * prior) / (sizes[:, None] + PRIOR_PAIRS)
+        agreeing = weighted.T @ COMBINATIONS + PRIOR_PAIRS * prior
+        agreement = agreeing / (sizes[:, None] + PRIOR_PAIRS)
     return dict(enumerate(posterior[:, -1].tolist()))

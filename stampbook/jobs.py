@@ -22,10 +22,18 @@ from stampbook.quality import (
     receipt_timing,
     reconciliation,
     registration_rules,
+    star_audit,
     transaction_ids,
 )
 from stampbook.reports import activity, estimates, families, points, products, profiles, rfm, spend
-from stampbook.star import dimensions, fact, history, product_bridge
+from stampbook.star import (
+    dimensions,
+    fact,
+    history,
+    member_months,
+    product_bridge,
+    receipt_verdicts,
+)
 from stampbook.streaming import (
     balances,
     card_lookup,
@@ -63,6 +71,8 @@ _ON_STAGED_FEEDS = (
     fact.export_fact_bulk_files,
     history.backfill_transaction_fact,
     product_bridge.load_product_bridge,
+    member_months.load_member_month_fact,
+    receipt_verdicts.load_receipt_verdict_fact,
     consumers.upsert_registration_dim,
     consumers.registration_history,
     child_changes.child_dim_changes,
@@ -74,6 +84,7 @@ _ON_STAGED_FEEDS = (
     registration_rules.validate_registrations,
     column_profile.profile_staged_feeds,
     integer_casts.audit_integer_casts,
+    star_audit.audit_star_schema,
     reconciliation.reconcile_fact_load,
     reconciliation.loyalty_id_conflicts,
     receipt_timing.unloaded_receipts,

@@ -35,7 +35,8 @@ def holders_as_of(receipts: DataFrame, registrations: DataFrame) -> DataFrame:
     )
     shown = receipts.select("sblp_transaction_id", *_CARD_DAY)
     answered = salted_join(shown, answers, _CARD_DAY, "left", spread_by="sblp_transaction_id")
-    return answered.select(*shown.columns, "extract_dt", "cnsm_id", "holders").fillna({"holders": 0})
+    holders = F.coalesce("holders", F.lit(0)).alias("holders")
+    return answered.select(*shown.columns, "extract_dt", "cnsm_id", holders)
 
 
 def placeholder_members(receipts: DataFrame, registrations: DataFrame) -> DataFrame:

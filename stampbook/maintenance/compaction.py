@@ -15,15 +15,12 @@ from stampbook.storage.staging import Staging, rows_per_date
 
 TARGET_BYTES = 128 * 1024 * 1024
 
-_LISTING_SCHEMA = (
-    "path string, modificationTime timestamp, length bigint, content binary, ins_dt date"
-)
-
 
 def data_files(staging: Staging, feed: str) -> DataFrame:
     """The number and total size of a feed's data files per load date; no file is opened."""
-    reader = staging.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-    listed = reader.schema(_LISTING_SCHEMA).load(staging.folder(feed))
+    listed = staging.spark.read.load(staging.folder(feed), "binaryFile", pathGlobFilter="*.parquet")
+    if "ins_dt" not in listed.columns:
+        listed = listed.withColumn("ins_dt", F.lit(None).cast("date"))
     return listed.groupBy("ins_dt").agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 

@@ -40,6 +40,10 @@ class ErasureIncomplete(RuntimeError):
     """A stored feed still holds an id that should be gone."""
 
 
+class TooManyDepartures(RuntimeError):
+    """So many consumers seem to have left that the latest extract is probably incomplete."""
+
+
 def departed_ids(registrations: DataFrame) -> DataFrame:
     """The `consumer` and `card` ids to erase, as columns `kind` and `id`.
 
@@ -57,12 +61,16 @@ def departed_ids(registrations: DataFrame) -> DataFrame:
     return judged.where(~F.col("in_use") & F.col("id").isNotNull()).drop("in_use")
 
 
-def erase_departed(staging: Staging) -> DataFrame:
+def erase_departed(staging: Staging, at_most: int | None = None) -> DataFrame:
     """Erase departed consumers from all four feeds in place, and count each feed's rows.
 
     Registrations go last: they alone say who has left, so a stopped run can simply be repeated.
+    A cut-off extract looks like a mass departure, so nothing is touched if more than `at_most`
+    consumers would go.
     """
     departed = materialize(departed_ids(staging.read(REGISTRATIONS)), "departed")
+    if at_most is not None and (gone := departed.where("kind = 'consumer'").count()) > at_most:
+        raise TooManyDepartures(f"{gone} consumers would be erased; the limit is {at_most}")
     others = [partial(_erase, staging, feed, departed) for feed in RULES if feed != REGISTRATIONS]
     totals = run_together(staging.spark, others)
     return reduce(DataFrame.union, totals, _erase(staging, REGISTRATIONS, departed))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook.feeds import loaded_on
+from stampbook.functions.receipts import receipt_txn_id
 from stampbook.snapshot import LOAD_DAY, Snapshot
 from stampbook.star.dimensions import registration_dim
-from stampbook.star.fact import FACT_SCHEMA, day_lines, fact_rows, fact_sql, receipts_with_holders
-from stampbook.functions.receipts import receipt_txn_id
+from stampbook.star.fact import FACT_SCHEMA, as_scans, day_lines, fact_rows, fact_sql, paired_lines
 from stampbook.storage.keyed_table import KeyedTable
 from stampbook.storage.scratch import work_folder
 from stampbook.storage.warehouse import publish, work_warehouse
@@ -52,8 +52,8 @@ def merge_other_days(
     delivery = ["app_transaction_id", "receipt_ins_dt"]
     repaired = stored.where(F.col("receipt_ins_dt") != F.lit(run_date))
     merged = repaired.select("txn_id", "receipt_ins_dt").distinct().select(stored_id, delivery[1])
-    unmerged = receipts_with_holders(late, regis_dim).join(merged, delivery, "left_anti")
-    lines = loaded_on(transactions, run_date).join(unmerged, "app_transaction_id")
+    unmerged = as_scans(late).join(merged, delivery, "left_anti")
+    lines = paired_lines(loaded_on(transactions, run_date), unmerged, regis_dim)
     added = fact_rows(lines, also=["receipt_ins_dt"]).withColumn("outdated", F.lit(False))
 
     id_texts = late.select("sblp_transaction_id").distinct()

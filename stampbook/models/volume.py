@@ -19,11 +19,8 @@ HALF_LIFE_DAYS = 90
 
 def daily_volumes(transactions: DataFrame, regis_dim: DataFrame) -> DataFrame:
     """The `actual` number of current transactions per country and day."""
-    card_days = (
-        member_activity(transactions)
-        .groupBy(F.col("internal_member_id").alias("lty_id"), day_of("activity_timestamp").alias("day"))
-        .count()
-    )
+    card, day = F.col("internal_member_id").alias("lty_id"), day_of("activity_timestamp")
+    card_days = member_activity(transactions).groupBy(card, day.alias("day")).count()
     placed = card_days.join(countries_by(regis_dim, "lty_id"), "lty_id")
     return placed.groupBy("cty_code", "day").agg(F.sum("count").alias("actual"))
 

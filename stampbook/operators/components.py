@@ -39,7 +39,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     roots = moves.pop()
     while moves:
         roots = materialize(_follow(moves.pop(), "target", roots), "roots")
-    names = roots.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    names = roots.groupBy("target").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return salted_join(roots, names, ["target"], "inner", spread_by="node").drop("target")
 
 

@@ -15,7 +15,12 @@ _LEFT_PRESERVING = ("inner", "left", "left_semi", "left_anti")
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: str
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str,
+    spread_by: str,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """The same rows as `rows.join(lookup, on, how)`, without sending a hot key to one task.
 
@@ -25,14 +30,17 @@ def salted_join(
     comes from column `spread_by` and the row's input partition, so identical rows spread too and
     a retried task deals its rows as before.
 
-    `rows` is scanned once more to find the hot keys, so it should be cheap to compute.
+    Finding the hot keys takes one more scan of `rows`, or of `probe` if the same keys can be had
+    more cheaply there. A lookup under Spark's broadcast limit needs neither scan nor salt.
     """
     if how not in _LEFT_PRESERVING:
         raise ValueError(f"A salted join is one of {_LEFT_PRESERVING}, not {how!r}.")
     if rows.select(*on).dtypes != lookup.select(*on).dtypes:
         raise ValueError(f"Both sides of a salted join need the same types in {list(on)}.")
+    if within_broadcast_limit(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
     tasks = shuffle_partitions(rows.sparkSession)
-    hot = hot_key_hashes(rows, on, share=0.5 / tasks)
+    hot = hot_key_hashes(rows if probe is None else probe, on, share=0.5 / tasks)
     if not hot:
         return rows.join(lookup, list(on), how)
     salts = tasks * SALTS_PER_TASK
@@ -44,6 +52,12 @@ def salted_join(
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def within_broadcast_limit(rows: DataFrame) -> bool:
+    """Whether Spark's own size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return limit >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str], share: float) -> list[int]:
     """Hashes of the keys that seem to hold more than `share` of the rows.
 

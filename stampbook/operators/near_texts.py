@@ -38,7 +38,10 @@ def near_texts(texts: DataFrame) -> DataFrame:
     )
     indexed = damaged.select("block", "text", _remainder(F.lit(0), F.lit(0)))
 
-    alignments = [F.struct(F.lit(a).alias("longer"), F.lit(b).alias("shift")) for a, b in _ALIGNMENTS]
+    alignments = [
+        F.struct(F.lit(longer).alias("longer"), F.lit(shift).alias("shift"))
+        for longer, shift in _ALIGNMENTS
+    ]
     has_middle = F.col("second") > F.col("first") + 1
     probes = (
         damaged.select("*", F.inline(F.array(*alignments)))
@@ -59,7 +62,7 @@ def near_texts(texts: DataFrame) -> DataFrame:
 
 
 def _remainder(longer: Column, shift: Column) -> Column:
-    """A hash of `text` without segments `first` and `second`, cut as if it were `longer` shorter."""
+    """A hash of `text` without segments `first` and `second`, cut as if `longer` shorter."""
     length = F.length("text") - longer
 
     def start_of(segment: Column) -> Column:

@@ -67,7 +67,7 @@ SELECT document ->> '$.consumer_id', document ->> '$.address.state', document ->
 FROM (
     SELECT {sql.json_object("entry")} AS document
     FROM address_json_lines,
-         unnest(CASE WHEN line_text LIKE '[%]' THEN line_text ->> '$[*]' ELSE [line_text] END) t(entry)
+         unnest(if(line_text LIKE '[%]', line_text ->> '$[*]', [line_text])) entries (entry)
     WHERE NOT regexp_full_match(line_text, '[[:space:]]*')
 )
 """

@@ -58,12 +58,11 @@ def run_day(
 
 def step_totals(spark: SparkSession, settings: Settings, run_date: date) -> DataFrame:
     """Each finished step of the date's run, with its attempt and the rows now in its output."""
-    staging, warehouse = settings.open_staging(spark), settings.open_warehouse(spark)
 
     def output_of(step: str) -> DataFrame:
         if step in settings.targets:
-            return warehouse.read(settings.targets[step].table)
-        return staging.read(step, run_date)
+            return settings.read_target(spark, step)
+        return settings.open_staging(spark).read(step, run_date)
 
     totals = [
         output_of(step).agg(F.lit(step), F.lit(attempt), F.count("*"))
@@ -83,7 +82,7 @@ def daily_run(spark: SparkSession, data_dir: str, run_date: date = DELIVERY_DAY)
     ]
     run_together(spark, [*history, partial(land_files, snapshot, settings)])
     run_day(spark, settings, run_date)
-    return settings.open_warehouse(spark).read(settings.targets["RTL_TXN_FCT"].table)
+    return settings.read_target(spark, "RTL_TXN_FCT")
 
 
 DELIVERED_FACT_SQL = fact_sql(

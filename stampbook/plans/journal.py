@@ -18,7 +18,7 @@ class RunJournal:
         self.folder = f"{staging_root.rstrip('/')}/_journal/{run_date}"
 
     def begin(self, fresh: bool = False) -> int:
-        """Open the next attempt. It resumes the last one, unless that completed or `fresh` is set."""
+        """Open the next attempt. It resumes an unfinished last one, unless `fresh` is set."""
         last = max(self._attempts(), default=0)
         fresh = fresh or last == 0 or _COMPLETE in self._marks(last)
         self.record(last + 1, _FRESH if fresh else _RESUMED)

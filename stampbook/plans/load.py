@@ -14,7 +14,7 @@ from stampbook import sql_fragments as sql
 from stampbook.feeds import ADDRESSES, REGISTRATIONS, stamp
 from stampbook.functions.statements import register_statement_functions
 from stampbook.plans.rehearsal import snapshot_settings
-from stampbook.session import run_together
+from stampbook.session import run_together, scoped_conf
 from stampbook.settings import PLANS, Settings, Target
 from stampbook.snapshot import LOAD_DAY, Snapshot
 from stampbook.star.dimensions import CHILD_DIM_SQL
@@ -59,12 +59,27 @@ def load_target(
     read_feed: FeedReader | None = None,
 ) -> None:
     """Replace one target's table with the result of its statement."""
+    table = settings.targets[name].table
+    rows = target_rows(spark, settings, name, run_date, read_feed)
+    settings.open_warehouse(spark).overwrite(table, rows)
+    log.info("Loaded %s for %s", table, run_date)
+
+
+def target_rows(
+    spark: SparkSession,
+    settings: Settings,
+    name: str,
+    run_date: date,
+    read_feed: FeedReader | None = None,
+) -> DataFrame:
+    """The rows that a load would write to one target."""
     target, warehouse = settings.targets[name], settings.open_warehouse(spark)
     read_feed = read_feed or settings.open_staging(spark).read
     inputs = {feed: read_feed(feed) for feed in target.feeds}
     inputs |= {view: warehouse.read(table) for view, table in target.tables.items()}
-    warehouse.overwrite(target.table, run_statement(spark, target.statement, inputs, run_date))
-    log.info("Loaded %s for %s", target.table, run_date)
+    inputs |= {view: warehouse.query(query) for view, query in target.queries.items()}
+    overrides = {"spark.sql.ansi.enabled": target.ansi}
+    return run_statement(spark, target.statement, inputs, run_date, overrides)
 
 
 def load_order(targets: Mapping[str, Target]) -> Iterator[list[str]]:
@@ -80,14 +95,18 @@ def load_order(targets: Mapping[str, Target]) -> Iterator[list[str]]:
 
 
 def run_statement(
-    spark: SparkSession, statement: str, inputs: Mapping[str, DataFrame], run_date: date
+    spark: SparkSession,
+    statement: str,
+    inputs: Mapping[str, DataFrame],
+    run_date: date,
+    overrides: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """A statement's rows, with `inputs` as its tables and the run date as `:run_date`.
 
-    The views exist only while the statement is resolved, so it cannot come to depend on an input
-    that some other target declared.
+    The views and the `overrides` of session settings exist only while the statement is resolved,
+    so it cannot come to depend on what some other target declared.
     """
-    with _views_in_use:
+    with _views_in_use, scoped_conf(spark, overrides or {}):
         register_statement_functions(spark)
         try:
             for view, rows in inputs.items():
@@ -100,9 +119,8 @@ def run_statement(
 
 def loaded_totals(spark: SparkSession, settings: Settings) -> DataFrame:
     """Control totals of the built-in targets, counted from the warehouse."""
-    warehouse = settings.open_warehouse(spark)
     totals = [
-        warehouse.read(settings.targets[name].table).agg(
+        settings.read_target(spark, name).agg(
             F.lit(name).alias("target"),
             F.count("*").alias("row_count"),
             F.count_distinct(key).alias("distinct_keys"),
@@ -126,12 +144,12 @@ def load_all_targets(spark: SparkSession, data_dir: str, run_date: date = LOAD_D
 def load_configured_address_dim(
     spark: SparkSession, data_dir: str, run_date: date = LOAD_DAY
 ) -> DataFrame:
-    """Load the dimension of registrations with addresses, which only a configuration file defines."""
+    """Load the dimension of registrations with addresses, which only configuration defines."""
     snapshot = Snapshot(spark, data_dir)
     settings = snapshot_settings(spark, data_dir, PLANS / "address_dim.toml")
     feeds = {REGISTRATIONS: snapshot.registrations, ADDRESSES: stamp(snapshot.addresses, run_date)}
     load(spark, settings, run_date, feeds.get)
-    return settings.open_warehouse(spark).read(settings.targets["ADDRESS_DIM"].table)
+    return settings.read_target(spark, "ADDRESS_DIM")
 
 
 LOADED_TOTALS_SQL = f"""

@@ -7,22 +7,23 @@ WITH sale AS (
     SELECT * FROM SB WHERE ins_dt = :run_date
 ),
 scan AS (
-    SELECT
-        text_to_bigint(receipt.sblp_transaction_id) AS app_transaction_id,
-        struct(receipt.*, holder.cnsm_id) AS receipt
-    FROM OL AS receipt
-    LEFT JOIN REGIS_DIM AS holder ON holder.lty_id = receipt.loyalty_id
-    WHERE receipt.ins_dt = :run_date
+    SELECT text_to_bigint(sblp_transaction_id) AS app_transaction_id, struct(OL.*) AS receipt
+    FROM OL
+    WHERE ins_dt = :run_date
 ),
 ever_scanned AS (
     SELECT text_to_bigint(sblp_transaction_id) AS app_transaction_id
     FROM (SELECT DISTINCT sblp_transaction_id FROM OL)
 ),
 line AS (
-    SELECT sale.*, scan.receipt FROM sale JOIN scan USING (app_transaction_id)
+    SELECT sale.*, scan.receipt, holder.cnsm_id
+    FROM sale
+    JOIN scan USING (app_transaction_id)
+    LEFT JOIN REGIS_DIM AS holder ON holder.lty_id = scan.receipt.loyalty_id
     UNION ALL
-    SELECT sale.*, NULL FROM sale ANTI JOIN ever_scanned
-        ON sale.app_transaction_id = ever_scanned.app_transaction_id
+    SELECT sale.*, NULL, NULL
+    FROM sale
+    ANTI JOIN ever_scanned ON sale.app_transaction_id = ever_scanned.app_transaction_id
 )
 SELECT
     fn_uuid() AS rtl_txn_key,
@@ -39,7 +40,7 @@ SELECT
     minute(activity_timestamp) AS txn_tm_minute,
     second(activity_timestamp) AS txn_tm_second,
     '-1' AS chnl_key,
-    receipt.cnsm_id,
+    cnsm_id,
     '@NULL@' AS rtl_txn_ext_dec_1,
     '@NULL@' AS rtl_txn_ext_dec_2,
     receipt.base_point_value AS rtl_txn_ext_dec_3,

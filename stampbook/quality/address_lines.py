@@ -9,7 +9,7 @@ from stampbook import sql_fragments as sql
 from stampbook.feeds import ADDRESSES
 from stampbook.functions.json_fields import field, json_type, nested_fields, object_fields, untagged
 from stampbook.plans.addresses import work_collection
-from stampbook.quality.receipt_lines import QUARANTINE_COLUMNS
+from stampbook.quality.quarantine import QUARANTINE_COLUMNS, split_by_verdict
 from stampbook.snapshot import DELIVERY_DAY, Snapshot
 from stampbook.sources.documents import DocumentCollection
 from stampbook.storage.scratch import work_folder
@@ -46,10 +46,9 @@ def append_sound_addresses(
 
     The append comes last because it is the only step that a rerun would double.
     """
-    judged = judge_address_lines(lines)
-    faulty = judged.where(F.col("reason").isNotNull())
-    quarantine.replace(ADDRESSES, faulty.select(*QUARANTINE_COLUMNS), run_date)
-    collection.append(judged.where(F.col("reason").isNull()).select("document.*"))
+    sound, faulty = split_by_verdict(judge_address_lines(lines), "document")
+    quarantine.replace(ADDRESSES, faulty, run_date)
+    collection.append(sound)
 
 
 def field_census(lines: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Checking delivered receipt files line by line, so that only sound lines are staged."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +8,12 @@ from pyspark.sql import functions as F
 from stampbook import sql_fragments as sql
 from stampbook.feeds import RECEIPT_COLUMNS, RECEIPTS, SOURCE_SCHEMAS
 from stampbook.functions.integers import to_integer
-from stampbook.session import run_together
+from stampbook.quality.quarantine import QUARANTINE_COLUMNS, split_by_verdict
 from stampbook.snapshot import DELIVERY_DAY, Snapshot
 from stampbook.sources.delimited import SEPARATOR
 from stampbook.storage.scratch import work_folder
 from stampbook.storage.staging import Staging
 
-QUARANTINE_COLUMNS = ("file_name", "line_no", "reason", "line_text")
-
 # A separator and the field after it, which is either wrapped in quotes or free of separators.
 _FIELD = r'\|(?:"[^"]*+"(?=\||\z)|[^|]*+)'
 
@@ -47,14 +44,9 @@ def stage_sound_receipts(
     lines: DataFrame, staging: Staging, quarantine: Staging, run_date: date
 ) -> None:
     """Stage the sound lines and set the others aside. A rerun replaces its date in both places."""
-    judged = judge_receipt_lines(lines)
-    sound = judged.where(F.col("reason").isNull()).select("receipt.*")
-    faulty = judged.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-    writes = [
-        partial(staging.replace, RECEIPTS, sound, run_date),
-        partial(quarantine.replace, RECEIPTS, faulty, run_date),
-    ]
-    run_together(staging.spark, writes)
+    sound, faulty = split_by_verdict(judge_receipt_lines(lines), "receipt")
+    quarantine.replace(RECEIPTS, faulty, run_date)
+    staging.replace(RECEIPTS, sound, run_date)
 
 
 def quarantine_receipt_lines(

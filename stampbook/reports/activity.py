@@ -58,7 +58,8 @@ def retention_by_cohort(registrations: DataFrame, transactions: DataFrame) -> Da
         .dropna()
     )
     # Every card is also counted under a null month, which gives the size of its cohort.
-    months = cards.withColumn("month", F.explode(F.array_append("months", F.lit(None).cast("date"))))
+    no_month = F.lit(None).cast("date")
+    months = cards.withColumn("month", F.explode(F.array_append("months", no_month)))
     counts = months.groupBy("cohort_month", "month").agg(F.count("*").alias("active_members"))
     size = F.max("active_members").over(Window.partitionBy("cohort_month"))
     later = counts.withColumn("cohort_size", size).where(F.col("month") >= F.col("cohort_month"))

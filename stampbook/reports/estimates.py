@@ -26,7 +26,7 @@ HOT_ONE_IN = 200
 
 
 def member_sketches(transactions: DataFrame) -> DataFrame:
-    """Per load date and month of activity, the row count and a HyperLogLog sketch of the members."""
+    """Per load date and month of activity, the row count and a HyperLogLog sketch of members."""
     # Ids are hashed first, because the sketch would ignore an empty text.
     sketch = F.hll_sketch_agg(F.xxhash64("internal_member_id"), SKETCH_BITS)
     return (

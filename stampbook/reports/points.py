@@ -11,7 +11,7 @@ from stampbook.star.current import member_activity
 
 
 def points_ledger(transactions: DataFrame) -> DataFrame:
-    """Each current transaction with its place in the member's statement and the balance after it."""
+    """Each current transaction with its place in its member's statement and the new balance."""
     entries = member_activity(transactions).select(
         "app_transaction_id",
         "internal_member_id",
@@ -71,12 +71,15 @@ SELECT app_transaction_id, internal_member_id, activity_timestamp,
        coalesce(transaction_point_value, 0) AS points,
        row_number() OVER statement AS entry_no, (sum(points) OVER statement)::BIGINT AS balance
 FROM ({sql.MEMBER_ACTIVITY})
-WINDOW statement AS (PARTITION BY internal_member_id ORDER BY activity_timestamp, app_transaction_id)
+WINDOW statement AS (
+    PARTITION BY internal_member_id ORDER BY activity_timestamp, app_transaction_id
+)
 """
 
 UNSPENT_BY_MONTH_SQL = f"""
 WITH entries AS (
-    SELECT internal_member_id AS member, date_trunc('month', activity_timestamp)::DATE AS earn_month,
+    SELECT internal_member_id AS member,
+           date_trunc('month', activity_timestamp)::DATE AS earn_month,
            transaction_point_value::BIGINT AS points,
            sum(greatest(points, 0))
                OVER (PARTITION BY member ORDER BY activity_timestamp, app_transaction_id)

@@ -43,7 +43,7 @@ def rfm_scores(transactions: DataFrame, as_of: date) -> DataFrame:
         "f_score": F.col("purchases"),
         "m_score": F.col("spend"),
     }
-    measured = members.select([merit.cast(MONEY_TOTAL).alias(name) for name, merit in merits.items()])
+    measured = members.select([merit.cast(MONEY_TOTAL) for merit in merits.values()]).toDF(*merits)
     ranked = value_ranks(measured.unpivot([], list(merits), "score", "merit"), ["score"], "merit")
     step = F.expr(f"({GRADES} * below) DIV {max(members.count(), 1)}").alias("step")
     steps = ranked.groupBy("score", step).agg(F.min("merit").alias("begins_at"))

@@ -72,7 +72,8 @@ SELECT (3 - bit_count(grouping(cty_code, txn_month, txn_type)))::INT AS depth,
        coalesce(sum(txn_loy_val_std_ccy), 0)::BIGINT AS points,
        coalesce(sum(txn_gross_mny_lcl_ccy), 0)::DECIMAL(22, 2) AS retail_value
 FROM once
-LEFT JOIN (SELECT cnsm_id, min(cty_code) AS cty_code FROM ({sql.DAY_DIM}) GROUP BY 1) USING (cnsm_id)
+LEFT JOIN (SELECT cnsm_id, min(cty_code) AS cty_code FROM ({sql.DAY_DIM}) GROUP BY 1)
+    USING (cnsm_id)
 GROUP BY ROLLUP (cty_code, txn_month, txn_type)
 HAVING count(*) > 0
 """

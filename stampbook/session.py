@@ -14,9 +14,15 @@ Result = TypeVar("Result")
 
 
 def start_session(name: str = "stampbook") -> SparkSession:
-    """A session in UTC; master, memory and connectors are left to spark-submit."""
+    """A session in UTC that splits every skewed join, even at the price of another shuffle.
+
+    Master, memory and connectors are left to spark-submit.
+    """
     return (
-        SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+        SparkSession.builder.appName(name)
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", True)
+        .getOrCreate()
     )
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field, replace
 from pathlib import Path
 from string import Template
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stampbook.sources import Source
 from stampbook.sources.delimited import DelimitedSource
@@ -36,14 +36,17 @@ class SettingsError(ValueError):
 class Target:
     """A warehouse table, and the SQL statement that gives its rows.
 
-    The statement sees each staged feed in `feeds` under the feed's name, and each warehouse table
-    in `tables` under its key there.
+    The statement sees each staged feed in `feeds` under the feed's name. It sees each warehouse
+    table in `tables`, and the result of each of the `queries` that the warehouse runs itself, under
+    its key there. With `ansi` off, a plain cast of bad text gives null instead of failing the load.
     """
 
     table: str
     statement: str
     feeds: Sequence[str] = ()
     tables: Mapping[str, str] = field(default_factory=dict)
+    queries: Mapping[str, str] = field(default_factory=dict)
+    ansi: bool = True
 
 
 @dataclass(frozen=True)
@@ -66,6 +69,11 @@ class Settings:
     feeds: Mapping[str, Source]
     targets: Mapping[str, Target]
 
+    def __post_init__(self) -> None:
+        for name, target in self.targets.items():
+            if target.queries and self.warehouse.path:
+                raise SettingsError(f"{name}: a folder of Parquet tables cannot run queries")
+
     def open_staging(self, spark: SparkSession) -> Staging:
         return Staging(spark, self.staging)
 
@@ -74,6 +82,10 @@ class Settings:
             return FolderWarehouse(spark, self.warehouse.path)
         return ConnectorWarehouse(spark, self.warehouse.format, self.warehouse.options)
 
+    def read_target(self, spark: SparkSession, name: str) -> DataFrame:
+        """The rows that the warehouse holds for a configured target."""
+        return self.open_warehouse(spark).read(_pick(self.targets, [name])[name].table)
+
     def only(
         self, feeds: Sequence[str] | None = None, targets: Sequence[str] | None = None
     ) -> "Settings":

@@ -3,14 +3,26 @@
 Cuts are inclusive upper ends. The first range is open below and the last is open above.
 """
 
-from collections.abc import Sequence
-from itertools import pairwise
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A quantile sketch of this size misplaces a cut by less than 0.1% of the rows.
 SKETCH_SIZE = 4096
+# A histogram is refined until it takes at least this many of its bars to fill a range.
+BARS_PER_RANGE = 4
+
+
+class Bar(NamedTuple):
+    """The smallest and greatest key in one stretch of a histogram, and the rows in it."""
+
+    lowest: int
+    highest: int
+    rows: int
 
 
 def even_cuts(lowest: int, highest: int, ranges: int) -> list[int]:
@@ -35,6 +47,33 @@ def balanced_cuts(rows: DataFrame, key: str, ranges: int) -> list[int]:
     return sketched.select(cuts).first()[0] or []
 
 
+def histogram_cuts(count: Callable[[Bar | None, int], list[Bar]], ranges: int) -> list[int]:
+    """Cuts for ranges of nearly equal row count, from a source that can only count its keys.
+
+    `count(bar, width)` gives the non-empty bars of that width within a bar, and `count(None, 0)`
+    the one bar of the whole table. Only crowded bars are counted again, in narrower ones, so keys
+    that lie in clusters far apart take a few more queries and no key is ever fetched.
+    """
+    waiting = count(None, 0) if ranges > 1 else []
+    fine_enough = max(sum(bar.rows for bar in waiting) // (ranges * BARS_PER_RANGE), 1)
+    bars = []
+    while waiting:
+        bar, parts = waiting.pop(), []
+        if bar.rows > fine_enough and bar.lowest < bar.highest:
+            width = (bar.highest - bar.lowest) * fine_enough // (BARS_PER_RANGE * bar.rows)
+            parts = count(bar, max(width, 1))
+        if len(parts) > 1:
+            waiting += parts
+        else:
+            bars.append(bar)
+    if not bars:
+        return []
+    bars.sort()
+    reached = list(accumulate(bar.rows for bar in bars))
+    shares = [reached[-1] * step / ranges for step in range(1, ranges)]
+    return [bars[bisect_left(reached, share)].highest for share in shares]
+
+
 def range_predicates(key: str, cuts: Sequence[int]) -> list[str]:
     """SQL conditions of which every row meets exactly one, whatever its key, null included."""
     ends = sorted({int(cut) for cut in cuts})

@@ -1,21 +1,27 @@
 """A relational table, read in parallel ranges of an integer column."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stampbook.sources.key_ranges import even_cuts, range_predicates
+from stampbook.sources.key_ranges import (
+    Bar,
+    balanced_cuts,
+    even_cuts,
+    histogram_cuts,
+    range_predicates,
+)
 
 
 @dataclass(frozen=True)
 class RelationalSource:
     """A database table over JDBC or, with a file `format`, an export of it at path `table`.
 
-    Ranges end at `cuts` if given. Otherwise there are `ranges` of equal width between `bounds`,
-    which default to the column's smallest and greatest value. None of these filters a row.
+    The table is measured first, so that its `ranges` hold about equally many rows however the keys
+    are spread. To skip that, give the `cuts` where ranges end, or `bounds` between which they have
+    equal width. None of these filters a row.
     """
 
     table: str
@@ -28,28 +34,35 @@ class RelationalSource:
 
     def read(self, spark: SparkSession) -> DataFrame:
         if self.format == "jdbc":
-            return self._read_database(spark)
+            measure = partial(histogram_cuts, partial(self._count_keys, spark))
+            return self._select(spark, self.table, self._predicates(measure))
         export = spark.read.load(self.table, self.format, **self.options)
-        extremes = export.agg(F.min(self.split_column), F.max(self.split_column))
-        return reduce(DataFrame.union, map(export.where, self._predicates(extremes.first)))
+        predicates = self._predicates(partial(balanced_cuts, export, self.split_column))
+        return reduce(DataFrame.union, map(export.where, predicates))
 
-    def _read_database(self, spark: SparkSession) -> DataFrame:
+    def _predicates(self, measure: Callable[[int], Sequence[int]]) -> list[str]:
+        cuts = self.cuts
+        if cuts is None:
+            cuts = even_cuts(*self.bounds, self.ranges) if self.bounds else measure(self.ranges)
+        return range_predicates(self.split_column, cuts)
+
+    def _count_keys(self, spark: SparkSession, within: Bar | None, width: int) -> list[Bar]:
+        """The database counts the keys itself, which an index on the column makes cheap."""
+        key, counted = self.split_column, self.table
+        if within:
+            counted = (
+                f"(SELECT {key}, FLOOR({key} / {width}) AS bar_no FROM {self.table} "
+                f"WHERE {key} BETWEEN {within.lowest} AND {within.highest}) keyed GROUP BY bar_no"
+            )
+        totals = f"MIN({key}) AS lowest, MAX({key}) AS highest, COUNT({key}) AS held"
+        bars = self._select(spark, f"(SELECT {totals} FROM {counted}) bars").collect()
+        return [Bar(int(lowest), int(highest), int(rows)) for lowest, highest, rows in bars if rows]
+
+    def _select(
+        self, spark: SparkSession, table: str, predicates: list[str] | None = None
+    ) -> DataFrame:
         # Without a fetch size, some JDBC libraries buffer a whole range in memory.
         options = {"fetchsize": 10_000, "preferTimestampNTZ": True, **self.options}
         properties = {name: str(value) for name, value in options.items()}
         url = properties.pop("url")
-        extremes = (
-            f"(SELECT MIN({self.split_column}) AS lowest, MAX({self.split_column}) AS highest "
-            f"FROM {self.table}) extremes"
-        )
-        predicates = self._predicates(
-            lambda: spark.read.jdbc(url, extremes, properties=properties).first()
-        )
-        return spark.read.jdbc(url, self.table, predicates=predicates, properties=properties)
-
-    def _predicates(self, find_bounds) -> list[str]:
-        cuts = self.cuts
-        if cuts is None:
-            lowest, highest = self.bounds or find_bounds()
-            cuts = [] if lowest is None else even_cuts(int(lowest), int(highest), self.ranges)
-        return range_predicates(self.split_column, cuts)
+        return spark.read.jdbc(url, table, predicates=predicates, properties=properties)

@@ -28,7 +28,8 @@ def json_object(text: str) -> str:
     """The text if it is a JSON object; DuckDB alone would allow trailing commas and NaN."""
     bare = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '0', 'g')"""
     lax = rf"regexp_matches({bare}, '(?i),\s*[]}}]|nan|inf')"
-    return rf"CASE WHEN json_valid({text}) AND {text} ~ '(?s)\s*[{{].*' AND NOT {lax} THEN {text} END"
+    opens = rf"{text} ~ '(?s)\s*[{{].*'"
+    return f"CASE WHEN json_valid({text}) AND {opens} AND NOT {lax} THEN {text} END"
 
 
 def content_key(*columns: str) -> str:

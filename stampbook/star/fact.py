@@ -50,24 +50,31 @@ def day_lines(
 ) -> DataFrame:
     """The rows of one date's fact, still under the feeds' column names."""
     sales = loaded_on(transactions, run_date)
-    scans = receipts_with_holders(loaded_on(receipts, run_date), regis_dim)
-    paired = sales.join(scans, "app_transaction_id")
+    paired = paired_lines(sales, as_scans(loaded_on(receipts, run_date)), regis_dim)
     return paired.unionByName(never_scanned(sales, receipts), allowMissingColumns=True)
 
 
-def receipts_with_holders(
-    receipts: DataFrame, regis_dim: DataFrame, by_date: bool = False
+def as_scans(receipts: DataFrame) -> DataFrame:
+    """Receipts with the id of their transaction, and their own load date as `receipt_ins_dt`."""
+    identified = receipts.withColumn("app_transaction_id", receipt_txn_id())
+    return identified.withColumnRenamed("ins_dt", "receipt_ins_dt")
+
+
+def paired_lines(
+    sales: DataFrame, scans: DataFrame, regis_dim: DataFrame, by_date: bool = False
 ) -> DataFrame:
-    """Each receipt with its transaction's id, once per holder of its card or once without any.
+    """Each pair of a transaction and its receipt, once per holder of the card or once without any.
 
-    With `by_date`, only dimension rows of the receipt's own load date count. The card is looked up
-    before receipts meet transactions, while the rows are narrow. The guest card dominates them.
+    With `by_date`, only rows of the same load date meet. Cards are looked up last, so the rows that
+    a shared card multiplies are never shuffled. The guest card dominates that lookup.
     """
-    on = ["loyalty_id", "ins_dt"] if by_date else ["loyalty_id"]
-    holders = regis_dim.withColumnRenamed("lty_id", "loyalty_id").select(*on, "cnsm_id")
-    held = salted_join(receipts, holders, on, "left", spread_by="sblp_transaction_id")
-    identified = held.withColumn("app_transaction_id", receipt_txn_id())
-    return identified.withColumnRenamed("ins_dt", "receipt_ins_dt")
+    dated = ["ins_dt"] if by_date else []
+    if by_date:
+        scans = scans.withColumn("ins_dt", F.col("receipt_ins_dt"))
+    pairs = sales.join(scans, ["app_transaction_id", *dated])
+    card = ["loyalty_id", *dated]
+    holders = regis_dim.withColumnRenamed("lty_id", "loyalty_id").select(*card, "cnsm_id")
+    return salted_join(pairs, holders, card, "left", spread_by="app_transaction_id", probe=scans)
 
 
 def never_scanned(transactions: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -122,7 +129,7 @@ def day_star(snapshot: Snapshot, run_date: date) -> tuple[DataFrame, DataFrame]:
 def load_transaction_fact(
     spark: SparkSession, data_dir: str, run_date: date = LOAD_DAY
 ) -> DataFrame:
-    """Load the run date's registration dimension, then the fact that reads it from the warehouse."""
+    """Load the run date's registration dimension, then the fact that reads it back."""
     snapshot, warehouse = Snapshot(spark, data_dir), work_warehouse(spark)
     extract = loaded_on(snapshot.registrations, run_date)
     regis_dim = publish(warehouse, "REGIS_DIM", registration_dim(extract))

@@ -11,10 +11,11 @@ from stampbook.snapshot import Snapshot
 from stampbook.star.dimensions import registration_dim
 from stampbook.star.fact import (
     FACT_SCHEMA,
+    as_scans,
     fact_rows,
     fact_sql,
     never_scanned,
-    receipts_with_holders,
+    paired_lines,
 )
 from stampbook.storage import files
 from stampbook.storage.scratch import work_folder
@@ -33,10 +34,7 @@ def fact_history(
     wanted = F.lit(True) if dates is None else F.col("ins_dt").isin(list(dates))
     sales = transactions.where(wanted)
     regis_dim = registration_dim(registrations.where(wanted))
-    scans = receipts_with_holders(receipts.where(wanted), regis_dim, by_date=True)
-    paired = sales.join(
-        scans.withColumnRenamed("receipt_ins_dt", "ins_dt"), ["app_transaction_id", "ins_dt"]
-    )
+    paired = paired_lines(sales, as_scans(receipts.where(wanted)), regis_dim, by_date=True)
     return fact_rows(paired.unionByName(never_scanned(sales, receipts), allowMissingColumns=True))
 
 

@@ -20,12 +20,12 @@ _FORMAT = {
 
 
 def write_bulk_files(rows: DataFrame, folder: str, rows_per_file: int = 1_000_000) -> None:
-    """Replace a transfer folder's files with `rows`.
+    """Write `rows` to a new transfer folder. An existing one is refused, as it may be in use.
 
     Quoted values may span lines, so one task must read a whole file; `rows_per_file` keeps that
     task small.
     """
-    writer = rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
+    writer = rows.write.option("maxRecordsPerFile", rows_per_file)
     writer.options(**_FORMAT).csv(folder)
 
 

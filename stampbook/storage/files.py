@@ -1,8 +1,17 @@
 """Markers and listings on any file system that Spark can reach: local, HDFS or an object store."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def child(folder: str, name: str) -> str:
+    """The path of a feed or table in a folder. A name that could lead elsewhere is refused."""
+    if not re.fullmatch(r"[^\W_][\w.-]*", name):
+        raise ValueError(f"{name!r} cannot name a folder in {folder}")
+    return f"{folder}/{name}"
+
+
 def _open(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,5 +1,6 @@
 """The staging area: one Parquet folder per feed, partitioned by load date."""
 
+import logging
 from collections.abc import Callable, Collection, Mapping
 from datetime import date
 
@@ -10,6 +11,8 @@ from stampbook.feeds import STAGED_SCHEMAS, loaded_on
 from stampbook.session import empty_frame
 from stampbook.storage import files
 
+log = logging.getLogger(__name__)
+
 _PARTITION = "ins_dt="
 _REWRITE = "_rewrite-"
 
@@ -27,7 +30,7 @@ class Staging:
 
     def folder(self, feed: str, load_date: date | None = None) -> str:
         """The folder of a feed, or of one of its load dates."""
-        feed_folder = f"{self.root}/{feed}"
+        feed_folder = files.child(self.root, feed)
         return f"{feed_folder}/{_PARTITION}{load_date}" if load_date else feed_folder
 
     def load_dates(self, feed: str) -> list[date]:
@@ -64,7 +67,7 @@ class Staging:
     def append(self, feed: str, rows: DataFrame, load_date: date, delivery: str) -> None:
         """Add a named delivery to a date. Adding the same name again replaces that delivery."""
         self.finish_rewrite(feed)
-        self._overwrite_folder(f"{self.folder(feed, load_date)}/{delivery}", rows)
+        self._overwrite_folder(files.child(self.folder(feed, load_date), delivery), rows)
 
     def backfill(self, feed: str, rows: DataFrame) -> None:
         """Stage rows of many dates in one pass, each under its own `ins_dt`; other dates stay."""
@@ -111,6 +114,7 @@ class Staging:
             expected = dict.fromkeys(self._dates_in(f"{rewrite}/rows"), 0) | rows_per_date(copied)
             self._write_counted(self.folder(feed), copied, expected)
             files.mark(self.spark, f"{rewrite}/finished")
+            log.warning("Finished a stopped rewrite. Delete its side copy %s/rows by hand", rewrite)
 
     def _rewrites(self, feed: str) -> list[str]:
         return files.names(self.spark, self.folder(feed), f"{_REWRITE}*")

@@ -5,6 +5,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stampbook.storage import files
 from stampbook.storage.scratch import work_folder
 
 
@@ -24,10 +25,10 @@ class FolderWarehouse:
         self.root = str(root).rstrip("/")
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{table}")
+        return self.spark.read.parquet(files.child(self.root, table))
 
     def overwrite(self, table: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.root}/{table}")
+        rows.write.mode("overwrite").parquet(files.child(self.root, table))
 
 
 class ConnectorWarehouse:

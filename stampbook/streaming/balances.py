@@ -24,7 +24,9 @@ def balance_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/balances", BALANCE_SCHEMA, ["internal_member_id"])
 
 
-def start_balances(transactions: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_balances(
+    transactions: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Keep every member's balance equal to the sum over the current transaction versions."""
     return start_batches(transactions, partial(book_batch, folder), folder, every)
 

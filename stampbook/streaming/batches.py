@@ -32,8 +32,8 @@ def start_batches(
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    unset = {name: value for name, value in _STATE_ON_DISK.items() if not spark.conf.get(name, None)}
-    with scoped_conf(spark, unset):
+    state = {name: spark.conf.get(name, default) for name, default in _STATE_ON_DISK.items()}
+    with scoped_conf(spark, state):
         return writer.start()
 
 

@@ -45,7 +45,8 @@ def distinct_versions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the staged transactions, with a restart midway, and return what was passed on."""
     folder = work_folder(spark, "distinct-versions")
-    replay(Snapshot(spark, data_dir), [TRANSACTIONS], partial(start_distinct_versions, folder=folder))
+    start = partial(start_distinct_versions, folder=folder)
+    replay(Snapshot(spark, data_dir), [TRANSACTIONS], start)
     return distinct_versions(spark, folder)
 
 

@@ -45,7 +45,9 @@ def start_matching(
     """
     spark = transactions.sparkSession
     sales = transactions.select(*_SALE, F.lit("sale").alias("side"))
-    scans = receipts.withColumns({"app_transaction_id": receipt_txn_id(), "txn_item_qty": item_count()})
+    scans = receipts.withColumns(
+        {"app_transaction_id": receipt_txn_id(), "txn_item_qty": item_count()}
+    )
     arrivals = sales.unionByName(
         scans.select(*_SCAN, F.lit("scan").alias("side")), allowMissingColumns=True
     ).where(F.col("app_transaction_id").isNotNull())
@@ -86,13 +88,13 @@ def stream_receipt_matching(
 def _new_pairs(stored: DataFrame, holders: DataFrame, batch: int) -> DataFrame:
     """The pairs whose later half came in this batch."""
     sales, scans = (stored.where(F.col("side") == side) for side in ("sale", "scan"))
-    held = salted_join(scans, holders, ["loyalty_id"], "left", spread_by="app_transaction_id")
     is_new = F.col("batch") == batch
 
     def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-        return left.select(_SALE).join(right.select(*_SCAN, "cnsm_id"), _KEY)
+        return left.select(_SALE).join(right.select(_SCAN), _KEY)
 
-    return pairs(sales, held.where(is_new)).union(pairs(sales.where(is_new), held.where(~is_new)))
+    new = pairs(sales, scans.where(is_new)).union(pairs(sales.where(is_new), scans.where(~is_new)))
+    return salted_join(new, holders, ["loyalty_id"], "left", "app_transaction_id", probe=scans)
 
 
 MATCHES_SQL = f"""

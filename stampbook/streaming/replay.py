@@ -21,6 +21,6 @@ def replay(snapshot: Snapshot, feeds: Sequence[str], start: Callable[..., Stream
     staging = Staging(spark, work_folder(spark, "staging"))
     earlier = F.col("ins_dt") <= F.lit(LOAD_DAY)
     for dates in (earlier, ~earlier):
-        loads = [partial(staging.backfill, feed, snapshot.staged(feed).where(dates)) for feed in feeds]
-        run_together(spark, loads)
+        arriving = {feed: snapshot.staged(feed).where(dates) for feed in feeds}
+        run_together(spark, [partial(staging.backfill, *each) for each in arriving.items()])
         start(*map(staging.stream, feeds)).awaitTermination()

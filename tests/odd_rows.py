@@ -13,6 +13,7 @@ from stampbook.feeds import RECEIPT_COLUMNS, REGISTRATION_COLUMNS
 from tests.support import day, lines
 
 BIGGEST = 2**63 - 1
+GREATEST_VALUE = Decimal("9999999999.99")
 LOAD_DATES = [day(9), day(12), day(13), day(13), day(13), day(14), day(16)]
 CARDS = [*[f"L{number}" for number in range(24)], "l1", "L1 ", "", "ł", "😀", "～", None]
 CONSUMERS = [*[f"C{number}" for number in range(40)], "c1", "", "😀", "～", None]
@@ -30,7 +31,8 @@ MOMENTS = [
     datetime(2020, 11, 16, 23, 50),
 ]
 OFFSETS = [timedelta(minutes=m, microseconds=us) for m in (0, 0, 5, 10, 40) for us in (0, 0, 1)]
-STREETS = ["1 Oak Row", "1 oak row ", "1 Oak Rw", "1 Ok Rw", "1 Oak Road", "2 Oak Row", "Öak", "öak"]
+STREETS = ["1 Oak Row", "1 oak row ", "1 Oak Rw", "1 Ok Rw", "1 Oak Road", "2 Oak Row"]
+STREETS += ["Öak", "öak"]
 PHONES = ["+1 234-5678", "(1) 2345678", "123456", "7654321", "n/a", "", "０１２３４５６７", None]
 BROKEN_JSON = [
     *["", " \t", "[]", "7", '"text"', "null", "{", '{"consumer_id": "C', "{'consumer_id': 'C1'}"],
@@ -46,7 +48,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         return "GUEST" if random.random() < 0.33 else pick(CARDS)
 
     def number_text(number):
-        return pick([str(number)] * 6 + [f"00{number}", f" {number}\t", f"+{number}", pick(BAD_NUMBERS)])
+        unusual = [f"00{number}", f" {number}\t", f"+{number}", pick(BAD_NUMBERS)]
+        return pick([str(number)] * 6 + unusual)
 
     def transaction():
         identifier = pick([random.randrange(-3, 260)] * 12 + [7, BIGGEST, 2**53 + 1, None])
@@ -54,16 +57,19 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
             identifier,
             card(),
             pick([5, 5, 20, 100, 0, -30, -200, 2**31 - 1, -(2**31), None]),
-            pick([Decimal(random.randrange(1, 9)) / 4] * 5 + [Decimal("9999999999.99"), 0, -3, None]),
+            pick([Decimal(random.randrange(1, 9)) / 4] * 5 + [GREATEST_VALUE, 0, -3, None]),
             pick(["RECEIPT", "RECEIPT", "receipt", "", "@NULL@", None]),
             pick([pick(MOMENTS) + pick(OFFSETS)] * 9 + [None]),
         )
 
+    def product_list():
+        return ",".join(random.choices(PRODUCTS, k=pick([0, 1, 3, 6])))
+
     def receipt():
         return (
             number_text(pick([random.randrange(280)] * 9 + [7, BIGGEST])),
             card(),
-            pick([",".join(random.choices(PRODUCTS, k=pick([0, 1, 3, 6]))), "c,a,b", "a,b,c", None]),
+            pick([product_list(), "c,a,b", "a,b,c", None]),
             pick(["10", "12.0", "n/a", "a|b", None]),
             pick([f"d{random.randrange(300)}"] * 30 + ["kiosk", "", None]),
             pick(["ios", "IOS", "web", None]),
@@ -110,7 +116,10 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     def delimited(make, columns, count):
         def line():
             quote_all = random.random() < 0.2
-            fields = [f'"{v}"' if v is not None and (quote_all or "|" in v) else v or "" for v in make()]
+            fields = [
+                f'"{text}"' if text is not None and (quote_all or "|" in text) else text or ""
+                for text in make()
+            ]
             return "|".join(pick([fields] * 8 + [fields[:3], [*fields, ""], [*fields, "x", "y"]]))
 
         header = "|".join(columns)
@@ -125,9 +134,11 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     def json_line():
         consumer, state, city, street, phone = address()
         parts = {"street": street, "city": city, "state": state}
-        nested = pick([parts] * 6 + [{**parts, "zip": pick([1, "1", 1.5, [], {}])}, {"city": city}, None])
+        with_extra = {**parts, "zip": pick([1, "1", 1.5, [], {}])}
+        nested = pick([parts] * 6 + [with_extra, {"city": city}, None])
         document = {"consumer_id": consumer, "address": nested, "mobile-no": pick([phone, 1234567])}
-        document |= pick([{}, {}, {"opt in": pick([True, False, "true", '{"a":1}'])}, {'é"\\': None}])
+        opt_in = pick([True, False, "true", '{"a":1}'])
+        document |= pick([{}, {}, {"opt in": opt_in}, {'é"\\': None}])
         document.pop(pick(["consumer_id", "address", *"abcdefgh"]), None)
         return json.dumps(document, ensure_ascii=pick([True, False]))
 

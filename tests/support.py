@@ -39,11 +39,15 @@ def transaction(id, member="L1", points=10, value="1.00", kind="RECEIPT", at=NOO
     return (id, member, points, value and Decimal(value), kind, at, on)
 
 
-def receipt(id, card="L1", products="a,b", device="d1", status="APPROVED", code="1", on=DAY) -> tuple:
+def receipt(
+    id, card="L1", products="a,b", device="d1", status="APPROVED", code="1", on=DAY
+) -> tuple:
     return (id, card, products, "10", device, "ios", status, code, on)
 
 
-def registration(consumer, card="L1", country="1", city="Ash", child=None, gender="F", on=DAY) -> tuple:
+def registration(
+    consumer, card="L1", country="1", city="Ash", child=None, gender="F", on=DAY
+) -> tuple:
     children = (child, "1", "M") if child else (None, None, None)
     return (consumer, country, "7", card, "2020-01-05", "app", gender, city, *children, on)
 
@@ -129,4 +133,5 @@ def _struct(schema: StructType | str) -> StructType:
 
 def _arrow(schema: StructType | str, rows: Iterable[Sequence]) -> pa.Table:
     columns = to_arrow_schema(_struct(schema))
-    return pa.Table.from_pylist([dict(zip(columns.names, row, strict=True)) for row in rows], columns)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, columns)

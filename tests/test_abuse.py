@@ -10,7 +10,8 @@ from tests.support import NOON, bag, listed, receipt, receipts, sql_rows, transa
 
 
 def test_a_resubmission_needs_another_id_but_not_the_same_order():
-    scans = [receipt("1", products="b,a,a"), receipt("2", "L2", "a, b,a,"), receipt("3", products="a,b")]
+    scans = [receipt("1", products="b,a,a"), receipt("2", "L2", "a, b,a,")]
+    scans += [receipt("3", products="a,b")]
     scans += [receipt(text, products="x,y,z") for text in ("4", "04")]
     assert listed(repeated_baskets(receipts(*scans))) == [("d1", "a,a,b", 2, 1, 2, 2)]
 
@@ -22,7 +23,8 @@ def test_bursts_of_a_busy_card_equal_counting_each_window(like_a_cluster):
         for _ in range(400)
     ]
     windows = [
-        [n for n, other in enumerate(times) if at - timedelta(minutes=10) <= other <= at] for at in times
+        [n for n, other in enumerate(times) if at - timedelta(minutes=10) <= other <= at]
+        for at in times
     ]
     expected = [(n, len(held), sum(held)) for n, held in enumerate(windows) if len(held) >= 5]
     found = bursts(transactions(*[transaction(n, points=n, at=at) for n, at in enumerate(times)]))
@@ -31,7 +33,8 @@ def test_bursts_of_a_busy_card_equal_counting_each_window(like_a_cluster):
 
 def test_rings_follow_chains_and_busy_devices_to_the_nearest_flagged_card():
     chain = ["Z", "c1", "c2", "c3", "c4", "c5", "A"]
-    scans = [receipt("1", card, device=f"d{n + side}") for n, card in enumerate(chain) for side in (0, 1)]
+    uses = [(card, f"d{n + side}") for n, card in enumerate(chain) for side in (0, 1)]
+    scans = [receipt("1", card, device=device) for card, device in uses]
     scans += [receipt("1", card, device="", status="FLAGGED") for card in ("Z", "A", "alone")]
     crowd = [f"k{n}" for n in range(20_000)]
     scans += [receipt("1", card, device="kiosk") for card in ["c3", *crowd]]
@@ -49,7 +52,8 @@ def test_planted_abusers_rank_first_and_a_merely_busy_member_does_not():
         for visit in range(visits):
             value = random.randrange(5, 40)
             at = NOON.replace(hour=hour) + timedelta(random.randrange(spread_days))
-            sales.append(transaction(len(sales), member, value * points_per_unit, str(value), at=at))
+            points = value * points_per_unit
+            sales.append(transaction(len(sales), member, points, str(value), at=at))
             scans.append(receipt("1", member, device=f"{member}-{visit % devices}"))
 
     for number in range(300):
@@ -58,7 +62,7 @@ def test_planted_abusers_rank_first_and_a_merely_busy_member_does_not():
     shop("inflates points", points_per_unit=300)
     shop("night farm", spread_days=1, hour=3, devices=8)
     scores = anomaly_scores(transactions(*sales), receipts(*scans))
-    ranked = [row[1:] for row in sorted(listed(scores, "anomaly_rank", "internal_member_id", "main_reason"))]
+    ranked = listed(scores.orderBy("anomaly_rank"), "internal_member_id", "main_reason")
     assert ranked[0] == ("night farm", "busiest_hour")
     assert ranked[1] == ("inflates points", "points_per_value")
     assert "busy" not in dict(ranked[:150])
@@ -69,7 +73,7 @@ def test_every_member_gets_one_rank_in_order_of_score(spark, snapshot):
         SELECT internal_member_id FROM ({CURRENT_TRANSACTIONS})
         UNION SELECT loyalty_id FROM staged_receipts EXCEPT SELECT NULL
     """
-    scores = member_anomaly_scores(spark, snapshot).toArrow().to_pandas().sort_values("anomaly_rank")
+    scores = member_anomaly_scores(spark, snapshot).orderBy("anomaly_rank").toArrow().to_pandas()
     assert bag(zip(scores.internal_member_id)) == bag(sql_rows(snapshot, members))
     assert list(scores.anomaly_rank) == list(range(1, len(scores) + 1))
     assert scores.anomaly_score.is_monotonic_decreasing and scores.notna().all(axis=None)

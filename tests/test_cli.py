@@ -52,8 +52,9 @@ def root(tmp_path_factory):
     address = {"street": "1 Oak Row", "city": "Ash", "state": "North"}
     write(root / "json/a.json", json.dumps({"consumer_id": "C2", "address": address}), "{")
     run(root, "append-addresses", root / "json", "--quarantine", root / "quarantine")
+    first_sales = [transaction(1), transaction(2, "L2")]
     for number, sales, scans, holders in [
-        (12, [transaction(1), transaction(2, "L2")], ["1|L1|a|||||", "junk"], ["C1|1|1|L1", "C2|1|2|L2"]),
+        (12, first_sales, ["1|L1|a|||||", "junk"], ["C1|1|1|L1", "C2|1|2|L2"]),
         (13, [transaction(3)], ["2|L2|a,b|||||", "3|L1|c|||||"], ["C1|1|1|L1"]),
     ]:
         folder = root / str(day(number))
@@ -73,9 +74,28 @@ def test_the_daily_run_fills_the_warehouse(spark, root):
     assert listed(fact, "txn_id", "cnsm_id", "ins_ts") == [("3", "C1", day(13))]
 
 
+def test_status_lists_the_finished_steps(root, capsys):
+    run(root, "status")
+    assert "|RTL_TXN_FCT|1|1|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_a_preview_shows_another_days_rows_and_writes_nothing(spark, root, capsys):
+    run(root, "preview", "--targets", "REGIS_DIM", on=12)
+    assert "C2|" in capsys.readouterr().out
+    assert listed(spark.read.parquet(str(root / "warehouse/REGIS_DIM")), "cnsm_id") == [("C1",)]
+
+
+def test_the_audit_passes_for_the_loaded_date_only(root, capsys):
+    run(root, "audit")
+    with pytest.raises(SystemExit):
+        run(root, "audit", on=14)
+    assert "REGIS_DIM other_load_date" in capsys.readouterr().err
+
+
 def test_faulty_lines_are_set_aside_with_their_place(spark, root):
     run(root, "check-receipts", root / "quarantine", on=12)
-    for feed, fault in [("OL", ("r.csv", 3, "too_few_fields")), ("ADDR", ("a.json", 2, "malformed"))]:
+    faults = {"OL": ("r.csv", 3, "too_few_fields"), "ADDR": ("a.json", 2, "malformed")}
+    for feed, fault in faults.items():
         set_aside = spark.read.parquet(str(root / "quarantine" / feed))
         assert listed(set_aside, "file_name", "line_no", "reason") == [fault]
 
@@ -110,14 +130,16 @@ def test_a_stream_catches_up_with_staging(spark, root, tmp_path):
 
 def test_a_report_runs_on_the_staging_root(spark, root, tmp_path):
     main(["run", "receipt_arrival_lag", f"{root}/staging", "--output", f"{tmp_path}/lags"])
-    assert bag(spark.read.parquet(f"{tmp_path}/lags"), "lag_days", "transactions") == bag([(0, 2), (1, 1)])
+    lags = spark.read.parquet(f"{tmp_path}/lags")
+    assert bag(lags, "lag_days", "transactions") == bag([(0, 2), (1, 1)])
 
 
 def test_compaction_and_erasure_work_in_place(spark, root):
     run(root, "compact")
     run(root, "erase")
     sales = spark.read.parquet(str(root / "staging/SB"))
-    assert dict(listed(sales, "app_transaction_id", "internal_member_id")) == {1: "L1", 2: None, 3: "L1"}
+    members = dict(listed(sales, "app_transaction_id", "internal_member_id"))
+    assert members == {1: "L1", 2: None, 3: "L1"}
     assert spark.read.parquet(str(root / "staging/ADDR")).isEmpty()
 
 

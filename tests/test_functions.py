@@ -71,15 +71,17 @@ def test_content_keys_tell_lookalike_rows_apart():
 def test_a_line_must_be_exactly_one_json_object():
     # The broken lines are made up for the test.
     good = ["{}", ' {"a": [1, {"b": "}"}]} ', '{"a": 1, "a": 2}', '{"end": "\\"]\\\\"}']
-    bad = ['{"a": 1} x', '{"a": 1}{}', '{},{"end":""}', '{},{"end":""}]}', "{}]}", "[{}]", "null", ""]
+    bad = ['{"a": 1} x', '{"a": 1}{}', '{},{"end":""}', '{},{"end":""}]}']
+    bad += ["{}]}", "[{}]", "null", ""]
     bad += ['{"a": NaN}', "{'a': 1}", "{a: 1}", '{"a": 1,}', '{"a": "\t"}', '{"a": "x', "{},"]
     is_object = results(json_fields.object_fields("text").isNotNull(), good + bad)
     assert is_object == {line: line in good for line in good + bad}
 
 
 def test_json_types_are_those_written_not_those_that_the_text_resembles():
-    written = {'"7"': "string", '"{}"': "string", '"true"': "string", '""': "string", "-7": "number"}
-    written |= {"1e999": "number", "false": "boolean", "null": "null", "{}": "object", "[]": "array"}
+    written = {'"7"': "string", '"{}"': "string", '"true"': "string", '""': "string"}
+    written |= {"-7": "number", "1e999": "number", "false": "boolean", "null": "null"}
+    written |= {"{}": "object", "[]": "array"}
     expected = {f'{{"k\\u0065y": {value}}}': kind for value, kind in written.items()}
     value = json_fields.field(json_fields.object_fields("text"), "key")
     assert results(json_fields.json_type(value), expected) == expected

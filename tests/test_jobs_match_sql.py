@@ -23,10 +23,18 @@ from stampbook.quality import (
     receipt_timing,
     reconciliation,
     registration_rules,
+    star_audit,
     transaction_ids,
 )
 from stampbook.reports import activity, families, points, products, profiles, rfm, spend
-from stampbook.star import dimensions, fact, history, product_bridge
+from stampbook.star import (
+    dimensions,
+    fact,
+    history,
+    member_months,
+    product_bridge,
+    receipt_verdicts,
+)
 from stampbook.streaming import (
     balances,
     card_lookup,
@@ -49,6 +57,9 @@ EXACT = {
     dimensions.load_registration_dim: dimensions.REGISTRATION_DIM_SQL,
     dimensions.load_child_dim: dimensions.CHILD_DIM_SQL,
     product_bridge.load_product_bridge: product_bridge.PRODUCT_BRIDGE_SQL,
+    member_months.load_member_month_fact: member_months.MEMBER_MONTHS_SQL,
+    receipt_verdicts.load_receipt_verdict_fact: receipt_verdicts.RECEIPT_VERDICTS_SQL,
+    star_audit.audit_star_schema: star_audit.SOUND_STAR_SQL,
     receipt_keys.stable_surrogate_keys: receipt_keys.KEYED_RECEIPTS_SQL,
     transactions.merge_transactions: transactions.MERGED_TRANSACTIONS_SQL,
     consumers.upsert_registration_dim: consumers.CURRENT_CONSUMERS_SQL,

@@ -9,7 +9,7 @@ from stampbook.maintenance.card_holders import holders_as_of, placeholder_member
 from stampbook.maintenance.child_changes import child_changes
 from stampbook.maintenance.compaction import compact_feed, compact_transactions, data_files
 from stampbook.maintenance.consumers import consumer_history, consumer_table, merge_extracts
-from stampbook.maintenance.erasure import ErasureIncomplete, erase_departed
+from stampbook.maintenance.erasure import ErasureIncomplete, TooManyDepartures, erase_departed
 from stampbook.maintenance.transactions import merge_delivery, transaction_table
 from stampbook.snapshot import Snapshot
 from stampbook.star.dimensions import registration_dim
@@ -53,7 +53,8 @@ def test_consumers_keep_their_keys_through_repeated_and_late_extracts(spark, tmp
     latest = registrations(registration("stays", city=None), registration("joins"))
     for extract in (latest, latest, registrations(registration("stays", city="Old", on=day(10)))):
         merge_extracts(table, extract)
-    assert bag(table.read(), "cnsm_id", "regis_city", "first_seen", "last_seen", "is_active") == bag(
+    shown = ["cnsm_id", "regis_city", "first_seen", "last_seen", "is_active"]
+    assert bag(table.read(), *shown) == bag(
         [
             ("stays", None, day(10), DAY, True),
             ("goes", "Ash", day(11), day(11), False),
@@ -76,7 +77,8 @@ def test_a_change_or_an_absence_ends_a_version():
 
 
 def test_a_child_who_is_missing_for_one_extract_is_deleted_and_inserted():
-    rows = [registration("C1", child=child, on=day(n)) for n, child in [(1, "K"), (3, None), (4, "K")]]
+    children = {1: "K", 3: None, 4: "K"}
+    rows = [registration("C1", child=child, on=day(n)) for n, child in children.items()]
     assert bag(child_changes(registrations(*rows)), "ins_dt", "child_id", "change_type") == bag(
         [(day(3), "K", "delete"), (day(3), None, "insert")]
         + [(day(4), "K", "insert"), (day(4), None, "delete")]
@@ -143,6 +145,12 @@ def test_erasure_leaves_amounts_and_shared_cards(with_a_departure):
     assert set(listed(erase_departed(staging), "rows_erased")) == {(0,)}
 
 
+def test_erasure_touches_nothing_if_too_many_would_go(with_a_departure):
+    with pytest.raises(TooManyDepartures):
+        erase_departed(with_a_departure, at_most=0)
+    assert with_a_departure.read(ADDRESSES).count() == 2
+
+
 def test_erasure_notices_ids_that_remain(with_a_departure, monkeypatch):
     monkeypatch.setattr(with_a_departure, "rewrite", lambda *_: None)
     with pytest.raises(ErasureIncomplete):

@@ -84,7 +84,8 @@ def test_every_member_with_a_past_gets_a_chance_of_lapsing(spark, snapshot):
     members = f"""
         SELECT internal_member_id, count(*) FILTER (day < 0) AS past_transactions,
                count(*) FILTER (day BETWEEN 0 AND 59) = 0 AS lapsed
-        FROM (SELECT *, activity_timestamp::DATE - DATE '{CUTOFF}' AS day FROM ({sql.MEMBER_ACTIVITY}))
+        FROM (SELECT *, activity_timestamp::DATE - DATE '{CUTOFF}' AS day
+              FROM ({sql.MEMBER_ACTIVITY}))
         GROUP BY 1 HAVING past_transactions > 0
     """
     scored = member_lapse_model(spark, snapshot)
@@ -189,5 +190,5 @@ def test_the_forecast_continues_a_weekly_pattern_and_a_trend_whatever_really_fol
 
     past = [(1, start + timedelta(n), pattern(n)) for n in range(-280, 0) if pattern(n)]
     volumes = frame("cty_code smallint, day date, actual bigint", [*past, (1, start, 10**9)])
-    forecast = [value for _, value in sorted(listed(forecast_volumes(volumes, start), "forecast_date", "forecast"))]
+    forecast = list(as_pandas(forecast_volumes(volumes, start).orderBy("forecast_date")).forecast)
     assert forecast == pytest.approx([pattern(n) for n in range(28)], rel=0.03, abs=1)

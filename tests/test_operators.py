@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from stampbook.operators.components import connected_components, edges_by_shared_key
 from stampbook.operators.copies import add_stable_key, count_up
+from stampbook.operators.item_sets import frequent_sets
 from stampbook.operators.joins import salted_join
 from stampbook.operators.load_dates import load_calendar
 from stampbook.operators.near_texts import near_texts
 from stampbook.operators.running import exact_medians, running_totals
 from stampbook.operators.versions import greatest_per_key
+from stampbook.session import scoped_conf
 from tests import brute_force
-from tests.support import bag, day, frame, listed
+from tests.support import bag, day, frame, listed, physical_plan
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -40,6 +42,14 @@ def test_salted_join_gives_a_plain_joins_rows_from_even_tasks(skewed, how):
     assert largest_task_share(joined) < 0.3 < largest_task_share(plain)
 
 
+@pytest.mark.parametrize(("size", "broadcast"), [(100, True), (100_000, False)])
+def test_salted_join_broadcasts_only_within_the_limit(spark, skewed, size, broadcast):
+    lookup = spark.range(size).select(F.col("id").cast("int").alias("key"))
+    with scoped_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        plan = physical_plan(salted_join(skewed, lookup, ["key"], "left", spread_by="id"))
+    assert ("Broadcast" in plan, "_salt" in plan) == (broadcast, not broadcast)
+
+
 def test_salted_join_refuses_what_it_would_get_wrong(skewed):
     with pytest.raises(ValueError, match="one of"):
         salted_join(skewed, skewed, ["key"], "full", spread_by="id")
@@ -48,7 +58,8 @@ def test_salted_join_refuses_what_it_would_get_wrong(skewed):
 
 
 def test_the_greatest_row_has_nulls_lowest_and_text_by_code_point():
-    rows = [(1, None, "z"), (1, 0, None), (2, 1, "～"), (2, 1, "😀"), (3, None, None), (None, 1, "a")]
+    rows = [(1, None, "z"), (1, 0, None), (2, 1, "～"), (2, 1, "😀")]
+    rows += [(3, None, None), (None, 1, "a")]
     best = greatest_per_key(frame("key int, a int, b string", rows), ["key"], ["a", "b"])
     assert bag(best) == bag([(1, 0, None), (2, 1, "😀"), (3, None, None), (None, 1, "a")])
 
@@ -78,7 +89,8 @@ def test_a_large_count_is_written_out_by_many_tasks():
 
 def test_stable_keys_are_unique_and_survive_changes_around_them():
     def keyed(rows, partitions):
-        return set(listed(add_stable_key(frame("a string, b string", rows).repartition(partitions), "k")))
+        spread = frame("a string, b string", rows).repartition(partitions)
+        return set(listed(add_stable_key(spread, "k")))
 
     rows = [("x", None), ("x", ""), ("x", ""), (None, "x"), ("X", None), (None, None), (None, None)]
     first = keyed(rows, 1)
@@ -130,3 +142,20 @@ def test_near_texts_are_those_that_comparing_all_pairs_finds():
     ]
     rows = [(block, text) for block, members in blocks.items() for text in members]
     assert bag(near_texts(frame("block string, text string", rows))) == bag(expected)
+
+
+def test_frequent_sets_are_those_that_counting_all_subsets_finds():
+    random = Random(0)
+    baskets = [random.choices(range(14), range(1, 15), k=random.randrange(11)) for _ in range(400)]
+    subsets = bag(
+        subset
+        for basket in baskets
+        for size in range(1, len(basket) + 1)
+        for subset in combinations(sorted(set(basket)), size)
+    )
+    entries = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    found = listed(frequent_sets(frame("basket int, item int", entries), needed=8))
+    assert max(len(items) for items, _ in found) >= 5
+    assert bag((tuple(items), count) for items, count in found) == bag(
+        each for each in subsets.items() if each[1] >= 8
+    )

@@ -8,14 +8,15 @@ from stampbook.feeds import RECEIPTS, REGISTRATIONS, TRANSACTIONS
 from stampbook.plans.daily import run_day, step_totals
 from stampbook.plans.ingest import ingest
 from stampbook.plans.journal import RunJournal
-from stampbook.plans.load import load, load_order, run_statement
+from stampbook.plans.load import load, load_order, run_statement, target_rows
 from stampbook.plans.rehearsal import land_files, snapshot_settings
 from stampbook.session import scoped_conf
+from stampbook.settings import Target
 from stampbook.snapshot import Snapshot
 from stampbook.sources import Source
 from stampbook.star.dimensions import CHILD_DIM_SQL, REGISTRATION_DIM_SQL
 from stampbook.star.fact import TRANSACTION_FACT_SQL, day_star
-from tests.support import DAY, assert_matches_sql, bag, day, frame, listed
+from tests.support import DAY, assert_matches_sql, bag, day, frame, listed, physical_plan
 
 
 @dataclass
@@ -76,6 +77,24 @@ def test_a_statement_written_for_lenient_casts_runs_with_ansi_mode_off(spark):
     assert not spark.catalog.tableExists("feed")
 
 
+def test_each_target_chooses_whether_a_bad_cast_fails(spark, settings):
+    strict = Target("T", "SELECT int(code), size(split(NULL, ',')) FROM feed", feeds=["feed"])
+    chosen = replace(settings, targets={"strict": strict, "lenient": replace(strict, ansi=False)})
+    feeds = {"feed": frame("code string", [("abc",)])}
+    assert listed(target_rows(spark, chosen, "lenient", DAY, feeds.get)) == [(None, -1)]
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        listed(target_rows(spark, chosen, "strict", DAY, feeds.get))
+
+
+def test_the_fact_reads_one_date_and_only_the_ids_of_other_receipts(spark, settings):
+    run_day(spark, settings, DAY)
+    plan = physical_plan(target_rows(spark, settings, "RTL_TXN_FCT", DAY))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "/staging/" in line]
+    (history,) = [scan for scan in scans if f"= {DAY})], PushedFilters" not in scan]
+    assert history.endswith("ReadSchema: struct<sblp_transaction_id:string>")
+    assert len(scans) == 4 and "Python" not in plan
+
+
 def test_ingest_runs_for_today_unless_told_otherwise(spark, settings):
     started = date.today()
     ingest(spark, settings.only(feeds=[TRANSACTIONS]))
@@ -92,7 +111,8 @@ def test_a_failed_day_resumes_where_it_stopped_and_a_finished_one_starts_over(sp
     with pytest.raises(Exception, match="lost"):
         run_day(spark, watched, DAY, at_once=1)
     attempts = run_day(spark, watched, DAY)
-    assert attempts == dict.fromkeys([*feeds, *settings.targets], 2) | {TRANSACTIONS: 1, RECEIPTS: 1}
+    steps = [*feeds, *settings.targets]
+    assert attempts == dict.fromkeys(steps, 2) | {TRANSACTIONS: 1, RECEIPTS: 1}
     assert [source.reads for source in feeds.values()] == [1, 1, 2, 1]
     resumed = bag(step_totals(spark, settings, DAY), "step", "row_count")
 

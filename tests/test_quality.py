@@ -10,6 +10,7 @@ from stampbook.quality.drift import value_drift
 from stampbook.quality.integer_casts import conversion_outcomes
 from stampbook.quality.receipt_lines import judge_receipt_lines, stage_sound_receipts
 from stampbook.quality.reconciliation import control_totals
+from stampbook.quality.star_audit import audit_tables
 from stampbook.quality.transaction_ids import extract_key_ranges, id_gaps, key_ranges
 from stampbook.snapshot import Snapshot
 from stampbook.sources.lines import LINES_SCHEMA
@@ -65,7 +66,8 @@ def test_only_complete_addresses_reach_the_collection(spark, staging):
     }
     sound = f'{{"mobile-no": 1234567, "address": {address}, "consumer_id": "s\\"1"}}'
     collection = work_collection(spark)
-    append_sound_addresses(frame(LINES_SCHEMA, lines(sound, "\t", *reasons)), collection, staging, DAY)
+    delivery = frame(LINES_SCHEMA, lines(sound, "\t", *reasons))
+    append_sound_addresses(delivery, collection, staging, DAY)
     assert listed(collection.read(spark)) == [('s"1', " ", "Äsh", "12", "1234567")]
     assert dict(listed(staging.read(ADDRESSES), "line_text", "reason")) == reasons
 
@@ -125,7 +127,8 @@ def assert_balanced(ranges, ids):
 
 
 def test_key_ranges_of_the_transaction_source_are_balanced(spark, snapshot):
-    ids = sql_rows(snapshot, "SELECT app_transaction_id AS id FROM transaction_sync WHERE id NOTNULL")
+    known = "SELECT app_transaction_id AS id FROM transaction_sync WHERE id NOTNULL"
+    ids = sql_rows(snapshot, known)
     assert_balanced(extract_key_ranges(spark, snapshot), [key for (key,) in ids])
 
 
@@ -136,3 +139,23 @@ def test_key_ranges_of_the_transaction_source_are_balanced(spark, snapshot):
 )
 def test_key_ranges_of_awkward_ids_are_balanced(ids):
     assert_balanced(key_ranges(frame("id bigint", zip([*ids, None])), "id", 16), ids)
+
+
+def test_the_audit_counts_each_kind_of_damage(like_a_cluster):
+    # The damaged tables are made up for the test.
+    registered = [("a", "C1", DAY), ("b", "C1", day(12)), ("c", None, None)]
+    sold = [("k", "C1", DAY), ("k", "C9", DAY), ("k", "C9", DAY), (None, None, DAY)]
+    tables = {
+        "REGIS_DIM": frame("regis_key string, cnsm_id string, ins_dt date", registered),
+        "CHILD_DIM": frame("child_key string, regis_cnsm_id string, ins_dt date", []),
+        "RTL_TXN_FCT": frame("rtl_txn_key string, cnsm_id string, ins_ts date", sold),
+    }
+    assert sorted(listed(audit_tables(tables, DAY).where("failures > 0"))) == [
+        ("CHILD_DIM", "empty_table", 0, 1, False),
+        ("REGIS_DIM", "no_consumer", 3, 1, True),
+        ("REGIS_DIM", "other_load_date", 3, 2, False),
+        ("RTL_TXN_FCT", "missing_key", 4, 1, False),
+        ("RTL_TXN_FCT", "no_consumer", 4, 1, True),
+        ("RTL_TXN_FCT", "repeated_key", 4, 2, False),
+        ("RTL_TXN_FCT", "unregistered_consumer", 4, 2, False),
+    ]

@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stampbook.plans.addresses import DOCUMENT_SCHEMA, append_address_files
+from stampbook.plans.load import load
 from stampbook.session import scoped_conf
+from stampbook.settings import Settings, Target, WarehouseSettings
 from stampbook.sources.delimited import DelimitedSource
 from stampbook.sources.documents import DocumentCollection
 from stampbook.sources.lines import LINES_SCHEMA, read_lines, restore_files
@@ -45,6 +47,34 @@ def test_ranges_of_an_export_bring_every_row_once(spark, tmp_path, split):
     assert bag(RelationalSource(path, "id", format="parquet", **split).read(spark)) == bag(SALES)
 
 
+def test_database_ranges_are_even_although_the_keys_lie_in_far_clusters(spark, database):
+    keys = [*range(3000), *range(5 * 10**9, 5 * 10**9 + 3000, 3), 2**62]
+    clustered = frame("ID bigint", zip(keys))
+    ConnectorWarehouse(spark, "jdbc", database).overwrite("clustered", clustered)
+    rows = RelationalSource("clustered", "id", ranges=8, options=database).read(spark)
+    sizes = bag(rows, F.spark_partition_id()).values()
+    assert len(sizes) == 8 and max(sizes) <= 1.25 * len(keys) / 8
+    assert bag(rows) == bag(zip(keys))
+
+
+@pytest.mark.parametrize("keys", [[], [None], [7] * 50, [2**63 - 2, 2**63 - 1] * 25])
+def test_keys_that_cannot_be_divided_are_still_read(spark, database, keys):
+    ConnectorWarehouse(spark, "jdbc", database).overwrite("few", frame("ID bigint", zip(keys)))
+    assert bag(RelationalSource("few", "id", options=database).read(spark)) == bag(zip(keys))
+
+
+def test_a_target_reads_a_query_that_the_warehouse_runs(spark, database, tmp_path):
+    target = Target(
+        table="sevens",
+        statement="SELECT count(*) AS N FROM picked",
+        queries={"picked": "SELECT id FROM sales WHERE id = 7"},
+    )
+    warehouse = WarehouseSettings(format="jdbc", options=database)
+    settings = Settings(str(tmp_path), warehouse, feeds={}, targets={"SEVENS": target})
+    load(spark, settings)
+    assert bag(settings.read_target(spark, "SEVENS")) == bag([(3,)])
+
+
 def test_a_connector_warehouse_replaces_tables_and_runs_queries(spark, database):
     warehouse = ConnectorWarehouse(spark, "jdbc", database)
     for numbers in (range(10), range(3)):
@@ -54,10 +84,11 @@ def test_a_connector_warehouse_replaces_tables_and_runs_queries(spark, database)
 
 
 def test_delimited_lines_fill_columns_by_position(spark, tmp_path):
-    texts = ["x|y", " 07 |é", "", "  ", "short", "1|2|3", '"a|b"|""', "x|y", "|", "#a|b", '"cut|off']
+    texts = ["x|y", " 07 |é", "", "  ", "short", "1|2|3", '"a|b"|""', "x|y", "|"]
+    texts += ["#a|b", '"cut|off']
     (tmp_path / "one.csv").write_text("\r\n".join(texts), "utf-8")
-    expected = [(" 07 ", "é"), ("short", None), ("1", "2"), ("a|b", None), ("x", "y"), (None, None)]
-    expected += [("#a", "b"), ("cut|off", None)]
+    expected = [(" 07 ", "é"), ("short", None), ("1", "2"), ("a|b", None), ("x", "y")]
+    expected += [(None, None), ("#a", "b"), ("cut|off", None)]
     named = DelimitedSource(str(tmp_path)).read(spark)
     declared = DelimitedSource(str(tmp_path), ["a", "b"]).read(spark)
     assert (named.columns, bag(named)) == (["x", "y"], bag(expected))
@@ -65,7 +96,8 @@ def test_delimited_lines_fill_columns_by_position(spark, tmp_path):
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
-    expected = lines(*["x" * (n % 7) for n in range(3000)], file_name="a") + lines("é", file_name="b")
+    expected = lines(*["x" * (n % 7) for n in range(3000)], file_name="a")
+    expected += lines("é", file_name="b")
     for name in "ab":
         texts = [text for file, _, text in expected if file == name]
         (tmp_path / name).write_text("\n".join(texts) + "\n", "utf-8")

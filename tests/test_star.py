@@ -4,7 +4,9 @@ from decimal import Decimal
 from stampbook.star.dimensions import child_dim, registration_dim
 from stampbook.star.fact import TRANSACTION_FACT_SQL, export_fact_bulk_files, transaction_fact
 from stampbook.star.history import read_history, reload_history
+from stampbook.star.member_months import member_months
 from stampbook.star.product_bridge import product_bridge
+from stampbook.star.receipt_verdicts import receipt_verdicts
 from tests.support import (
     DAY,
     bag,
@@ -21,7 +23,8 @@ from tests.support import (
 
 
 def test_only_the_registration_dimension_merges_codes_by_number():
-    extract = registrations(*[registration("C1", country=code) for code in ("1", "01", "1", "x", "")])
+    codes = ("1", "01", "1", "x", "")
+    extract = registrations(*[registration("C1", country=code) for code in codes])
     assert bag(registration_dim(extract), "cty_code") == bag([(1,), (None,)])
     assert bag(child_dim(extract), "regis_cty_code") == bag(zip(["1", "01", "x", ""]))
 
@@ -92,3 +95,29 @@ def test_the_exported_fact_comes_back_with_markers_as_nulls(spark, snapshot):
     exported = export_fact_bulk_files(spark, snapshot)
     assert bag(exported.drop("rtl_txn_key")) == bag(expected)
     assert len(bag(exported, "rtl_txn_key")) == len(expected)
+
+
+def test_a_balance_is_carried_through_quiet_months():
+    entries = [(8, 31, 50), (10, 1, -20), (10, 2, 5), (11, 14, 999)]
+    sales = [
+        transaction(number, points=points, at=datetime(2020, month, of_month, 23, 59))
+        for number, (month, of_month, points) in enumerate(entries)
+    ]
+    months = member_months(transactions(*sales), as_of=DAY).drop("internal_member_id")
+    assert sorted(listed(months)) == [
+        (date(2020, 8, 1), 1, 1, 50, 0, 0, 50, 0),
+        (date(2020, 9, 1), 0, 0, 0, 0, 50, 50, 1),
+        (date(2020, 10, 1), 2, 2, 5, 20, 50, 35, 0),
+        (date(2020, 11, 1), 0, 0, 0, 0, 35, 35, 1),
+    ]
+
+
+def test_a_receipt_is_followed_to_its_latest_verdict():
+    steps = [("PENDING", 10), ("APPROVED", 12), ("REJECTED", 14), ("APPROVED", 14), ("PENDING", 15)]
+    scans = [receipt("01", status=status, on=day(n)) for status, n in steps]
+    scans += [receipt("2", status="PENDING"), receipt("x")]
+    sales = transactions(transaction(1), transaction(1, on=day(11)), transaction(3))
+    assert sorted(listed(receipt_verdicts(receipts(*scans), sales))) == [
+        (1, 5, day(11), day(10), day(10), day(14), "REJECTED", 2, True),
+        (2, 1, None, DAY, DAY, None, None, None, False),
+    ]

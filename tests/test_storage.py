@@ -12,6 +12,7 @@ from stampbook.storage import files, scratch
 from stampbook.storage.bulk_files import NULL_MARKER, read_bulk_files, write_bulk_files
 from stampbook.storage.keyed_table import KeyedTable
 from stampbook.storage.staging import RowCountMismatch
+from stampbook.storage.warehouse import FolderWarehouse
 from tests.support import bag, day, frame, receipt, receipts
 
 HISTORY = [receipt("1", on=day(10)), receipt("2", on=day(11)), receipt("2", on=day(11))]
@@ -75,13 +76,13 @@ def test_a_rewrite_can_empty_a_date(staging):
 
 
 def test_a_stopped_rewrite_loses_nothing_and_is_finished_by_the_next_write(spark, staging):
-    def stop_after_the_old_files_went(rows):
+    def clear_the_date_and_stop(rows):
         receipts().drop("ins_dt").write.mode("overwrite").parquet(staging.folder(RECEIPTS, day(11)))
         raise KeyboardInterrupt
 
     staging.backfill(RECEIPTS, receipts(*HISTORY))
     with pytest.raises(KeyboardInterrupt):
-        staging.rewrite(RECEIPTS, staging.read(RECEIPTS), {day(11): 2}, stop_after_the_old_files_went)
+        staging.rewrite(RECEIPTS, staging.read(RECEIPTS), {day(11): 2}, clear_the_date_and_stop)
     assert bag(staging.read(RECEIPTS)) == bag(HISTORY)
 
     staging.replace(RECEIPTS, receipts(receipt("5")), day(13))
@@ -112,7 +113,8 @@ def test_a_keyed_table_ignores_a_replayed_version_and_a_failed_write(spark, tmp_
 
 
 def test_bulk_files_keep_every_value_except_the_null_marker(spark, tmp_path):
-    texts = [None, "", " a ", "a|b", '"', '""', 'a"b', "\\", '\\"', "x\ny", "x\r\ny", "\r", "#", "é😀"]
+    texts = [None, "", " a ", "a|b", '"', '""', 'a"b', "\\", '\\"']
+    texts += ["x\ny", "x\r\ny", "\r", "#", "é😀"]
     schema = "first string, amount decimal(12,2), at timestamp_ntz, last string"
     rows = [(text, Decimal("-0.10"), datetime(2020, 3, 8, 2, 30, 0, 1), text) for text in texts]
     nulls = (None, None, None, None)
@@ -121,6 +123,21 @@ def test_bulk_files_keep_every_value_except_the_null_marker(spark, tmp_path):
     assert bag(read_bulk_files(spark, str(tmp_path / "out"), schema)) == bag([*rows, nulls, nulls])
 
 
+def test_bulk_files_never_replace_a_folder(tmp_path):
+    (tmp_path / "keep.txt").write_text("kept")
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        write_bulk_files(receipts(), str(tmp_path))
+    assert (tmp_path / "keep.txt").exists()
+
+
+@pytest.mark.parametrize("name", ["", ".", "..", "../other", "a/b", "_journal"])
+def test_a_name_cannot_lead_a_write_out_of_its_own_folder(spark, staging, name):
+    with pytest.raises(ValueError, match="cannot name a folder"):
+        staging.replace(name, receipts(), day(1))
+    with pytest.raises(ValueError, match="cannot name a folder"):
+        FolderWarehouse(spark, staging.root).overwrite(name, receipts())
+
+
 def test_only_own_work_folders_are_removed(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.OwnFolder(spark, str(tmp_path))

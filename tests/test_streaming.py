@@ -110,7 +110,9 @@ def test_landed_files_are_staged_once_beside_the_batch_history(spark, staging, t
     }
 
 
-def test_a_correction_moves_points_once_despite_a_stop_between_the_tables(spark, tmp_path, monkeypatch):
+def test_a_correction_moves_points_once_despite_a_stop_between_the_tables(
+    spark, tmp_path, monkeypatch
+):
     folder, upsert = str(tmp_path), KeyedTable.upsert
 
     def stop_before_versions(table, *arguments, **options):
