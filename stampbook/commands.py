@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stampbook.feeds import ADDRESSES, RECEIPTS, REGISTRATIONS, TRANSACTIONS
 from stampbook.maintenance import compaction, consumers, erasure, late_receipts, transactions
@@ -14,8 +15,9 @@ from stampbook.plans.load import CONTROL_COLUMNS, load, target_rows
 from stampbook.quality.address_lines import append_sound_addresses
 from stampbook.quality.receipt_lines import stage_sound_receipts
 from stampbook.quality.star_audit import AuditFailed, audit_tables
-from stampbook.settings import Settings
+from stampbook.settings import Settings, SettingsError
 from stampbook.sources.lines import read_lines
+from stampbook.star.dimensions import registration_dim
 from stampbook.star.history import reload_history
 from stampbook.storage.bulk_files import write_bulk_files
 from stampbook.storage.scratch import materialize
@@ -114,8 +116,11 @@ class Site:
     def repair_fact(self, table: str) -> None:
         """Merge other days' receipts into the run date's fact, which is loaded first if need be."""
         stored = late_receipts.repairable_fact(self.spark, table)
+        if not stored.read().where(F.col("ins_ts") != F.lit(self.run_date)).isEmpty():
+            raise SettingsError(f"{table} holds the fact of another date")
         feeds = map(self._staging.read, (TRANSACTIONS, RECEIPTS))
-        inputs = (*feeds, self._target("REGIS_DIM"), self.run_date)
+        regis_dim = registration_dim(self._staging.read(REGISTRATIONS, self.run_date))
+        inputs = (*feeds, regis_dim, self.run_date)
         if stored.version() < 0:
             late_receipts.load_day(stored, *inputs)
         late_receipts.merge_other_days(stored, *inputs)

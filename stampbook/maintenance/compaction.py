@@ -34,7 +34,7 @@ def compact_feed(staging: Staging, feed: str, target_bytes: int = TARGET_BYTES)
     dates = sorted(data_files(staging, feed).collect())
     needed = {day: max(1, math.ceil(size / target_bytes)) for day, _, size in dates}
     if wanted := {day: needed[day] for day, files, _ in dates if needed[day] < files}:
-        rows = staging.read(feed).where(F.col("ins_dt").isin(*wanted))
+        rows = staging.read_to_rewrite(feed).where(F.col("ins_dt").isin(*wanted))
         expected = dict.fromkeys(wanted, 0) | rows_per_date(rows)
         staging.rewrite(feed, rows, expected, partial(_one_task_per_file, wanted))
     return {day: files for day, files, _ in dates}

@@ -93,10 +93,8 @@ def _erase(staging: Staging, feed: str, departed: DataFrame) -> DataFrame:
     ids = departed.where(F.col("kind") == rule.kind).select(
         F.col("id").alias(rule.column), F.lit(True).alias("erased")
     )
-    staging.finish_rewrite(feed)
-    stored = staging.read(feed)
-    # Both sides are plain scans, so Spark itself splits the join where one id dominates.
-    marked = stored.join(ids, rule.column, "left")
+    stored = staging.read_to_rewrite(feed)
+    marked = salted_join(stored, ids, [rule.column], "left", spread_by=stored.columns[0])
     dates = marked.groupBy("ins_dt").agg(F.count("*"), F.count("erased")).collect()
 
     untouched = F.col("erased").isNull()
@@ -110,7 +108,7 @@ def _erase(staging: Staging, feed: str, departed: DataFrame) -> DataFrame:
     staging.rewrite(feed, remaining.select(stored.columns), expected)
 
     after = staging.read(feed)
-    if not after.join(ids, rule.column, "left_semi").isEmpty():
+    if not after.select(rule.column).distinct().join(ids, rule.column).isEmpty():
         raise ErasureIncomplete(f"Departed ids remain in {staging.folder(feed)}")
     return after.agg(
         F.lit(STAGED_TABLES[feed]).alias("table_name"),

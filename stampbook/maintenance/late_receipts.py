@@ -52,9 +52,9 @@ def merge_other_days(
     delivery = ["app_transaction_id", "receipt_ins_dt"]
     repaired = stored.where(F.col("receipt_ins_dt") != F.lit(run_date))
     merged = repaired.select("txn_id", "receipt_ins_dt").distinct().select(stored_id, delivery[1])
-    unmerged = as_scans(late).join(merged, delivery, "left_anti")
-    lines = paired_lines(loaded_on(transactions, run_date), unmerged, regis_dim)
-    added = fact_rows(lines, also=["receipt_ins_dt"]).withColumn("outdated", F.lit(False))
+    lines = paired_lines(loaded_on(transactions, run_date), as_scans(late), regis_dim)
+    unmerged = lines if merged.isEmpty() else lines.join(merged, delivery, "left_anti")
+    added = fact_rows(unmerged, also=["receipt_ins_dt"]).withColumn("outdated", F.lit(False))
 
     id_texts = late.select("sblp_transaction_id").distinct()
     late_ids = id_texts.select(receipt_txn_id().alias("app_transaction_id"))

@@ -1,5 +1,6 @@
 """An equi-join that spreads dominant keys over all tasks."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ PROBE_FRACTION = 0.01
 MAX_HOT_KEYS = 1000
 # Salts are hashed to tasks, so it takes many per task for all tasks to get about as much.
 SALTS_PER_TASK = 32
+# A key with this share of the rows gets all salts; a smaller one gets fewer in proportion.
+DOMINANT_SHARE = 1 / 3
 _LEFT_PRESERVING = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -40,15 +43,16 @@ def salted_join(
     if within_broadcast_limit(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     tasks = shuffle_partitions(rows.sparkSession)
-    hot = hot_key_hashes(rows if probe is None else probe, on, share=0.5 / tasks)
+    hot = hot_key_shares(rows if probe is None else probe, on, above=0.5 / tasks)
     if not hot:
         return rows.join(lookup, list(on), how)
-    salts = tasks * SALTS_PER_TASK
-    is_hot = F.xxhash64(*on).isin([F.lit(key).cast("bigint") for key in hot])
-    one_salt = F.pmod(F.hash(spread_by, F.spark_partition_id()), F.lit(salts))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    salted = rows.withColumn("_salt", F.when(is_hot, one_salt).otherwise(0))
-    repeated = lookup.withColumn("_salt", F.explode(every_salt))
+
+    hashes = [F.lit(key).cast("bigint") for key in hot]
+    counts = [tasks * SALTS_PER_TASK * min(share / DOMINANT_SHARE, 1) for share in hot.values()]
+    salts_by_hash = F.map_from_arrays(F.array(*hashes), F.lit([*map(math.ceil, counts)]))
+    salts = F.when(F.xxhash64(*on).isin(hashes), salts_by_hash[F.xxhash64(*on)]).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by, F.spark_partition_id()), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
@@ -58,8 +62,8 @@ def within_broadcast_limit(rows: DataFrame) -> bool:
     return limit >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str], share: float) -> list[int]:
-    """Hashes of the keys that seem to hold more than `share` of the rows.
+def hot_key_shares(rows: DataFrame, keys: Sequence[str], above: float) -> dict[int, float]:
+    """By hash, the estimated share of each key that seems to hold more than `above` of the rows.
 
     The estimate decides only where rows are joined, never whether. A key beyond the
     `MAX_HOT_KEYS` largest holds under a thousandth of the rows and is joined unsalted.
@@ -68,4 +72,4 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str], share: float) -> list[i
     largest = probed.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
     counts = dict(largest)
     total = counts.pop(None, 0)
-    return [key for key, count in counts.items() if count > max(share * total, 1)]
+    return {key: count / total for key, count in counts.items() if count > max(above * total, 1)}

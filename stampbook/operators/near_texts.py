@@ -1,55 +1,105 @@
 """Finding all pairs of texts within two edits of each other, without comparing all pairs.
 
-A text is cut into even segments. Two edits damage at most two of them, so for some choice of two
-segments, what is left of the text also stands in its partner: the start at the start, the end at
-the end, and the part between them shifted by at most one place. Texts that share such a remainder
-are candidates, and no true pair is missed. This is the segment filter of Pass-Join (Li and others,
-2011), with more segments where a block is crowded, so that remainders stay selective.
+Cut a text in three: two edits leave one segment whole, and it stands at nearly the same place in
+the partner. So only texts that share a segment are compared, and no true pair is missed. This is
+the filter of Pass-Join (Li and others, 2011).
+
+Thousands of streets may share a segment such as "avenue". Taking a shared part out of two near
+texts leaves them near, so a crowded bucket drops what its texts have in common and is cut again,
+until every bucket is small.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stampbook.operators.joins import salted_join
+from stampbook.storage.scratch import materialize
 
 MAX_EDITS = 2
-# A block gets one more segment each time its number of texts grows by this factor.
-CROWDING_PER_SEGMENT = 4.0
-
-# How a partner that is at least as long can differ: by how many characters it is longer, and how
-# far the part between the two damaged segments has moved.
-_ALIGNMENTS = ((0, 0), (0, -1), (0, 1), (1, 0), (1, 1), (2, 1))
+SEGMENTS = MAX_EDITS + 1
+# A bucket is cut again if each of its two sides has more texts than this.
+CROWD = 32
 
 
-def near_texts(texts: DataFrame) -> DataFrame:
+def near_texts(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Each pair `text` < `other` in the same `block` that is one or two `edits` apart.
 
     `texts` has the columns `block` and `text`, without nulls or repeated rows. It is read several
-    times, so it should be a stored table.
+    times, so it should be a stored table. `crowd` changes the effort, never the result.
     """
-    crowding = F.ceil(F.log(CROWDING_PER_SEGMENT, F.col("count"))).cast("int")
-    blocks = texts.groupBy("block").count().where(F.col("count") > 1)
-    cuts = blocks.select("block", F.greatest(crowding, F.lit(MAX_EDITS + 1)).alias("segments"))
-    segments = F.col("segments")
-    damaged = (
-        salted_join(texts, cuts, ["block"], "inner", spread_by="text")
-        .withColumn("first", F.explode(F.sequence(F.lit(0), segments - 2)))
-        .withColumn("second", F.explode(F.sequence(F.col("first") + 1, segments - 1)))
+    shared = texts.groupBy("block").count().where(F.col("count") > 1)
+    # Every text takes each role: the shorter one of a pair (null), or `longer` by 0, 1 or 2.
+    rows = salted_join(texts, shared, ["block"], "left_semi", spread_by="text").select(
+        "block",
+        "text",
+        F.xxhash64("block").alias("bucket"),
+        F.col("text").alias("rest"),
+        F.explode(F.lit([None, *range(MAX_EDITS + 1)])).alias("longer"),
+    )
+    settled = []
+    while not settled or not rows.isEmpty():
+        placed = materialize(_in_shared_buckets(_by_segment(rows), crowd), "buckets")
+        settled.append(placed.where(~F.col("crowded")))
+        rows = placed.where("crowded")
+    return _compare(reduce(DataFrame.union, settled))
+
+
+def _by_segment(rows: DataFrame) -> DataFrame:
+    """Each row in a new bucket for every segment it may share, which is taken out of its `rest`."""
+    segment, shift, longer = F.col("segment"), F.col("shift"), F.col("longer")
+    # Of the whole segments, one has no more edits before it than there are segments before it.
+    shifts = F.sequence(
+        F.greatest(-segment, longer - (MAX_EDITS - segment)),
+        F.least(segment, longer + (MAX_EDITS - segment)),
+    )
+    cuts = rows.withColumn("segment", F.explode(F.lit(list(range(SEGMENTS))))).withColumn(
+        "shift", F.explode(F.when(longer.isNull(), F.lit([0])).otherwise(shifts))
+    )
+    length = F.length("rest") - F.coalesce(longer, F.lit(0))
+    start, end = ((length * n / SEGMENTS).cast("int") + shift for n in (segment, segment + 1))
+    taken = F.substr("rest", start + 1, end - start)
+    return cuts.select(
+        "block",
+        "text",
+        F.xxhash64("bucket", length, segment, taken).alias("bucket"),
+        F.concat(F.left("rest", start), F.substr("rest", end + 1)).alias("rest"),
+        "longer",
     )
-    indexed = damaged.select("block", "text", _remainder(F.lit(0), F.lit(0)))
-
-    alignments = [
-        F.struct(F.lit(longer).alias("longer"), F.lit(shift).alias("shift"))
-        for longer, shift in _ALIGNMENTS
-    ]
-    has_middle = F.col("second") > F.col("first") + 1
-    probes = (
-        damaged.select("*", F.inline(F.array(*alignments)))
-        .where(has_middle | (F.col("shift") == F.least("longer", F.lit(1))))
-        .select("block", F.col("text").alias("other"), _remainder(F.col("longer"), F.col("shift")))
+
+
+def _in_shared_buckets(rows: DataFrame, crowd: int) -> DataFrame:
+    """The rows that have a possible partner; in a `crowded` bucket, without the common ends."""
+    smaller_side = F.least(F.count_if(F.col("longer").isNull()), F.count("longer"))
+    shortest = F.min(F.length("rest"))
+    crowded = (smaller_side > crowd) & (shortest > MAX_EDITS)
+    head = _common_start(F.col("rest"))
+    tail = F.least(_common_start(F.reverse("rest")), shortest - head)
+    buckets = rows.groupBy("bucket").agg(
+        ((smaller_side > 0) & (F.min("text") != F.max("text"))).alias("shared"),
+        crowded.alias("crowded"),
+        F.when(crowded, head).alias("head"),
+        F.when(crowded, tail).alias("tail"),
     )
+    shared = materialize(buckets.where("shared"), "shared-buckets")
+    rest = F.substr("rest", F.col("head") + 1, F.length("rest") - F.col("head") - F.col("tail"))
+    placed = salted_join(rows, shared, ["bucket"], "inner", spread_by="text")
+    return placed.withColumn("rest", rest).select(*rows.columns, "crowded")
+
+
+def _common_start(text: Column) -> Column:
+    """An aggregate: how many leading characters all of a group's texts share."""
+    first, last = F.split(F.min(text), ""), F.split(F.max(text), "")
+    same = F.zip_with(first, last, lambda one, other: one.eqNullSafe(other))
+    return F.array_position(F.array_append(same, False), False).cast("int") - 1
+
 
-    candidates = indexed.join(probes, ["block", "remainder"]).where(
+def _compare(rows: DataFrame) -> DataFrame:
+    bucket, is_shorter = ["block", "bucket"], F.col("longer").isNull()
+    shorter = rows.where(is_shorter).select(*bucket, "text")
+    longer = rows.where(~is_shorter).select(*bucket, F.col("text").alias("other"))
+    candidates = shorter.join(longer, bucket).where(
         (F.length("text") < F.length("other")) | (F.col("text") < F.col("other"))
     )
     measured = candidates.select(
@@ -59,20 +109,3 @@ def near_texts(texts: DataFrame) -> DataFrame:
         F.levenshtein("text", "other", MAX_EDITS).alias("edits"),
     )
     return measured.where(F.col("edits") > 0).distinct()
-
-
-def _remainder(longer: Column, shift: Column) -> Column:
-    """A hash of `text` without segments `first` and `second`, cut as if `longer` shorter."""
-    length = F.length("text") - longer
-
-    def start_of(segment: Column) -> Column:
-        return F.floor(length.cast("bigint") * segment / F.col("segments")).cast("int")
-
-    def between(start: Column, end: Column, moved: Column) -> Column:
-        return F.substr(F.col("text"), start + moved + 1, end - start)
-
-    first, second = F.col("first"), F.col("second")
-    head = between(F.lit(0), start_of(first), F.lit(0))
-    middle = between(start_of(first + 1), start_of(second), shift)
-    tail = between(start_of(second + 1), length, longer)
-    return F.xxhash64(length, first, second, head, middle, tail).alias("remainder")

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # A quantile sketch of this size misplaces a cut by less than 0.1% of the rows.
 SKETCH_SIZE = 4096
+# The tasks' sketches are merged in this many groups first, so that no task takes them all.
+MERGE_GROUPS = 256
 # A histogram is refined until it takes at least this many of its bars to fill a range.
 BARS_PER_RANGE = 4
 
@@ -38,10 +40,13 @@ def balanced_cuts(rows: DataFrame, key: str, ranges: int) -> list[int]:
     """
     if ranges < 2:
         return []
-    sketched = rows.agg(
+    parts = rows.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("group")).agg(
         F.count(key).alias("keys"),
         F.kll_sketch_agg_bigint(F.col(key).cast("bigint"), SKETCH_SIZE).alias("sketch"),
     )
+    sketched = parts.agg(
+        F.sum("keys").alias("keys"), F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).alias("sketch")
+    )
     shares = F.lit([step / ranges for step in range(1, ranges)])
     cuts = F.when(F.col("keys") > 0, F.kll_sketch_get_quantile_bigint("sketch", shares))
     return sketched.select(cuts).first()[0] or []

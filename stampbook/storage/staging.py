@@ -38,17 +38,32 @@ class Staging:
         return self._dates_in(self.folder(feed))
 
     def read(self, feed: str, load_date: date | None = None) -> DataFrame:
-        """A feed's rows with their `ins_dt`, for all load dates or for one."""
+        """A feed's rows with their `ins_dt`, for all load dates or for one.
+
+        A source may gain columns over time; they are those of the latest date that is read.
+        """
+        folder, dates = self.folder(feed), self.load_dates(feed)
         if unfinished := self._unfinished_rewrite(feed):
             rows = self._read_during(unfinished, feed)
-        elif load_date and files.exists(self.spark, self.folder(feed, load_date)):
-            return self._read_dates(self.folder(feed), [load_date])
-        elif feed in STAGED_SCHEMAS and not self.load_dates(feed):
-            rows = self.spark.read.schema(STAGED_SCHEMAS[feed]).parquet(self.folder(feed))
+        elif load_date in dates:
+            return self._read_dates(folder, [load_date])
+        elif dates:
+            latest = self._read_dates(folder, [max(dates)])
+            rows = self.spark.read.schema(latest.schema).parquet(folder)
         else:
-            rows = self.spark.read.parquet(self.folder(feed))
+            rows = self.spark.read.load(folder, "parquet", STAGED_SCHEMAS.get(feed))
         return loaded_on(rows, load_date) if load_date else rows
 
+    def read_to_rewrite(self, feed: str) -> DataFrame:
+        """All of a feed's rows with every column that any file has, so that a rewrite loses none.
+
+        This opens each file's footer, and first finishes a rewrite that was stopped.
+        """
+        self.finish_rewrite(feed)
+        if not self.load_dates(feed):
+            return self.read(feed)
+        return self.spark.read.parquet(self.folder(feed), mergeSchema=True)
+
     def stream(self, feed: str, **options: str) -> DataFrame:
         """A feed's files as they are staged. A date that is staged again arrives again."""
         files.make_folder(self.spark, self.folder(feed))
@@ -130,7 +145,10 @@ class Staging:
     def _read_during(self, rewrite: str, feed: str) -> DataFrame:
         rows = self.spark.read.parquet(f"{rewrite}/rows")
         others = set(self.load_dates(feed)) - set(self._dates_in(f"{rewrite}/rows"))
-        return rows.unionByName(self._read_dates(self.folder(feed), others)) if others else rows
+        if not others:
+            return rows
+        untouched = self._read_dates(self.folder(feed), others)
+        return rows.unionByName(untouched, allowMissingColumns=True)
 
     def _read_dates(self, folder: str, dates: Collection[date]) -> DataFrame:
         partitions = [f"{folder}/{_PARTITION}{day}" for day in sorted(dates)]

@@ -117,6 +117,15 @@ def test_a_backfill_drops_the_late_transaction_and_a_repair_brings_it_back(spark
     assert bag(repairable_fact(spark, tmp_path / "fact").read(), "txn_id") == bag(zip("12"))
 
 
+def test_a_repair_takes_holders_from_its_own_date_and_keeps_to_it(spark, root, tmp_path, capsys):
+    run(root, "repair-fact", tmp_path, on=12)
+    repaired = repairable_fact(spark, tmp_path).read()
+    assert dict(listed(repaired, "txn_id", "cnsm_id")) == {"1": "C1", "2": "C2"}
+    with pytest.raises(SystemExit):
+        run(root, "repair-fact", tmp_path, on=13)
+    assert "another date" in capsys.readouterr().err
+
+
 def test_a_target_is_exported(root, tmp_path):
     run(root, "export", "RTL_TXN_FCT", tmp_path / "transfer")
     text = "".join(part.read_text() for part in (tmp_path / "transfer").glob("*.csv"))

@@ -1,4 +1,5 @@
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -177,3 +178,14 @@ def test_compaction_gives_each_date_the_files_that_its_size_needs(spark, staging
     assert after == {date: -(-size // 60_000) for date, size in sizes.items()}
     assert after[DAY] > 1
     assert bag(staging.read(TRANSACTIONS)) == bag(rows)
+
+
+@pytest.mark.parametrize("rewrite", [erase_departed, partial(compact_feed, feed=RECEIPTS)])
+def test_rewrites_keep_a_column_that_only_some_files_have(with_a_departure, rewrite):
+    staging = with_a_departure
+    wider = receipts(receipt("3", "own")).withColumn("store", F.lit("S1"))
+    staging.append(RECEIPTS, wider, DAY, "wider")
+    staging.replace(RECEIPTS, receipts(receipt("4")), day(14))
+    rewrite(staging)
+    stored = staging.spark.read.parquet(staging.folder(RECEIPTS), mergeSchema=True)
+    assert bag(stored, "store") == {("S1",): 1, (None,): 3}

@@ -11,7 +11,7 @@ from stampbook.operators.copies import add_stable_key, count_up
 from stampbook.operators.item_sets import frequent_sets
 from stampbook.operators.joins import salted_join
 from stampbook.operators.load_dates import load_calendar
-from stampbook.operators.near_texts import near_texts
+from stampbook.operators.near_texts import CROWD, near_texts
 from stampbook.operators.running import exact_medians, running_totals
 from stampbook.operators.versions import greatest_per_key
 from stampbook.session import scoped_conf
@@ -121,7 +121,8 @@ def test_a_shared_key_gives_one_edge_per_node(skewed):
     assert bag(edges_by_shared_key(holdings), "other") == {(0,): holdings.count()}
 
 
-def test_near_texts_are_those_that_comparing_all_pairs_finds():
+@pytest.mark.parametrize("crowd", [1, CROWD])
+def test_near_texts_are_those_that_comparing_all_pairs_finds(crowd):
     random = Random(0)
 
     def texts(count, letters, lengths):
@@ -141,7 +142,19 @@ def test_near_texts_are_those_that_comparing_all_pairs_finds():
         if (edits := brute_force.edit_distance(a, b)) <= 2
     ]
     rows = [(block, text) for block, members in blocks.items() for text in members]
-    assert bag(near_texts(frame("block string, text string", rows))) == bag(expected)
+    assert bag(near_texts(frame("block string, text string", rows), crowd)) == bag(expected)
+
+
+def test_near_texts_that_share_most_of_their_letters_are_not_all_compared():
+    random = Random(0)
+    # Any two of these differ by more than two edits, since every drawn letter stands three times.
+    letters = [chr(0x4E00 + n) for n in range(400)]
+    names = {(random.choice(letters[:200]), random.choice(letters[200:])) for _ in range(40_000)}
+    common = "the long and winding avenue of the republic by the old mill at "
+    texts = [common + first * 3 + second * 3 for first, second in sorted(names)]
+    rows = [("town", text) for text in [*texts, texts[0] + "x"]]
+    found = near_texts(frame("block string, text string", rows))
+    assert listed(found) == [("town", texts[0], texts[0] + "x", 1)]
 
 
 def test_frequent_sets_are_those_that_counting_all_subsets_finds():

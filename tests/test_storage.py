@@ -56,6 +56,12 @@ def test_a_named_delivery_is_added_once(staging):
     assert bag(staging.read(RECEIPTS)) == bag(HISTORY + added)
 
 
+def test_a_column_that_a_source_adds_is_read_as_null_on_earlier_dates(staging):
+    staging.backfill(RECEIPTS, receipts(*HISTORY))
+    staging.replace(RECEIPTS, receipts(receipt("3")).withColumn("store", F.lit("S1")), day(12))
+    assert bag(staging.read(RECEIPTS), "store") == {("S1",): 1, (None,): 3}
+
+
 def test_a_feed_that_was_never_staged_is_an_error_not_an_empty_table(staging):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         staging.read(RECEIPTS)
