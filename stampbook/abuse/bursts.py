@@ -1,34 +1,52 @@
 """Transactions that come in a burst from one member."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook import sql_fragments as sql
-from stampbook.functions.amounts import total_count
-from stampbook.functions.dates import epoch_micros
-from stampbook.operators.joins import salted_join
+from stampbook.functions.dates import time_slot
+from stampbook.operators.joins import SkewedRows
+from stampbook.operators.running import running_totals
 from stampbook.snapshot import Snapshot
-from stampbook.star.current import member_activity
-from stampbook.storage.scratch import materialize
+from stampbook.star.current import member_activity, with_member_and_time
 
 WINDOW_MINUTES = 10
 MIN_TRANSACTIONS = 5
 WINDOWS_PER_STRETCH = 6
 
-_INSTANT = ["internal_member_id", "activity_timestamp"]
+_MEMBER = ["internal_member_id"]
 
 
 def bursts(
     transactions: DataFrame, minutes: int = WINDOW_MINUTES, at_least: int = MIN_TRANSACTIONS
 ) -> DataFrame:
-    """The transactions with `at_least` that many of the same member in the `minutes` up to them."""
-    entries = member_activity(transactions).select(
-        "app_transaction_id", *_INSTANT, "transaction_point_value"
+    """The transactions with `at_least` that many of the same member in the `minutes` up to them.
+
+    Each transaction enters its member's window, reads it, and leaves it `minutes` later. A running
+    total over these steps gives every window's content, and spreads over all tasks even if one
+    member sends most of the rows within a single window.
+    """
+    entries = SkewedRows(member_activity(transactions), _MEMBER, "app_transaction_id", transactions)
+    suspect = entries.join(_busy_members(transactions, minutes, at_least), "left_semi")
+
+    # Within one instant, all enter (-1), then all read (0), then all leave (1).
+    step = F.col("step")
+    delay = F.make_dt_interval(mins=F.when(step == 1, minutes).otherwise(0))
+    steps = suspect.withColumn("step", F.explode(F.lit([-1, 0, 1]))).select(
+        "app_transaction_id",
+        *_MEMBER,
+        (F.col("activity_timestamp") + delay).alias("activity_timestamp"),
+        "step",
+        F.coalesce("transaction_point_value", F.lit(0)).cast("bigint").alias("points"),
     )
-    entries = materialize(entries, "activity")
-    busy = _window_totals(entries, minutes).where(F.col("window_transactions") >= at_least)
-    flagged = salted_join(entries, busy, _INSTANT, "inner", spread_by="app_transaction_id")
-    return flagged.select("app_transaction_id", *_INSTANT, "window_transactions", "window_points")
+    totals = running_totals(
+        steps,
+        keys=_MEMBER,
+        order=["activity_timestamp", "step", "app_transaction_id"],
+        amounts={"window_transactions": -step, "window_points": -step * F.col("points")},
+    )
+    read = totals.where(step == 0).drop("step", "points")
+    return read.where(F.col("window_transactions") >= at_least)
 
 
 def transaction_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,36 +54,18 @@ def transaction_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bursts(Snapshot(spark, data_dir).transactions)
 
 
-def _window_totals(entries: DataFrame, minutes: int) -> DataFrame:
-    """For each member and instant, the transactions and points of the window that ends there.
+def _busy_members(transactions: DataFrame, minutes: int, at_least: int) -> DataFrame:
+    """The few members who can have a burst: those with enough rows in one stretch of time.
 
-    A member's time is cut into stretches that different tasks take; instants near the end of one
-    are repeated in the next. A window's total is the difference of two running sums, because
-    Spark would add up a sliding frame anew for every row.
+    Stretches overlap by one window, so every window lies wholly within one of them.
     """
-    width = minutes * 60_000_000
-    instants = entries.groupBy(_INSTANT).agg(
-        F.count("*").alias("transactions"), total_count("transaction_point_value").alias("points")
-    )
-
-    def stretch_of(micros: Column) -> Column:
-        length = max(width, 1) * WINDOWS_PER_STRETCH
-        return micros - F.pmod(micros, F.lit(length))
-
-    at = F.col("micros")
-    reached = F.array_distinct(F.array(stretch_of(at), stretch_of(at + width)))
-    timed = instants.withColumn("micros", epoch_micros("activity_timestamp"))
-    so_far = Window.partitionBy("internal_member_id", "stretch").orderBy(at)
-    expired = so_far.rangeBetween(Window.unboundedPreceding, -width - 1)
-
-    def in_window(amount: str) -> Column:
-        return F.sum(amount).over(so_far) - F.coalesce(F.sum(amount).over(expired), F.lit(0))
-
-    totals = timed.withColumn("stretch", F.explode(reached)).withColumns(
-        {"window_transactions": in_window("transactions"), "window_points": in_window("points")}
+    slot = time_slot("activity_timestamp", max(minutes, 1))
+    stretches = [F.floor(each / WINDOWS_PER_STRETCH) for each in (slot, slot + 1)]
+    placed = with_member_and_time(transactions).select(
+        *_MEMBER, F.explode(F.sequence(*stretches)).alias("stretch")
     )
-    at_home = totals.where(F.col("stretch") == stretch_of(at))
-    return at_home.select(*_INSTANT, "window_transactions", "window_points")
+    busy = placed.groupBy(*_MEMBER, "stretch").count().where(F.col("count") >= at_least)
+    return busy.select(_MEMBER).distinct()
 
 
 BURSTS_SQL = f"""

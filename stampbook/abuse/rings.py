@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampbook.operators.joins import salted_join
+from stampbook.operators.joins import SkewedRows, salted_join
 from stampbook.snapshot import Snapshot
 from stampbook.storage.scratch import materialize
 
@@ -24,11 +24,13 @@ def distance_to_flagged(receipts: DataFrame) -> DataFrame:
     )
     scans = materialize(scans, "card-devices")
     links = materialize(_on_shared_devices(scans), "shared-devices")
+    by_card = SkewedRows(links, ["loyalty_id"], spread_by="mobile_uid")
+    by_device = SkewedRows(links, ["mobile_uid"], spread_by="loyalty_id")
     flagged = scans.where("flagged").select("loyalty_id", F.col("loyalty_id").alias("nearest"))
 
     rings = [materialize(flagged.distinct(), "ring")]
     while not rings[-1].isEmpty():
-        rings.append(materialize(_next_ring(links, rings), "ring"))
+        rings.append(materialize(_next_ring(by_card, by_device, rings), "ring"))
     numbered = [
         ring.select("loyalty_id", F.lit(hops), "nearest") for hops, ring in enumerate(rings)
     ]
@@ -47,13 +49,9 @@ def _on_shared_devices(scans: DataFrame) -> DataFrame:
     return salted_join(links, shared, ["mobile_uid"], "left_semi", spread_by="loyalty_id")
 
 
-def _next_ring(links: DataFrame, rings: list[DataFrame]) -> DataFrame:
-    touched = links.join(rings[-1], "loyalty_id")
-    # Taking the device from the aggregate's value gives the next join a shuffle of its own on both
-    # sides, so Spark can split a device that has very many cards.
-    reached_by = F.min(F.struct("nearest", "mobile_uid")).alias("by")
-    devices = touched.groupBy("mobile_uid").agg(reached_by).select("by.*")
-    reached = links.join(devices, "mobile_uid").select("loyalty_id", "nearest")
+def _next_ring(by_card: SkewedRows, by_device: SkewedRows, rings: list[DataFrame]) -> DataFrame:
+    devices = by_card.join(rings[-1]).groupBy("mobile_uid").agg(F.min("nearest").alias("nearest"))
+    reached = by_device.join(devices).select("loyalty_id", "nearest")
     # Links go both ways, so a card that was reached before lies in one of the last two rings.
     known = [ring.select("loyalty_id", F.lit(None)) for ring in rings[-2:]]
     cards = (

@@ -34,9 +34,3 @@ def time_slot(timestamp: str, minutes: int) -> Column:
     """The number of the `minutes`-long slot, counted from 1970, that a timestamp falls in."""
     hours = F.unix_date(day_of(timestamp)).cast("bigint") * 24 + F.hour(timestamp)
     return F.floor((hours * 60 + F.minute(timestamp)) / minutes)
-
-
-def epoch_micros(timestamp: str) -> Column:
-    """Microseconds from 1970 to a timestamp without time zone."""
-    within_minute = F.extract(F.lit("SECOND"), timestamp) * 1_000_000
-    return time_slot(timestamp, 1) * 60_000_000 + within_minute.cast("bigint")

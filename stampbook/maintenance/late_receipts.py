@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook.feeds import loaded_on
-from stampbook.functions.receipts import receipt_txn_id
+from stampbook.operators.joins import SkewedRows, salted_join
 from stampbook.snapshot import LOAD_DAY, Snapshot
 from stampbook.star.dimensions import registration_dim
 from stampbook.star.fact import FACT_SCHEMA, as_scans, day_lines, fact_rows, fact_sql, paired_lines
 from stampbook.storage.keyed_table import KeyedTable
-from stampbook.storage.scratch import work_folder
+from stampbook.storage.scratch import materialize, work_folder
 from stampbook.storage.warehouse import publish, work_warehouse
 
 
@@ -45,24 +45,25 @@ def merge_other_days(
     date are merged once, however often this runs. A row that stood for "no receipt" goes once the
     transaction has one.
     """
-    stored = table.read()
-    stored_id = F.col("txn_id").cast("bigint").alias("app_transaction_id")
-    late = receipts.where(F.col("ins_dt") != F.lit(run_date))
-
-    delivery = ["app_transaction_id", "receipt_ins_dt"]
-    repaired = stored.where(F.col("receipt_ins_dt") != F.lit(run_date))
-    merged = repaired.select("txn_id", "receipt_ins_dt").distinct().select(stored_id, delivery[1])
-    lines = paired_lines(loaded_on(transactions, run_date), as_scans(late), regis_dim)
-    unmerged = lines if merged.isEmpty() else lines.join(merged, delivery, "left_anti")
-    added = fact_rows(unmerged, also=["receipt_ins_dt"]).withColumn("outdated", F.lit(False))
-
-    id_texts = late.select("sblp_transaction_id").distinct()
-    late_ids = id_texts.select(receipt_txn_id().alias("app_transaction_id"))
-    outdated = (
-        stored.where(F.col("receipt_ins_dt").isNull())
-        .select(stored_id, "rtl_txn_key")
-        .join(late_ids, "app_transaction_id", "left_semi")
-        .select("rtl_txn_key", F.lit(True).alias("outdated"))
+    key, delivery = ["app_transaction_id"], ["app_transaction_id", "receipt_ins_dt"]
+    stored = table.read().select(
+        F.col("txn_id").cast("bigint").alias("app_transaction_id"), "receipt_ins_dt", "rtl_txn_key"
+    )
+    sales = loaded_on(transactions, run_date)
+
+    # The receipt history is read once; what it holds for this date is small and is stored.
+    other_days = F.col("receipt_ins_dt") != F.lit(run_date)
+    history = as_scans(receipts).where(other_days)
+    late = materialize(salted_join(history, sales.select(key).distinct(), key, "left_semi"), "late")
+
+    merged = stored.where(other_days).select(delivery).distinct()
+    unmerged = salted_join(late, merged, delivery, "left_anti")
+    lines = paired_lines(SkewedRows(sales, key), unmerged, regis_dim)
+    added = fact_rows(lines, also=["receipt_ins_dt"]).withColumn("outdated", F.lit(False))
+
+    unscanned = stored.where(F.col("receipt_ins_dt").isNull())
+    outdated = salted_join(unscanned, late.select(key).distinct(), key, "left_semi").select(
+        "rtl_txn_key", F.lit(True).alias("outdated")
     )
     table.upsert(added.unionByName(outdated, allowMissingColumns=True), deleted="outdated")
 

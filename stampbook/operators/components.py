@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stampbook.operators.joins import salted_join
+from stampbook.operators.joins import SkewedRows, salted_join
 from stampbook.storage.scratch import materialize
 
 
@@ -26,19 +26,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     become one. The graph shrinks by a steady factor per pass, so a chain of n nodes takes about
     log n passes, each cheaper than the last.
 
-    Every pass goes on from written tables. That survives the loss of executors, and since both
-    sides of each join are then plain scans, Spark splits the join where a hub dominates it.
+    Every pass goes on from written tables, which keeps plans short and survives lost executors.
     """
     edges = materialize(_simple(edges), "edges")
     moves = []
     while not moves or not edges.isEmpty():
         moves.append(materialize(_lowest_neighbours(edges, seed=len(moves)), "moves"))
-        contracted = _follow(_follow(edges, "node", moves[-1]), "other", moves[-1])
-        edges = materialize(_simple(contracted), "edges")
+        edges = materialize(_simple(_follow(edges, moves[-1], "node", "other")), "edges")
 
     roots = moves.pop()
     while moves:
-        roots = materialize(_follow(moves.pop(), "target", roots), "roots")
+        roots = materialize(_follow(moves.pop(), roots, "target"), "roots")
     names = roots.groupBy("target").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -62,8 +60,12 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("target"))
 
 
-def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    """`rows` with each node in `column` replaced by its target, if it has one."""
-    steps = moves.select(F.col("node").alias(column), F.col("target").alias("_next"))
-    moved = rows.join(steps, column, "left").withColumn(column, F.coalesce("_next", column))
-    return moved.select(rows.columns)
+def _follow(rows: DataFrame, moves: DataFrame, *columns: str) -> DataFrame:
+    """Rows of two nodes, with those in `columns` replaced by their target if they have one."""
+    moved = rows
+    for column in columns:
+        (other_end,) = set(rows.columns) - {column}
+        steps = moves.select(F.col("node").alias(column), F.col("target").alias("_next"))
+        stepped = SkewedRows(moved, [column], other_end, probe=rows).join(steps, "left")
+        moved = stepped.withColumn(column, F.coalesce("_next", column)).select(rows.columns)
+    return moved

@@ -1,9 +1,19 @@
-"""An equi-join that spreads dominant keys over all tasks."""
+"""Equi-joins that spread dominant keys over all tasks.
+
+Spark splits a skewed join by itself only if both sides come straight from a shuffle, which a
+lookup that was just grouped by the join key does not. It also judges by compressed size, and so
+underrates a key whose rows are copies of each other.
+
+Here the rows of hot keys, null included, get a salt, and only those keys' rows of the other side
+are repeated for every salt. A salt comes from the row's values and its input partition, so
+identical rows spread too and a retried task deals its rows as before.
+"""
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stampbook.session import shuffle_partitions
@@ -14,62 +24,101 @@ MAX_HOT_KEYS = 1000
 SALTS_PER_TASK = 32
 # A key with this share of the rows gets all salts; a smaller one gets fewer in proportion.
 DOMINANT_SHARE = 1 / 3
-_LEFT_PRESERVING = ("inner", "left", "left_semi", "left_anti")
 
 
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str,
-    spread_by: str,
-    probe: DataFrame | None = None,
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: str | None = None
 ) -> DataFrame:
-    """The same rows as `rows.join(lookup, on, how)`, without sending a hot key to one task.
+    """The same rows as `rows.join(lookup, on, how)`, without sending a hot key to one task."""
+    return SkewedRows(rows, on, spread_by).join(lookup, how)
 
-    Spark splits a skewed join by itself only if both sides come straight from a shuffle, which a
-    lookup that was just grouped by the join key does not. Here the rows of hot keys, null
-    included, get a salt, and only those keys' lookup rows are repeated for every salt. The salt
-    comes from column `spread_by` and the row's input partition, so identical rows spread too and
-    a retried task deals its rows as before.
 
-    Finding the hot keys takes one more scan of `rows`, or of `probe` if the same keys can be had
-    more cheaply there. A lookup under Spark's broadcast limit needs neither scan nor salt.
+class SkewedRows:
+    """Rows to be joined `on` columns in which a few values may dominate.
+
+    Column `spread_by` divides a hot key's rows further than by their partition. Hot keys are found
+    once for all joins, in one more scan of `rows`, or of `probe` if that has the same keys and is
+    cheaper to read. Sides under Spark's broadcast limit need neither scan nor salt.
     """
-    if how not in _LEFT_PRESERVING:
-        raise ValueError(f"A salted join is one of {_LEFT_PRESERVING}, not {how!r}.")
-    if rows.select(*on).dtypes != lookup.select(*on).dtypes:
-        raise ValueError(f"Both sides of a salted join need the same types in {list(on)}.")
-    if within_broadcast_limit(lookup):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    tasks = shuffle_partitions(rows.sparkSession)
-    hot = hot_key_shares(rows if probe is None else probe, on, above=0.5 / tasks)
-    if not hot:
-        return rows.join(lookup, list(on), how)
-
-    hashes = [F.lit(key).cast("bigint") for key in hot]
-    counts = [tasks * SALTS_PER_TASK * min(share / DOMINANT_SHARE, 1) for share in hot.values()]
-    salts_by_hash = F.map_from_arrays(F.array(*hashes), F.lit([*map(math.ceil, counts)]))
-    salts = F.when(F.xxhash64(*on).isin(hashes), salts_by_hash[F.xxhash64(*on)]).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by, F.spark_partition_id()), salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        on: Sequence[str],
+        spread_by: str | None = None,
+        probe: DataFrame | None = None,
+    ):
+        self.rows = rows
+        self.on = list(on)
+        self._spread_by = [spread_by] if spread_by else []
+        self._probe = rows if probe is None else probe
+        self._tasks = shuffle_partitions(rows.sparkSession)
+
+    @cached_property
+    def hot_keys(self) -> dict[int, float]:
+        """By hash, the estimated share of each key that would fill half a task or more.
+
+        The estimate decides only where rows are joined, never whether. A key beyond the
+        `MAX_HOT_KEYS` largest holds under a thousandth of the rows and is joined unsalted.
+        """
+        if within_broadcast_limit(self._probe):
+            return {}
+        keys = self._probe.select(F.xxhash64(*self.on).alias("key")).sample(PROBE_FRACTION, seed=0)
+        counts = dict(keys.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+        total = counts.pop(None, 0)
+        crowd = max(total / self._tasks / 2, 1)
+        return {key: count / total for key, count in counts.items() if count > crowd}
+
+    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join with a lookup in which no key dominates."""
+        self._check(lookup, how, allowed=("inner", "left", "left_semi", "left_anti"))
+        if within_broadcast_limit(lookup):
+            return self.rows.join(F.broadcast(lookup), self.on, how)
+        if not self.hot_keys:
+            return self.rows.join(lookup, self.on, how)
+        rows, lookup = self._salted(self.rows, lookup, "_salt")
+        return rows.join(lookup, [*self.on, "_salt"], how).drop("_salt")
+
+    def join_many(self, others: DataFrame, how: str = "inner") -> DataFrame:
+        """Join with rows that may have dominant keys of their own."""
+        self._check(others, how, allowed=("inner", "left"))
+        other = SkewedRows(others.dropna(subset=self.on), self.on)
+        if not other.hot_keys:
+            return self.join(other.rows, how)
+        right, left = other._salted(other.rows, self.rows, "_other_salt")
+        left, right = self._salted(left, right, "_salt")
+        pairs = left.join(right, [*self.on, "_salt", "_other_salt"]).drop("_salt", "_other_salt")
+        if how == "inner":
+            return pairs
+        unmatched = self.join(other.rows.select(self.on).distinct(), "left_anti")
+        return pairs.unionByName(unmatched, allowMissingColumns=True)
+
+    def _check(self, other: DataFrame, how: str, allowed: Sequence[str]) -> None:
+        if how not in allowed:
+            raise ValueError(f"This salted join is one of {allowed}, not {how!r}.")
+        if self.rows.select(self.on).dtypes != other.select(self.on).dtypes:
+            raise ValueError(f"Both sides of a salted join need the same types in {self.on}.")
+
+    def _salted(self, own: DataFrame, other: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        """This side with one of its key's salts in column `name`, and the other side with each."""
+        salts = self._salts_of_key()
+        one = F.pmod(F.hash(*self._spread_by, F.spark_partition_id()), salts)
+        each = F.explode(F.sequence(F.lit(0), salts - 1))
+        return own.withColumn(name, one), other.withColumn(name, each)
+
+    def _salts_of_key(self) -> Column:
+        if not self.hot_keys:
+            return F.lit(1)
+        key, hot = F.xxhash64(*self.on), [F.lit(each).cast("bigint") for each in self.hot_keys]
+        counts = [
+            math.ceil(self._tasks * SALTS_PER_TASK * min(share / DOMINANT_SHARE, 1))
+            for share in self.hot_keys.values()
+        ]
+        salts = F.map_from_arrays(F.array(*hot), F.lit(counts))
+        return F.when(key.isin(hot), salts[key]).otherwise(1)
 
 
 def within_broadcast_limit(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return limit >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
-def hot_key_shares(rows: DataFrame, keys: Sequence[str], above: float) -> dict[int, float]:
-    """By hash, the estimated share of each key that seems to hold more than `above` of the rows.
-
-    The estimate decides only where rows are joined, never whether. A key beyond the
-    `MAX_HOT_KEYS` largest holds under a thousandth of the rows and is joined unsalted.
-    """
-    probed = rows.select(F.xxhash64(*keys).alias("key")).sample(PROBE_FRACTION, seed=0)
-    largest = probed.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
-    counts = dict(largest)
-    total = counts.pop(None, 0)
-    return {key: count / total for key, count in counts.items() if count > max(above * total, 1)}

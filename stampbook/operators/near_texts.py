@@ -11,13 +11,13 @@ until every bucket is small.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stampbook.functions.edits import MAX_EDITS, common_start, few_edits, inner_part
 from stampbook.operators.joins import salted_join
 from stampbook.storage.scratch import materialize
 
-MAX_EDITS = 2
 SEGMENTS = MAX_EDITS + 1
 # A bucket is cut again if each of its two sides has more texts than this.
 CROWD = 32
@@ -74,8 +74,9 @@ def _in_shared_buckets(rows: DataFrame, crowd: int) -> DataFrame:
     smaller_side = F.least(F.count_if(F.col("longer").isNull()), F.count("longer"))
     shortest = F.min(F.length("rest"))
     crowded = (smaller_side > crowd) & (shortest > MAX_EDITS)
-    head = _common_start(F.col("rest"))
-    tail = F.least(_common_start(F.reverse("rest")), shortest - head)
+    # What the smallest and the greatest text start with, all texts between them start with.
+    head, backwards = common_start(F.min("rest"), F.max("rest")), F.reverse("rest")
+    tail = F.least(common_start(F.min(backwards), F.max(backwards)), shortest - head)
     buckets = rows.groupBy("bucket").agg(
         ((smaller_side > 0) & (F.min("text") != F.max("text"))).alias("shared"),
         crowded.alias("crowded"),
@@ -83,18 +84,11 @@ def _in_shared_buckets(rows: DataFrame, crowd: int) -> DataFrame:
         F.when(crowded, tail).alias("tail"),
     )
     shared = materialize(buckets.where("shared"), "shared-buckets")
-    rest = F.substr("rest", F.col("head") + 1, F.length("rest") - F.col("head") - F.col("tail"))
+    rest = inner_part(F.col("rest"), F.col("head"), F.col("tail"))
     placed = salted_join(rows, shared, ["bucket"], "inner", spread_by="text")
     return placed.withColumn("rest", rest).select(*rows.columns, "crowded")
 
 
-def _common_start(text: Column) -> Column:
-    """An aggregate: how many leading characters all of a group's texts share."""
-    first, last = F.split(F.min(text), ""), F.split(F.max(text), "")
-    same = F.zip_with(first, last, lambda one, other: one.eqNullSafe(other))
-    return F.array_position(F.array_append(same, False), False).cast("int") - 1
-
-
 def _compare(rows: DataFrame) -> DataFrame:
     bucket, is_shorter = ["block", "bucket"], F.col("longer").isNull()
     shorter = rows.where(is_shorter).select(*bucket, "text")
@@ -106,6 +100,6 @@ def _compare(rows: DataFrame) -> DataFrame:
         "block",
         F.least("text", "other").alias("text"),
         F.greatest("text", "other").alias("other"),
-        F.levenshtein("text", "other", MAX_EDITS).alias("edits"),
+        few_edits(F.col("text"), F.col("other")).alias("edits"),
     )
     return measured.where(F.col("edits") > 0).distinct()

@@ -17,7 +17,7 @@ from stampbook.functions.dates import day_of
 from stampbook.functions.integers import to_integer
 from stampbook.functions.keys import random_key
 from stampbook.functions.receipts import item_count, receipt_txn_id
-from stampbook.operators.joins import salted_join
+from stampbook.operators.joins import SkewedRows
 from stampbook.snapshot import LOAD_DAY, Snapshot
 from stampbook.star.dimensions import registration_dim
 from stampbook.storage.bulk_files import NULL_MARKER, read_bulk_files, write_bulk_files
@@ -49,9 +49,10 @@ def day_lines(
     transactions: DataFrame, receipts: DataFrame, regis_dim: DataFrame, run_date: date
 ) -> DataFrame:
     """The rows of one date's fact, still under the feeds' column names."""
-    sales = loaded_on(transactions, run_date)
+    sales = SkewedRows(loaded_on(transactions, run_date), ["app_transaction_id"])
     paired = paired_lines(sales, as_scans(loaded_on(receipts, run_date)), regis_dim)
-    return paired.unionByName(never_scanned(sales, receipts), allowMissingColumns=True)
+    unscanned = sales.join(scanned_ids(receipts), "left_anti")
+    return paired.unionByName(unscanned, allowMissingColumns=True)
 
 
 def as_scans(receipts: DataFrame) -> DataFrame:
@@ -60,32 +61,23 @@ def as_scans(receipts: DataFrame) -> DataFrame:
     return identified.withColumnRenamed("ins_dt", "receipt_ins_dt")
 
 
-def paired_lines(
-    sales: DataFrame, scans: DataFrame, regis_dim: DataFrame, by_date: bool = False
-) -> DataFrame:
-    """Each pair of a transaction and its receipt, once per holder of the card or once without any.
+def scanned_ids(receipts: DataFrame) -> DataFrame:
+    """The transaction ids that receipts name: all that a load needs of other dates' receipts."""
+    return as_scans(receipts).select("app_transaction_id").distinct()
 
-    With `by_date`, only rows of the same load date meet. Cards are looked up last, so the rows that
-    a shared card multiplies are never shuffled. The guest card dominates that lookup.
-    """
-    dated = ["ins_dt"] if by_date else []
-    if by_date:
-        scans = scans.withColumn("ins_dt", F.col("receipt_ins_dt"))
-    pairs = sales.join(scans, ["app_transaction_id", *dated])
-    card = ["loyalty_id", *dated]
-    holders = regis_dim.withColumnRenamed("lty_id", "loyalty_id").select(*card, "cnsm_id")
-    return salted_join(pairs, holders, card, "left", spread_by="app_transaction_id", probe=scans)
 
+def paired_lines(sales: SkewedRows, scans: DataFrame, regis_dim: DataFrame) -> DataFrame:
+    """Each pair of a transaction and its receipt, once per holder of the card or once without any.
 
-def never_scanned(transactions: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The transactions that no receipt names.
-
-    Only the distinct id texts of the receipt history are shuffled. Converting them afterwards
-    gives the join a shuffle of its own on both sides, so Spark can split a dominant or null id.
+    If `ins_dt` is among the keys of `sales`, only holders of that same date count. Cards are looked
+    up last, so the rows that a shared card multiplies are never shuffled.
     """
-    id_texts = receipts.select("sblp_transaction_id").distinct()
-    scanned = id_texts.select(receipt_txn_id().alias("app_transaction_id"))
-    return transactions.join(scanned, "app_transaction_id", "left_anti")
+    pairs = sales.join_many(scans)
+    card = ["loyalty_id", "ins_dt"] if "ins_dt" in sales.on else ["loyalty_id"]
+    holders = regis_dim.withColumnRenamed("lty_id", "loyalty_id").select(*card, "cnsm_id")
+    # Cards are as frequent among pairs as on receipts, unless a transaction comes very often.
+    probe = pairs if sales.hot_keys else scans
+    return SkewedRows(pairs, card, "app_transaction_id", probe).join_many(holders, "left")
 
 
 def fact_rows(lines: DataFrame, also: Sequence[str] = ()) -> DataFrame:

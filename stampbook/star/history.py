@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stampbook.operators.joins import SkewedRows, salted_join
 from stampbook.session import empty_frame
 from stampbook.snapshot import Snapshot
 from stampbook.star.dimensions import registration_dim
@@ -14,8 +15,8 @@ from stampbook.star.fact import (
     as_scans,
     fact_rows,
     fact_sql,
-    never_scanned,
     paired_lines,
+    scanned_ids,
 )
 from stampbook.storage import files
 from stampbook.storage.scratch import work_folder
@@ -34,8 +35,10 @@ def fact_history(
     wanted = F.lit(True) if dates is None else F.col("ins_dt").isin(list(dates))
     sales = transactions.where(wanted)
     regis_dim = registration_dim(registrations.where(wanted))
-    paired = paired_lines(sales, as_scans(receipts.where(wanted)), regis_dim, by_date=True)
-    return fact_rows(paired.unionByName(never_scanned(sales, receipts), allowMissingColumns=True))
+    scans = as_scans(receipts.where(wanted)).withColumnRenamed("receipt_ins_dt", "ins_dt")
+    paired = paired_lines(SkewedRows(sales, ["app_transaction_id", "ins_dt"]), scans, regis_dim)
+    unscanned = salted_join(sales, scanned_ids(receipts), ["app_transaction_id"], "left_anti")
+    return fact_rows(paired.unionByName(unscanned, allowMissingColumns=True))
 
 
 def reload_history(

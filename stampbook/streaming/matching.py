@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stampbook import sql_fragments as sql
 from stampbook.feeds import RECEIPTS, TRANSACTIONS, loaded_on
 from stampbook.functions.receipts import item_count, receipt_txn_id
-from stampbook.operators.joins import salted_join
+from stampbook.operators.joins import SkewedRows
 from stampbook.snapshot import LOAD_DAY, Snapshot
 from stampbook.star.dimensions import registration_dim
 from stampbook.storage import files
@@ -41,7 +41,7 @@ def start_matching(
 
     Either side may come first, by any time. A stream-stream join would have to hold every row in
     its state for good, with all rows of an id in one task. Here arrivals are stored by load date
-    instead, and a batch is joined with the dates that it touches, in joins that Spark can split.
+    instead, and a batch is joined with the dates that it touches, in joins that salt hot keys.
     """
     spark = transactions.sparkSession
     sales = transactions.select(*_SALE, F.lit("sale").alias("side"))
@@ -91,10 +91,10 @@ def _new_pairs(stored: DataFrame, holders: DataFrame, batch: int) -> DataFrame:
     is_new = F.col("batch") == batch
 
     def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-        return left.select(_SALE).join(right.select(_SCAN), _KEY)
+        return SkewedRows(left.select(_SALE), _KEY).join_many(right.select(_SCAN))
 
     new = pairs(sales, scans.where(is_new)).union(pairs(sales.where(is_new), scans.where(~is_new)))
-    return salted_join(new, holders, ["loyalty_id"], "left", "app_transaction_id", probe=scans)
+    return SkewedRows(new, ["loyalty_id"], "app_transaction_id").join_many(holders, "left")
 
 
 MATCHES_SQL = f"""

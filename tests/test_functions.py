@@ -1,14 +1,17 @@
 from datetime import date, datetime, timedelta
+from itertools import permutations, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from stampbook.functions import contact, dates, json_fields
+from stampbook.functions.edits import LONG_TEXT, few_edits
 from stampbook.functions.integers import to_integer
 from stampbook.functions.keys import content_key
 from stampbook.functions.receipts import item_count, product_entries
 from stampbook.functions.statements import register_statement_functions
 from stampbook.session import scoped_conf
+from tests.brute_force import edit_distance
 from tests.support import frame, listed
 
 SMALLINTS = {
@@ -57,9 +60,26 @@ def test_only_real_dates_in_iso_form_are_dates():
 def test_clock_changes_do_not_move_timestamps(like_a_cluster):
     moments = [datetime(2020, 3, 8, 2, 30, 1, 5), datetime(1969, 12, 31, 23, 59, 59, 999999)]
     hours = {at: at.replace(minute=0, second=0, microsecond=0) for at in moments}
-    micros = {at: (at - datetime(1970, 1, 1)) // timedelta(microseconds=1) for at in moments}
+    slots = {at: (at - datetime(1970, 1, 1)) // timedelta(minutes=7) for at in moments}
     assert results(dates.hour_of("at"), moments, "at timestamp_ntz") == hours
-    assert results(dates.epoch_micros("at"), moments, "at timestamp_ntz") == micros
+    assert results(dates.time_slot("at", 7), moments, "at timestamp_ntz") == slots
+
+
+@pytest.mark.parametrize("around", ["{}", "a" * LONG_TEXT + "{}", "{}" + "😀" * LONG_TEXT], ids=len)
+def test_few_edits_are_counted_alike_in_short_and_long_texts(around):
+    cores = ["".join(letters) for size in range(6) for letters in product("a😀", repeat=size)]
+    pairs = [
+        (around.format(a), around.format(b), edits if (edits := edit_distance(a, b)) <= 2 else -1)
+        for a, b in permutations(cores, 2)
+    ]
+    rows = frame("a string, b string, edits int", pairs)
+    assert rows.where(~few_edits(F.col("a"), F.col("b")).eqNullSafe(F.col("edits"))).isEmpty()
+
+
+def test_edits_are_found_at_both_ends_of_a_very_long_text():
+    text = "é street " * 20_000
+    others = {f"x{text}y": 2, f"x{text[:-1]}": 2, text[1:]: 1, f"xx{text}y": -1}
+    assert results(few_edits(F.col("text"), F.lit(text)), others) == others
 
 
 def test_content_keys_tell_lookalike_rows_apart():

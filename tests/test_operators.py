@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stampbook.operators.components import connected_components, edges_by_shared_key
 from stampbook.operators.copies import add_stable_key, count_up
 from stampbook.operators.item_sets import frequent_sets
-from stampbook.operators.joins import salted_join
+from stampbook.operators.joins import SkewedRows, salted_join
 from stampbook.operators.load_dates import load_calendar
 from stampbook.operators.near_texts import CROWD, near_texts
 from stampbook.operators.running import exact_medians, running_totals
@@ -50,6 +50,15 @@ def test_salted_join_broadcasts_only_within_the_limit(spark, skewed, size, broad
     assert ("Broadcast" in plan, "_salt" in plan) == (broadcast, not broadcast)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_keys_may_dominate_either_side_of_a_join(spark, skewed, how):
+    key = F.when(F.col("id") % 2 == 0, 5).when(F.col("id") % 4 == 1, F.col("id") - 1)
+    others = spark.range(4000, numPartitions=8).select(key.cast("int").alias("key"), F.lit("copy"))
+    joined = SkewedRows(skewed, ["key"]).join_many(others, how)
+    assert "_other_salt" in physical_plan(joined)
+    assert bag(joined) == bag(skewed.join(others, "key", how))
+
+
 def test_salted_join_refuses_what_it_would_get_wrong(skewed):
     with pytest.raises(ValueError, match="one of"):
         salted_join(skewed, skewed, ["key"], "full", spread_by="id")

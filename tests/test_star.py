@@ -1,6 +1,10 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
+from stampbook.session import scoped_conf
 from stampbook.star.dimensions import child_dim, registration_dim
 from stampbook.star.fact import TRANSACTION_FACT_SQL, export_fact_bulk_files, transaction_fact
 from stampbook.star.history import read_history, reload_history
@@ -68,6 +72,20 @@ def test_repeats_and_shared_cards_multiply_fact_rows_under_distinct_keys():
     assert len(bag(fact, "rtl_txn_key")) == 12
 
 
+@pytest.mark.parametrize("flooded", ["transactions", "receipts", "holders"])
+def test_no_task_builds_most_of_the_fact_when_one_key_floods_a_feed(spark, like_a_cluster, flooded):
+    feeds = {
+        "transactions": transactions(transaction(1)),
+        "receipts": receipts(receipt("1")),
+        "holders": registration_dim(registrations(registration("C1"))),
+    }
+    copies = spark.range(30_000, numPartitions=32).crossJoin(F.broadcast(feeds[flooded]))
+    feeds[flooded] = copies.drop("id")
+    with scoped_conf(spark, {"spark.sql.shuffle.partitions": 16}):
+        sizes = bag(transaction_fact(*feeds.values(), DAY), F.spark_partition_id())
+    assert sizes.total() == 30_000 and max(sizes.values()) < 30_000 / 4
+
+
 def test_reloading_history_replaces_only_the_given_dates(spark, tmp_path):
     folder, holders = str(tmp_path), registrations(registration("C1", on=day(10)))
     sales = transactions(*[transaction(n, on=day(n)) for n in (10, 11, 12)])
