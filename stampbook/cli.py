@@ -1,14 +1,13 @@
 """The `stampbook` command line."""
 
 import argparse
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
 import stampbook
 from stampbook.commands import STREAMS, Site
-from stampbook.jobs import JOBS, NEED_A_SNAPSHOT
+from stampbook.jobs import JOBS, NEED_A_SNAPSHOT, run_job, takes_run_date
 from stampbook.maintenance.erasure import TooManyDepartures
 from stampbook.quality.star_audit import AuditFailed
 from stampbook.session import start_session
@@ -75,6 +74,12 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("folder", help="folder of the stream's checkpoint and output")
     stream.add_argument("--every", help='time between batches, such as "5 minutes"')
+    publish = add_for_site(Site.publish)
+    publish.add_argument("job", choices=sorted(set(JOBS) - NEED_A_SNAPSHOT), metavar="JOB")
+    publish.add_argument("table", help="warehouse table to replace")
+    snapshot = add_for_site(Site.snapshot)
+    snapshot.add_argument("folder", help="new folder for the snapshot")
+    snapshot.add_argument("--address-files", help="folder of JSON address files to include")
 
     add("jobs", _list_jobs, "List the jobs that `run` offers.")
     run = add("run", _run_job, "Run one job on a staging root or a snapshot folder.")
@@ -104,9 +109,9 @@ def _list_jobs() -> None:
 
 
 def _run_job(job: str, data_dir: str, output: str | None, run_date: date | None) -> None:
-    if run_date and "run_date" not in inspect.signature(JOBS[job]).parameters:
+    if run_date and not takes_run_date(job):
         raise SettingsError(f"{job} covers all load dates and takes no run date")
-    result = JOBS[job](start_session(job), data_dir, **({"run_date": run_date} if run_date else {}))
+    result = run_job(start_session(job), job, data_dir, run_date)
     if output:
         result.write.parquet(output)
     else:

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook.feeds import ADDRESSES, RECEIPTS, REGISTRATIONS, TRANSACTIONS
+from stampbook.jobs import run_job
 from stampbook.maintenance import compaction, consumers, erasure, late_receipts, transactions
 from stampbook.plans.addresses import append_address_files
 from stampbook.plans.daily import run_day, step_totals
 from stampbook.plans.ingest import ingest
 from stampbook.plans.load import CONTROL_COLUMNS, load, target_rows
+from stampbook.plans.rehearsal import capture_snapshot
 from stampbook.quality.address_lines import append_sound_addresses
 from stampbook.quality.receipt_lines import stage_sound_receipts
 from stampbook.quality.star_audit import AuditFailed, audit_tables
@@ -148,6 +150,15 @@ class Site:
             query = start(staging.stream(feed), folder, every)
         query.awaitTermination()
 
+    def publish(self, job: str, table: str) -> None:
+        """Run a job on the staged feeds, and replace a warehouse table with its result."""
+        result = run_job(self.spark, job, self.settings.staging, self.run_date)
+        self.settings.open_warehouse(self.spark).overwrite(table, result)
+
+    def snapshot(self, folder: str, address_files: str | None) -> None:
+        """Copy staging and the run date's sources into a snapshot, to rehearse jobs on."""
+        capture_snapshot(self.spark, self.settings, folder, address_files)
+
     @property
     def _staging(self) -> Staging:
         return self.settings.open_staging(self.spark)

@@ -3,6 +3,8 @@
 They are SQL functions, which Spark inlines into the plan, so no row leaves the JVM.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 from stampbook.functions.integers import INTEGER_PATTERN
@@ -19,3 +21,22 @@ def register_statement_functions(spark: SparkSession) -> None:
             f"RETURNS {sql_type} RETURN CASE WHEN digits RLIKE r'{INTEGER_PATTERN}' "
             f"THEN try_cast(digits AS {sql_type}) END"
         )
+
+
+def register_salt_functions(spark: SparkSession, salt_counts: Mapping[str, str]) -> None:
+    """Define the two functions with which a statement spreads a join's hot keys over all tasks.
+
+    The skewed side selects `one_salt(name, key)`, the other side is repeated by
+    `LATERAL each_salt(name, key)`, and the join also compares the two. `salt_counts` has, for each
+    name, a SQL expression for the number of salts of the text `key`.
+    """
+    cases = " ".join(f"WHEN '{name}' THEN {count}" for name, count in salt_counts.items())
+    salts = f"(CASE name {cases} ELSE raise_error('No skewed key is named ' || name) END)"
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION one_salt(name STRING, key STRING) RETURNS INT "
+        f"RETURN if({salts} = 1, 0, pmod(hash(spark_partition_id()), {salts}))"
+    )
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION each_salt(name STRING, key STRING) "
+        f"RETURNS TABLE (salt INT) RETURN SELECT explode(sequence(0, {salts} - 1))"
+    )

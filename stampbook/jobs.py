@@ -1,5 +1,10 @@
 """The jobs that `stampbook run` offers. Each takes `(spark, data_dir)` and returns a DataFrame."""
 
+import inspect
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
 from stampbook.abuse import anomalies, bursts, resubmissions, rings
 from stampbook.identity import clusters, households, linkage
 from stampbook.maintenance import (
@@ -125,3 +130,13 @@ _ON_STAGED_FEEDS = (
 
 JOBS = {job.__name__: job for job in (*_ON_SOURCES, *_ON_STAGED_FEEDS)}
 NEED_A_SNAPSHOT = {job.__name__ for job in _ON_SOURCES}
+
+
+def takes_run_date(name: str) -> bool:
+    return "run_date" in inspect.signature(JOBS[name]).parameters
+
+
+def run_job(spark: SparkSession, name: str, data_dir: str, run_date: date | None) -> DataFrame:
+    """A job's result. The run date goes to the jobs that take one; None leaves them their own."""
+    dated = {"run_date": run_date} if run_date and takes_run_date(name) else {}
+    return JOBS[name](spark, data_dir, **dated)

@@ -13,7 +13,7 @@ import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stampbook.session import shuffle_partitions
@@ -69,6 +69,18 @@ class SkewedRows:
         crowd = max(total / self._tasks / 2, 1)
         return {key: count / total for key, count in counts.items() if count > crowd}
 
+    def salt_count_sql(self) -> str:
+        """A SQL expression over the key columns: how many salts the key has."""
+        if not self.hot_keys:
+            return "1"
+        salts = {
+            f"{hashed}L": math.ceil(self._tasks * SALTS_PER_TASK * min(share / DOMINANT_SHARE, 1))
+            for hashed, share in self.hot_keys.items()
+        }
+        key = "xxhash64(" + ", ".join(f"`{name}`" for name in self.on) + ")"
+        entries = ", ".join(f"{hashed}, {count}" for hashed, count in salts.items())
+        return f"if({key} IN ({', '.join(salts)}), map({entries})[{key}], 1)"
+
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join with a lookup in which no key dominates."""
         self._check(lookup, how, allowed=("inner", "left", "left_semi", "left_anti"))
@@ -101,22 +113,11 @@ class SkewedRows:
 
     def _salted(self, own: DataFrame, other: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
         """This side with one of its key's salts in column `name`, and the other side with each."""
-        salts = self._salts_of_key()
+        salts = F.expr(self.salt_count_sql())
         one = F.pmod(F.hash(*self._spread_by, F.spark_partition_id()), salts)
         each = F.explode(F.sequence(F.lit(0), salts - 1))
         return own.withColumn(name, one), other.withColumn(name, each)
 
-    def _salts_of_key(self) -> Column:
-        if not self.hot_keys:
-            return F.lit(1)
-        key, hot = F.xxhash64(*self.on), [F.lit(each).cast("bigint") for each in self.hot_keys]
-        counts = [
-            math.ceil(self._tasks * SALTS_PER_TASK * min(share / DOMINANT_SHARE, 1))
-            for share in self.hot_keys.values()
-        ]
-        salts = F.map_from_arrays(F.array(*hot), F.lit(counts))
-        return F.when(key.isin(hot), salts[key]).otherwise(1)
-
 
 def within_broadcast_limit(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from stampbook import sql_fragments as sql
 from stampbook.feeds import ADDRESSES, REGISTRATIONS, stamp
-from stampbook.functions.statements import register_statement_functions
+from stampbook.functions.statements import register_salt_functions, register_statement_functions
+from stampbook.operators.joins import SkewedRows
 from stampbook.plans.rehearsal import snapshot_settings
 from stampbook.session import run_together, scoped_conf
 from stampbook.settings import PLANS, Settings, Target
@@ -79,7 +80,7 @@ def target_rows(
     inputs |= {view: warehouse.read(table) for view, table in target.tables.items()}
     inputs |= {view: warehouse.query(query) for view, query in target.queries.items()}
     overrides = {"spark.sql.ansi.enabled": target.ansi}
-    return run_statement(spark, target.statement, inputs, run_date, overrides)
+    return run_statement(spark, target.statement, inputs, run_date, overrides, target.skewed_keys)
 
 
 def load_order(targets: Mapping[str, Target]) -> Iterator[list[str]]:
@@ -100,18 +101,28 @@ def run_statement(
     inputs: Mapping[str, DataFrame],
     run_date: date,
     overrides: Mapping[str, object] | None = None,
+    skewed_keys: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """A statement's rows, with `inputs` as its tables and the run date as `:run_date`.
 
     The views and the `overrides` of session settings exist only while the statement is resolved,
     so it cannot come to depend on what some other target declared.
     """
+    resolve = partial(spark.sql, args={"run_date": run_date})
+
+    def salt_count(query: str) -> str:
+        keys = resolve(query).toDF("key").select(F.col("key").cast("string"))
+        return SkewedRows(keys, ["key"]).salt_count_sql()
+
     with _views_in_use, scoped_conf(spark, overrides or {}):
         register_statement_functions(spark)
         try:
             for view, rows in inputs.items():
                 rows.createOrReplaceTempView(view)
-            return spark.sql(statement, args={"run_date": run_date})
+            if skewed_keys:
+                counts = {name: salt_count(query) for name, query in skewed_keys.items()}
+                register_salt_functions(spark, counts)
+            return resolve(statement)
         finally:
             for view in inputs:
                 spark.catalog.dropTempView(view)

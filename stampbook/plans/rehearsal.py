@@ -1,17 +1,40 @@
-"""Settings that point the daily plans at a snapshot instead of the live systems."""
+"""Capturing a site as a snapshot, and pointing the daily plans at one instead of live systems."""
 
 from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
-from stampbook.feeds import RECEIPTS, REGISTRATIONS
-from stampbook.session import run_together
+from stampbook.feeds import RECEIPTS, REGISTRATIONS, SOURCE_SCHEMAS, STAGED_SCHEMAS, TRANSACTIONS
+from stampbook.session import empty_frame, run_together
 from stampbook.settings import PLANS, Settings, read_settings
-from stampbook.snapshot import Snapshot
-from stampbook.sources.lines import restore_files
+from stampbook.snapshot import ADDRESS_FILES_TABLE, SOURCE_TABLES, STAGED_TABLES, Snapshot
+from stampbook.sources.lines import LINES_SCHEMA, read_lines, restore_files
 from stampbook.storage.scratch import work_folder
 
+FILE_FEEDS = (RECEIPTS, REGISTRATIONS)
+
+
+def capture_snapshot(
+    spark: SparkSession, settings: Settings, folder: str, address_files: str | None = None
+) -> None:
+    """Copy the staged history and what the sources hold now into a new snapshot folder."""
+    staging, sources = settings.open_staging(spark), settings.only(feeds=list(SOURCE_TABLES)).feeds
+    tables = {
+        STAGED_TABLES[feed]: staging.read(feed).to(STAGED_SCHEMAS[feed])
+        for feed in (TRANSACTIONS, RECEIPTS, REGISTRATIONS)
+    }
+    for feed, source in sources.items():
+        if feed in FILE_FEEDS:
+            tables[SOURCE_TABLES[feed]] = read_lines(spark, source.path)
+        else:
+            tables[SOURCE_TABLES[feed]] = source.read(spark).to(SOURCE_SCHEMAS[feed])
+    no_lines = empty_frame(spark, StructType.fromDDL(LINES_SCHEMA))
+    tables[ADDRESS_FILES_TABLE] = read_lines(spark, address_files) if address_files else no_lines
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+
 
 def snapshot_settings(spark: SparkSession, data_dir: str, *more_files: str | Path) -> Settings:
     """Sources in the snapshot, with an empty staging area and warehouse in a new work folder."""
@@ -21,11 +44,10 @@ def snapshot_settings(spark: SparkSession, data_dir: str, *more_files: str | Pat
 
 def land_files(snapshot: Snapshot, settings: Settings) -> None:
     """Put the delivered files, which a snapshot keeps as lines, into their landing folders."""
-    lines = {RECEIPTS: "receipt_lines", REGISTRATIONS: "registration_lines"}
 
     def land(feed: str) -> None:
         source = settings.feeds[feed]
-        header = source.separator.join(source.columns)
-        restore_files(getattr(snapshot, lines[feed]), source.path, header)
+        restore_files(snapshot.file_lines(feed), source.path, source.separator.join(source.columns))
 
-    run_together(snapshot.spark, [partial(land, feed) for feed in settings.feeds if feed in lines])
+    landings = [partial(land, feed) for feed in FILE_FEEDS if feed in settings.feeds]
+    run_together(snapshot.spark, landings)

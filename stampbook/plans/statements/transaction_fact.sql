@@ -2,28 +2,43 @@
 -- A transaction that never had a receipt stays; one with receipts on other days only is left out.
 --
 -- The two cases are separate joins, so that only the distinct ids of the receipt history are
--- shuffled, and so that Spark can split a dominant id or card on either side of them.
+-- shuffled. The salts change no row: they spread the target's skewed keys over all tasks.
 WITH sale AS (
-    SELECT * FROM SB WHERE ins_dt = :run_date
+    SELECT *, one_salt('sale', app_transaction_id) AS sale_salt
+    FROM SB
+    WHERE ins_dt = :run_date
+),
+any_scan AS (
+    SELECT *, text_to_bigint(sblp_transaction_id) AS app_transaction_id FROM OL
 ),
 scan AS (
-    SELECT text_to_bigint(sblp_transaction_id) AS app_transaction_id, struct(OL.*) AS receipt
-    FROM OL
+    SELECT
+        *,
+        one_salt('card', loyalty_id) AS card_salt,
+        one_salt('scan', app_transaction_id) AS scan_salt
+    FROM any_scan
     WHERE ins_dt = :run_date
 ),
+holder AS (
+    SELECT lty_id AS loyalty_id, salt AS card_salt, cnsm_id
+    FROM REGIS_DIM, LATERAL each_salt('card', lty_id)
+),
+held_scan AS (
+    SELECT app_transaction_id, salt AS sale_salt, scan_salt, struct(scan.*, cnsm_id) AS receipt
+    FROM scan LEFT JOIN holder USING (loyalty_id, card_salt),
+        LATERAL each_salt('sale', app_transaction_id)
+),
 ever_scanned AS (
-    SELECT text_to_bigint(sblp_transaction_id) AS app_transaction_id
-    FROM (SELECT DISTINCT sblp_transaction_id FROM OL)
+    SELECT DISTINCT app_transaction_id, salt AS sale_salt
+    FROM any_scan, LATERAL each_salt('sale', app_transaction_id)
 ),
 line AS (
-    SELECT sale.*, scan.receipt, holder.cnsm_id
-    FROM sale
-    JOIN scan USING (app_transaction_id)
-    LEFT JOIN REGIS_DIM AS holder ON holder.lty_id = scan.receipt.loyalty_id
+    SELECT sale.* EXCEPT (scan_salt), receipt
+    FROM (SELECT * FROM sale, LATERAL each_salt('scan', app_transaction_id) AS t (scan_salt)) sale
+    JOIN held_scan USING (app_transaction_id, sale_salt, scan_salt)
     UNION ALL
-    SELECT sale.*, NULL, NULL
-    FROM sale
-    ANTI JOIN ever_scanned ON sale.app_transaction_id = ever_scanned.app_transaction_id
+    SELECT sale.*, NULL
+    FROM sale ANTI JOIN ever_scanned USING (app_transaction_id, sale_salt)
 )
 SELECT
     fn_uuid() AS rtl_txn_key,
@@ -40,7 +55,7 @@ SELECT
     minute(activity_timestamp) AS txn_tm_minute,
     second(activity_timestamp) AS txn_tm_second,
     '-1' AS chnl_key,
-    cnsm_id,
+    receipt.cnsm_id,
     '@NULL@' AS rtl_txn_ext_dec_1,
     '@NULL@' AS rtl_txn_ext_dec_2,
     receipt.base_point_value AS rtl_txn_ext_dec_3,

@@ -1,5 +1,6 @@
 """Starting a Spark session, and small helpers that act on one."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -26,6 +27,10 @@ def start_session(name: str = "stampbook") -> SparkSession:
     )
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(-cluster)?(\[.*\])?", spark.sparkContext.master))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over before it merges small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

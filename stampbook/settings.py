@@ -39,6 +39,7 @@ class Target:
     The statement sees each staged feed in `feeds` under the feed's name. It sees each warehouse
     table in `tables`, and the result of each of the `queries` that the warehouse runs itself, under
     its key there. With `ansi` off, a plain cast of bad text gives null instead of failing the load.
+    Each of the `skewed_keys` is a query for one join column that the statement salts by that name.
     """
 
     table: str
@@ -46,6 +47,7 @@ class Target:
     feeds: Sequence[str] = ()
     tables: Mapping[str, str] = field(default_factory=dict)
     queries: Mapping[str, str] = field(default_factory=dict)
+    skewed_keys: Mapping[str, str] = field(default_factory=dict)
     ansi: bool = True
 
 

@@ -27,6 +27,13 @@ STAGED_TABLES = {
     feeds.REGISTRATIONS: "staged_registrations",
     feeds.ADDRESSES: "address_documents",
 }
+SOURCE_TABLES = {
+    feeds.TRANSACTIONS: "transaction_sync",
+    feeds.RECEIPTS: "receipt_file_lines",
+    feeds.REGISTRATIONS: "registration_file_lines",
+    feeds.ADDRESSES: "address_documents",
+}
+ADDRESS_FILES_TABLE = "address_json_lines"
 
 
 class Snapshot:
@@ -42,6 +49,10 @@ class Snapshot:
             return Staging(self.spark, self.folder).read(feed)
         return self._table(STAGED_TABLES[feed], feeds.STAGED_SCHEMAS[feed])
 
+    def file_lines(self, feed: str) -> DataFrame:
+        """The next delivery of a feed that comes as files, line by line."""
+        return self._table(SOURCE_TABLES[feed], LINES_SCHEMA)
+
     @cached_property
     def transactions(self) -> DataFrame:
         return self.staged(feeds.TRANSACTIONS)
@@ -61,26 +72,25 @@ class Snapshot:
             staging = Staging(self.spark, self.folder)
             latest = max(staging.load_dates(feeds.ADDRESSES), default=None)
             return staging.read(feeds.ADDRESSES, latest).drop("ins_dt")
-        return self._table("address_documents", feeds.SOURCE_SCHEMAS[feeds.ADDRESSES])
+        return self._source(feeds.ADDRESSES)
 
     @cached_property
     def transaction_source(self) -> DataFrame:
-        return self._table("transaction_sync", feeds.SOURCE_SCHEMAS[feeds.TRANSACTIONS])
+        return self._source(feeds.TRANSACTIONS)
 
     @cached_property
     def receipt_lines(self) -> DataFrame:
-        return self._table("receipt_file_lines", LINES_SCHEMA)
-
-    @cached_property
-    def registration_lines(self) -> DataFrame:
-        return self._table("registration_file_lines", LINES_SCHEMA)
+        return self.file_lines(feeds.RECEIPTS)
 
     @cached_property
     def address_lines(self) -> DataFrame:
-        return self._table("address_json_lines", LINES_SCHEMA)
+        return self._table(ADDRESS_FILES_TABLE, LINES_SCHEMA)
 
     def _is_staging_root(self, feed: str) -> bool:
         return files.exists(self.spark, f"{self.folder}/{feed}")
 
+    def _source(self, feed: str) -> DataFrame:
+        return self._table(SOURCE_TABLES[feed], feeds.SOURCE_SCHEMAS[feed])
+
     def _table(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

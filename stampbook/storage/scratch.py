@@ -1,6 +1,5 @@
 """Work folders in the cluster's shared checkpoint folder, where they outlive any executor."""
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,6 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stampbook.session import on_one_machine
 from stampbook.storage.files import OwnFolder
 
 _work_folders: list[OwnFolder] = []
@@ -19,7 +19,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
+    if not on_one_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="stampbook-"))
     return context.getCheckpointDir()

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stampbook.session import scoped_conf
+from stampbook.session import on_one_machine, scoped_conf
 from stampbook.storage.keyed_table import KeyedTable
 
 # State that is never dropped belongs on disk, and is checkpointed by its changes alone.
@@ -32,8 +32,12 @@ def start_batches(
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    state = {name: spark.conf.get(name, default) for name, default in _STATE_ON_DISK.items()}
-    with scoped_conf(spark, state):
+    defaults = dict(_STATE_ON_DISK)
+    if on_one_machine(spark):
+        # Each partition opens a state store of its own; Spark's default of 200 suits a cluster.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    chosen = {name: spark.conf.get(name, default) for name, default in defaults.items()}
+    with scoped_conf(spark, chosen):
         return writer.start()
 
 

@@ -11,6 +11,7 @@ from stampbook.jobs import JOBS
 from stampbook.maintenance.consumers import consumer_table
 from stampbook.maintenance.late_receipts import repairable_fact
 from stampbook.maintenance.transactions import transaction_table
+from stampbook.plans.daily import daily_run
 from stampbook.streaming.matching import matches
 from tests.support import bag, day, listed, transaction, transactions
 
@@ -143,6 +144,19 @@ def test_a_report_runs_on_the_staging_root(spark, root, tmp_path):
     assert bag(lags, "lag_days", "transactions") == bag([(0, 2), (1, 1)])
 
 
+def test_a_jobs_result_is_published_to_the_warehouse(spark, root):
+    run(root, "publish", "load_registration_dim", "YESTERDAY", on=12)
+    published = spark.read.parquet(str(root / "warehouse/YESTERDAY"))
+    assert bag(published, "cnsm_id", "ins_dt") == bag([("C1", day(12)), ("C2", day(12))])
+
+
+def test_a_day_rehearsed_on_a_captured_snapshot_gives_the_live_fact(spark, root, tmp_path):
+    run(root, "snapshot", tmp_path)
+    rehearsed = daily_run(spark, str(tmp_path), day(13))
+    live = spark.read.parquet(str(root / "warehouse/RTL_TXN_FCT"))
+    assert bag(rehearsed.drop("rtl_txn_key")) == bag(live.drop("rtl_txn_key"))
+
+
 def test_compaction_and_erasure_work_in_place(spark, root):
     run(root, "compact")
     run(root, "erase")

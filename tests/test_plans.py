@@ -16,7 +16,19 @@ from stampbook.snapshot import Snapshot
 from stampbook.sources import Source
 from stampbook.star.dimensions import CHILD_DIM_SQL, REGISTRATION_DIM_SQL
 from stampbook.star.fact import TRANSACTION_FACT_SQL, day_star
-from tests.support import DAY, assert_matches_sql, bag, day, frame, listed, physical_plan
+from tests.support import (
+    DAY,
+    assert_matches_sql,
+    bag,
+    day,
+    frame,
+    listed,
+    physical_plan,
+    receipt,
+    receipts,
+    transaction,
+    transactions,
+)
 
 
 @dataclass
@@ -95,6 +107,32 @@ def test_the_fact_reads_one_date_and_only_the_ids_of_other_receipts(spark, setti
     assert len(scans) == 4 and "Python" not in plan
 
 
+@pytest.mark.parametrize("hot", ["loyalty_id", "sblp_transaction_id", "app_transaction_id"])
+def test_the_fact_statement_spreads_a_key_with_half_of_the_rows(spark, settings, hot):
+    def many(row):
+        keys = dict.fromkeys(["loyalty_id", "sblp_transaction_id", "app_transaction_id"], "id")
+        keys[hot] = "id * (id % 2)"
+        copies = spark.range(40_000, numPartitions=32).crossJoin(F.broadcast(row))
+        return copies.withColumns({name: F.expr(key) for name, key in keys.items()}).to(row.schema)
+
+    feeds = {
+        TRANSACTIONS: many(transactions(transaction(0))),
+        RECEIPTS: many(receipts(receipt("0"))),
+    }
+    holders = frame("lty_id string, cnsm_id string", [("0", "C0")])
+    settings.open_warehouse(spark).overwrite("REGIS_DIM", holders)
+    shuffled = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.shuffle.partitions": 16,
+    }
+    with scoped_conf(spark, shuffled):
+        fact = target_rows(spark, settings, "RTL_TXN_FCT", DAY, feeds.get)
+        sizes = bag(fact, F.spark_partition_id(), F.expr("txn_id = '0' OR cnsm_id = 'C0'"))
+    hot_sizes = [size for (_, is_hot), size in sizes.items() if is_hot]
+    assert sum(hot_sizes) == 20_000 and max(hot_sizes) < 5_000
+
+
 def test_ingest_runs_for_today_unless_told_otherwise(spark, settings):
     started = date.today()
     ingest(spark, settings.only(feeds=[TRANSACTIONS]))
