@@ -14,7 +14,7 @@ from stampbook.functions.contact import phone_number
 from stampbook.identity.households import residences
 from stampbook.identity.match_model import COMBINATIONS, FIELDS, match_probabilities
 from stampbook.operators.components import connected_components
-from stampbook.operators.joins import salted_join
+from stampbook.operators.joins import never_broadcast, salted_join
 from stampbook.operators.near_texts import near_texts
 from stampbook.operators.versions import greatest_per_key
 from stampbook.snapshot import Snapshot
@@ -166,5 +166,6 @@ def _links(records: DataFrame) -> DataFrame:
         .where(F.col("size") > 1)
         .withColumn("probability", chance / (chance + doubt))
     )
-    links = salted_join(keyed, shared, ["mask", "key"], "inner", spread_by="cnsm_id")
+    shared = materialize(shared, "shared-keys")
+    links = salted_join(never_broadcast(keyed), shared, ["mask", "key"], "inner", "cnsm_id")
     return links.select("cnsm_id", "other", "probability")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stampbook.functions.receipts import product_entries
 from stampbook.operators.copies import count_up
+from stampbook.operators.joins import never_broadcast, salted_join
 from stampbook.operators.running import running_totals
 from stampbook.snapshot import LOAD_DAY, Snapshot
 from stampbook.storage.scratch import materialize
@@ -27,19 +28,16 @@ GENERAL_WEIGHT = 0.01
 
 
 def recommend(receipts: DataFrame, count: int = RECOMMENDATIONS, tastes: int = TASTES) -> DataFrame:
-    """For each card with a product, the `count` best that it lacks, or all if there are fewer.
-
-    Every join here is between stored tables, so Spark splits it where a card or product dominates.
-    """
+    """For each card with a product, the `count` best that it lacks, or all if there are fewer."""
     listed = receipts.select("loyalty_id", F.explode(product_entries()).alias("product"))
     owned = materialize(listed.dropna().distinct(), "owned")
     members = materialize(_members_by_taste(owned, tastes), "tastes")
-    owned = materialize(owned.join(members.drop("products"), "loyalty_id"), "owned")
-    ranking = materialize(_ranking_by_taste(owned, tastes), "ranking")
+    bought = salted_join(owned, members.drop("products"), ["loyalty_id"], "inner", "product")
+    ranking = materialize(_ranking_by_taste(bought, tastes), "ranking")
 
     # A member with n products is sure to lack `count` of the first n + `count`.
-    reach = members.withColumn("places", F.col("products") + count)
-    offers = count_up(reach, "places", "place").join(ranking, ["taste", "place"])
+    reach = count_up(members.withColumn("places", F.col("products") + count), "places", "place")
+    offers = salted_join(never_broadcast(reach), ranking, ["taste", "place"], "inner", "loyalty_id")
     new = offers.join(owned, ["loyalty_id", "product"], "left_anti")
     product_rank = F.row_number().over(Window.partitionBy("loyalty_id").orderBy("place"))
     ranked = new.select("loyalty_id", product_rank.alias("product_rank"), "product", "score")

@@ -18,6 +18,8 @@ FEATURES = ("system", "has_products", "items", "points", "has_device", "card_rec
 # A card's own verdicts are added to these, so that a few of them change its record little.
 PRIOR_REJECTED, PRIOR_APPROVED = 1, 9
 
+_CARD_DAY = ["loyalty_id", "ins_dt"]
+
 
 def rejection_chances(receipts: DataFrame, known_until: date) -> DataFrame:
     """Each distinct approved or rejected receipt after `known_until`, with its predicted chance.
@@ -40,12 +42,17 @@ def rejection_chances(receipts: DataFrame, known_until: date) -> DataFrame:
         _magnitude(to_integer("base_point_value")).alias("points"),
         F.col("mobile_uid").isNotNull().alias("has_device"),
     )
-    described = _with_card_record(materialize(described, "receipts"))
+    described = materialize(described, "receipts")
+    records = materialize(_card_records(described), "card-records")
+
+    def with_record(chosen: Column) -> DataFrame:
+        joined = salted_join(described.where(chosen), records, _CARD_DAY, "left")
+        return joined.fillna({"card_record": 0})
 
     known = F.col("label").isNotNull()
-    examples = described.where(known).groupBy("label", *FEATURES).agg(F.count("*").alias("weight"))
+    examples = with_record(known).groupBy("label", *FEATURES).agg(F.count("*").alias("weight"))
     encoder = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=1024)
-    scored = with_probability(described.where(~known), materialize(examples, "examples"), encoder)
+    scored = with_probability(with_record(~known), materialize(examples, "examples"), encoder)
     return scored.select("sblp_transaction_id", "loyalty_id", "ins_dt", "rejected", "probability")
 
 
@@ -61,15 +68,13 @@ def _magnitude(amount: Column) -> Column:
     return F.when(amount > 0, F.floor(2 * F.log2(amount))).otherwise(0)
 
 
-def _with_card_record(described: DataFrame) -> DataFrame:
-    """Add how much the card's known verdicts of earlier load dates raise the odds of rejection."""
-    card_day = ["loyalty_id", "ins_dt"]
-    days = described.groupBy(card_day).agg(
+def _card_records(described: DataFrame) -> DataFrame:
+    """How much a card's known verdicts of earlier dates raise the odds of rejection, if at all."""
+    days = described.groupBy(_CARD_DAY).agg(
         F.count_if("label").alias("bad"), F.count_if(~F.col("label")).alias("good")
     )
     so_far = Window.partitionBy("loyalty_id").orderBy("ins_dt")
     bad, good = (F.sum(name).over(so_far) - F.col(name) for name in ("bad", "good"))
     odds = (bad / PRIOR_REJECTED + 1) / (good / PRIOR_APPROVED + 1)
-    records = days.select(*card_day, _magnitude(odds).alias("card_record"))
-    joined = salted_join(described, records, card_day, "left", spread_by="sblp_transaction_id")
-    return joined.fillna({"card_record": 0})
+    records = days.select(*_CARD_DAY, _magnitude(odds).alias("card_record"))
+    return records.where(F.col("card_record") != 0)

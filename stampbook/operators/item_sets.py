@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stampbook.operators.joins import never_broadcast, salted_join
 from stampbook.storage.scratch import materialize
 
 
@@ -22,7 +23,7 @@ def frequent_sets(listed: DataFrame, needed: int) -> DataFrame:
     """
     common = listed.groupBy("item").count().where(F.col("count") >= needed)
     baskets = (
-        listed.join(materialize(common, "common-items"), "item", "left_semi")
+        salted_join(listed, materialize(common, "common-items"), ["item"], "left_semi", "basket")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_set("item")).alias("tail"))
         .select(F.slice("tail", 1, 0).alias("head"), "tail", F.lit(1).alias("baskets"))
@@ -62,14 +63,11 @@ def _move_to_head(baskets: DataFrame) -> DataFrame:
 
 
 def _prune_tails(baskets: DataFrame, extensions: DataFrame) -> DataFrame:
-    """Keep what can still grow: tails with two or more items that extend their head.
-
-    Both sides of the join are stored tables, so Spark splits it where one head dominates.
-    """
+    """Keep what can still grow: tails with two or more items that extend their head."""
+    growing = never_broadcast(baskets.where(F.size("tail") > 1))
     branching = extensions.where(F.size("extensions") > 1)
     return (
-        baskets.where(F.size("tail") > 1)
-        .join(branching, "head")
+        salted_join(growing, branching, ["head"], "inner", spread_by="tail")
         .withColumn("tail", F.sort_array(F.array_intersect("extensions.item", "tail")))
         .where(F.size("tail") > 1)
         .groupBy("head", "tail")

@@ -119,6 +119,11 @@ class SkewedRows:
         return own.withColumn(name, one), other.withColumn(name, each)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark exploded rows before a join: Spark estimates their size as if they were not exploded."""
+    return rows.hint("merge")
+
+
 def within_broadcast_limit(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

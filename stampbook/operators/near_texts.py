@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stampbook.functions.edits import MAX_EDITS, common_start, few_edits, inner_part
-from stampbook.operators.joins import salted_join
+from stampbook.operators.joins import never_broadcast, salted_join
 from stampbook.storage.scratch import materialize
 
 SEGMENTS = MAX_EDITS + 1
@@ -85,7 +85,7 @@ def _in_shared_buckets(rows: DataFrame, crowd: int) -> DataFrame:
     )
     shared = materialize(buckets.where("shared"), "shared-buckets")
     rest = inner_part(F.col("rest"), F.col("head"), F.col("tail"))
-    placed = salted_join(rows, shared, ["bucket"], "inner", spread_by="text")
+    placed = salted_join(never_broadcast(rows), shared, ["bucket"], "inner", spread_by="text")
     return placed.withColumn("rest", rest).select(*rows.columns, "crowded")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stampbook import sql_fragments as sql
 from stampbook.feeds import loaded_on
 from stampbook.functions.amounts import total_count, total_money
-from stampbook.operators.joins import salted_join
+from stampbook.operators.joins import SkewedRows, salted_join
 from stampbook.operators.load_dates import latest_load_date
 from stampbook.snapshot import Snapshot
 from stampbook.star.current import current_transactions, newest_addresses
@@ -101,7 +101,8 @@ def _other_devices(holdings: DataFrame, card_devices: DataFrame) -> DataFrame:
         .where(F.col("cards") > 1)
     )
     cards = salted_join(held.select("cnsm_id", "card"), mains, ["cnsm_id"], "inner", "card")
-    seen = cards.where(F.col("card") != F.col("main")).join(card_devices, "card")
+    others = SkewedRows(cards.where(F.col("card") != F.col("main")), ["card"], "cnsm_id", held)
+    seen = others.join_many(card_devices)
     on_main = card_devices.withColumnRenamed("card", "main")
     unseen = seen.join(on_main, ["main", "mobile_uid"], "left_anti")
     return unseen.groupBy("cnsm_id").agg(F.count_distinct("mobile_uid").alias("other_devices"))
