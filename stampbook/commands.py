@@ -144,7 +144,9 @@ class Site:
             query = start_staging(landing, staging, self.run_date, folder, every)
         elif name == "matching":
             feeds = map(staging.stream, (TRANSACTIONS, RECEIPTS))
-            query = start_matching(*feeds, self._target("REGIS_DIM"), folder, every)
+            # A copy, because the next daily load replaces the dimension's files.
+            regis_dim = materialize(self._target("REGIS_DIM"), "dimension")
+            query = start_matching(*feeds, regis_dim, folder, every)
         else:
             feed, start = _ONE_FEED_STREAMS[name]
             query = start(staging.stream(feed), folder, every)

@@ -1,6 +1,7 @@
 """A Parquet table with one row per key that takes merges all or nothing."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,14 +41,24 @@ class KeyedTable:
         """The last version written, or -1 if there is none."""
         return max(self._live_folders().values(), default=-1)
 
-    def read(self) -> DataFrame:
-        """The current rows. The frame stays readable during the next write, not beyond it."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows. The frame stays readable during the next write, not beyond it.
+
+        `matching` holds some or all key columns, and keeps only the rows with those values. They
+        are picked as the files are scanned, so a small batch does not shuffle a large table.
+        """
         live = self._live_folders()
         if not live:
             return empty_frame(self.spark, self.schema)
         base, *changes = live
-        rows = self.spark.read.schema(self.schema).parquet(f"{self.folder}/{base}")
-        return self._apply(rows, self._latest_changes(changes)) if changes else rows
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
+        rows = wanted(self.spark.read.schema(self.schema).parquet(f"{self.folder}/{base}"))
+        if changes:
+            rows = self._apply(rows, wanted(self._changes(changes)), overlapping=len(changes) > 1)
+        return rows.select(self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table; they may be derived from `read`."""
@@ -73,22 +84,22 @@ class KeyedTable:
     def _change_schema(self) -> StructType:
         return StructType([*self.schema, StructField("_deleted", BooleanType())])
 
-    def _latest_changes(self, folders: Sequence[str]) -> DataFrame:
+    def _changes(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self._change_schema())
-        first, *later = [reader.parquet(f"{self.folder}/{name}") for name in folders]
-        if not later:
-            return first
-        changes = first.withColumn("_order", F.lit(0))
-        for order, change in enumerate(later, start=1):
-            changes = changes.unionByName(change.withColumn("_order", F.lit(order)))
-        values = [name for name in first.columns if name not in self.keys]
-        return greatest_per_key(changes, self.keys, ["_order", *values]).drop("_order")
-
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        numbered = [
+            reader.parquet(f"{self.folder}/{name}").withColumn("_order", F.lit(order))
+            for order, name in enumerate(folders)
+        ]
+        return reduce(DataFrame.union, numbered)
+
+    def _apply(self, rows: DataFrame, changes: DataFrame, overlapping: bool) -> DataFrame:
         changed = changes.select([F.col(key).alias(f"_changed_{key}") for key in self.keys])
         same_key = [F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in self.keys]
-        kept = rows.join(changed, same_key, "left_anti")
-        return kept.unionByName(changes.where(~F.col("_deleted")).drop("_deleted"))
+        if overlapping:
+            values = changes.drop("_order", *self.keys).columns
+            changes = greatest_per_key(changes, self.keys, ["_order", *values])
+        standing = changes.where(~F.col("_deleted")).drop("_order", "_deleted")
+        return rows.join(changed, same_key, "left_anti").unionByName(standing)
 
     def _write_base(self, rows: DataFrame, version: int) -> None:
         spare = "base-1" if "base-0" in self._live_folders() else "base-0"

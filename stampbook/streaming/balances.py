@@ -41,12 +41,12 @@ def book_batch(folder: str, transactions: DataFrame, batch: int) -> None:
     versions = KeyedTable(spark, f"{folder}/versions", VERSION_SCHEMA, ["app_transaction_id"])
     balances = balance_table(spark, folder)
 
-    changes = _winning_versions(transactions, versions.read())
+    changes = _winning_versions(transactions, versions)
     changes.write.mode("overwrite").parquet(f"{folder}/last-changes")
     changes = spark.read.schema(changes.schema).parquet(f"{folder}/last-changes")
 
     bookings = _per_member(_bookings(changes, "new", 1).union(_bookings(changes, "old", -1)))
-    before = balances.read().join(bookings, "internal_member_id", "left_semi")
+    before = balances.read(matching=bookings.select("internal_member_id"))
     after = _per_member(before.union(bookings)).withColumn("closed", F.col("transactions") == 0)
     balances.upsert(after, batch, deleted="closed")
     versions.upsert(changes.select("app_transaction_id", "new.*"), batch)
@@ -59,12 +59,11 @@ def stream_member_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance_table(spark, folder).read()
 
 
-def _winning_versions(transactions: DataFrame, standing: DataFrame) -> DataFrame:
+def _winning_versions(transactions: DataFrame, versions: KeyedTable) -> DataFrame:
     """Per id whose version changes, the `new` one and the `old` one, if any."""
     key, version = "app_transaction_id", F.struct(*TRANSACTION_PRECEDENCE)
     arrived = current_transactions(transactions).select(key, version.alias("new"))
-    # The semi-join lets a small batch pick its rows from the large table without shuffling it.
-    affected = standing.join(arrived, key, "left_semi").select(key, version.alias("old"))
+    affected = versions.read(matching=arrived.select(key)).select(key, version.alias("old"))
     compared = arrived.join(affected, key, "left")
     return compared.where(F.col("old").isNull() | (F.col("new") > F.col("old")))
 

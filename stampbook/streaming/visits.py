@@ -34,7 +34,8 @@ def start_visits(transactions: DataFrame, folder: str, every: str | None = None)
     table = visit_table(transactions.sparkSession, folder)
 
     def handle(rows: DataFrame, batch: int) -> None:
-        table.upsert(visit_changes(table.read(), rows), batch, deleted="absorbed")
+        stored = table.read(matching=rows.select("internal_member_id").distinct())
+        table.upsert(visit_changes(stored, rows), batch, deleted="absorbed")
 
     return start_batches(transactions, handle, folder, every)
 
@@ -56,8 +57,7 @@ def visit_changes(visits: DataFrame, transactions: DataFrame) -> DataFrame:
         )
         .select(visits.columns)
     )
-    stored = visits.join(transactions.select(member).distinct(), member, "left_semi")
-    pieces = stored.withColumn("stored_start", F.col("visit_start")).unionByName(
+    pieces = visits.withColumn("stored_start", F.col("visit_start")).unionByName(
         spans, allowMissingColumns=True
     )
 

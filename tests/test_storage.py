@@ -103,7 +103,10 @@ def test_a_keyed_table_follows_a_dictionary_through_folds(spark, tmp_path):
         table.upsert(frame("key string, value int, gone boolean", changes), deleted="gone")
         for key, value, gone in changes:
             expected[key] = None if gone else value
-        assert bag(table.read()) == bag(row for row in expected.items() if row[1] is not None)
+        standing = [row for row in expected.items() if row[1] is not None]
+        assert bag(table.read()) == bag(standing)
+        picked = table.read(matching=frame("key string", zip("bbc")))
+        assert bag(picked) == bag(row for row in standing if row[0] in ("b", "c"))
     assert table.version() == 6
     assert len(list(tmp_path.iterdir())) == 4
 
