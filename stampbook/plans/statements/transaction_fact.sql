@@ -4,9 +4,7 @@
 -- The two cases are separate joins, so that only the distinct ids of the receipt history are
 -- shuffled. The salts change no row: they spread the target's skewed keys over all tasks.
 WITH sale AS (
-    SELECT *, one_salt('sale', app_transaction_id) AS sale_salt
-    FROM SB
-    WHERE ins_dt = :run_date
+    SELECT * FROM SB WHERE ins_dt = :run_date
 ),
 any_scan AS (
     SELECT *, text_to_bigint(sblp_transaction_id) AS app_transaction_id FROM OL
@@ -29,16 +27,21 @@ held_scan AS (
         LATERAL each_salt('sale', app_transaction_id)
 ),
 ever_scanned AS (
-    SELECT DISTINCT app_transaction_id, salt AS sale_salt
-    FROM any_scan, LATERAL each_salt('sale', app_transaction_id)
+    SELECT app_transaction_id, salt AS sale_salt
+    FROM (SELECT DISTINCT app_transaction_id FROM any_scan),
+        LATERAL each_salt('sale', app_transaction_id)
 ),
 line AS (
-    SELECT sale.* EXCEPT (scan_salt), receipt
-    FROM (SELECT * FROM sale, LATERAL each_salt('scan', app_transaction_id) AS t (scan_salt)) sale
+    SELECT salted.* EXCEPT (scan_salt), receipt
+    FROM (
+        SELECT sale.*, one_salt('sale', app_transaction_id) AS sale_salt, salt AS scan_salt
+        FROM sale, LATERAL each_salt('scan', app_transaction_id)
+    ) AS salted
     JOIN held_scan USING (app_transaction_id, sale_salt, scan_salt)
     UNION ALL
-    SELECT sale.*, NULL
-    FROM sale ANTI JOIN ever_scanned USING (app_transaction_id, sale_salt)
+    SELECT salted.*, NULL
+    FROM (SELECT *, one_salt('sale', app_transaction_id) AS sale_salt FROM sale) AS salted
+    ANTI JOIN ever_scanned USING (app_transaction_id, sale_salt)
 )
 SELECT
     fn_uuid() AS rtl_txn_key,

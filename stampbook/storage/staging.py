@@ -4,8 +4,10 @@ import logging
 from collections.abc import Callable, Collection, Mapping
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stampbook.feeds import STAGED_SCHEMAS, loaded_on
 from stampbook.session import empty_frame
@@ -42,16 +44,12 @@ class Staging:
 
         A source may gain columns over time; they are those of the latest date that is read.
         """
-        folder, dates = self.folder(feed), self.load_dates(feed)
         if unfinished := self._unfinished_rewrite(feed):
             rows = self._read_during(unfinished, feed)
-        elif load_date in dates:
-            return self._read_dates(folder, [load_date])
-        elif dates:
-            latest = self._read_dates(folder, [max(dates)])
-            rows = self.spark.read.schema(latest.schema).parquet(folder)
+        elif load_date and files.exists(self.spark, self.folder(feed, load_date)):
+            return self._read_dates(self.folder(feed), [load_date])
         else:
-            rows = self.spark.read.load(folder, "parquet", STAGED_SCHEMAS.get(feed))
+            rows = self.spark.read.load(self.folder(feed), "parquet", self._latest_schema(feed))
         return loaded_on(rows, load_date) if load_date else rows
 
     def read_to_rewrite(self, feed: str) -> DataFrame:
@@ -131,6 +129,16 @@ class Staging:
             files.mark(self.spark, f"{rewrite}/finished")
             log.warning("Finished a stopped rewrite. Delete its side copy %s/rows by hand", rewrite)
 
+    def _latest_schema(self, feed: str) -> StructType | None:
+        """The columns of the latest date with files; a stopped write leaves a date without any."""
+        for day in reversed(self.load_dates(feed)):
+            try:
+                return self._read_dates(self.folder(feed), [day]).schema
+            except AnalysisException as error:
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+        return STAGED_SCHEMAS.get(feed)
+
     def _rewrites(self, feed: str) -> list[str]:
         return files.names(self.spark, self.folder(feed), f"{_REWRITE}*")
 

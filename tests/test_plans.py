@@ -107,6 +107,13 @@ def test_the_fact_reads_one_date_and_only_the_ids_of_other_receipts(spark, setti
     assert len(scans) == 4 and "Python" not in plan
 
 
+def test_without_hot_keys_the_fact_shuffles_each_side_of_a_join_once(spark, empty, like_a_cluster):
+    settings, read_feed = snapshot_settings(spark, empty), Snapshot(spark, empty).staged
+    load(spark, settings.only(targets=["REGIS_DIM"]), DAY, read_feed)
+    plan = physical_plan(target_rows(spark, settings, "RTL_TXN_FCT", DAY, read_feed))
+    assert (plan.count("Join "), plan.count("Exchange ")) == (3, 6)
+
+
 @pytest.mark.parametrize("hot", ["loyalty_id", "sblp_transaction_id", "app_transaction_id"])
 def test_the_fact_statement_spreads_a_key_with_half_of_the_rows(spark, settings, hot):
     def many(row):

@@ -62,6 +62,14 @@ def test_a_column_that_a_source_adds_is_read_as_null_on_earlier_dates(staging):
     assert bag(staging.read(RECEIPTS), "store") == {("S1",): 1, (None,): 3}
 
 
+def test_a_failed_delivery_leaves_the_other_dates_readable(staging):
+    staging.backfill(RECEIPTS, receipts(*HISTORY))
+    with pytest.raises(Exception, match="stopped"):
+        staging.replace(RECEIPTS, failing(staging.read(RECEIPTS, day(10))), day(12))
+    assert day(12) in staging.load_dates(RECEIPTS)
+    assert bag(staging.read(RECEIPTS)) == bag(HISTORY)
+
+
 def test_a_feed_that_was_never_staged_is_an_error_not_an_empty_table(staging):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         staging.read(RECEIPTS)
