@@ -13,7 +13,7 @@ from stampbook.plans.addresses import append_address_files
 from stampbook.plans.daily import run_day, step_totals
 from stampbook.plans.ingest import ingest
 from stampbook.plans.load import CONTROL_COLUMNS, load, target_rows
-from stampbook.plans.rehearsal import capture_snapshot
+from stampbook.plans.rehearsal import capture_snapshot, delivered_lines
 from stampbook.quality.address_lines import append_sound_addresses
 from stampbook.quality.receipt_lines import stage_sound_receipts
 from stampbook.quality.star_audit import AuditFailed, audit_tables
@@ -55,7 +55,11 @@ class Site:
         ingest(self.spark, self.settings, self.run_date)
 
     def load(self) -> None:
-        """Replace the warehouse targets from staging."""
+        """Replace the warehouse targets from staging, unless the date was never ingested."""
+        for name, target in self.settings.targets.items():
+            staged = [self.run_date in self._staging.load_dates(feed) for feed in target.feeds]
+            if staged and not any(staged):
+                raise SettingsError(f"{name}: none of its feeds is staged for {self.run_date}")
         load(self.spark, self.settings, self.run_date)
 
     def daily(self, fresh: bool) -> None:
@@ -92,7 +96,7 @@ class Site:
 
     def check_receipts(self, quarantine: str) -> None:
         """Stage only the sound lines of the receipt files, and set the others aside."""
-        lines = read_lines(self.spark, self._source(RECEIPTS).path)
+        lines = delivered_lines(self.spark, self._source(RECEIPTS))
         stage_sound_receipts(lines, self._staging, Staging(self.spark, quarantine), self.run_date)
 
     def backfill(self, table: str, dates: list[date] | None) -> None:

@@ -22,6 +22,7 @@ CONSUMER_SCHEMA = """
 
 
 def consumer_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The stored table of one row per consumer."""
     return KeyedTable(spark, folder, CONSUMER_SCHEMA, ["cnsm_id"])
 
 

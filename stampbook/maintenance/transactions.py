@@ -20,6 +20,7 @@ VERSION_SCHEMA = """
 
 
 def transaction_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The stored table of one row per transaction id."""
     return KeyedTable(spark, folder, f"{VERSION_SCHEMA}, outcome string", ["app_transaction_id"])
 
 

@@ -3,19 +3,29 @@
 from functools import partial
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stampbook.feeds import RECEIPTS, REGISTRATIONS, SOURCE_SCHEMAS, STAGED_SCHEMAS, TRANSACTIONS
 from stampbook.session import empty_frame, run_together
-from stampbook.settings import PLANS, Settings, read_settings
+from stampbook.settings import PLANS, Settings, SettingsError, read_settings
 from stampbook.snapshot import ADDRESS_FILES_TABLE, SOURCE_TABLES, STAGED_TABLES, Snapshot
+from stampbook.sources import Source
+from stampbook.sources.delimited import SEPARATOR, DelimitedSource
 from stampbook.sources.lines import LINES_SCHEMA, read_lines, restore_files
 from stampbook.storage.scratch import work_folder
 
 FILE_FEEDS = (RECEIPTS, REGISTRATIONS)
 
 
+def delivered_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """A feed's files as lines. The jobs that read such lines rely on pipes and a header."""
+    has_pipes = isinstance(source, DelimitedSource) and source.separator == SEPARATOR
+    if not (has_pipes and source.header):
+        raise SettingsError(f"Expected pipe-delimited files with a header, not {source}")
+    return read_lines(spark, source.path)
+
+
 def capture_snapshot(
     spark: SparkSession, settings: Settings, folder: str, address_files: str | None = None
 ) -> None:
@@ -27,7 +37,7 @@ def capture_snapshot(
     }
     for feed, source in sources.items():
         if feed in FILE_FEEDS:
-            tables[SOURCE_TABLES[feed]] = read_lines(spark, source.path)
+            tables[SOURCE_TABLES[feed]] = delivered_lines(spark, source)
         else:
             tables[SOURCE_TABLES[feed]] = source.read(spark).to(SOURCE_SCHEMAS[feed])
     no_lines = empty_frame(spark, StructType.fromDDL(LINES_SCHEMA))

@@ -66,6 +66,8 @@ class WarehouseSettings:
 
 @dataclass(frozen=True)
 class Settings:
+    """One site: its staging root and warehouse, and the feeds and targets that a run covers."""
+
     staging: str
     warehouse: WarehouseSettings
     feeds: Mapping[str, Source]

@@ -6,5 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class Source(Protocol):
+    """What a feed is ingested from."""
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything that the source holds now."""

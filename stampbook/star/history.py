@@ -69,6 +69,7 @@ def reload_history(
 
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All load dates of a fact history table."""
     return spark.read.schema(FACT_SCHEMA).parquet(folder)
 
 

@@ -10,6 +10,8 @@ from stampbook.storage.scratch import work_folder
 
 
 class Warehouse(Protocol):
+    """Named tables that a load reads and replaces."""
+
     def read(self, table: str) -> DataFrame:
         """All rows of a table."""
 

@@ -21,6 +21,7 @@ BALANCE_SCHEMA = "internal_member_id string, transactions bigint, balance bigint
 
 
 def balance_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The balances that the stream in `folder` keeps."""
     return KeyedTable(spark, f"{folder}/balances", BALANCE_SCHEMA, ["internal_member_id"])
 
 

@@ -17,6 +17,7 @@ LOOKUP_SCHEMA = "lty_id string, cnsm_id string, first_seen date, last_seen date"
 
 
 def lookup_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The lookup that the stream in `folder` keeps."""
     return KeyedTable(spark, folder, LOOKUP_SCHEMA, ["lty_id"])
 
 

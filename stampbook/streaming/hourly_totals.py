@@ -22,6 +22,7 @@ TOTALS_SCHEMA = """
 
 
 def totals_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The totals that the stream in `folder` keeps."""
     return KeyedTable(spark, folder, TOTALS_SCHEMA, ["hour_start", "txn_type"])
 
 

@@ -22,6 +22,7 @@ VISIT_SCHEMA = """
 
 
 def visit_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The visits that the stream in `folder` keeps."""
     return KeyedTable(spark, folder, VISIT_SCHEMA, ["internal_member_id", "visit_start"])
 
 

@@ -175,3 +175,18 @@ def test_a_mistake_ends_with_a_message(root, capsys):
     with pytest.raises(SystemExit):
         run(root, "ingest", "--feeds", "XX")
     assert "Not configured: ['XX']" in capsys.readouterr().err
+
+
+def test_a_load_for_a_date_that_was_never_ingested_leaves_the_warehouse(spark, root, capsys):
+    run(root, "load", "--targets", "CHILD_DIM")
+    with pytest.raises(SystemExit):
+        run(root, "load", on=30)
+    assert "none of its feeds is staged for 2020-11-30" in capsys.readouterr().err
+    assert listed(spark.read.parquet(str(root / "warehouse/CHILD_DIM")), "ins_dt") == [(day(13),)]
+
+
+def test_receipts_with_another_separator_are_not_checked_as_if_they_had_pipes(root, capsys):
+    write(root / "commas.toml", 'feeds.OL.separator = ","')
+    with pytest.raises(SystemExit):
+        run(root, "check-receipts", root / "quarantine", "--config", root / "commas.toml")
+    assert "pipe-delimited" in capsys.readouterr().err
