@@ -27,8 +27,10 @@ SPLITS = [
 
 
 @pytest.fixture(scope="module")
-def database(spark):
+def database(spark, tmp_path_factory):
     """The Derby library that ships with Spark, in this process's memory: no server and no port."""
+    log_file = tmp_path_factory.mktemp("derby") / "derby.log"
+    spark._jvm.System.setProperty("derby.stream.error.file", str(log_file))
     options = {"url": f"jdbc:derby:memory:{uuid4().hex};create=true"}
     ConnectorWarehouse(spark, "jdbc", options).overwrite("sales", frame(SALES_SCHEMA, SALES))
     return options
