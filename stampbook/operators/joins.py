@@ -127,4 +127,9 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
 def within_broadcast_limit(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return limit >= 0 and estimated_bytes(rows) <= limit
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes; for a plain scan, that of the files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
