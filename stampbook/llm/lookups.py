@@ -36,12 +36,11 @@ def own(column: str) -> Column:
     return F.col("_row")[column]
 
 
-def filter_by_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join with a stored table of `doc_id`s.
+def join_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Join with a table of `doc_id`s, with a number or two for each at most, that is cheap to read.
 
     Up to `BROADCAST_IDS` ids go to the rows, so that no text is shuffled. Beyond, both sides are.
     """
-    ids = ids.select("doc_id")
     return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stampbook.llm.corpus import read_documents, whole_text
 from stampbook.llm.lookups import annotate, group_key
 from stampbook.llm.quantiles import merge, quantiles, sketch
-from stampbook.llm.words import Words, mix, split_words, text_slices
+from stampbook.llm.words import Words, in_slices, mix, split_words
 from stampbook.operators.joins import salted_join
 from stampbook.storage.scratch import materialize
 
@@ -88,7 +88,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf(", ".join(f"{name} long" for name in COUNTS))
     def count_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_counts(texts[part]) for part in text_slices(texts)])
+        return in_slices(_counts, texts)
 
     counted = docs.select("doc_id", "lang", "source", count_texts(whole_text()).alias("counts"))
     words = F.col("n_words")

@@ -1,7 +1,7 @@
 """The words of a batch of texts as NumPy arrays, for the operators that work inside tasks."""
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +11,7 @@ from xxhash import xxh3_64_intdigest
 
 # Tasks work on this much text at a time, whatever the size of Spark's batches.
 SLICE_BYTES = 2 << 20
+SLICE_ROWS = 1 << 14
 # Quotes, dashes and stops outside ASCII, which are trimmed from the ends of terms.
 TYPOGRAPHIC_MARKS = "«»‹›‘’‚“”„–—…¡¿·、。，"
 PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -33,8 +34,11 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """For each word, a 64-bit hash that is the same in every task."""
+        return self.vocabulary_hashes()[self.codes]
+
+    def vocabulary_hashes(self) -> np.ndarray:
         spelled = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64, len(spelled))[self.codes]
+        return np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64, len(spelled))
 
     def sum_by_text(self, per_word: np.ndarray) -> np.ndarray:
         return sum_runs(per_word, self.lengths)
@@ -58,9 +62,16 @@ def split_terms(texts: pa.Array) -> Words:
     return Words(words.codes, terms, words.lengths)
 
 
-def text_slices(*columns: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive rows with about `limit` bytes in these columns. A text is never cut."""
-    return slices(sum(pc.binary_length(texts).to_numpy() for texts in columns), limit)
+def text_slices(*columns: pa.Array) -> Iterator[slice]:
+    """Consecutive rows within `SLICE_BYTES` and `SLICE_ROWS`. A longer text comes alone, uncut."""
+    sizes = sum(pc.binary_length(texts).to_numpy() for texts in columns)
+    return slices(sizes + SLICE_BYTES // SLICE_ROWS, SLICE_BYTES)
+
+
+def in_slices(compute: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
+    """Apply a function of these columns slice by slice, so that its arrays stay small."""
+    parts = ([texts[part] for texts in columns] for part in text_slices(*columns))
+    return pa.concat_arrays([compute(*part) for part in parts])
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -83,6 +94,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and how often each occurs."""
+    return np.unique(values, return_counts=True)
+
+
 def run_starts(lengths: np.ndarray) -> np.ndarray:
     """Where each run starts when runs of these lengths are laid end to end."""
     return np.cumsum(lengths, dtype=np.int64) - lengths
@@ -90,7 +106,13 @@ def run_starts(lengths: np.ndarray) -> np.ndarray:
 
 def run_positions(lengths: np.ndarray) -> np.ndarray:
     """0, 1, 2, ... within each of those runs."""
-    return np.arange(lengths.sum(dtype=np.int64)) - np.repeat(run_starts(lengths), lengths)
+    return ranges(np.zeros_like(lengths), lengths)
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of several ranges, one range after the other."""
+    shifts = np.repeat(starts - run_starts(lengths), lengths)
+    return shifts + np.arange(len(shifts))
 
 
 def sum_runs(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:

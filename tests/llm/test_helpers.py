@@ -69,6 +69,6 @@ def test_ids_are_broadcast_only_within_the_bound(
 ):
     monkeypatch.setattr(lookups, "BROADCAST_IDS", bound)
     rows, ids = spark.range(5).toDF("doc_id"), spark.range(3).toDF("doc_id")
-    rest = lookups.filter_by_ids(rows, ids, "left_anti")
+    rest = lookups.join_ids(rows, ids, "left_anti")
     assert ("Broadcast" in physical_plan(rest)) == broadcast
     assert bag(rest) == bag([(3,), (4,)])
