@@ -22,7 +22,9 @@ from stampbook.storage.scratch import materialize
 
 MERGE_FROM = 0.5
 REPORT_FROM = 0.001
-DOUBT_PER_RECORD = 10.0
+# The fields that describe a person. The others are ways to reach one, which a shop may lend to all.
+PERSONAL_FIELDS = ("children", "gender")
+DOUBT_POWER = 4
 
 # What a merged record holds. Each is a struct that begins with its date or document id, so the
 # greatest among a person's records is the newest.
@@ -136,36 +138,62 @@ def _homes(addresses: DataFrame) -> DataFrame:
     return spelled.select(F.col("consumer_id").alias("cnsm_id"), home.alias("home"))
 
 
-def _keyed(records: DataFrame, masks: Iterable[int]) -> DataFrame:
+def _keyed(records: DataFrame, masks: Iterable[int], *also: str) -> DataFrame:
     """Each record once per combination for which it has all fields, with their values as `key`."""
     hashed = [F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name) for name in FIELDS]
-    each = records.select("cnsm_id", *hashed).withColumn(
+    each = records.select(*also, *hashed).withColumn(
         "mask", F.explode(F.lit(list(masks)).cast("array<int>"))
     )
     used = [
         F.when(F.getbit("mask", F.lit(place)) == 1, F.col(name)).otherwise(0).alias(name)
         for place, name in enumerate(FIELDS)
     ]
-    complete = each.select("cnsm_id", "mask", *used).dropna()
-    return complete.select("cnsm_id", "mask", F.struct(*FIELDS).alias("key"))
+    complete = each.select(*also, "mask", *used).dropna()
+    return complete.select(*also, "mask", F.struct(*FIELDS).alias("key"))
 
 
 def _links(records: DataFrame) -> DataFrame:
     """For each record and key it shares: the first `other` record with it, and the `probability`.
 
-    Few people register many times, so a key that many records share is more likely a shop's own
-    address and phone. Each record beyond two divides the odds by `DOUBT_PER_RECORD`.
+    How many records share a key plays no part. The odds fall only if different people use its
+    address, phone and card.
     """
     learned = match_probabilities(agreeing_pairs(records))
-    keyed = _keyed(records, [mask for mask, chance in learned.items() if chance >= REPORT_FROM])
-    chance = F.lit(list(learned.values()))[F.col("mask")]
-    doubt = F.greatest(1 - chance, F.lit(REPORT_FROM)) * F.pow(DOUBT_PER_RECORD, F.col("size") - 2)
+    masks = [mask for mask, chance in learned.items() if chance >= REPORT_FROM]
+    keyed = _keyed(records, masks, "cnsm_id")
     shared = (
         keyed.groupBy("mask", "key")
         .agg(F.min("cnsm_id").alias("other"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
-        .withColumn("probability", chance / (chance + doubt))
+        .withColumn("contact", _contact())
     )
-    shared = materialize(shared, "shared-keys")
-    links = salted_join(never_broadcast(keyed), shared, ["mask", "key"], "inner", "cnsm_id")
+    chance = F.lit(list(learned.values()))[F.col("mask")]
+    probability = chance / (chance + F.greatest(1 - chance, F.lit(REPORT_FROM)) * F.col("doubt"))
+    doubted = salted_join(shared, _contact_doubts(records, masks), ["contact"], "inner", "key")
+    judged = doubted.select("mask", "key", "other", probability.alias("probability"))
+    judged = materialize(judged, "shared-keys")
+    links = salted_join(never_broadcast(keyed), judged, ["mask", "key"], "inner", "cnsm_id")
     return links.select("cnsm_id", "other", "probability")
+
+
+def _contact() -> Column:
+    return F.col("key").dropFields(*PERSONAL_FIELDS)
+
+
+def _contact_doubts(records: DataFrame, masks: Iterable[int]) -> DataFrame:
+    """For each `contact`, the `doubt` that it is one person's; 1 if all its users look alike.
+
+    It grows with the kinds of users, by family and gender, and then with their cards. Where the
+    gender is unknown, each card is a kind of its own.
+    """
+    personal = sum(1 << FIELDS.index(name) for name in PERSONAL_FIELDS)
+    users = records.withColumns(
+        {
+            "kind": F.xxhash64("children", F.coalesce("gender", "card")),
+            "user": F.xxhash64("children", "gender", F.coalesce("card", "cnsm_id")),
+        }
+    )
+    keyed = _keyed(users, sorted({mask & ~personal for mask in masks}), "kind", "user")
+    others = F.greatest(F.count_distinct("user") - 1, F.lit(1))
+    doubt = F.pow(others, DOUBT_POWER * (F.count_distinct("kind") - 1)).alias("doubt")
+    return materialize(keyed.groupBy(_contact().alias("contact")).agg(doubt), "contacts")

@@ -87,3 +87,24 @@ def test_every_consumer_belongs_to_exactly_one_person(spark, snapshot):
     assert (persons.transform("min") == linked.person_id).all()
     assert (persons.transform("size") == linked.person_ids).all()
     assert linked.match_probability.between(0, 1).all()
+
+
+def test_any_number_of_identical_registrations_merge_while_a_shops_customers_stay_apart():
+    random, extract, documents = Random(0), [], []
+
+    def register(consumer, street, phone, card, gender, child=None):
+        extract.append(registration(consumer, card=card, gender=gender, child=child))
+        documents.append((consumer, "North", "Ash", street, phone))
+
+    for n in range(600):
+        person = (f"card {n}", random.choice("FM"), random.choice([None, "K"]))
+        register(f"P{n}", f"{n} Orchard Lane", str(10**8 + n), *person)
+    for n in range(30):
+        register(f"shop {n}", "1 Shop Counter", "5550000", f"shop card {n}", "FM"[n % 2])
+    for size in (5, 10, 100):
+        for n in range(size):
+            register(f"{size}/{n}", f"{size} Mill Row", f"7770000{size}", f"same {size}", "F", "K")
+
+    linked = linked_records(registrations(*extract), addresses(*documents))
+    merged = bag(linked.where("person_ids > 1"), "person_id")
+    assert merged == {("5/0",): 5, ("10/0",): 10, ("100/0",): 100}
