@@ -1,11 +1,12 @@
 """Ranking members by how unusual they are, to find abuse that no rule describes.
 
-Each trait is scored by how rare it is to be that high: minus the logarithm of the share of
-comparable members who reach it. The scores of all traits add up. This follows ECOD (Li and
-others, 2022); it needs no labels, and it can name the trait behind every score.
+Each trait is scored by how rare it is to be that high: minus the logarithm of the share of all
+members who reach it. The scores of all traits add up. This follows ECOD (Li and others, 2022); it
+needs no labels, and it can name the trait behind every score.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stampbook.functions.dates import time_slot
@@ -17,7 +18,7 @@ from stampbook.storage.scratch import materialize
 
 TRAITS = (
     "points_per_value",
-    "largest_points",
+    "mean_points",
     "mean_value",
     "spent_per_earned",
     "busiest_hour",
@@ -28,6 +29,8 @@ TRAITS = (
 NIGHT_HOURS = range(1, 6)
 # Traits are compared in steps of about 5%, so each has at most a thousand levels.
 LEVELS_PER_UNIT = 20
+# A rate counts this many ordinary transactions more, so that one or two odd ones say little.
+PRIOR_TRANSACTIONS = 4
 
 
 def member_traits(transactions: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -40,36 +43,19 @@ def member_traits(transactions: DataFrame, receipts: DataFrame) -> DataFrame:
 def anomaly_scores(transactions: DataFrame, receipts: DataFrame) -> DataFrame:
     """Every member with their traits, `anomaly_score`, `anomaly_rank` and `main_reason`.
 
-    Members are compared with those who have about as many transactions, within a factor of four,
-    so being a good customer is not suspicious by itself.
+    Traits that grow with a member's volume are compared as rates, so being a good customer is
+    neither suspicious nor a cover. A member who stands out in nothing scores 0 and has no reason.
     """
     members = materialize(member_traits(transactions, receipts), "member-traits")
-    scored = members.withColumn("peers", F.floor(F.log(4.0, F.col("transactions") + 1)))
-    levels = {trait: F.floor(F.log1p(trait) * LEVELS_PER_UNIT) for trait in TRAITS}
-
-    cells = scored.select("peers", *[level.alias(trait) for trait, level in levels.items()])
-    counts = cells.unpivot("peers", list(TRAITS), "trait", "level")
-    counts = counts.groupBy("peers", "trait", "level").count()
-    from_top = Window.partitionBy("peers", "trait").orderBy(F.desc("level"))
-    everyone = from_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rarity = F.log(F.sum("count").over(everyone) / F.sum("count").over(from_top))
-    by_level = F.map_from_entries(F.collect_list(F.struct("level", "rarity")))
-    # One row per group of peers, of which a 64-bit count allows 32.
-    tables = (
-        counts.withColumn("rarity", rarity)
-        .groupBy("peers", "trait")
-        .agg(by_level.alias("by_level"))
-        .groupBy("peers")
-        .agg(F.map_from_entries(F.collect_list(F.struct("trait", "by_level"))).alias("rarities"))
-    )
-
-    parts = F.array(*[F.col("rarities")[trait][level] for trait, level in levels.items()])
-    explained = scored.join(F.broadcast(tables), "peers").withColumn("parts", parts)
-    strongest = F.array_position("parts", F.array_max("parts")).cast("int")
+    levels = {trait: F.floor(F.log1p(rate) * LEVELS_PER_UNIT) for trait, rate in _rates().items()}
+    rarities = _rarities(members.select([level.alias(trait) for trait, level in levels.items()]))
+    parts = F.array(*[rarities[trait][level] for trait, level in levels.items()])
+    explained = members.withColumn("parts", parts)
+    strongest = F.array_position("parts", F.nullif(F.array_max("parts"), F.lit(0.0))).cast("int")
     judged = explained.select(
         *members.columns,
         (-sum(F.col("parts")[place] for place in range(len(TRAITS)))).alias("normality"),
-        F.element_at(F.lit(list(TRAITS)), strongest).alias("main_reason"),
+        F.try_element_at(F.lit(list(TRAITS)), strongest).alias("main_reason"),
     )
     ranked = running_totals(
         judged, [], ["normality", "internal_member_id"], {"anomaly_rank": F.lit(1)}
@@ -90,6 +76,37 @@ def member_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly_scores(snapshot.transactions, snapshot.receipts)
 
 
+def _rates() -> dict[str, Column]:
+    """Each of the `TRAITS` in a form that does not depend on how many transactions there are."""
+    transactions = F.col("transactions")
+
+    def beyond_the_first(trait: str) -> Column:
+        chances = F.greatest(transactions, trait) + PRIOR_TRANSACTIONS
+        return F.greatest(F.col(trait) - 1, F.lit(0)) / chances
+
+    at_night = F.col("night_percent") / 100 * transactions
+    return {trait: F.col(trait) for trait in TRAITS} | {
+        "busiest_hour": beyond_the_first("busiest_hour"),
+        "night_percent": at_night / (transactions + PRIOR_TRANSACTIONS),
+        "devices": beyond_the_first("devices"),
+    }
+
+
+def _rarities(levels: DataFrame) -> dict[str, Column]:
+    """For each trait, a literal array with the rarity of each of its levels."""
+    counts = levels.unpivot([], list(TRAITS), "trait", "level").groupBy("trait", "level").count()
+    from_top = Window.partitionBy("trait").orderBy(F.desc("level"))
+    everyone = from_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rarity = F.log(F.sum("count").over(everyone) / F.sum("count").over(from_top))
+    found = {trait: {0: 0.0} for trait in TRAITS}
+    for trait, level, value in counts.select("trait", "level", rarity).collect():
+        found[trait][level] = value
+    return {
+        trait: F.lit(np.bincount(list(by_level), list(by_level.values())))
+        for trait, by_level in found.items()
+    }
+
+
 def _spending_traits(transactions: DataFrame) -> DataFrame:
     points = F.col("transaction_point_value").cast("bigint")
     value = F.col("transaction_retail_value")
@@ -107,7 +124,6 @@ def _spending_traits(transactions: DataFrame) -> DataFrame:
             F.sum(F.when(value > 0, F.greatest(points, F.lit(0)))).alias("purchase_points"),
             F.sum(F.greatest(points, F.lit(0))).alias("earned"),
             F.sum(F.greatest(-points, F.lit(0))).alias("spent"),
-            F.max(F.greatest(points, F.lit(0))).alias("largest_points"),
         )
     )
     timed = F.when(F.col("hour").isNotNull(), F.col("transactions"))
@@ -116,7 +132,7 @@ def _spending_traits(transactions: DataFrame) -> DataFrame:
     return hours.groupBy("member").agg(
         F.sum("transactions").alias("transactions"),
         F.try_divide(F.sum("purchase_points"), paid).alias("points_per_value"),
-        F.max("largest_points").alias("largest_points"),
+        (F.sum("earned") / F.sum("transactions")).alias("mean_points"),
         F.try_divide(paid, F.sum("purchases")).alias("mean_value"),
         (F.sum("spent") / (F.sum("earned") + 1)).alias("spent_per_earned"),
         F.max(timed).alias("busiest_hour"),

@@ -5,6 +5,7 @@ from stampbook.abuse.anomalies import TRAITS, anomaly_scores, member_anomaly_sco
 from stampbook.abuse.bursts import bursts
 from stampbook.abuse.resubmissions import repeated_baskets
 from stampbook.abuse.rings import distance_to_flagged
+from stampbook.snapshot import Snapshot
 from stampbook.sql_fragments import CURRENT_TRANSACTIONS
 from tests.support import NOON, bag, listed, receipt, receipts, sql_rows, transaction, transactions
 
@@ -76,5 +77,21 @@ def test_every_member_gets_one_rank_in_order_of_score(spark, snapshot):
     scores = member_anomaly_scores(spark, snapshot).orderBy("anomaly_rank").toArrow().to_pandas()
     assert bag(zip(scores.internal_member_id)) == bag(sql_rows(snapshot, members))
     assert list(scores.anomaly_rank) == list(range(1, len(scores) + 1))
-    assert scores.anomaly_score.is_monotonic_decreasing and scores.notna().all(axis=None)
-    assert set(scores.main_reason) <= set(TRAITS)
+    assert scores.anomaly_score.is_monotonic_decreasing
+    assert scores.drop(columns="main_reason").notna().all(axis=None)
+    assert (scores.main_reason.isin(TRAITS) == (scores.anomaly_score > 0)).all()
+
+
+def test_the_largest_abuser_ranks_first_and_an_equally_busy_honest_member_does_not(spark, medium):
+    random, snapshot, sales, scans = Random(0), Snapshot(spark, medium), [], []
+    for n in range(5000):
+        at_night = NOON.replace(hour=3) + timedelta(milliseconds=n)
+        by_day = NOON + timedelta(random.randrange(150), minutes=random.randrange(-200, 500))
+        sales.append(transaction(-2 * n - 1, "abuser", 900_000, "0.01", at=at_night))
+        sales.append(transaction(-2 * n - 2, "honest", 50, "20.00", at=by_day))
+        scans += [receipt("1", "abuser", device=f"farm {n}"), receipt("1", "honest", device="own")]
+    scores = anomaly_scores(
+        snapshot.transactions.union(transactions(*sales)), snapshot.receipts.union(receipts(*scans))
+    )
+    ranks = dict(listed(scores, "internal_member_id", "anomaly_rank"))
+    assert ranks["abuser"] == 1 and ranks["honest"] > len(ranks) / 2
