@@ -21,8 +21,8 @@ from stampbook.storage.scratch import materialize
 
 RECOMMENDATIONS = 10
 TASTES = 32
-# Products are hashed into this many features, which bounds the size of a member's vector.
-PRODUCT_FEATURES = 8192
+# Products are hashed into at least this many features each, so that few have to share one.
+FEATURES_PER_PRODUCT = 4
 # A product's buyers overall count this much beside its buyers within the group.
 GENERAL_WEIGHT = 0.01
 
@@ -53,13 +53,12 @@ def product_recommendations(
 
 def _members_by_taste(owned: DataFrame, tastes: int) -> DataFrame:
     """Each card with its number of `products` and its `taste`, by k-means on cosine distance."""
-    feature = F.pmod(F.xxhash64("product"), F.lit(PRODUCT_FEATURES * 8))
+    catalogue = owned.select("product").distinct().count()
+    features = 1 << (FEATURES_PER_PRODUCT * catalogue).bit_length()
     members = owned.groupBy("loyalty_id").agg(
-        F.count("*").alias("products"), F.collect_set(feature).alias("terms")
-    )
-    hashing = HashingTF(
-        numFeatures=PRODUCT_FEATURES, binary=True, inputCol="terms", outputCol="features"
+        F.count("*").alias("products"), F.collect_list("product").alias("terms")
     )
+    hashing = HashingTF(numFeatures=features, binary=True, inputCol="terms", outputCol="features")
     vectors = materialize(hashing.transform(members).drop("terms"), "members")
     if vectors.isEmpty():
         return vectors.select("loyalty_id", "products", F.lit(0).alias("taste"))
