@@ -10,6 +10,8 @@ TRANSACTIONS = "SB"
 RECEIPTS = "OL"
 REGISTRATIONS = "CP"
 ADDRESSES = "ADDR"
+# Not a delivered feed: the transaction ids that archived receipts leave behind in staging.
+ARCHIVED_RECEIPT_IDS = "OL_IDS"
 
 RECEIPT_COLUMNS = (
     "sblp_transaction_id",

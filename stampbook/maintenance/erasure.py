@@ -12,7 +12,7 @@ from stampbook.operators.joins import salted_join
 from stampbook.operators.load_dates import latest_load_date
 from stampbook.session import run_together
 from stampbook.snapshot import DELIVERY_DAY, STAGED_TABLES, Snapshot
-from stampbook.storage.scratch import materialize, work_folder
+from stampbook.storage.scratch import temporary_table, work_folder
 from stampbook.storage.staging import Staging
 
 
@@ -66,14 +66,15 @@ def erase_departed(staging: Staging, at_most: int | None = None) -> DataFrame:
 
     Registrations go last: they alone say who has left, so a stopped run can simply be repeated.
     A cut-off extract looks like a mass departure, so nothing is touched if more than `at_most`
-    consumers would go.
+    consumers would go. The list of their ids is removed again, also after a failure.
     """
-    departed = materialize(departed_ids(staging.read(REGISTRATIONS)), "departed")
-    if at_most is not None and (gone := departed.where("kind = 'consumer'").count()) > at_most:
-        raise TooManyDepartures(f"{gone} consumers would be erased; the limit is {at_most}")
-    others = [partial(_erase, staging, feed, departed) for feed in RULES if feed != REGISTRATIONS]
-    totals = run_together(staging.spark, others)
-    return reduce(DataFrame.union, totals, _erase(staging, REGISTRATIONS, departed))
+    with temporary_table(departed_ids(staging.read(REGISTRATIONS)), "departed") as departed:
+        if at_most is not None and (gone := departed.where("kind = 'consumer'").count()) > at_most:
+            raise TooManyDepartures(f"{gone} consumers would be erased; the limit is {at_most}")
+        others = [feed for feed in RULES if feed != REGISTRATIONS]
+        steps = [partial(_erase, staging, feed, departed) for feed in others]
+        totals = run_together(staging.spark, steps)
+        return reduce(DataFrame.union, totals, _erase(staging, REGISTRATIONS, departed))
 
 
 def erase_departed_consumers(

@@ -13,7 +13,10 @@ ADDRESS_FILE_SCHEMA = (
     "consumer_id string, address struct<street: string, city: string, state: string>, "
     "`mobile-no` string"
 )
-DOCUMENT_SCHEMA = "consumer_id string, state string, city string, street string, `mobile-no` string"
+DOCUMENT_SCHEMA = (
+    "document_id string, consumer_id string, state string, city string, street string, "
+    "`mobile-no` string"
+)
 
 
 def read_address_files(spark: SparkSession, folder: str) -> DataFrame:

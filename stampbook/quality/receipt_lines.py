@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook import sql_fragments as sql
-from stampbook.feeds import RECEIPT_COLUMNS, RECEIPTS, SOURCE_SCHEMAS
+from stampbook.feeds import RECEIPT_COLUMNS, RECEIPTS
 from stampbook.functions.integers import to_integer
 from stampbook.quality.quarantine import QUARANTINE_COLUMNS, split_by_verdict
 from stampbook.snapshot import DELIVERY_DAY, Snapshot
-from stampbook.sources.delimited import SEPARATOR
+from stampbook.sources.delimited import SEPARATOR, parse_line
 from stampbook.storage.scratch import work_folder
 from stampbook.storage.staging import Staging
 
@@ -24,9 +24,7 @@ def judge_receipt_lines(lines: DataFrame) -> DataFrame:
     parsed = data.withColumns(
         {
             "fields": F.regexp_count(F.concat(F.lit(SEPARATOR), "line_text"), F.lit(_FIELD)),
-            "receipt": F.from_csv(
-                "line_text", SOURCE_SCHEMAS[RECEIPTS].simpleString(), {"sep": SEPARATOR}
-            ),
+            "receipt": parse_line("line_text", RECEIPT_COLUMNS, {"sep": SEPARATOR}),
         }
     )
     bad_code = F.col("receipt.msg_code").isNotNull() & to_integer("receipt.msg_code").isNull()

@@ -49,6 +49,12 @@ class Snapshot:
             return Staging(self.spark, self.folder).read(feed)
         return self._table(STAGED_TABLES[feed], feeds.STAGED_SCHEMAS[feed])
 
+    def for_load(self, feed: str) -> DataFrame:
+        """A feed as the fact needs it: on a staging root, with the ids of archived receipts."""
+        if self._is_staging_root(feed):
+            return Staging(self.spark, self.folder).read_for_load(feed)
+        return self.staged(feed)
+
     def file_lines(self, feed: str) -> DataFrame:
         """The next delivery of a feed that comes as files, line by line."""
         return self._table(SOURCE_TABLES[feed], LINES_SCHEMA)

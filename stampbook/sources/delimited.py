@@ -1,23 +1,31 @@
 """A landing folder of delimited text files."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook.feeds import text_schema
 
 SEPARATOR = "|"
+# The most files that one batch of a stream takes.
+FILES_PER_BATCH = 10_000
+
+# A line of tabs or other control characters, perhaps among spaces. Spark's CSV source skips it.
+_ONLY_CONTROLS = r"\A *+[\x00-\x1F][\x00-\x20]*+\z"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
 class DelimitedSource:
     """Delimited files whose fields are all read as text, untrimmed.
 
-    Declared `columns` are filled by position; without them, the header names the columns. Blank
-    lines are skipped. Every other line gives a row: empty and missing fields are null, and extra
-    ones are dropped. No field spans lines, so a large file is read by many tasks.
+    Declared `columns` are filled by position; without them, the header names the columns. Lines
+    that are empty or only spaces are skipped. Every other line gives a row: empty and missing
+    fields are null, and extra ones are dropped. No field spans lines, so a large file is read by
+    many tasks, and nothing is shuffled.
     """
 
     path: str
@@ -31,23 +39,37 @@ class DelimitedSource:
             raise ValueError(f"Files without a header need declared columns: {self.path}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        schema = text_schema(*self.columns) if self.columns else None
-        reader = spark.read.option("recursiveFileLookup", True).options(**self._format())
-        return reader.csv(self.path, schema)
+        return self._read(spark, [self.path])
 
-    def stream(self, spark: SparkSession, in_parts: bool = False) -> DataFrame:
-        """Files as they land, with each row's `file_name`.
+    def read_files(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        """The rows of just these files, each with the `file_uri` that it came from."""
+        literal = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
+        return self._read(spark, literal, _file_uri())
 
-        With `in_parts`, a delivered file is a folder `file_name=NAME` that holds its parts.
-        """
-        if not self.columns:
-            raise ValueError(f"A stream of files needs declared columns: {self.path}")
+    def arrivals(self, spark: SparkSession) -> DataFrame:
+        """A stream of the `path` and `file_uri` of each file as it lands; no file is opened."""
         # By default a file is ignored if it is dated a week before the newest one seen.
-        reader = spark.readStream.option("maxFileAge", "36500d").options(**self._format())
-        if in_parts:
-            return reader.csv(self.path, text_schema(*self.columns, "file_name"))
-        rows = reader.option("recursiveFileLookup", True).csv(self.path, text_schema(*self.columns))
-        return rows.withColumn("file_name", F.col("_metadata.file_name"))
-
-    def _format(self) -> dict[str, object]:
-        return {"sep": self.separator, "header": self.header, **self.options}
+        reader = spark.readStream.options(
+            maxFileAge="36500d", maxFilesPerTrigger=FILES_PER_BATCH, recursiveFileLookup=True
+        )
+        return reader.load(self.path, "binaryFile", _FILE_SCHEMA).select("path", _file_uri())
+
+    def _read(self, spark: SparkSession, paths: list[str], *also: Column) -> DataFrame:
+        """Only the CSV source can drop headers without a shuffle, and only text shows all lines."""
+        layout = {"sep": self.separator, **self.options}
+        reader = spark.read.options(recursiveFileLookup=True, **layout)
+        skipped = reader.text(paths).where(F.col("value").rlike(_ONLY_CONTROLS))
+        schema = text_schema(*self.columns) if self.columns else None
+        rows = reader.csv(paths, schema, header=self.header)
+        fields = F.inline(F.array(parse_line("value", rows.columns, layout)))
+        return rows.select("*", *also).union(skipped.select(fields, *also))
+
+
+def parse_line(line: str, columns: Sequence[str], layout: Mapping[str, object]) -> Column:
+    """A line's fields as a struct, from the same parser that reads whole files."""
+    schema = ", ".join(f"`{name.replace('`', '``')}` string" for name in columns)
+    return F.from_csv(line, schema, {name: str(value) for name, value in layout.items()})
+
+
+def _file_uri() -> Column:
+    return F.col("_metadata.file_path").alias("file_uri")

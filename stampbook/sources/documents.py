@@ -1,9 +1,15 @@
 """A collection in a document store, reached through any Spark connector."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stampbook.storage import files
+
+ID = "document_id"
 
 
 @dataclass(frozen=True)
@@ -25,6 +31,22 @@ class DocumentCollection:
         return documents.withColumnsRenamed(dict(self.columns))
 
     def append(self, rows: DataFrame) -> None:
-        """Add one document per row; the documents already there stay as they are."""
-        documents = rows.withColumnsRenamed({column: key for key, column in self.columns.items()})
+        """Add one document per row; the documents already there stay as they are.
+
+        A store gives new documents their ids itself. In a folder, rows without a `document_id` get
+        ids above all that it holds, so that they count as newer.
+        """
+        fields = {column: key for key, column in self.columns.items()}
+        if self.path and ID not in rows.columns:
+            rows = rows.select(self._new_id(rows.sparkSession, fields.get(ID, ID)).alias(ID), "*")
+        documents = rows.withColumnsRenamed(fields)
         documents.write.save(self.path, self.format, "append", **self.options)
+
+    def _new_id(self, spark: SparkSession, id_field: str) -> Column:
+        """24 hex digits: eight that count up from those of the newest id, and a row's number."""
+        files.make_folder(spark, self.path)
+        ids = spark.read.load(self.path, self.format, f"`{id_field}` string", **self.options)
+        newest = ids.agg(F.max(ids[0])).first()[0] or "0" * 8
+        countable = re.match("(?!f{8})[0-9a-f]{8}", newest)
+        prefix = f"{int(countable[0], 16) + 1:08x}" if countable else newest
+        return F.format_string("%s%016x", F.lit(prefix), F.monotonically_increasing_id())

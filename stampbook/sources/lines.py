@@ -1,6 +1,6 @@
 """Text files as a table of numbered lines, the form in which deliveries are checked and kept."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
@@ -16,6 +16,8 @@ _VERBATIM = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# How Spark names the folder of an empty value.
+_NO_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +52,18 @@ def restore_files(lines: DataFrame, folder: str, header: str | None = None) -> N
     text = body.select("file_name", F.col("line_text").alias(header or "line_text"))
     writer = text.write.mode("append").partitionBy("file_name")
     writer.options(header=bool(header), **_VERBATIM).csv(folder)
+
+
+def own_file_name(file_uri: Column) -> Column:
+    """The name of the file at a URI."""
+    return _unescaped(F.substring_index(file_uri, "/", -1))
+
+
+def restored_file_name(file_uri: Column) -> Column:
+    """The name of the file that `restore_files` made the part at this URI from."""
+    escaped = _unescaped(F.regexp_extract(file_uri, "/file_name=([^/]*)/[^/]*$", 1))
+    return F.when(escaped == _NO_NAME, "").otherwise(_unescaped(escaped))
+
+
+def _unescaped(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

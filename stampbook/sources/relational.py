@@ -21,17 +21,23 @@ class RelationalSource:
 
     The table is measured first, so that its `ranges` hold about equally many rows however the keys
     are spread. To skip that, give the `cuts` where ranges end, or `bounds` between which they have
-    equal width. None of these filters a row.
+    equal width. None of these filters a row. A table without a suitable column takes SQL
+    `predicates` instead, of which every row must meet exactly one.
     """
 
     table: str
-    split_column: str
+    split_column: str | None = None
     ranges: int = 8
     bounds: Sequence[int] | None = None
     cuts: Sequence[int] | None = None
+    predicates: Sequence[str] = ()
     format: str = "jdbc"
     options: Mapping[str, object] = field(default_factory=dict, repr=False)
 
+    def __post_init__(self) -> None:
+        if bool(self.split_column) == bool(self.predicates):
+            raise ValueError(f"give {self.table} either a split_column or predicates")
+
     def read(self, spark: SparkSession) -> DataFrame:
         if self.format == "jdbc":
             measure = partial(histogram_cuts, partial(self._count_keys, spark))
@@ -41,6 +47,8 @@ class RelationalSource:
         return reduce(DataFrame.union, map(export.where, predicates))
 
     def _predicates(self, measure: Callable[[int], Sequence[int]]) -> list[str]:
+        if self.predicates:
+            return list(self.predicates)
         cuts = self.cuts
         if cuts is None:
             cuts = even_cuts(*self.bounds, self.ranges) if self.bounds else measure(self.ranges)

@@ -1,8 +1,13 @@
 """Markers and listings on any file system that Spark can reach: local, HDFS or an object store."""
 
 import re
+from contextlib import closing
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+from stampbook.session import empty_frame
 
 
 def child(folder: str, name: str) -> str:
@@ -42,15 +47,55 @@ def mark(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file. It gets its name only when it is whole."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/.{name}-{uuid4().hex}"
+    file_system, location = _open(spark, draft)
+    with closing(file_system.create(location, False)) as output:
+        output.write(bytearray(text, "utf-8"))
+    _move(spark, draft, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _open(spark, path)
+    with closing(file_system.open(location)) as content:
+        return bytes(content.readAllBytes()).decode()
+
+
+def _move(spark: SparkSession, path: str, to: str) -> None:
+    file_system, location = _open(spark, path)
+    if exists(spark, to) or not file_system.rename(location, _open(spark, to)[1]):
+        raise OSError(f"Cannot move {path} to {to}")
+
+
+def clear_table(spark: SparkSession, folder: str, schema: StructType) -> None:
+    """Overwrite a Parquet folder with no rows, and without Spark's marker of a finished write."""
+    writer = empty_frame(spark, schema).write.mode("overwrite")
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+
+
 class OwnFolder:
     """A folder that this process has created, and so the only kind that the library removes."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
+        self.path, self._spark = path, spark
         self._file_system, self._location = _open(spark, path)
         if self._file_system.exists(self._location):
             raise FileExistsError(path)
         self._file_system.mkdirs(self._location)
 
+    def hand_over(self, folder: str) -> None:
+        """Move all that this folder holds into another, replacing nothing, and remove it."""
+        if not exists(self._spark, folder):
+            return _move(self._spark, self.path, folder)
+        for name in names(self._spark, self.path):
+            _move(self._spark, f"{self.path}/{name}", f"{folder}/{name}")
+        self.remove()
+
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+
+    def remove_on_exit(self) -> None:
+        self._file_system.deleteOnExit(self._location)

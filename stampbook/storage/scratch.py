@@ -26,9 +26,8 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """Create a new, empty folder that all executors can reach."""
-    folder = OwnFolder(spark, f"{shared_root(spark)}/stampbook/{label}-{uuid4().hex}")
-    _work_folders.append(folder)
+    """Create a new, empty folder that all executors can reach. It goes when the process ends."""
+    _work_folders.append(folder := _new_folder(spark, label))
     return folder.path
 
 
@@ -37,10 +36,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage, fixes any generated values, and gives later joins a true size.
     """
-    spark = rows.sparkSession
-    table = f"{work_folder(spark, label)}/rows"
-    rows.write.parquet(table)
-    return spark.read.schema(rows.schema).parquet(table)
+    return _stored(rows, work_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `materialize`, for rows that must not outlast the block."""
+    folder = _new_folder(rows.sparkSession, label)
+    try:
+        yield _stored(rows, folder.path)
+    finally:
+        folder.remove()
 
 
 @contextmanager
@@ -52,3 +58,14 @@ def removing_work_folders() -> Iterator[None]:
     finally:
         while len(_work_folders) > earlier:
             _work_folders.pop().remove()
+
+
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    folder = OwnFolder(spark, f"{shared_root(spark)}/stampbook/{label}-{uuid4().hex}")
+    folder.remove_on_exit()
+    return folder
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

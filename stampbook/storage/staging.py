@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stampbook.feeds import STAGED_SCHEMAS, loaded_on
-from stampbook.session import empty_frame
+from stampbook.feeds import ARCHIVED_RECEIPT_IDS, RECEIPTS, STAGED_SCHEMAS, loaded_on, stamp
 from stampbook.storage import files
 
 log = logging.getLogger(__name__)
 
 _PARTITION = "ins_dt="
 _REWRITE = "_rewrite-"
+_DELIVERED, _ARCHIVED = "_SUCCESS", "_ARCHIVED"
 
 
 class RowCountMismatch(RuntimeError):
@@ -36,9 +36,16 @@ class Staging:
         return f"{feed_folder}/{_PARTITION}{load_date}" if load_date else feed_folder
 
     def load_dates(self, feed: str) -> list[date]:
-        """The dates on which a feed was delivered, empty deliveries included."""
+        """The dates that have a folder in a feed, empty deliveries included."""
         return self._dates_in(self.folder(feed))
 
+    def is_delivered(self, feed: str, load_date: date) -> bool:
+        """Whether a write of that date was completed, even one without rows."""
+        return files.exists(self.spark, f"{self.folder(feed, load_date)}/{_DELIVERED}")
+
+    def is_archived(self, feed: str, load_date: date) -> bool:
+        return files.exists(self.spark, f"{self.folder(feed, load_date)}/{_ARCHIVED}")
+
     def read(self, feed: str, load_date: date | None = None) -> DataFrame:
         """A feed's rows with their `ins_dt`, for all load dates or for one.
 
@@ -52,6 +59,15 @@ class Staging:
             rows = self.spark.read.load(self.folder(feed), "parquet", self._latest_schema(feed))
         return loaded_on(rows, load_date) if load_date else rows
 
+    def read_for_load(self, feed: str) -> DataFrame:
+        """All dates of a feed. Archived receipts are there too, as rows of only an id and date."""
+        rows = self.read(feed)
+        if feed == RECEIPTS and (copied := self.load_dates(ARCHIVED_RECEIPT_IDS)):
+            gone = [day for day in copied if not self.is_delivered(feed, day)]
+            ids = self.read(ARCHIVED_RECEIPT_IDS).where(F.col("ins_dt").isin(gone))
+            return rows.unionByName(ids, allowMissingColumns=True)
+        return rows
+
     def read_to_rewrite(self, feed: str) -> DataFrame:
         """All of a feed's rows with every column that any file has, so that a rewrite loses none.
 
@@ -71,22 +87,36 @@ class Staging:
     def replace(self, feed: str, rows: DataFrame, load_date: date) -> None:
         """Make `rows` the feed's only rows of that date, and leave other dates' files alone.
 
-        The date's own folder is overwritten, so an empty delivery clears it. A dynamic partition
-        overwrite would keep the old rows in that case.
+        The rows are written beside the old ones, which go only once that has succeeded. An empty
+        delivery clears its date.
         """
         self.finish_rewrite(feed)
-        self._overwrite_folder(self.folder(feed, load_date), rows)
+        self._overwrite_dates(self.folder(feed), stamp(rows, load_date), [load_date])
 
     def append(self, feed: str, rows: DataFrame, load_date: date, delivery: str) -> None:
-        """Add a named delivery to a date. Adding the same name again replaces that delivery."""
+        """Add a named delivery to a date. Once it is complete, adding it again does nothing."""
         self.finish_rewrite(feed)
-        self._overwrite_folder(files.child(self.folder(feed, load_date), delivery), rows)
+        folder = files.child(self.folder(feed, load_date), delivery)
+        if not files.exists(self.spark, f"{folder}/{_DELIVERED}"):
+            rows.drop("ins_dt").write.mode("overwrite").parquet(folder)
+        self._mark_delivered(folder)
+        self._mark_delivered(self.folder(feed, load_date))
+
+    def give_up(self, feed: str, load_date: date) -> None:
+        """Empty a date whose rows are safe in an archive. It no longer counts as delivered."""
+        self.finish_rewrite(feed)
+        folder = self.folder(feed, load_date)
+        files.clear_table(self.spark, folder, self.read(feed).drop("ins_dt").schema)
+        files.mark(self.spark, f"{folder}/{_ARCHIVED}")
+
+    def backfill(self, feed: str, rows: DataFrame, dates: Collection[date] = ()) -> None:
+        """Stage rows of many dates in one pass, each under its own `ins_dt`; other dates stay.
 
-    def backfill(self, feed: str, rows: DataFrame) -> None:
-        """Stage rows of many dates in one pass, each under its own `ins_dt`; other dates stay."""
+        If the `dates` are given, those without rows count as empty deliveries.
+        """
         self.finish_rewrite(feed)
         files.make_folder(self.spark, self.folder(feed))
-        self._overwrite_dates(self.folder(feed), rows)
+        self._overwrite_dates(self.folder(feed), rows, dates)
 
     def rewrite(
         self,
@@ -167,23 +197,36 @@ class Staging:
         return [date.fromisoformat(name.removeprefix(_PARTITION)) for name in partitions]
 
     def _write_counted(self, folder: str, rows: DataFrame, expected: Mapping[date, int]) -> None:
-        self._overwrite_dates(folder, rows)
-        for day in (day for day, count in expected.items() if count == 0):
-            no_rows = empty_frame(self.spark, rows.schema)
-            self._overwrite_folder(f"{folder}/{_PARTITION}{day}", no_rows)
+        self._overwrite_dates(folder, rows, expected)
         written = self.spark.read.schema(rows.schema).parquet(folder)
         found = rows_per_date(written.where(F.col("ins_dt").isin(*expected)))
         if dict.fromkeys(expected, 0) | found != expected:
             raise RowCountMismatch(f"{folder} holds {found} rows instead of {dict(expected)}")
 
-    @staticmethod
-    def _overwrite_folder(folder: str, rows: DataFrame) -> None:
-        rows.drop("ins_dt").write.mode("overwrite").parquet(folder)
+    def _overwrite_dates(self, folder: str, rows: DataFrame, dates: Collection[date] = ()) -> None:
+        """Replace the dates of the rows; if those are known as `dates`, the ones without rows too.
+
+        A dynamic overwrite swaps a date's folder after all rows are written. It leaves a date
+        without rows untouched, which shows in its file names.
+        """
+
+        def listing() -> dict[str, list[str]]:
+            partitions = [f"{folder}/{_PARTITION}{day}" for day in dates or self._dates_in(folder)]
+            return {partition: files.names(self.spark, partition) for partition in partitions}
 
-    @staticmethod
-    def _overwrite_dates(folder: str, rows: DataFrame) -> None:
+        before = listing()
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("ins_dt").parquet(folder)
+        for partition, names in listing().items():
+            untouched = names == before.get(partition)
+            if untouched and dates:
+                files.clear_table(self.spark, partition, rows.drop("ins_dt").schema)
+            if dates or not untouched:
+                self._mark_delivered(partition)
+
+    def _mark_delivered(self, folder: str) -> None:
+        if not files.exists(self.spark, f"{folder}/{_DELIVERED}"):
+            files.mark(self.spark, f"{folder}/{_DELIVERED}")
 
 
 def rows_per_date(rows: DataFrame) -> dict[date, int]:

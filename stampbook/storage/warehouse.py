@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping
 from typing import Protocol
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stampbook.sources.relational import RelationalSource
 from stampbook.storage import files
-from stampbook.storage.scratch import work_folder
+from stampbook.storage.scratch import temporary_table, work_folder
 
 
 class Warehouse(Protocol):
@@ -15,44 +17,116 @@ class Warehouse(Protocol):
     def read(self, table: str) -> DataFrame:
         """All rows of a table."""
 
+    def query(self, statement: str, name: str | None = None) -> DataFrame:
+        """The result of a statement over the warehouse's tables, which a target calls `name`."""
+
     def overwrite(self, table: str, rows: DataFrame) -> None:
         """Replace a table's rows, leaving none of the earlier ones."""
 
 
 class FolderWarehouse:
-    """One Parquet folder per table."""
+    """One Parquet folder per table, with one writer at a time.
+
+    New rows are written beside the table, so a failed load leaves it as it was. Their files then
+    take the place of the old ones. Each step of that switch is marked, so that `read` finds all of
+    the new rows even if it stops halfway.
+
+    With a `transfer` folder, a table is handed over in bulk: as Parquet files in a new folder
+    there, from which it is then loaded. Other systems can load the same files.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, transfer: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.transfer = transfer
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(files.child(self.root, table))
+        folder = files.child(self.root, table)
+        for switch in reversed(self._switches(table)):
+            marks = files.names(self.spark, switch)
+            if "written" in marks:
+                own = [folder] if "cleared" in marks and files.exists(self.spark, folder) else []
+                waiting = [f"{switch}/rows"] if "rows" in marks else []
+                return self.spark.read.parquet(*(own + waiting or [folder]))
+        return self.spark.read.parquet(folder)
+
+    def query(self, statement: str, name: str | None = None) -> DataFrame:
+        """Spark runs the statement, and reads the tables that it names in parallel parts."""
+        stored = files.names(self.spark, self.root, "[!_.]*")
+        named = [table for table in stored if table.lower() in statement.lower()]
+        views = ", ".join(f"`{table}` AS (FROM {{table{n}}})" for n, table in enumerate(named))
+        body = statement.replace("{", "{{").replace("}", "}}")
+        tables = {f"table{n}": self.read(table) for n, table in enumerate(named)}
+        return self.spark.sql(f"WITH {views} FROM ({body}\n)" if named else statement, **tables)
 
     def overwrite(self, table: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(files.child(self.root, table))
+        folder = files.child(self.root, table)
+        if self.transfer:
+            bulk_files = f"{files.child(self.transfer, table)}/{uuid4().hex}"
+            rows.write.parquet(bulk_files)
+            rows = self.spark.read.schema(rows.schema).parquet(bulk_files)
+        number = max((int(switch[-8:]) for switch in self._switches(table)), default=0) + 1
+        switch = f"{self.root}/_switches/{table}/{number:08d}"
+        incoming = files.OwnFolder(self.spark, f"{switch}/rows")
+        try:
+            rows.write.mode("append").parquet(incoming.path)
+        except Exception:
+            incoming.remove()
+            raise
+        files.mark(self.spark, f"{switch}/written")
+        if files.exists(self.spark, folder):
+            files.clear_table(self.spark, folder, rows.schema)
+        files.mark(self.spark, f"{switch}/cleared")
+        incoming.hand_over(folder)
+
+    def _switches(self, table: str) -> list[str]:
+        folder = f"{self.root}/_switches/{table}"
+        return [f"{folder}/{name}" for name in files.names(self.spark, folder)]
 
 
 class ConnectorWarehouse:
     """Tables behind a Spark connector that takes `dbtable` and `query` options, such as `jdbc`.
 
-    Every task writes its own rows; the connector's options limit the number of connections.
+    `splits` says, by the name of a table or query, how JDBC reads it in parallel: each entry holds
+    the `split_column` and `ranges`, or the `predicates`, of a `RelationalSource`. `bulk_load` may
+    name another `format` and further `options` for writing, such as a connector that hands the
+    warehouse files in a transfer folder. Otherwise every task inserts its own rows.
     """
 
-    def __init__(self, spark: SparkSession, format: str, options: Mapping[str, object]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        format: str,
+        options: Mapping[str, object],
+        splits: Mapping[str, Mapping] | None = None,
+        bulk_load: Mapping | None = None,
+    ):
         self.spark = spark
         self.format = format
         self._options = dict(options)
+        self._splits = splits or {}
+        self._bulk_load = bulk_load or {}
 
     def read(self, table: str) -> DataFrame:
+        if table in self._splits:
+            return self._read_in_parts(table, table)
         return self.spark.read.load(format=self.format, dbtable=table, **self._options)
 
-    def query(self, statement: str) -> DataFrame:
-        """The result of a statement that the warehouse runs itself."""
+    def query(self, statement: str, name: str | None = None) -> DataFrame:
+        if name in self._splits:
+            return self._read_in_parts(f"({statement}) queried", name)
         return self.spark.read.load(format=self.format, query=statement, **self._options)
 
     def overwrite(self, table: str, rows: DataFrame) -> None:
-        rows.write.save(format=self.format, mode="overwrite", dbtable=table, **self._options)
+        """Connectors empty a table before they write, so the rows are computed and stored first."""
+        options = {**self._options, **self._bulk_load.get("options", {}), "dbtable": table}
+        connector = self._bulk_load.get("format", self.format)
+        with temporary_table(rows, "outgoing") as stored:
+            stored.write.save(format=connector, mode="overwrite", **options)
+
+    def _read_in_parts(self, relation: str, name: str) -> DataFrame:
+        source = RelationalSource(relation, options=self._options, **self._splits[name])
+        return source.read(self.spark)
 
 
 def work_warehouse(spark: SparkSession) -> FolderWarehouse:

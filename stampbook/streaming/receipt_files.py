@@ -1,8 +1,13 @@
 """Staging receipt files as they land, each line exactly once."""
 
+import logging
+import re
+from collections import defaultdict
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,27 +15,70 @@ from stampbook import sql_fragments as sql
 from stampbook.feeds import RECEIPT_COLUMNS, RECEIPTS, text_schema
 from stampbook.snapshot import DELIVERY_DAY, Snapshot
 from stampbook.sources.delimited import SEPARATOR, DelimitedSource
-from stampbook.sources.lines import restore_files
+from stampbook.sources.lines import own_file_name, restore_files, restored_file_name
 from stampbook.storage import files
 from stampbook.storage.scratch import work_folder
 from stampbook.storage.staging import Staging
 from stampbook.streaming.batches import start_batches
 
+log = logging.getLogger(__name__)
+
+_DATE = re.compile(r"\d{4}-\d\d-\d\d")
+
+
+class DateTaken(RuntimeError):
+    """A date was ingested as a whole, so a stream cannot tell which of its files are staged."""
+
 
 def start_staging(
-    receipts: DataFrame, staging: Staging, run_date: date, folder: str, every: str | None = None
+    landing: DelimitedSource,
+    staging: Staging,
+    run_date: date,
+    folder: str,
+    every: str | None = None,
+    file_name: Callable[[Column], Column] = own_file_name,
 ) -> StreamingQuery:
-    """Append a stream of parsed receipts to the run date of the staged feed.
+    """Append the receipts of landing files to the staged feed, with `file_name` and `file_uri`.
+
+    A file that staging already holds is skipped, whichever stream brought it. Each batch is a
+    delivery named after its stream and number, which a replay completes. Spark's own file sink
+    would add a log to the feed's folder that hides all files staged in other ways.
 
-    Each batch is a named delivery, which a replay replaces. Spark's own file sink would add a log
-    to the feed's folder that hides all files staged in other ways.
+    With `every`, the stream goes on to later dates. If the landing path holds the run date, it
+    watches the folders of all dates and stages each under its own; otherwise the date moves on at
+    midnight. An earlier date that was ingested as a whole is left alone; another one is an error.
     """
+    spark, started = staging.spark, date.today()
+    before, dated, _ = landing.path.partition(str(run_date))
+    if dated and every:
+        landing = replace(landing, path=landing.path.replace(dated, "????-??-??"))
 
-    def handle(rows: DataFrame, batch: int) -> None:
-        staging.append(RECEIPTS, rows, run_date, f"batch-{batch}")
+    def load_date(path: str) -> date:
+        if dated:
+            return date.fromisoformat(_DATE.findall(path)[len(_DATE.findall(before))])
+        return run_date + (date.today() - started) if every else run_date
 
-    files.make_folder(staging.spark, staging.folder(RECEIPTS))
-    return start_batches(receipts, handle, folder, every)
+    def handle(arrived: DataFrame, batch: int) -> None:
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        delivery, landed = f"stream-{stream}-{batch}", defaultdict(dict)
+        for path, uri in arrived.collect():
+            landed[load_date(path)][uri] = path
+        for day, paths in landed.items():
+            if _ingested_whole(staging, day):
+                if day >= run_date:
+                    raise DateTaken(f"The receipts of {day} were not staged by a stream")
+                log.warning("Left %d files of %s, which was ingested as a whole", len(paths), day)
+                continue
+            searched = staging.folder(RECEIPTS, day if dated else None)
+            own = F.col("_metadata.file_path").contains(f"{day}/{delivery}/")
+            known = _file_uris(spark, searched).where(F.col("file_uri").isin(*paths) & ~own)
+            if new := paths.keys() - {uri for (uri,) in known.distinct().collect()}:
+                rows = landing.read_files(spark, [paths[uri] for uri in sorted(new)])
+                named = rows.withColumn("file_name", file_name(F.col("file_uri")))
+                staging.append(RECEIPTS, named, day, delivery)
+
+    files.make_folder(spark, staging.folder(RECEIPTS))
+    return start_batches(landing.arrivals(spark), handle, folder, every)
 
 
 def stream_ingest_receipts(
@@ -43,12 +91,25 @@ def stream_ingest_receipts(
     is_first = F.col("file_name") == F.lit(lines.agg(F.min("file_name")).first()[0])
     for arriving in (is_first, ~is_first):
         restore_files(lines.where(arriving), landing.path, SEPARATOR.join(RECEIPT_COLUMNS))
-        receipts = landing.stream(spark, in_parts=True)
-        start_staging(receipts, staging, run_date, folder).awaitTermination()
+        query = start_staging(landing, staging, run_date, folder, file_name=restored_file_name)
+        query.awaitTermination()
     schema = text_schema(*RECEIPT_COLUMNS, "file_name").add("ins_dt", "date")
     return spark.read.schema(schema).parquet(staging.folder(RECEIPTS))
 
 
+def _ingested_whole(staging: Staging, day: date) -> bool:
+    if not staging.is_delivered(RECEIPTS, day):
+        return staging.is_archived(RECEIPTS, day)
+    sources = _file_uris(staging.spark, staging.folder(RECEIPTS, day))
+    return not sources.where(F.col("file_uri").isNull()).isEmpty()
+
+
+def _file_uris(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_uri` of each row staged below a folder; null if no stream brought the row."""
+    files.make_folder(spark, folder)
+    return spark.read.schema("file_uri string").parquet(folder, recursiveFileLookup=True)
+
+
 STREAMED_RECEIPTS_SQL = f"""
 SELECT {sql.RECEIPT_FIELDS}, file_name, DATE '{DELIVERY_DAY}' AS ins_dt
 FROM ({sql.split_lines("receipt_file_lines")})

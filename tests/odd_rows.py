@@ -124,11 +124,13 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
 
         header = "|".join(columns)
         texts = with_repeats([line() for _ in range(count)]) + ["", "  ", header, "|", "#1|L1"]
+        texts += ["\t", " \t ", "\x01", "\x0c\x1f "]
         random.shuffle(texts)
         return [
             *lines(header, *texts[:20], file_name="007"),
             *lines(header, *texts[20:], file_name="_b 100%=é+.csv.gz"),
             *lines(header, file_name="header only"),
+            *lines("\t", "\t\t", "1|L1", file_name=""),
         ]
 
     def json_line():
