@@ -24,19 +24,24 @@ def register_statement_functions(spark: SparkSession) -> None:
 
 
 def register_salt_functions(spark: SparkSession, salt_counts: Mapping[str, str]) -> None:
-    """Define the two functions with which a statement spreads a join's hot keys over all tasks.
+    """Define the functions with which a statement spreads a join's hot keys over all tasks.
 
-    The skewed side selects `one_salt(name, key)`, the other side is repeated by
-    `LATERAL each_salt(name, key)`, and the join also compares the two. `salt_counts` has, for each
-    name, a SQL expression for the number of salts of the text `key`.
+    The skewed side selects `one_salt(name, key, spread)`, where `spread` is any value that tells
+    apart the rows of one key. The other side is repeated by `LATERAL each_salt(name, key)`, and
+    the join also compares the two. `is_hot(name, key)` says whether a key has several salts.
+    `salt_counts` has, for each name, a SQL expression for the number of salts of the text `key`.
     """
     cases = " ".join(f"WHEN '{name}' THEN {count}" for name, count in salt_counts.items())
     salts = f"(CASE name {cases} ELSE raise_error('No skewed key is named ' || name) END)"
     spark.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION one_salt(name STRING, key STRING) RETURNS INT "
-        f"RETURN if({salts} = 1, 0, pmod(hash(spark_partition_id()), {salts}))"
+        "CREATE OR REPLACE TEMPORARY FUNCTION one_salt(name STRING, key STRING, spread STRING) "
+        f"RETURNS INT RETURN if({salts} = 1, 0, pmod(hash(spread, spark_partition_id()), {salts}))"
     )
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION each_salt(name STRING, key STRING) "
         f"RETURNS TABLE (salt INT) RETURN SELECT explode(sequence(0, {salts} - 1))"
     )
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION is_hot(name STRING, key STRING) RETURNS BOOLEAN "
+        f"RETURN {salts} > 1"
+    )

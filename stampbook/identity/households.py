@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook.functions.contact import digits_of, place_name
-from stampbook.operators.joins import salted_join
+from stampbook.operators.joins import SkewedRows, salted_join
 from stampbook.operators.near_texts import near_texts
 from stampbook.session import shuffle_partitions
 from stampbook.snapshot import Snapshot
@@ -28,7 +28,7 @@ def housemates(addresses: DataFrame) -> DataFrame:
     """Every pair of consumers whose streets, in the same block, are at most two edits apart.
 
     Distinct spellings are compared, not consumers. Only the result's own pairs are ever formed,
-    and those of a crowded address are written out by many tasks.
+    and a crowded address is cut into a grid, whose cells many tasks write out.
     """
     homes = materialize(residences(addresses), "residences")
     spellings = materialize(homes.groupBy("block", "text").count(), "spellings")
@@ -36,10 +36,13 @@ def housemates(addresses: DataFrame) -> DataFrame:
     identical = shared.select("block", "text", "text", F.lit(0))
     matches = materialize(near_texts(spellings.drop("count")).union(identical), "matches")
 
+    address = ["block", "other"]
+    other_side = homes.toDF("housemate", *address)
     one_side = salted_join(homes, matches, ["block", "text"], "inner", spread_by="consumer_id")
     one_side = one_side.repartition(shuffle_partitions(addresses.sparkSession), "consumer_id")
-    other_side = homes.toDF("housemate", "block", "other")
-    pairs = salted_join(one_side, other_side, ["block", "other"], "inner", spread_by="consumer_id")
+    pairs = SkewedRows(one_side, address, "consumer_id").join_many(
+        SkewedRows(other_side, address, "housemate")
+    )
     once = pairs.where((F.col("edits") > 0) | (F.col("consumer_id") < F.col("housemate")))
     return once.select(
         F.least("consumer_id", "housemate").alias("consumer_a"),

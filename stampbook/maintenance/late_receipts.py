@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook.feeds import loaded_on
+from stampbook.operators.id_filter import possibly_among
 from stampbook.operators.joins import SkewedRows, salted_join
 from stampbook.snapshot import LOAD_DAY, Snapshot
 from stampbook.star.dimensions import registration_dim
@@ -53,8 +54,8 @@ def merge_other_days(
 
     # The receipt history is read once; what it holds for this date is small and is stored.
     other_days = F.col("receipt_ins_dt") != F.lit(run_date)
-    history = as_scans(receipts).where(other_days)
-    late = materialize(salted_join(history, sales.select(key).distinct(), key, "left_semi"), "late")
+    history = possibly_among(as_scans(receipts).where(other_days), sales, *key)
+    late = materialize(history, "late")
 
     merged = stored.where(other_days).select(delivery).distinct()
     unmerged = salted_join(late, merged, delivery, "left_anti")

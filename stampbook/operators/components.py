@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stampbook.operators.joins import SkewedRows, salted_join
+from stampbook.operators.joins import HotKeys, SkewedRows, salted_join
 from stampbook.storage.scratch import materialize
 
 
@@ -62,10 +62,10 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 def _follow(rows: DataFrame, moves: DataFrame, *columns: str) -> DataFrame:
     """Rows of two nodes, with those in `columns` replaced by their target if they have one."""
-    moved = rows
+    moved, probe = rows, HotKeys(rows, *[[column] for column in columns])
     for column in columns:
         (other_end,) = set(rows.columns) - {column}
         steps = moves.select(F.col("node").alias(column), F.col("target").alias("_next"))
-        stepped = SkewedRows(moved, [column], other_end, probe=rows).join(steps, "left")
+        stepped = SkewedRows(moved, [column], other_end, probe).join(steps, "left")
         moved = stepped.withColumn(column, F.coalesce("_next", column)).select(rows.columns)
     return moved

@@ -10,10 +10,10 @@ identical rows spread too and a retried task deals its rows as before.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook.session import shuffle_partitions
@@ -33,12 +33,59 @@ def salted_join(
     return SkewedRows(rows, on, spread_by).join(lookup, how)
 
 
+class HotKeys:
+    """The dominant values of one or more join keys of a table, all found in a single scan.
+
+    A table under Spark's broadcast limit is too small to overload a task, and is not scanned.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: Sequence[str]):
+        self._rows = rows
+        self._keys = [list(key) for key in keys]
+
+    def salts(self, key: Sequence[str]) -> dict[int, int]:
+        """By hash, the number of salts for each value that would fill half a task or more.
+
+        The estimate decides only where rows are joined, never whether. A value beyond the
+        `MAX_HOT_KEYS` largest holds under a thousandth of the rows and is joined unsalted.
+        """
+        counts = dict(self._sampled[self._keys.index(list(key))])
+        total, tasks = counts.pop(None, 0), shuffle_partitions(self._rows.sparkSession)
+        return {
+            hashed: math.ceil(tasks * SALTS_PER_TASK * min(count / total / DOMINANT_SHARE, 1))
+            for hashed, count in counts.items()
+            if count > max(total / tasks / 2, 1)
+        }
+
+    @cached_property
+    def _sampled(self) -> list[dict[int | None, int]]:
+        """For each key, the sampled rows of its largest values, and under None all of them."""
+        found = [{} for _ in self._keys]
+        if not within_broadcast_limit(self._rows):
+            hashes = self._rows.select(F.array(*[F.xxhash64(*key) for key in self._keys]))
+            sample = hashes.sample(PROBE_FRACTION, seed=0).select(F.posexplode(hashes[0]))
+            counts = sample.groupingSets([("pos", "col"), ("pos",)], "pos", "col").count()
+            largest = counts.orderBy(F.desc("count")).take(len(found) * (MAX_HOT_KEYS + 1))
+            for place, hashed, count in largest:
+                found[place][hashed] = count
+        return found
+
+
+def salt_count_sql(key: str, salts: Mapping[int, int]) -> str:
+    """SQL for the number of salts of a value, given as the SQL of its columns in `key`."""
+    if not salts:
+        return "1"
+    hot = ", ".join(f"{hashed}L" for hashed in salts)
+    entries = ", ".join(f"{hashed}L, {count}" for hashed, count in salts.items())
+    return f"if(xxhash64({key}) IN ({hot}), map({entries})[xxhash64({key})], 1)"
+
+
 class SkewedRows:
     """Rows to be joined `on` columns in which a few values may dominate.
 
     Column `spread_by` divides a hot key's rows further than by their partition. Hot keys are found
-    once for all joins, in one more scan of `rows`, or of `probe` if that has the same keys and is
-    cheaper to read. Sides under Spark's broadcast limit need neither scan nor salt.
+    once for all joins, in one more scan of `rows`. A `probe` saves or shortens that scan: rows with
+    the same keys that are cheaper to read, or `HotKeys` that other joins share.
     """
 
     def __init__(
@@ -46,40 +93,18 @@ class SkewedRows:
         rows: DataFrame,
         on: Sequence[str],
         spread_by: str | None = None,
-        probe: DataFrame | None = None,
+        probe: DataFrame | HotKeys | None = None,
     ):
         self.rows = rows
         self.on = list(on)
         self._spread_by = [spread_by] if spread_by else []
-        self._probe = rows if probe is None else probe
-        self._tasks = shuffle_partitions(rows.sparkSession)
+        probe = rows if probe is None else probe
+        self._probe = probe if isinstance(probe, HotKeys) else HotKeys(probe, self.on)
 
     @cached_property
-    def hot_keys(self) -> dict[int, float]:
-        """By hash, the estimated share of each key that would fill half a task or more.
-
-        The estimate decides only where rows are joined, never whether. A key beyond the
-        `MAX_HOT_KEYS` largest holds under a thousandth of the rows and is joined unsalted.
-        """
-        if within_broadcast_limit(self._probe):
-            return {}
-        keys = self._probe.select(F.xxhash64(*self.on).alias("key")).sample(PROBE_FRACTION, seed=0)
-        counts = dict(keys.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-        total = counts.pop(None, 0)
-        crowd = max(total / self._tasks / 2, 1)
-        return {key: count / total for key, count in counts.items() if count > crowd}
-
-    def salt_count_sql(self) -> str:
-        """A SQL expression over the key columns: how many salts the key has."""
-        if not self.hot_keys:
-            return "1"
-        salts = {
-            f"{hashed}L": math.ceil(self._tasks * SALTS_PER_TASK * min(share / DOMINANT_SHARE, 1))
-            for hashed, share in self.hot_keys.items()
-        }
-        key = "xxhash64(" + ", ".join(f"`{name}`" for name in self.on) + ")"
-        entries = ", ".join(f"{hashed}, {count}" for hashed, count in salts.items())
-        return f"if({key} IN ({', '.join(salts)}), map({entries})[{key}], 1)"
+    def hot_keys(self) -> dict[int, int]:
+        """By hash, the number of salts of each hot key."""
+        return self._probe.salts(self.on)
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join with a lookup in which no key dominates."""
@@ -91,14 +116,16 @@ class SkewedRows:
         rows, lookup = self._salted(self.rows, lookup, "_salt")
         return rows.join(lookup, [*self.on, "_salt"], how).drop("_salt")
 
-    def join_many(self, others: DataFrame, how: str = "inner") -> DataFrame:
+    def join_many(self, others: "DataFrame | SkewedRows", how: str = "inner") -> DataFrame:
         """Join with rows that may have dominant keys of their own."""
-        self._check(others, how, allowed=("inner", "left"))
-        other = SkewedRows(others.dropna(subset=self.on), self.on)
+        is_plain = isinstance(others, DataFrame)
+        other = SkewedRows(others.dropna(subset=self.on), self.on) if is_plain else others
+        self._check(other.rows, how, allowed=("inner", "left"))
         if not other.hot_keys:
             return self.join(other.rows, how)
-        right, left = other._salted(other.rows, self.rows, "_other_salt")
-        left, right = self._salted(left, right, "_salt")
+        both = self.hot_keys.keys() & other.hot_keys.keys()
+        right, left = other._salted(other.rows, self.rows, "_other_salt", both)
+        left, right = self._salted(left, right, "_salt", both)
         pairs = left.join(right, [*self.on, "_salt", "_other_salt"]).drop("_salt", "_other_salt")
         if how == "inner":
             return pairs
@@ -111,12 +138,18 @@ class SkewedRows:
         if self.rows.select(self.on).dtypes != other.select(self.on).dtypes:
             raise ValueError(f"Both sides of a salted join need the same types in {self.on}.")
 
-    def _salted(self, own: DataFrame, other: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-        """This side with one of its key's salts in column `name`, and the other side with each."""
-        salts = F.expr(self.salt_count_sql())
+    def _salted(
+        self, own: DataFrame, other: DataFrame, name: str, in_grid: Collection[int] = ()
+    ) -> tuple[DataFrame, DataFrame]:
+        """This side with one of its key's salts in column `name`, and the other side with each.
+
+        A key that is hot on both sides is `in_grid`: each side takes the root of its salts.
+        """
+        counts = self.hot_keys | {key: math.isqrt(self.hot_keys[key]) + 1 for key in in_grid}
+        salts = F.expr(salt_count_sql(", ".join(f"`{column}`" for column in self.on), counts))
         one = F.pmod(F.hash(*self._spread_by, F.spark_partition_id()), salts)
         each = F.explode(F.sequence(F.lit(0), salts - 1))
-        return own.withColumn(name, one), other.withColumn(name, each)
+        return own.withColumn(name, one), never_broadcast(other.withColumn(name, each))
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
@@ -124,6 +157,14 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def broadcast_by_measure_only(spark: SparkSession) -> None:
+    """Where no hint can be placed: let a session broadcast only what it has measured as small."""
+    planned = "spark.sql.autoBroadcastJoinThreshold"
+    measured = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    spark.conf.set(measured, spark.conf.get(measured, None) or spark.conf.get(planned))
+    spark.conf.set(planned, -1)
+
+
 def within_broadcast_limit(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

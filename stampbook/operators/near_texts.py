@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stampbook.functions.edits import MAX_EDITS, common_start, few_edits, inner_part
-from stampbook.operators.joins import never_broadcast, salted_join
+from stampbook.operators.joins import SkewedRows, never_broadcast, salted_join
 from stampbook.storage.scratch import materialize
 
 SEGMENTS = MAX_EDITS + 1
@@ -93,7 +93,8 @@ def _compare(rows: DataFrame) -> DataFrame:
     bucket, is_shorter = ["block", "bucket"], F.col("longer").isNull()
     shorter = rows.where(is_shorter).select(*bucket, "text")
     longer = rows.where(~is_shorter).select(*bucket, F.col("text").alias("other"))
-    candidates = shorter.join(longer, bucket).where(
+    pairs = SkewedRows(shorter, bucket, "text").join_many(SkewedRows(longer, bucket, "other"))
+    candidates = pairs.where(
         (F.length("text") < F.length("other")) | (F.col("text") < F.col("other"))
     )
     measured = candidates.select(

@@ -50,6 +50,7 @@ def run_day(
         run_together(spark, open_steps, at_once)
 
     run_steps(ingest.ingest_feed, settings.feeds)
+    load.require_deliveries(spark, settings, run_date)
     for group in load.load_order(settings.targets):
         run_steps(load.load_target, group)
     journal.complete(attempt)

@@ -1,7 +1,8 @@
 """Load: fill each configured warehouse table from staging with its configured SQL statement."""
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections import ChainMap
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import date, timedelta
 from functools import partial, reduce
 from graphlib import TopologicalSorter
@@ -13,10 +14,10 @@ from pyspark.sql import functions as F
 from stampbook import sql_fragments as sql
 from stampbook.feeds import ADDRESSES, REGISTRATIONS, stamp
 from stampbook.functions.statements import register_salt_functions, register_statement_functions
-from stampbook.operators.joins import SkewedRows
+from stampbook.operators.joins import HotKeys, broadcast_by_measure_only, salt_count_sql
 from stampbook.plans.rehearsal import snapshot_settings
-from stampbook.session import run_together, scoped_conf
-from stampbook.settings import PLANS, Settings, Target
+from stampbook.session import own_session, run_together
+from stampbook.settings import PLANS, Settings, SettingsError, Target
 from stampbook.snapshot import LOAD_DAY, Snapshot
 from stampbook.star.dimensions import CHILD_DIM_SQL
 from stampbook.star.fact import TRANSACTION_FACT_SQL
@@ -35,6 +36,19 @@ CONTROL_COLUMNS = {
 _views_in_use = Lock()
 
 
+class FeedMissing(SettingsError):
+    """A load was asked for although a feed that it needs has no complete delivery."""
+
+
+def require_deliveries(spark: SparkSession, settings: Settings, run_date: date) -> None:
+    """Refuse to load from a feed that is missing or half written; an empty delivery is fine."""
+    staging = settings.open_staging(spark)
+    for name, target in settings.targets.items():
+        if missing := [feed for feed in target.feeds if not staging.is_delivered(feed, run_date)]:
+            feeds = ", ".join(missing)
+            raise FeedMissing(f"{name}: no complete delivery of {feeds} for {run_date}")
+
+
 def load(
     spark: SparkSession,
     settings: Settings,
@@ -44,9 +58,12 @@ def load(
 ) -> None:
     """Replace every configured target for the run date, today by default.
 
-    Feeds come from the configured staging area unless `read_feed` supplies them.
+    Feeds come from the configured staging area, which must hold the date of each, unless
+    `read_feed` supplies them.
     """
     run_date = run_date or date.today()
+    if read_feed is None:
+        require_deliveries(spark, settings, run_date)
     for group in load_order(settings.targets):
         steps = [partial(load_target, spark, settings, name, run_date, read_feed) for name in group]
         run_together(spark, steps, at_once)
@@ -75,10 +92,10 @@ def target_rows(
 ) -> DataFrame:
     """The rows that a load would write to one target."""
     target, warehouse = settings.targets[name], settings.open_warehouse(spark)
-    read_feed = read_feed or settings.open_staging(spark).read
+    read_feed = read_feed or settings.open_staging(spark).read_for_load
     inputs = {feed: read_feed(feed) for feed in target.feeds}
     inputs |= {view: warehouse.read(table) for view, table in target.tables.items()}
-    inputs |= {view: warehouse.query(query) for view, query in target.queries.items()}
+    inputs |= {view: warehouse.query(query, view) for view, query in target.queries.items()}
     overrides = {"spark.sql.ansi.enabled": target.ansi}
     return run_statement(spark, target.statement, inputs, run_date, overrides, target.skewed_keys)
 
@@ -101,31 +118,40 @@ def run_statement(
     inputs: Mapping[str, DataFrame],
     run_date: date,
     overrides: Mapping[str, object] | None = None,
-    skewed_keys: Mapping[str, str] | None = None,
+    skewed_keys: Sequence[str] = (),
 ) -> DataFrame:
     """A statement's rows, with `inputs` as its tables and the run date as `:run_date`.
 
-    The views and the `overrides` of session settings exist only while the statement is resolved,
-    so it cannot come to depend on what some other target declared.
+    It runs in a session of its own with these views and `overrides` of settings, so it cannot come
+    to depend on what some other target declared, nor disturb one that runs beside it.
     """
-    resolve = partial(spark.sql, args={"run_date": run_date})
-
-    def salt_count(query: str) -> str:
-        keys = resolve(query).toDF("key").select(F.col("key").cast("string"))
-        return SkewedRows(keys, ["key"]).salt_count_sql()
-
-    with _views_in_use, scoped_conf(spark, overrides or {}):
+    with _views_in_use:
         register_statement_functions(spark)
         try:
             for view, rows in inputs.items():
                 rows.createOrReplaceTempView(view)
-            if skewed_keys:
-                counts = {name: salt_count(query) for name, query in skewed_keys.items()}
-                register_salt_functions(spark, counts)
-            return resolve(statement)
+            session = own_session(spark, overrides or {})
         finally:
             for view in inputs:
                 spark.catalog.dropTempView(view)
+    resolve = partial(session.sql, args={"run_date": run_date})
+    if skewed_keys:
+        _prepare_salts(session, map(resolve, skewed_keys))
+    return resolve(statement)
+
+
+def _prepare_salts(session: SparkSession, key_tables: Iterable[DataFrame]) -> None:
+    """Probe each table once for the hot values of all its columns, and define their salts."""
+
+    def salts_of(keys: DataFrame) -> dict[str, dict[int, int]]:
+        as_text = keys.select([F.col(name).cast("string") for name in keys.columns])
+        hot = HotKeys(as_text, *[[name] for name in keys.columns])
+        return {name: hot.salts([name]) for name in keys.columns}
+
+    salts = ChainMap(*run_together(session, [partial(salts_of, keys) for keys in key_tables]))
+    register_salt_functions(session, {name: salt_count_sql("key", salts[name]) for name in salts})
+    if any(salts.values()):
+        broadcast_by_measure_only(session)
 
 
 def loaded_totals(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -148,7 +174,7 @@ def load_all_targets(spark: SparkSession, data_dir: str, run_date: date = LOAD_D
     """Load the star schema on two days in a row, up to the run date, and count what stands."""
     settings = snapshot_settings(spark, data_dir)
     for day in (run_date - timedelta(days=1), run_date):
-        load(spark, settings, day, Snapshot(spark, data_dir).staged)
+        load(spark, settings, day, Snapshot(spark, data_dir).for_load)
     return loaded_totals(spark, settings)
 
 

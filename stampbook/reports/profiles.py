@@ -102,9 +102,9 @@ def _other_devices(holdings: DataFrame, card_devices: DataFrame) -> DataFrame:
     )
     cards = salted_join(held.select("cnsm_id", "card"), mains, ["cnsm_id"], "inner", "card")
     others = SkewedRows(cards.where(F.col("card") != F.col("main")), ["card"], "cnsm_id", held)
-    seen = others.join_many(card_devices)
+    seen = materialize(others.join_many(card_devices), "other-devices")
     on_main = card_devices.withColumnRenamed("card", "main")
-    unseen = seen.join(on_main, ["main", "mobile_uid"], "left_anti")
+    unseen = salted_join(seen, on_main, ["main", "mobile_uid"], "left_anti", spread_by="cnsm_id")
     return unseen.groupBy("cnsm_id").agg(F.count_distinct("mobile_uid").alias("other_devices"))
 
 

@@ -53,6 +53,16 @@ def scoped_conf(spark: SparkSession, overrides: Mapping[str, object]) -> Iterato
                 spark.conf.set(name, value)
 
 
+def own_session(spark: SparkSession, overrides: Mapping[str, object]) -> SparkSession:
+    """A copy of the session with its views and functions, whose settings no other thread shares."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    # Spark copies the views only when the catalog is first used.
+    copy.catalog.currentDatabase()
+    for name, value in overrides.items():
+        copy.conf.set(name, value)
+    return copy
+
+
 def run_together(
     spark: SparkSession, steps: Sequence[Callable[[], Result]], at_once: int = 4
 ) -> list[Result]:

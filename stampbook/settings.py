@@ -39,7 +39,7 @@ class Target:
     The statement sees each staged feed in `feeds` under the feed's name. It sees each warehouse
     table in `tables`, and the result of each of the `queries` that the warehouse runs itself, under
     its key there. With `ansi` off, a plain cast of bad text gives null instead of failing the load.
-    Each of the `skewed_keys` is a query for one join column that the statement salts by that name.
+    `skewed_keys` has a query per input, whose columns are the join keys that the statement salts.
     """
 
     table: str
@@ -47,21 +47,36 @@ class Target:
     feeds: Sequence[str] = ()
     tables: Mapping[str, str] = field(default_factory=dict)
     queries: Mapping[str, str] = field(default_factory=dict)
-    skewed_keys: Mapping[str, str] = field(default_factory=dict)
+    skewed_keys: Sequence[str] = ()
     ansi: bool = True
 
 
 @dataclass(frozen=True)
 class WarehouseSettings:
-    """Either the `path` of a folder of Parquet tables, or a connector's `format` and options."""
+    """Either the `path` of a folder of Parquet tables, or a connector's `format` and options.
+
+    See `FolderWarehouse` for `transfer`, and `ConnectorWarehouse` for `splits` and `bulk_load`.
+    """
 
     path: str | None = None
+    transfer: str | None = None
     format: str | None = None
     options: Mapping[str, object] = field(default_factory=dict, repr=False)
+    splits: Mapping[str, Mapping] = field(default_factory=dict)
+    bulk_load: Mapping[str, object] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         if bool(self.path) == bool(self.format):
             raise ValueError("give either a path or a format")
+        if self.splits and self.format != "jdbc":
+            raise ValueError("splits are for the format jdbc; others divide their reads themselves")
+        for name, split in self.splits.items():
+            RelationalSource(name, **split)
+
+    def open(self, spark: SparkSession) -> Warehouse:
+        if self.path:
+            return FolderWarehouse(spark, self.path, self.transfer)
+        return ConnectorWarehouse(spark, self.format, self.options, self.splits, self.bulk_load)
 
 
 @dataclass(frozen=True)
@@ -73,18 +88,11 @@ class Settings:
     feeds: Mapping[str, Source]
     targets: Mapping[str, Target]
 
-    def __post_init__(self) -> None:
-        for name, target in self.targets.items():
-            if target.queries and self.warehouse.path:
-                raise SettingsError(f"{name}: a folder of Parquet tables cannot run queries")
-
     def open_staging(self, spark: SparkSession) -> Staging:
         return Staging(spark, self.staging)
 
     def open_warehouse(self, spark: SparkSession) -> Warehouse:
-        if self.warehouse.path:
-            return FolderWarehouse(spark, self.warehouse.path)
-        return ConnectorWarehouse(spark, self.warehouse.format, self.warehouse.options)
+        return self.warehouse.open(spark)
 
     def read_target(self, spark: SparkSession, name: str) -> DataFrame:
         """The rows that the warehouse holds for a configured target."""
@@ -124,6 +132,8 @@ def read_settings(
     secrets = tomllib.loads(Path(credentials).read_text("utf-8")) if credentials else {}
     places = _fill({part: merged[part] for part in ("staging", "warehouse", "feeds")}, variables)
     warehouse = _with_credentials("warehouse", places["warehouse"], secrets)
+    if "bulk_load" in warehouse:
+        warehouse["bulk_load"] = _with_credentials("bulk_load", warehouse["bulk_load"], secrets)
     settings = Settings(
         staging=places["staging"],
         warehouse=_build("warehouse", WarehouseSettings, warehouse),

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook import sql_fragments as sql
-from stampbook.feeds import loaded_on
+from stampbook.feeds import RECEIPTS, loaded_on
 from stampbook.functions.dates import day_of
 from stampbook.functions.integers import to_integer
 from stampbook.functions.keys import random_key
 from stampbook.functions.receipts import item_count, receipt_txn_id
-from stampbook.operators.joins import SkewedRows
+from stampbook.operators.id_filter import possibly_among
+from stampbook.operators.joins import HotKeys, SkewedRows
 from stampbook.snapshot import LOAD_DAY, Snapshot
 from stampbook.star.dimensions import registration_dim
 from stampbook.storage.bulk_files import NULL_MARKER, read_bulk_files, write_bulk_files
@@ -36,6 +37,8 @@ FACT_SCHEMA = """
 
 # The key of a dimension that the feeds say nothing about: currency and channel.
 UNKNOWN_KEY = -1
+# The column that tells apart most transactions with the same id, or with none.
+SALE_SPREAD = "activity_timestamp"
 
 
 def transaction_fact(
@@ -49,9 +52,9 @@ def day_lines(
     transactions: DataFrame, receipts: DataFrame, regis_dim: DataFrame, run_date: date
 ) -> DataFrame:
     """The rows of one date's fact, still under the feeds' column names."""
-    sales = SkewedRows(loaded_on(transactions, run_date), ["app_transaction_id"])
+    sales = SkewedRows(loaded_on(transactions, run_date), ["app_transaction_id"], SALE_SPREAD)
     paired = paired_lines(sales, as_scans(loaded_on(receipts, run_date)), regis_dim)
-    unscanned = sales.join(scanned_ids(receipts), "left_anti")
+    unscanned = sales.join(scanned_ids(receipts, sales.rows), "left_anti")
     return paired.unionByName(unscanned, allowMissingColumns=True)
 
 
@@ -61,9 +64,14 @@ def as_scans(receipts: DataFrame) -> DataFrame:
     return identified.withColumnRenamed("ins_dt", "receipt_ins_dt")
 
 
-def scanned_ids(receipts: DataFrame) -> DataFrame:
-    """The transaction ids that receipts name: all that a load needs of other dates' receipts."""
-    return as_scans(receipts).select("app_transaction_id").distinct()
+def scanned_ids(receipts: DataFrame, sales: DataFrame) -> DataFrame:
+    """The ids of the sales that any receipt names, and a few more.
+
+    That is all a load needs of other dates' receipts. The rest of the history is dropped where it
+    is read, so what is shuffled follows the size of the day, not of the history.
+    """
+    ids = as_scans(receipts).select("app_transaction_id")
+    return possibly_among(ids, sales, "app_transaction_id").distinct()
 
 
 def paired_lines(sales: SkewedRows, scans: DataFrame, regis_dim: DataFrame) -> DataFrame:
@@ -72,12 +80,16 @@ def paired_lines(sales: SkewedRows, scans: DataFrame, regis_dim: DataFrame) -> D
     If `ins_dt` is among the keys of `sales`, only holders of that same date count. Cards are looked
     up last, so the rows that a shared card multiplies are never shuffled.
     """
-    pairs = sales.join_many(scans)
     card = ["loyalty_id", "ins_dt"] if "ins_dt" in sales.on else ["loyalty_id"]
+    scans = scans.dropna(subset=sales.on)
+    hot_in_scans = HotKeys(scans, sales.on, card)
+    pairs = sales.join_many(SkewedRows(scans, sales.on, "mobile_uid", hot_in_scans))
     holders = regis_dim.withColumnRenamed("lty_id", "loyalty_id").select(*card, "cnsm_id")
     # Cards are as frequent among pairs as on receipts, unless a transaction comes very often.
-    probe = pairs if sales.hot_keys else scans
-    return SkewedRows(pairs, card, "app_transaction_id", probe).join_many(holders, "left")
+    probe = pairs if sales.hot_keys else hot_in_scans
+    return SkewedRows(pairs, card, "app_transaction_id", probe).join_many(
+        SkewedRows(holders.dropna(subset=card), card, "cnsm_id"), "left"
+    )
 
 
 def fact_rows(lines: DataFrame, also: Sequence[str] = ()) -> DataFrame:
@@ -114,7 +126,7 @@ def fact_rows(lines: DataFrame, also: Sequence[str] = ()) -> DataFrame:
 def day_star(snapshot: Snapshot, run_date: date) -> tuple[DataFrame, DataFrame]:
     """The fact and the registration dimension of one of a snapshot's days, neither stored."""
     regis_dim = registration_dim(loaded_on(snapshot.registrations, run_date))
-    fact = transaction_fact(snapshot.transactions, snapshot.receipts, regis_dim, run_date)
+    fact = transaction_fact(snapshot.transactions, snapshot.for_load(RECEIPTS), regis_dim, run_date)
     return fact, regis_dim
 
 
@@ -125,7 +137,7 @@ def load_transaction_fact(
     snapshot, warehouse = Snapshot(spark, data_dir), work_warehouse(spark)
     extract = loaded_on(snapshot.registrations, run_date)
     regis_dim = publish(warehouse, "REGIS_DIM", registration_dim(extract))
-    fact = transaction_fact(snapshot.transactions, snapshot.receipts, regis_dim, run_date)
+    fact = transaction_fact(snapshot.transactions, snapshot.for_load(RECEIPTS), regis_dim, run_date)
     return publish(warehouse, "RTL_TXN_FCT", fact)
 
 

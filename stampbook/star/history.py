@@ -6,12 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampbook.operators.joins import SkewedRows, salted_join
+from stampbook.feeds import RECEIPTS, REGISTRATIONS, TRANSACTIONS
+from stampbook.operators.joins import HotKeys, SkewedRows
 from stampbook.session import empty_frame
 from stampbook.snapshot import Snapshot
 from stampbook.star.dimensions import registration_dim
 from stampbook.star.fact import (
     FACT_SCHEMA,
+    SALE_SPREAD,
     as_scans,
     fact_rows,
     fact_sql,
@@ -36,8 +38,11 @@ def fact_history(
     sales = transactions.where(wanted)
     regis_dim = registration_dim(registrations.where(wanted))
     scans = as_scans(receipts.where(wanted)).withColumnRenamed("receipt_ins_dt", "ins_dt")
-    paired = paired_lines(SkewedRows(sales, ["app_transaction_id", "ins_dt"]), scans, regis_dim)
-    unscanned = salted_join(sales, scanned_ids(receipts), ["app_transaction_id"], "left_anti")
+    keys = ["app_transaction_id"], ["app_transaction_id", "ins_dt"]
+    hot = HotKeys(sales, *keys)
+    by_id, by_id_and_date = (SkewedRows(sales, key, SALE_SPREAD, hot) for key in keys)
+    paired = paired_lines(by_id_and_date, scans, regis_dim)
+    unscanned = by_id.join(scanned_ids(receipts, sales), "left_anti")
     return fact_rows(paired.unionByName(unscanned, allowMissingColumns=True))
 
 
@@ -76,7 +81,7 @@ def read_history(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_transaction_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact history for every staged load date."""
     snapshot, folder = Snapshot(spark, data_dir), work_folder(spark, "fact-history")
-    reload_history(folder, snapshot.transactions, snapshot.receipts, snapshot.registrations)
+    reload_history(folder, *map(snapshot.for_load, (TRANSACTIONS, RECEIPTS, REGISTRATIONS)))
     return read_history(spark, folder)
 
 

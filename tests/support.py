@@ -127,6 +127,27 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_nodes(rows: DataFrame) -> list:
+    """The operators of the physical plan; after a `collect`, as they ran and with their metrics."""
+    found, waiting = [], [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        found.append(node := waiting.pop())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        else:
+            waiting += [node.children().apply(n) for n in range(node.children().size())]
+    return found
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute the rows, and count those that all exchanges of their plan wrote."""
+    rows.collect()
+    exchanges = [node.metrics() for node in plan_nodes(rows) if node.nodeName() == "Exchange"]
+    return sum(metrics.apply("shuffleRecordsWritten").value() for metrics in exchanges)
+
+
 def _struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 

@@ -181,7 +181,7 @@ def test_a_load_for_a_date_that_was_never_ingested_leaves_the_warehouse(spark, r
     run(root, "load", "--targets", "CHILD_DIM")
     with pytest.raises(SystemExit):
         run(root, "load", on=30)
-    assert "none of its feeds is staged for 2020-11-30" in capsys.readouterr().err
+    assert "no complete delivery of CP for 2020-11-30" in capsys.readouterr().err
     assert listed(spark.read.parquet(str(root / "warehouse/CHILD_DIM")), "ins_dt") == [(day(13),)]
 
 

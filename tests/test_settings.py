@@ -52,7 +52,8 @@ def test_later_files_add_targets_and_arguments_override_the_lists(tmp_path):
         ('feeds.X = { kind = "delimited", path = "p", colums = [] }', "colums"),
         ('feeds.X = { kind = "delimited", path = "p", header = false }', "declared columns"),
         ('targets.X = { table = "t" }', "statement"),
-        ('targets.X = { statement = "s", queries = { q = "SELECT 1" } }', "cannot run queries"),
+        ('warehouse = { path = "w", splits.T.split_column = "id" }', "for the format jdbc"),
+        ('warehouse = { format = "jdbc", splits.T.ranges = 4 }', "split_column or predicates"),
         ("warehouse = {}", "either a path or a format"),
         ('warehouse = { format = "jdbc", credentials = "w" }', "no section"),
         ('warehouse = { format = "jdbc", options = { password = "x" } }', "credentials file"),

@@ -1,19 +1,22 @@
 import json
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stampbook.plans.addresses import DOCUMENT_SCHEMA, append_address_files
 from stampbook.plans.load import load
 from stampbook.session import scoped_conf
-from stampbook.settings import Settings, Target, WarehouseSettings
+from stampbook.settings import Settings, Target, WarehouseSettings, read_settings
 from stampbook.sources.delimited import DelimitedSource
 from stampbook.sources.documents import DocumentCollection
 from stampbook.sources.lines import LINES_SCHEMA, read_lines, restore_files
 from stampbook.sources.relational import RelationalSource
+from stampbook.star.current import newest_addresses
 from stampbook.storage.warehouse import ConnectorWarehouse
-from tests.support import NOON, bag, frame, lines
+from tests.support import NOON, bag, frame, lines, listed, physical_plan
 
 SALES_SCHEMA = "ID bigint, SOLD timestamp_ntz"
 SALES = [(key, NOON) for key in [None, None, -(2**63), -5, *range(40), 7, 7, 5_000_000_000]]
@@ -85,18 +88,53 @@ def test_a_connector_warehouse_replaces_tables_and_runs_queries(spark, database)
     assert bag(warehouse.query("SELECT SUM(n) AS total FROM dim")) == bag([(3,)])
 
 
+@pytest.mark.parametrize(
+    "split",
+    [{"split_column": "id", "ranges": 3}, {"predicates": ["id < 9", "id >= 9", "id IS NULL"]}],
+)
+def test_warehouse_tables_and_queries_are_read_in_parallel(spark, database, split):
+    warehouse = ConnectorWarehouse(spark, "jdbc", database, {"sales": split, "all": split})
+    for rows in (warehouse.read("sales"), warehouse.query("SELECT * FROM sales", "all")):
+        assert len(bag(rows, F.spark_partition_id())) == 3
+        assert bag(rows) == bag(SALES)
+
+
+def test_the_example_site_splits_its_reads_and_writes_through_a_transfer_folder(spark, monkeypatch):
+    conf, saved = Path(__file__).parents[1] / "conf", {}
+    settings = read_settings(
+        conf / "site.example.toml",
+        credentials=conf / "credentials.example.toml",
+        variables={"run_date": "2020-11-17"},
+    )
+    assert set(settings.warehouse.splits) == {target.table for target in settings.targets.values()}
+    monkeypatch.setattr(DataFrameWriter, "save", lambda _, **options: saved.update(options))
+    settings.open_warehouse(spark).overwrite("mart.regis_dim", spark.range(3))
+    assert (saved["format"], saved["dbtable"]) == ("com.example.warehouse.spark", "mart.regis_dim")
+    assert saved["tempdir"] == "s3a://example-lake/transfer/2020-11-17"
+    assert {"url", "user", "password"} < set(saved)
+
+
 def test_delimited_lines_fill_columns_by_position(spark, tmp_path):
     texts = ["x|y", " 07 |é", "", "  ", "short", "1|2|3", '"a|b"|""', "x|y", "|"]
-    texts += ["#a|b", '"cut|off']
+    texts += ["#a|b", '"cut|off', "\t", " \t ", "\x01", "\x00"]
     (tmp_path / "one.csv").write_text("\r\n".join(texts), "utf-8")
     expected = [(" 07 ", "é"), ("short", None), ("1", "2"), ("a|b", None), ("x", "y")]
     expected += [(None, None), ("#a", "b"), ("cut|off", None)]
+    expected += [("\t", None), (" \t ", None), ("\x01", None), ("\x00", None)]
     named = DelimitedSource(str(tmp_path)).read(spark)
     declared = DelimitedSource(str(tmp_path), ["a", "b"]).read(spark)
     assert (named.columns, bag(named)) == (["x", "y"], bag(expected))
     assert (declared.columns, bag(declared)) == (["a", "b"], bag(expected))
 
 
+def test_a_large_delimited_file_is_split_and_loses_only_its_first_line(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("x|y\n\t\n" * 2000)
+    with scoped_conf(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        rows = DelimitedSource(str(tmp_path), ["a", "b"]).read(spark)
+        assert bag(rows) == {("x", "y"): 1999, ("\t", None): 2000}
+        assert len(bag(rows, F.spark_partition_id())) > 10 and "Exchange" not in physical_plan(rows)
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     expected = lines(*["x" * (n % 7) for n in range(3000)], file_name="a")
     expected += lines("é", file_name="b")
@@ -131,6 +169,17 @@ def test_address_files_are_appended_flat_under_the_stores_field_names(spark, tmp
     for _ in range(2):
         append_address_files(spark, str(tmp_path / "in"), collection)
     once = [("C1", "North", "Ash", "1 Oak Row", "1234567"), ("C2", *[None] * 4), (None,) * 5]
-    assert bag(collection.read(spark)) == bag(once * 2)
+    assert bag(collection.read(spark).drop("document_id")) == bag(once * 2)
+    assert len(bag(collection.read(spark).dropna(subset="document_id"), "document_id")) == 6
     assert "mobile_no" in collection.read(spark).columns
     assert "mobile-no" in spark.read.json(collection.path).columns
+
+
+@pytest.mark.parametrize("newest", ["5fae0a00" + "f" * 16, "f" * 24])
+def test_an_appended_address_becomes_its_consumers_newest(spark, tmp_path, newest):
+    collection = DocumentCollection("parquet", str(tmp_path), columns={"_id": "document_id"})
+    fields = "consumer_id string, city string"
+    collection.append(frame(f"document_id string, {fields}", [(newest, "C1", "Yew")]))
+    for city in ("Elm", "Ash"):
+        collection.append(frame(fields, [("C1", city)]))
+        assert listed(newest_addresses(collection.read(spark), "city")) == [("C1", city)]
