@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from stampbook import sql_fragments as sql
 from stampbook.feeds import TRANSACTION_VALUES, stamp
+from stampbook.operators.id_filter import possibly_among
 from stampbook.snapshot import DELIVERY_DAY, Snapshot
 from stampbook.star.current import current_transactions
-from stampbook.storage.keyed_table import KeyedTable
+from stampbook.storage.keyed_table import KeyedTable, id_range
 from stampbook.storage.scratch import work_folder
 
+ID = "app_transaction_id"
 VERSION_SCHEMA = """
     app_transaction_id bigint, internal_member_id string, transaction_point_value int,
     transaction_retail_value decimal(12,2), transaction_external_reference string,
@@ -19,33 +21,47 @@ VERSION_SCHEMA = """
 """
 
 
-def transaction_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The stored table of one row per transaction id."""
-    return KeyedTable(spark, folder, f"{VERSION_SCHEMA}, outcome string", ["app_transaction_id"])
+class TransactionTable(KeyedTable):
+    """Each row notes the last merge that delivered it, so a merge writes no other row."""
 
+    def read(self, matching=None, parts=None) -> DataFrame:
+        """The rows with their `outcome` in the latest merge: `kept` if it did not deliver them."""
+        outcome = F.when(F.col("merge_no") == self.version(), F.col("outcome")).otherwise("kept")
+        return super().read(matching, parts).withColumn("outcome", outcome).drop("merge_no")
 
-def merge_delivery(table: KeyedTable, delivery: DataFrame, run_date: date) -> None:
+
+def transaction_table(spark: SparkSession, folder: str) -> TransactionTable:
+    """The stored table of one row per transaction id, in ranges of ids."""
+    schema = f"{VERSION_SCHEMA}, outcome string, merge_no bigint"
+    return TransactionTable(spark, folder, schema, [ID], part=id_range(ID))
+
+
+def stored_versions(table: KeyedTable, arrived: DataFrame) -> DataFrame:
+    """The rows of a table in id ranges that have the ids of arrived transactions, and few more."""
+    ids = arrived.select(ID).dropna()
+    return possibly_among(table.read(parts=table.parts_of(ids)), ids, ID)
+
+
+def merge_delivery(table: TransactionTable, delivery: DataFrame, run_date: date) -> None:
     """Merge a delivery into the table, all or nothing, and note on each row what became of it.
 
     A row is `inserted`, `updated`, `unchanged` (delivered with the same values) or `kept` (not
-    delivered). Only the first two get the run date. Nothing is deleted.
+    delivered). Only the first two get the run date. Nothing is deleted. Only the id ranges of the
+    delivery are read, and only its own ids are shuffled and written.
     """
     values = F.struct(*TRANSACTION_VALUES)
-    stored = table.read().select("app_transaction_id", values.alias("old"), "ins_dt")
-    delivered = current_transactions(stamp(delivery, run_date))
-    both = stored.join(
-        delivered.select("app_transaction_id", values.alias("new")), "app_transaction_id", "full"
-    )
-    outcome = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("new").isNull(), "kept")
-        .when(F.col("old") == F.col("new"), "unchanged")
-        .otherwise("updated")
+    stored = stored_versions(table, delivery).select(ID, values.alias("old"), "ins_dt")
+    delivered = current_transactions(stamp(delivery, run_date)).select(ID, values.alias("new"))
+    same = F.col("old") == F.col("new")
+    outcome = F.when(F.col("old").isNull(), "inserted").when(same, "unchanged").otherwise("updated")
+    merged = delivered.join(stored, ID, "left").select(
+        ID,
+        "new.*",
+        F.when(same, F.col("ins_dt")).otherwise(F.lit(run_date)).alias("ins_dt"),
+        outcome.alias("outcome"),
+        F.lit(table.version() + 1).alias("merge_no"),
     )
-    judged = both.withColumns({"outcome": outcome, "standing": F.coalesce("new", "old")})
-    changed = F.col("outcome").isin("inserted", "updated")
-    ins_dt = F.when(changed, F.lit(run_date)).otherwise(F.col("ins_dt")).alias("ins_dt")
-    table.replace(judged.select("app_transaction_id", "standing.*", ins_dt, "outcome"))
+    table.upsert(merged)
 
 
 def merge_transactions(
@@ -55,7 +71,7 @@ def merge_transactions(
     snapshot = Snapshot(spark, data_dir)
     table = transaction_table(spark, work_folder(spark, "transactions"))
     history = current_transactions(snapshot.transactions)
-    table.replace(history.withColumn("outcome", F.lit("inserted")))
+    table.replace(history.withColumns({"outcome": F.lit("inserted"), "merge_no": F.lit(0)}))
     merge_delivery(table, snapshot.transaction_source, run_date)
     return table.read()
 

@@ -1,9 +1,10 @@
 """A Parquet table with one row per key that takes merges all or nothing."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -11,16 +12,27 @@ from stampbook.operators.versions import greatest_per_key
 from stampbook.session import empty_frame
 from stampbook.storage import files
 
+IDS_PER_PART_BITS = 24
+MAX_PARTS = 4096
+
 _VERSION = "_version-"
 
+# For each part, the numbered folders that hold it: its whole rows, then the changes since.
+Layout = dict[int, list[int]]
+
+
+def id_range(column: str) -> Column:
+    """Parts of consecutive ids. Ranges far apart share a part, which bounds the number of parts."""
+    return F.pmod(F.shiftright(column, IDS_PER_PART_BITS), F.lit(MAX_PARTS))
+
 
 class KeyedTable:
     """A table that is changed in numbered versions, by one writer at a time.
 
-    Whole contents alternate between two `base` folders, so a merge never writes over what it
-    reads. An upsert stores only its own rows, in a `change` folder; after `max_changes` of them
-    they are folded into a new base. A folder counts once its version marker exists, so a write
-    that stops leaves the table as it was, and writing a version a second time does nothing.
+    `part`, an integer computed from the keys, divides the table. An upsert stores only its own
+    rows, beside the parts that it touches; a part with `max_changes` of them is written anew. No
+    write goes to a folder in use, and a version counts once the file that lists its folders
+    exists. So a write that stops leaves the table as it was, and a repeated one does nothing.
     """
 
     def __init__(
@@ -30,67 +42,71 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         max_changes: int = 8,
+        part: Column | None = None,
     ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
         self.max_changes = max_changes
+        self._part = part
+        self._stored = StructType([*self.schema, StructField("_deleted", BooleanType())])
 
     def version(self) -> int:
         """The last version written, or -1 if there is none."""
-        return max(self._live_folders().values(), default=-1)
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        written = files.names(self.spark, self.folder, f"{_VERSION}*")
+        return max((int(name.removeprefix(_VERSION)) for name in written), default=-1)
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts that rows with the key columns fall in."""
+        if self._part is None:
+            return {0}
+        return {part for (part,) in rows.select(self._part).distinct().collect()}
+
+    def read(
+        self, matching: DataFrame | None = None, parts: Collection[int] | None = None
+    ) -> DataFrame:
         """The current rows. The frame stays readable during the next write, not beyond it.
 
-        `matching` holds some or all key columns, and keeps only the rows with those values. They
-        are picked as the files are scanned, so a small batch does not shuffle a large table.
+        Only the files of `parts` are opened, if given. `matching` holds some or all key columns,
+        and keeps only the rows with those values.
         """
-        live = self._live_folders()
-        if not live:
-            return empty_frame(self.spark, self.schema)
-        base, *changes = live
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
-
-        rows = wanted(self.spark.read.schema(self.schema).parquet(f"{self.folder}/{base}"))
-        if changes:
-            rows = self._apply(rows, wanted(self._changes(changes)), overlapping=len(changes) > 1)
-        return rows.select(self.schema.names)
+        layout = self._layout()
+        chosen = layout.keys() if parts is None else layout.keys() & set(parts)
+        return self._rows({part: layout[part] for part in chosen}, matching)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table; they may be derived from `read`."""
-        self._write_base(rows, self.version() + 1)
+        self._commit(self._write(rows, self._layout()), self.version() + 1)
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, deleted: str | None = None
     ) -> None:
         """Insert or replace one row per key. A true value in column `deleted` removes the key."""
-        live = self._live_folders()
-        current = max(live.values(), default=-1)
+        current, layout = self.version(), self._layout()
         version = current + 1 if version is None else version
         if version <= current:
             return
-        changes = rows.withColumn("_deleted", F.col(deleted) if deleted else F.lit(False))
-        if not live:
-            self._write_base(changes.where(~F.col("_deleted")), version)
-            return
-        self._write(f"change-{len(live)}", changes.to(self._change_schema()), version)
-        if len(live) >= self.max_changes:
-            self._write_base(self.read(), version)
-
-    def _change_schema(self) -> StructType:
-        return StructType([*self.schema, StructField("_deleted", BooleanType())])
+        for part, slots in self._write(rows, layout, deleted).items():
+            layout[part] = layout.get(part, []) + slots
+        if full := {part: slots for part, slots in layout.items() if len(slots) > self.max_changes}:
+            folded = self._write(self._rows(full), layout)
+            layout = {part: slots for part, slots in layout.items() if part not in full} | folded
+        self._commit(layout, version)
+
+    def _rows(self, layout: Layout, matching: DataFrame | None = None) -> DataFrame:
+        def layer(order: int) -> DataFrame:
+            paths = [self._path(part, at[order]) for part, at in layout.items() if order < len(at)]
+            rows = self.spark.read.schema(self._stored).parquet(*paths)
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
-    def _changes(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._change_schema())
-        numbered = [
-            reader.parquet(f"{self.folder}/{name}").withColumn("_order", F.lit(order))
-            for order, name in enumerate(folders)
-        ]
-        return reduce(DataFrame.union, numbered)
+        if not layout:
+            return empty_frame(self.spark, self.schema)
+        rows, depth = layer(0), max(map(len, layout.values()))
+        if depth > 1:
+            layers = [layer(order).withColumn("_order", F.lit(order)) for order in range(1, depth)]
+            rows = self._apply(rows, reduce(DataFrame.union, layers), overlapping=depth > 2)
+        return rows.where(~F.col("_deleted")).select(self.schema.names)
 
     def _apply(self, rows: DataFrame, changes: DataFrame, overlapping: bool) -> DataFrame:
         changed = changes.select([F.col(key).alias(f"_changed_{key}") for key in self.keys])
@@ -98,27 +114,31 @@ class KeyedTable:
         if overlapping:
             values = changes.drop("_order", *self.keys).columns
             changes = greatest_per_key(changes, self.keys, ["_order", *values])
-        standing = changes.where(~F.col("_deleted")).drop("_order", "_deleted")
-        return rows.join(changed, same_key, "left_anti").unionByName(standing)
-
-    def _write_base(self, rows: DataFrame, version: int) -> None:
-        spare = "base-1" if "base-0" in self._live_folders() else "base-0"
-        self._write(spare, rows.to(self.schema), version)
-
-    def _write(self, name: str, rows: DataFrame, version: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.folder}/{name}")
-        files.mark(self.spark, f"{self.folder}/{name}/{_VERSION}{version}")
-
-    def _live_folders(self) -> dict[str, int]:
-        """The newest base and the changes since, with their versions, oldest first."""
-        written = sorted(
-            (int(marker.removeprefix(_VERSION)), name.startswith("base"), name)
-            for name in files.names(self.spark, self.folder, "{base,change}-*")
-            for marker in files.names(self.spark, f"{self.folder}/{name}", f"{_VERSION}*")
-        )
-        live: dict[str, int] = {}
-        for version, is_base, name in written:
-            if is_base:
-                live.clear()
-            live[name] = version
-        return live
+        return rows.join(changed, same_key, "left_anti").unionByName(changes.drop("_order"))
+
+    def _write(self, rows: DataFrame, in_use: Layout, deleted: str | None = None) -> Layout:
+        """Write each part's rows to a folder that it does not use, and say which."""
+        rows = rows.withColumn("_deleted", F.col(deleted) if deleted else F.lit(False))
+        rows, slots = rows.to(self._stored), set(range(self.max_changes + 2))
+        spare = {part: min(slots - set(in_use.get(part, ()))) for part in self.parts_of(rows)}
+        if len(spare) == 1:
+            rows.write.mode("overwrite").parquet(self._path(*spare.keys(), *spare.values()))
+        elif spare:
+            pairs = ", ".join(f"{part}L, {slot}" for part, slot in spare.items())
+            places = {"part": self._part, "slot": F.expr(f"map({pairs})")[self._part]}
+            writer = rows.withColumns(places).hint("rebalance", "part").write.mode("overwrite")
+            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*places)
+            writer.parquet(f"{self.folder}/rows")
+        return {part: [slot] for part, slot in spare.items()}
+
+    def _path(self, part: int, slot: int) -> str:
+        return f"{self.folder}/rows/part={part}/slot={slot}"
+
+    def _commit(self, layout: Layout, version: int) -> None:
+        listing = json.dumps(sorted(layout.items()))
+        files.write_text(self.spark, f"{self.folder}/{_VERSION}{version}", listing)
+
+    def _layout(self) -> Layout:
+        if (version := self.version()) < 0:
+            return {}
+        return dict(json.loads(files.read_text(self.spark, f"{self.folder}/{_VERSION}{version}")))

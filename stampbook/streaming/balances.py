@@ -9,20 +9,23 @@ from pyspark.sql.streaming import StreamingQuery
 from stampbook import sql_fragments as sql
 from stampbook.feeds import TRANSACTIONS
 from stampbook.functions.amounts import total_count
-from stampbook.maintenance.transactions import VERSION_SCHEMA
+from stampbook.maintenance.transactions import ID, VERSION_SCHEMA, stored_versions
 from stampbook.snapshot import Snapshot
 from stampbook.star.current import TRANSACTION_PRECEDENCE, current_transactions
-from stampbook.storage.keyed_table import KeyedTable
+from stampbook.storage.keyed_table import KeyedTable, id_range
 from stampbook.storage.scratch import work_folder
 from stampbook.streaming.batches import start_batches
 from stampbook.streaming.replay import replay
 
 BALANCE_SCHEMA = "internal_member_id string, transactions bigint, balance bigint, earned bigint"
+MEMBER_PARTS = 16
 
 
 def balance_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The balances that the stream in `folder` keeps."""
-    return KeyedTable(spark, f"{folder}/balances", BALANCE_SCHEMA, ["internal_member_id"])
+    member = "internal_member_id"
+    part = F.pmod(F.xxhash64(member), F.lit(MEMBER_PARTS))
+    return KeyedTable(spark, f"{folder}/balances", BALANCE_SCHEMA, [member], part=part)
 
 
 def start_balances(
@@ -39,7 +42,7 @@ def book_batch(folder: str, transactions: DataFrame, batch: int) -> None:
     old versions in place, so the replay finds the same changes and skips only the balances.
     """
     spark = transactions.sparkSession
-    versions = KeyedTable(spark, f"{folder}/versions", VERSION_SCHEMA, ["app_transaction_id"])
+    versions = KeyedTable(spark, f"{folder}/versions", VERSION_SCHEMA, [ID], part=id_range(ID))
     balances = balance_table(spark, folder)
 
     changes = _winning_versions(transactions, versions)
@@ -47,7 +50,8 @@ def book_batch(folder: str, transactions: DataFrame, batch: int) -> None:
     changes = spark.read.schema(changes.schema).parquet(f"{folder}/last-changes")
 
     bookings = _per_member(_bookings(changes, "new", 1).union(_bookings(changes, "old", -1)))
-    before = balances.read(matching=bookings.select("internal_member_id"))
+    members = bookings.select("internal_member_id")
+    before = balances.read(members, balances.parts_of(members))
     after = _per_member(before.union(bookings)).withColumn("closed", F.col("transactions") == 0)
     balances.upsert(after, batch, deleted="closed")
     versions.upsert(changes.select("app_transaction_id", "new.*"), batch)
@@ -62,10 +66,10 @@ def stream_member_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _winning_versions(transactions: DataFrame, versions: KeyedTable) -> DataFrame:
     """Per id whose version changes, the `new` one and the `old` one, if any."""
-    key, version = "app_transaction_id", F.struct(*TRANSACTION_PRECEDENCE)
-    arrived = current_transactions(transactions).select(key, version.alias("new"))
-    affected = versions.read(matching=arrived.select(key)).select(key, version.alias("old"))
-    compared = arrived.join(affected, key, "left")
+    version = F.struct(*TRANSACTION_PRECEDENCE)
+    arrived = current_transactions(transactions).select(ID, version.alias("new"))
+    affected = stored_versions(versions, transactions).select(ID, version.alias("old"))
+    compared = arrived.join(affected, ID, "left")
     return compared.where(F.col("old").isNull() | (F.col("new") > F.col("old")))
 
 

@@ -20,16 +20,16 @@ def start_distinct_versions(
     """Append each distinct row to the output in the batch that first brings it.
 
     `dropDuplicates` would shuffle all copies of a row to one task. An aggregate merges them where
-    they are read; a row is new while its first and last sighting are the same batch.
+    they are read, and counts a row's copies in all batches so far. The row is new if nothing is
+    left of that count once this batch's own copies are taken off.
     """
-    sightings = (
-        transactions.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*TRANSACTION_COLUMNS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
+    rows = transactions.select(*TRANSACTION_COLUMNS)
+    so_far = rows.groupBy(*TRANSACTION_COLUMNS).count()
+    sightings = so_far.union(rows.withColumn("count", F.lit(-1)))
 
     def handle(seen: DataFrame, batch: int) -> None:
-        new = seen.where("is_new").drop("is_new")
+        earlier = seen.groupBy(*TRANSACTION_COLUMNS).agg(F.sum("count").alias("earlier"))
+        new = earlier.where(F.col("earlier") == 0).drop("earlier")
         new.write.mode("overwrite").parquet(f"{folder}/output/batch={batch}")
 
     files.make_folder(transactions.sparkSession, f"{folder}/output")

@@ -10,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from stampbook import sql_fragments as sql
 from stampbook.feeds import RECEIPTS, TRANSACTIONS, loaded_on
 from stampbook.functions.receipts import item_count, receipt_txn_id
-from stampbook.operators.joins import SkewedRows
+from stampbook.operators.id_filter import possibly_among
+from stampbook.operators.joins import HotKeys, SkewedRows
 from stampbook.snapshot import LOAD_DAY, Snapshot
 from stampbook.star.dimensions import registration_dim
 from stampbook.storage import files
-from stampbook.storage.scratch import work_folder
+from stampbook.storage.scratch import temporary_table, work_folder
 from stampbook.storage.warehouse import publish, work_warehouse
 from stampbook.streaming.batches import start_batches
 from stampbook.streaming.replay import replay
@@ -41,7 +42,7 @@ def start_matching(
 
     Either side may come first, by any time. A stream-stream join would have to hold every row in
     its state for good, with all rows of an id in one task. Here arrivals are stored by load date
-    instead, and a batch is joined with the dates that it touches, in joins that salt hot keys.
+    instead, and the dates that a batch touches are cut to its ids before they are joined.
     """
     spark = transactions.sparkSession
     sales = transactions.select(*_SALE, F.lit("sale").alias("side"))
@@ -51,7 +52,8 @@ def start_matching(
     arrivals = sales.unionByName(
         scans.select(*_SCAN, F.lit("scan").alias("side")), allowMissingColumns=True
     ).where(F.col("app_transaction_id").isNotNull())
-    holders = regis_dim.select(F.col("lty_id").alias("loyalty_id"), "cnsm_id")
+    cards = regis_dim.select(F.col("lty_id").alias("loyalty_id"), "cnsm_id")
+    holders = SkewedRows(cards.dropna(subset="loyalty_id"), ["loyalty_id"], "cnsm_id")
 
     def handle(rows: DataFrame, batch: int) -> None:
         seen = f"{folder}/seen"
@@ -61,8 +63,11 @@ def start_matching(
         dates = [f"{seen}/{name}" for name in files.names(spark, seen, "ins_dt=*")]
         if touched := [day for day in dates if files.exists(spark, f"{day}/batch={batch}")]:
             stored = spark.read.schema(numbered.schema).option("basePath", seen).parquet(*touched)
-            pairs = _new_pairs(stored, holders, batch)
-            pairs.write.mode("overwrite").parquet(f"{folder}/output/batch={batch}")
+            arrived = stored.where(F.col("batch") == batch)
+            related = possibly_among(stored, arrived, "app_transaction_id")
+            with temporary_table(related, "related") as related:
+                pairs = _new_pairs(related, holders, batch)
+                pairs.write.mode("overwrite").parquet(f"{folder}/output/batch={batch}")
 
     files.make_folder(spark, f"{folder}/output")
     return start_batches(arrivals, handle, folder, every)
@@ -85,16 +90,18 @@ def stream_receipt_matching(
     return matches(spark, folder)
 
 
-def _new_pairs(stored: DataFrame, holders: DataFrame, batch: int) -> DataFrame:
+def _new_pairs(stored: DataFrame, holders: SkewedRows, batch: int) -> DataFrame:
     """The pairs whose later half came in this batch."""
     sales, scans = (stored.where(F.col("side") == side) for side in ("sale", "scan"))
+    hot_sales, hot_scans = HotKeys(sales, _KEY), HotKeys(scans, _KEY, holders.on)
     is_new = F.col("batch") == batch
 
     def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-        return SkewedRows(left.select(_SALE), _KEY).join_many(right.select(_SCAN))
+        by_id = SkewedRows(left.select(_SALE), _KEY, "activity_timestamp", hot_sales)
+        return by_id.join_many(SkewedRows(right.select(_SCAN), _KEY, "loyalty_id", hot_scans))
 
     new = pairs(sales, scans.where(is_new)).union(pairs(sales.where(is_new), scans.where(~is_new)))
-    return SkewedRows(new, ["loyalty_id"], "app_transaction_id").join_many(holders, "left")
+    return SkewedRows(new, holders.on, "app_transaction_id", hot_scans).join_many(holders, "left")
 
 
 MATCHES_SQL = f"""

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,26 +16,33 @@ from stampbook.streaming.batches import start_batches
 from stampbook.streaming.replay import replay
 
 PAUSE_MINUTES = 30
+ACROSS_MONTHS = -1
 VISIT_SCHEMA = """
     internal_member_id string, visit_start timestamp_ntz, visit_end timestamp_ntz, row_count bigint
 """
 
 
 def visit_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The visits that the stream in `folder` keeps."""
-    return KeyedTable(spark, folder, VISIT_SCHEMA, ["internal_member_id", "visit_start"])
+    """The visits that the stream in `folder` keeps, by month; the few across months lie apart."""
+    first, last = _month_part(F.col("visit_start")), _month_part(F.col("visit_end"))
+    part = F.when(first == last, first).otherwise(ACROSS_MONTHS)
+    keys = ["internal_member_id", "visit_start", "visit_end"]
+    return KeyedTable(spark, folder, VISIT_SCHEMA, keys, part=part)
 
 
 def start_visits(transactions: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep a table of visits up to date, open ones included.
 
     Spark's session windows need a watermark before they emit, and give all of a member's rows to
-    one task, so each batch is merged into the stored visits instead.
+    one task, so each batch is merged into the stored visits of the months that it can reach.
     """
     table = visit_table(transactions.sparkSession, folder)
 
     def handle(rows: DataFrame, batch: int) -> None:
-        stored = table.read(matching=rows.select("internal_member_id").distinct())
+        rows, pause = with_member_and_time(rows), F.make_dt_interval(mins=F.lit(PAUSE_MINUTES))
+        near = [_month_part(F.col("activity_timestamp") + reach) for reach in (-pause, pause)]
+        months = [month for (month,) in rows.select(F.explode(F.array(*near))).distinct().collect()]
+        stored = table.read(rows.select("internal_member_id").distinct(), [*months, ACROSS_MONTHS])
         table.upsert(visit_changes(stored, rows), batch, deleted="absorbed")
 
     return start_batches(transactions, handle, folder, every)
@@ -58,29 +65,34 @@ def visit_changes(visits: DataFrame, transactions: DataFrame) -> DataFrame:
         )
         .select(visits.columns)
     )
-    pieces = visits.withColumn("stored_start", F.col("visit_start")).unionByName(
+    pieces = visits.withColumn("stored", F.struct("visit_start", "visit_end")).unionByName(
         spans, allowMissingColumns=True
     )
 
     in_time = Window.partitionBy(member).orderBy("visit_start")
     reached = F.max("visit_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     after_pause = F.col("visit_start") > reached + F.make_dt_interval(mins=F.lit(PAUSE_MINUTES))
+    bounds = F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end")
     merged = (
         pieces.withColumn("after_pause", after_pause)
         .withColumn("visit_no", F.count_if("after_pause").over(in_time))
         .groupBy(member, "visit_no")
         .agg(
-            F.min("visit_start").alias("begins"),
-            F.max("visit_end").alias("visit_end"),
+            F.struct(*bounds).alias("span"),
             F.sum("row_count").alias("row_count"),
-            F.collect_list("stored_start").alias("stored_starts"),
-            (F.count("*") > F.count("stored_start")).alias("changed"),
+            F.collect_list("stored").alias("stored"),
+            (F.count("*") > F.count("stored")).alias("changed"),
         )
         .where("changed")
+        .withColumn("key", F.explode(F.array_union(F.array("span"), "stored")))
     )
-    keys = F.explode(F.array_union(F.array("begins"), "stored_starts"))
-    absorbed = (F.col("visit_start") != F.col("begins")).alias("absorbed")
-    return merged.withColumn("visit_start", keys).select(*visits.columns, absorbed)
+    absorbed = (F.col("key") != F.col("span")).alias("absorbed")
+    return merged.select(member, "key.*", "row_count", absorbed)
+
+
+def _month_part(moment: Column) -> Column:
+    day = moment.cast("date")
+    return F.year(day) * 12 + F.month(day)
 
 
 def stream_member_visits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from stampbook.feeds import RECEIPTS
 from stampbook.session import run_together, scoped_conf
 from stampbook.storage import files, scratch
 from stampbook.storage.bulk_files import NULL_MARKER, read_bulk_files, write_bulk_files
-from stampbook.storage.keyed_table import KeyedTable
+from stampbook.storage.keyed_table import KeyedTable, id_range
 from stampbook.storage.staging import RowCountMismatch
 from stampbook.storage.warehouse import FolderWarehouse
 from tests.support import bag, day, frame, receipt, receipts
@@ -39,6 +39,7 @@ def test_an_empty_delivery_clears_its_date(staging):
     staging.backfill(RECEIPTS, receipts(*HISTORY))
     staging.replace(RECEIPTS, receipts(), day(11))
     assert bag(staging.read(RECEIPTS)) == bag(HISTORY[:1])
+    assert staging.is_delivered(RECEIPTS, day(11))
     assert staging.read(RECEIPTS, day(11)).isEmpty() and staging.read(RECEIPTS, day(12)).isEmpty()
 
 
@@ -66,10 +67,45 @@ def test_a_failed_delivery_leaves_the_other_dates_readable(staging):
     staging.backfill(RECEIPTS, receipts(*HISTORY))
     with pytest.raises(Exception, match="stopped"):
         staging.replace(RECEIPTS, failing(staging.read(RECEIPTS, day(10))), day(12))
-    assert day(12) in staging.load_dates(RECEIPTS)
+    assert not staging.is_delivered(RECEIPTS, day(12))
     assert bag(staging.read(RECEIPTS)) == bag(HISTORY)
 
 
+def test_a_failed_redelivery_leaves_the_dates_earlier_rows(staging):
+    staging.backfill(RECEIPTS, receipts(*HISTORY))
+    with pytest.raises(Exception, match="stopped"):
+        staging.replace(RECEIPTS, failing(staging.read(RECEIPTS, day(10))), day(11))
+    assert staging.is_delivered(RECEIPTS, day(11))
+    assert bag(staging.read(RECEIPTS)) == bag(HISTORY)
+
+
+def test_a_failed_load_leaves_the_earlier_table(spark, tmp_path):
+    warehouse = FolderWarehouse(spark, tmp_path)
+    warehouse.overwrite("T", receipts(*HISTORY))
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.overwrite("T", failing(warehouse.read("T")))
+    assert bag(warehouse.read("T")) == bag(spark.read.parquet(f"{tmp_path}/T")) == bag(HISTORY)
+
+
+@pytest.mark.parametrize("step", ["clear_table", "_move"])
+def test_a_table_stays_whole_if_a_load_stops_while_switching(spark, tmp_path, monkeypatch, step):
+    warehouse, real = FolderWarehouse(spark, tmp_path), getattr(files, step)
+    warehouse.overwrite("T", spark.range(3))
+
+    def stop_after_one(spark, path, *arguments):
+        real(spark, path, *arguments)
+        if not path.endswith("_SUCCESS"):
+            raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(files, step, stop_after_one)
+        warehouse.overwrite("T", spark.range(100, numPartitions=4))
+    assert bag(warehouse.read("T")) == bag(zip(range(100)))
+    warehouse.overwrite("T", spark.range(5))
+    assert bag(warehouse.read("T")) == bag(zip(range(5)))
+    assert bag(spark.read.parquet(f"{tmp_path}/T")) == bag(zip(range(5)))
+
+
 def test_a_feed_that_was_never_staged_is_an_error_not_an_empty_table(staging):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         staging.read(RECEIPTS)
@@ -103,8 +139,10 @@ def test_a_stopped_rewrite_loses_nothing_and_is_finished_by_the_next_write(spark
     assert bag(spark.read.parquet(staging.folder(RECEIPTS))) == bag([*HISTORY, receipt("5")])
 
 
-def test_a_keyed_table_follows_a_dictionary_through_folds(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, "key string, value int", ["key"], max_changes=2)
+@pytest.mark.parametrize("in_parts", [False, True])
+def test_a_keyed_table_follows_a_dictionary_through_folds(spark, tmp_path, in_parts):
+    part = F.coalesce(F.ascii("key") % 2, F.lit(0)) if in_parts else None
+    table = KeyedTable(spark, tmp_path, "key string, value int", ["key"], max_changes=2, part=part)
     expected = {}
     for step, keys in enumerate(["ab", "bc", "a", "", "cd", "ba", "d"]):
         changes = [(key, step, (step + place) % 3 == 2) for place, key in enumerate([*keys, None])]
@@ -116,7 +154,18 @@ def test_a_keyed_table_follows_a_dictionary_through_folds(spark, tmp_path):
         picked = table.read(matching=frame("key string", zip("bbc")))
         assert bag(picked) == bag(row for row in standing if row[0] in ("b", "c"))
     assert table.version() == 6
-    assert len(list(tmp_path.iterdir())) == 4
+    assert len(list((tmp_path / "rows/part=0").iterdir())) == 4
+
+
+def test_a_keyed_table_neither_reads_nor_rewrites_untouched_parts(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, "id long", ["id"], max_changes=1, part=id_range("id"))
+    table.replace(frame("id long", [(1,), (2**24,), (2**25,)]))
+    untouched = data_files(f"{tmp_path}/rows/part=1")
+    for id in (2, 3):
+        table.upsert(batch := frame("id long", [(id,), (2**25 + id,)]))
+    near = table.read(parts=table.parts_of(batch))
+    assert near.count() == 6 and not any("part=1" in path for path in near.inputFiles())
+    assert table.read().count() == 7 and data_files(f"{tmp_path}/rows/part=1") == untouched
 
 
 def test_a_keyed_table_ignores_a_replayed_version_and_a_failed_write(spark, tmp_path):

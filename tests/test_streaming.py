@@ -100,7 +100,7 @@ def test_landed_files_are_staged_once_beside_the_batch_history(spark, staging, t
     landing.mkdir()
     for name in ("first", "second"):
         (landing / f"{name}.csv").write_text(f"header\n{name}|L1\n{name}|L1\n")
-        arriving = DelimitedSource(str(landing), RECEIPT_COLUMNS).stream(spark)
+        arriving = DelimitedSource(str(landing), RECEIPT_COLUMNS)
         receipt_files.start_staging(arriving, staging, DAY, folder).awaitTermination()
         forget_last_commit(folder)
     assert bag(staging.read(RECEIPTS), "ins_dt") == {(day(12),): 1, (DAY,): 4}
@@ -110,6 +110,49 @@ def test_landed_files_are_staged_once_beside_the_batch_history(spark, staging, t
     }
 
 
+def land(folder: Path, name: str) -> DelimitedSource:
+    """Put a file of one receipt in place at once, as a file transfer would."""
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / ".incoming").write_text(f"header\n{name}|L1\n")
+    (folder / ".incoming").rename(folder / f"{name}.csv")
+    return DelimitedSource(str(folder), RECEIPT_COLUMNS)
+
+
+def test_a_second_stream_neither_doubles_nor_loses_lines(staging, tmp_path):
+    runs = [("a", "one", 13), ("b [1]+%", "one", 13), ("c", "two", 13), ("d", "three", 14)]
+    runs.append(("e", "one", 14))
+    for name, job, on in runs:
+        landing, folder = land(tmp_path / "landing", name), str(tmp_path / job)
+        receipt_files.start_staging(landing, staging, day(on), folder).awaitTermination()
+    staged = bag(staging.read(RECEIPTS), "sblp_transaction_id", "file_name", "ins_dt")
+    assert staged == bag((name, f"{name}.csv", day(on)) for name, _, on in runs)
+
+
+def test_a_running_stream_moves_to_the_next_dates_folder(staging, tmp_path):
+    staging.replace(RECEIPTS, receipts(receipt("ingested")), day(12))
+    land(tmp_path / f"landing/{day(12)}", "ingested")
+    landing, folder = land(tmp_path / f"landing/{DAY}", "today"), str(tmp_path / "job")
+    query = receipt_files.start_staging(landing, staging, DAY, folder, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        land(tmp_path / f"landing/{day(14)}", "tomorrow")
+        land(tmp_path / f"landing/{DAY}", "late")
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(staging.read(RECEIPTS), "sblp_transaction_id", "ins_dt") == bag(
+        [("ingested", day(12)), ("today", DAY), ("late", DAY), ("tomorrow", day(14))]
+    )
+
+
+def test_a_stream_refuses_a_run_date_that_was_ingested_as_a_whole(staging, tmp_path):
+    staging.replace(RECEIPTS, receipts(receipt("a")), DAY)
+    landing = land(tmp_path / "landing", "a")
+    with pytest.raises(Exception, match="not staged by a stream"):
+        receipt_files.start_staging(landing, staging, DAY, str(tmp_path / "job")).awaitTermination()
+
+
 def test_a_correction_moves_points_once_despite_a_stop_between_the_tables(
     spark, tmp_path, monkeypatch
 ):
@@ -149,3 +192,25 @@ def test_a_late_row_bridges_two_visits_in_a_running_stream(spark, staging, tmp_p
         ("L1", at(0), at(60), 3),
         ("L1", at(90, 1), at(90, 1), 1),
     ]
+
+
+def test_a_batch_reaches_a_visit_of_several_months_and_opens_no_other_month(
+    spark, staging, tmp_path
+):
+    def deliver(load_date, moments):
+        rows = transactions(*[transaction(1, at=moment) for moment in moments])
+        staging.replace(TRANSACTIONS, rows, load_date)
+        visits.start_visits(staging.stream(TRANSACTIONS), str(tmp_path / "job")).awaitTermination()
+
+    long = [NOON + timedelta(minutes=30 * step) for step in range(4000)]
+    apart = NOON.replace(month=1)
+    deliver(day(12), [apart, *long[:-1]])
+    january = {path: path.read_bytes() for path in tmp_path.glob("job/rows/part=24241/*/*.parquet")}
+    for path in january:
+        path.write_bytes(b"corrupted for the test, so that reading it would fail")
+    deliver(DAY, [long[2000], long[-1]])
+    for path, content in january.items():
+        path.write_bytes(content)
+    assert january and bag(visits.visit_table(spark, tmp_path / "job").read()) == bag(
+        [("L1", apart, apart, 1), ("L1", long[0], long[-1], 4001)]
+    )
