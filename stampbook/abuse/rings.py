@@ -5,10 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampbook.operators.joins import SkewedRows, salted_join
+from stampbook.operators.joins import HotKeys, SkewedRows, salted_join
 from stampbook.snapshot import Snapshot
 from stampbook.storage.scratch import materialize
 
+DROP_SHARE = 0.2
+
 
 def distance_to_flagged(receipts: DataFrame) -> DataFrame:
     """Each card within reach of a flagged one, with the fewest `hops` and the nearest such card.
@@ -24,13 +26,8 @@ def distance_to_flagged(receipts: DataFrame) -> DataFrame:
     )
     scans = materialize(scans, "card-devices")
     links = materialize(_on_shared_devices(scans), "shared-devices")
-    by_card = SkewedRows(links, ["loyalty_id"], spread_by="mobile_uid")
-    by_device = SkewedRows(links, ["mobile_uid"], spread_by="loyalty_id")
     flagged = scans.where("flagged").select("loyalty_id", F.col("loyalty_id").alias("nearest"))
-
-    rings = [materialize(flagged.distinct(), "ring")]
-    while not rings[-1].isEmpty():
-        rings.append(materialize(_next_ring(by_card, by_device, rings), "ring"))
+    rings = _rings(materialize(flagged.distinct(), "ring"), links)
     numbered = [
         ring.select("loyalty_id", F.lit(hops), "nearest") for hops, ring in enumerate(rings)
     ]
@@ -49,6 +46,28 @@ def _on_shared_devices(scans: DataFrame) -> DataFrame:
     return salted_join(links, shared, ["mobile_uid"], "left_semi", spread_by="loyalty_id")
 
 
+def _rings(flagged: DataFrame, links: DataFrame) -> list[DataFrame]:
+    """The cards at each distance, up to the first ring without any.
+
+    The links of a ring that has been followed lead nowhere new. They are dropped whenever such
+    cards come to `DROP_SHARE` of the links, so every rewrite shrinks the table by a good part.
+    Between rewrites the rings are small, and go to the links instead of the links to them.
+    """
+    rings, reached = [flagged], flagged.count()
+    while reached:
+        probe = HotKeys(links, ["loyalty_id"], ["mobile_uid"])
+        by_card = SkewedRows(links, ["loyalty_id"], "mobile_uid", probe)
+        by_device = SkewedRows(links, ["mobile_uid"], "loyalty_id", probe)
+        first, allowance = len(rings) - 1, links.count() * DROP_SHARE
+        while reached and allowance >= 0:
+            rings.append(materialize(_next_ring(by_card, by_device, rings), "ring"))
+            allowance, reached = allowance - reached, rings[-1].count()
+        if reached:
+            followed = reduce(DataFrame.union, rings[first:-1])
+            links = materialize(by_card.join(followed, "left_anti"), "unused-links")
+    return rings
+
+
 def _next_ring(by_card: SkewedRows, by_device: SkewedRows, rings: list[DataFrame]) -> DataFrame:
     devices = by_card.join(rings[-1]).groupBy("mobile_uid").agg(F.min("nearest").alias("nearest"))
     reached = by_device.join(devices).select("loyalty_id", "nearest")

@@ -18,15 +18,21 @@ def frequent_sets(listed: DataFrame, needed: int) -> DataFrame:
     """Each set of one or more `items`, sorted, that at least `needed` `baskets` contain.
 
     `listed` has the columns `basket` and `item`, without nulls; rows may repeat. Rare items go
-    before baskets are gathered, so no basket is longer than the list of common items. Sets are
-    counted where their baskets are read, and only the counts are shuffled.
+    before baskets are gathered, so no basket is longer than the list of common items. Those are
+    numbered from the rarest, which leaves the popular ones with short tails, and equal baskets are
+    merged. Sets are counted where their baskets are read, and only the counts are shuffled.
     """
-    common = listed.groupBy("item").count().where(F.col("count") >= needed)
+    listed = listed.withColumnRenamed("item", "name")
+    common = listed.groupBy("name").count().where(F.col("count") >= needed)
+    numbered = common.orderBy("count").select("name", F.monotonically_increasing_id().alias("item"))
+    numbers = materialize(numbered, "common-items")
     baskets = (
-        salted_join(listed, materialize(common, "common-items"), ["item"], "left_semi", "basket")
+        salted_join(listed, numbers, ["name"], "inner", "basket")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_set("item")).alias("tail"))
-        .select(F.slice("tail", 1, 0).alias("head"), "tail", F.lit(1).alias("baskets"))
+        .groupBy("tail")
+        .agg(F.count("*").alias("baskets"))
+        .withColumn("head", F.slice("tail", 1, 0))
     )
     # A row stands for `baskets` baskets that hold all of `head`, and the greater items in `tail`.
     baskets = materialize(baskets, "baskets")
@@ -37,7 +43,10 @@ def frequent_sets(listed: DataFrame, needed: int) -> DataFrame:
         baskets = materialize(_prune_tails(grown, found[-1]), "baskets")
 
     sets = reduce(DataFrame.union, found).select("head", F.inline("extensions"))
-    return sets.select(F.array_append("head", F.col("item")).alias("items"), "baskets")
+    sets = sets.select(F.array_append("head", F.col("item")).alias("set"), "baskets")
+    members = never_broadcast(sets.withColumn("item", F.explode("set")))
+    named = salted_join(members, numbers, ["item"], "inner", spread_by="set").groupBy(*sets.columns)
+    return named.agg(F.sort_array(F.collect_list("name")).alias("items")).select("items", "baskets")
 
 
 def _extensions(baskets: DataFrame, needed: int) -> DataFrame:

@@ -1,13 +1,16 @@
 """How transaction ids are spread: ranges to read them in, and gaps that were never delivered."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stampbook import sql_fragments as sql
 from stampbook.functions.receipts import receipt_txn_id
-from stampbook.operators.running import running_totals
 from stampbook.snapshot import Snapshot
 from stampbook.sources.key_ranges import balanced_cuts
+from stampbook.storage.scratch import materialize
+
+# A bucket spans 2 ** BUCKET_BITS ids, or as many smaller buckets; three levels cover 64 bits.
+BUCKET_BITS = 21
 
 
 def key_ranges(rows: DataFrame, key: str, ranges: int) -> DataFrame:
@@ -34,28 +37,55 @@ def key_ranges(rows: DataFrame, key: str, ranges: int) -> DataFrame:
 def id_gaps(known: DataFrame, mentioned: DataFrame) -> DataFrame:
     """The runs of integers missing between `known` ids, and how many of them are `mentioned`.
 
-    Both frames have one column, `id`. A running count of the known ids numbers the gaps, so no
-    task sorts all ids and no missing id is ever listed.
+    Both frames have one column, `id`. Gaps are found within buckets of ids. Only the two open ends
+    of each bucket go on to ever wider buckets, so no task sorts all ids, and no missing id is ever
+    listed.
     """
+    pieces = materialize(gap_pieces(known, mentioned), "gaps")
+    is_closed = F.col("low").isNotNull() & F.col("high").isNotNull()
+    closed = pieces.where(is_closed)
+    for bucket in (F.shiftright("at", 2 * BUCKET_BITS), F.lit(0)):
+        pieces = _joined_up(pieces.where(~is_closed), bucket)
+        closed = closed.union(pieces.where(is_closed))
+    return closed.select(
+        (F.col("low") + 1).alias("gap_start"),
+        (F.col("high") - 1).alias("gap_end"),
+        F.try_subtract(F.col("high") - 1, "low").alias("missing_ids"),
+        "receipt_ids",
+    )
+
+
+def gap_pieces(known: DataFrame, mentioned: DataFrame) -> DataFrame:
+    """The gaps between a `low` and a `high` known id; an end outside the bucket is null."""
     marked = known.select("id", F.lit(1).alias("known")).union(mentioned.select("id", F.lit(0)))
     ids = marked.groupBy("id").agg(F.max("known").alias("known")).dropna()
-    counted = running_totals(ids, [], ["id"], {"gap": F.col("known")})
-
-    # A known id opens the gap with its own number and closes the one before.
-    touched = F.sequence(F.col("gap") - F.col("known"), "gap")
-    is_known, is_own = F.col("known") == 1, F.col("touched") == F.col("gap")
-    gaps = (
-        counted.withColumn("touched", F.explode(touched))
-        .groupBy("touched")
+    # A known id is two pieces, one that ends at it and one that `opens` there.
+    sides = ids.withColumn("opens", F.explode(F.sequence(F.lit(0), "known")))
+    pieces = sides.select(
+        F.col("id").alias("at"),
+        F.when(F.col("opens") == 1, F.col("id")).alias("low"),
+        F.when(F.col("opens") < F.col("known"), F.col("id")).alias("high"),
+        (1 - F.col("known")).alias("receipt_ids"),
+    )
+    return _joined_up(pieces, F.shiftright("at", BUCKET_BITS))
+
+
+def _joined_up(pieces: DataFrame, bucket: Column) -> DataFrame:
+    """Join each piece to the last one that opened before it in its bucket; drop empty gaps."""
+    in_order = Window.partitionBy("bucket").orderBy("at", "low")
+    opened = F.max("low").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    joined = (
+        pieces.withColumn("bucket", bucket)
+        .withColumn("low", opened)
+        .groupBy("bucket", "low")
         .agg(
-            F.max(F.when(is_known & is_own, F.try_add("id", F.lit(1)))).alias("gap_start"),
-            F.max(F.when(~is_own, F.try_subtract("id", F.lit(1)))).alias("gap_end"),
-            F.count_if(~is_known).alias("receipt_ids"),
+            F.min("at").alias("at"),
+            F.min("high").alias("high"),
+            F.sum("receipt_ids").alias("receipt_ids"),
         )
-        .where(F.col("gap_start") <= F.col("gap_end"))
     )
-    missing = F.try_subtract(F.col("gap_end") + 1, "gap_start").alias("missing_ids")
-    return gaps.select("gap_start", "gap_end", missing, "receipt_ids")
+    is_empty = F.try_add("low", F.lit(1)) == F.col("high")
+    return joined.where(~is_empty.eqNullSafe(True)).drop("bucket")
 
 
 def extract_key_ranges(spark: SparkSession, data_dir: str, ranges: int = 16) -> DataFrame:

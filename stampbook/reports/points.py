@@ -4,26 +4,47 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stampbook import sql_fragments as sql
-from stampbook.functions.dates import month_of
-from stampbook.operators.running import running_totals
+from stampbook.functions.dates import month_of, time_slot
+from stampbook.operators.joins import HotKeys
 from stampbook.snapshot import Snapshot
 from stampbook.star.current import member_activity
 
+SLICE_MINUTES = 1
+
 
 def points_ledger(transactions: DataFrame) -> DataFrame:
-    """Each current transaction with its place in its member's statement and the new balance."""
+    """Each current transaction with its place in its member's statement and the new balance.
+
+    An ordinary member's statement is one window. That of a hot card is cut into slices of time,
+    and the totals of the slices before are added to each, without another shuffle of the entries.
+    """
+    member = "internal_member_id"
+    hot = HotKeys(transactions, [member]).salts([member])
+    is_hot = F.xxhash64(member).isin(list(hot))
     entries = member_activity(transactions).select(
         "app_transaction_id",
-        "internal_member_id",
+        member,
         "activity_timestamp",
         F.coalesce("transaction_point_value", F.lit(0)).alias("points"),
+        F.when(is_hot, time_slot("activity_timestamp", SLICE_MINUTES)).otherwise(0).alias("slice"),
     )
-    return running_totals(
-        entries,
-        keys=["internal_member_id"],
-        order=["activity_timestamp", "app_transaction_id"],
-        amounts={"entry_no": F.lit(1), "balance": F.col("points")},
+    totals = {"entry_no": F.count("*"), "balance": F.sum("points")}
+    so_far = (
+        Window.partitionBy(member, "slice")
+        .orderBy("activity_timestamp", "app_transaction_id")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    ledger = entries.withColumns({name: total.over(so_far) for name, total in totals.items()})
+    if not hot:
+        return ledger.drop("slice")
+
+    slices = entries.where(is_hot).groupBy(member, "slice")
+    slices = slices.agg(*[total.alias(name) for name, total in totals.items()])
+    before = Window.partitionBy(member).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.struct(*[F.sum(name).over(before).alias(name) for name in totals]).alias("carry")
+    joined = ledger.join(slices.select(member, "slice", carry), [member, "slice"], "left")
+    carried = {name: F.col(name) + F.coalesce(f"carry.{name}", F.lit(0)) for name in totals}
+    return joined.withColumns(carried).select(ledger.drop("slice").columns)
 
 
 def unspent_by_month(transactions: DataFrame) -> DataFrame:
