@@ -50,6 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add_for_site(Site.ingest, "feeds")
     add_for_site(Site.load, "targets")
+    add_for_site(Site.release)
     daily = add_for_site(Site.daily, "feeds", "targets")
     daily.add_argument("--fresh", action="store_true", help="redo finished steps too")
     add_for_site(Site.status)
@@ -68,6 +69,9 @@ def build_parser() -> argparse.ArgumentParser:
     for merge in (Site.merge_transactions, Site.merge_consumers, Site.repair_fact):
         add_for_site(merge).add_argument("table", help="folder of the table")
     add_for_site(Site.compact, "feeds").add_argument("--target-mb", type=int, default=128)
+    archive = add_for_site(Site.archive, "feeds")
+    archive.add_argument("folder", help="root folder of the archive")
+    archive.add_argument("before", type=date.fromisoformat, help="the first date that stays")
     erase = add_for_site(Site.erase)
     erase.add_argument("--at-most", type=int, help="refuse to erase more consumers than this")
     stream = add_for_site(Site.stream)

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from stampbook.feeds import ADDRESSES, RECEIPTS, REGISTRATIONS, TRANSACTIONS
 from stampbook.jobs import run_job
 from stampbook.maintenance import compaction, consumers, erasure, late_receipts, transactions
+from stampbook.maintenance.archive import archive_before
 from stampbook.plans.addresses import append_address_files
 from stampbook.plans.daily import run_day, step_totals
 from stampbook.plans.ingest import ingest
 from stampbook.plans.load import CONTROL_COLUMNS, load, target_rows
 from stampbook.plans.rehearsal import capture_snapshot, delivered_lines
+from stampbook.plans.release import current_release, release
 from stampbook.quality.address_lines import append_sound_addresses
 from stampbook.quality.receipt_lines import stage_sound_receipts
 from stampbook.quality.star_audit import AuditFailed, audit_tables
@@ -55,13 +57,13 @@ class Site:
         ingest(self.spark, self.settings, self.run_date)
 
     def load(self) -> None:
-        """Replace the warehouse targets from staging, unless the date was never ingested."""
-        for name, target in self.settings.targets.items():
-            staged = [self.run_date in self._staging.load_dates(feed) for feed in target.feeds]
-            if staged and not any(staged):
-                raise SettingsError(f"{name}: none of its feeds is staged for {self.run_date}")
+        """Replace the warehouse targets from staging, unless a feed of the date is missing."""
         load(self.spark, self.settings, self.run_date)
 
+    def release(self) -> None:
+        """Load the targets into a new release, and publish all of them at once or none."""
+        release(self.spark, self.settings, self.run_date)
+
     def daily(self, fresh: bool) -> None:
         """Ingest and load, resuming the date's last run if it stopped."""
         run_day(self.spark, self.settings, self.run_date, fresh)
@@ -101,7 +103,7 @@ class Site:
 
     def backfill(self, table: str, dates: list[date] | None) -> None:
         """Rebuild load dates in a fact history table."""
-        feeds = map(self._staging.read, (TRANSACTIONS, RECEIPTS, REGISTRATIONS))
+        feeds = map(self._staging.read_for_load, (TRANSACTIONS, RECEIPTS, REGISTRATIONS))
         reload_history(table, *feeds, dates)
 
     def export(self, target: str, folder: str) -> None:
@@ -124,12 +126,17 @@ class Site:
         stored = late_receipts.repairable_fact(self.spark, table)
         if not stored.read().where(F.col("ins_ts") != F.lit(self.run_date)).isEmpty():
             raise SettingsError(f"{table} holds the fact of another date")
-        feeds = map(self._staging.read, (TRANSACTIONS, RECEIPTS))
-        regis_dim = registration_dim(self._staging.read(REGISTRATIONS, self.run_date))
-        inputs = (*feeds, regis_dim, self.run_date)
+        staging, day = self._staging, self.run_date
+        sales = staging.read(TRANSACTIONS)
+        regis_dim = registration_dim(staging.read(REGISTRATIONS, day))
         if stored.version() < 0:
-            late_receipts.load_day(stored, *inputs)
-        late_receipts.merge_other_days(stored, *inputs)
+            late_receipts.load_day(stored, sales, staging.read_for_load(RECEIPTS), regis_dim, day)
+        late_receipts.merge_other_days(stored, sales, staging.read(RECEIPTS), regis_dim, day)
+
+    def archive(self, folder: str, before: date) -> None:
+        """Move the staged dates before a cutoff to an archive folder."""
+        archive = Staging(self.spark, folder)
+        archive_before(self._staging, archive, list(self.settings.feeds), before)
 
     def compact(self, target_mb: int) -> None:
         """Rewrite the staged feeds' small files."""
@@ -144,8 +151,7 @@ class Site:
         """Run a streaming job until it has caught up or, with --every, until it is stopped."""
         staging = self._staging
         if name == "receipt-files":
-            landing = self._source(RECEIPTS).stream(self.spark)
-            query = start_staging(landing, staging, self.run_date, folder, every)
+            query = start_staging(self._source(RECEIPTS), staging, self.run_date, folder, every)
         elif name == "matching":
             feeds = map(staging.stream, (TRANSACTIONS, RECEIPTS))
             # A copy, because the next daily load replaces the dimension's files.
@@ -173,4 +179,5 @@ class Site:
         return self.settings.only(feeds=[feed]).feeds[feed]
 
     def _target(self, name: str) -> DataFrame:
-        return self.settings.read_target(self.spark, name)
+        released = current_release(self.spark, self.settings)
+        return (released.settings if released else self.settings).read_target(self.spark, name)

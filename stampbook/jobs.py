@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stampbook.abuse import anomalies, bursts, resubmissions, rings
 from stampbook.identity import clusters, households, linkage
 from stampbook.maintenance import (
+    archive,
     card_holders,
     child_changes,
     consumers,
@@ -23,6 +24,7 @@ from stampbook.quality import (
     column_profile,
     drift,
     integer_casts,
+    receipt_claims,
     receipt_lines,
     receipt_timing,
     reconciliation,
@@ -85,6 +87,7 @@ _ON_STAGED_FEEDS = (
     card_holders.receipt_consumer_as_of,
     card_holders.inferred_members,
     erasure.erase_departed_consumers,
+    archive.archive_staging,
     receipt_keys.stable_surrogate_keys,
     registration_rules.validate_registrations,
     column_profile.profile_staged_feeds,
@@ -94,6 +97,7 @@ _ON_STAGED_FEEDS = (
     reconciliation.loyalty_id_conflicts,
     receipt_timing.unloaded_receipts,
     receipt_timing.receipt_arrival_lag,
+    receipt_claims.reconcile_receipt_claims,
     drift.receipt_feed_drift,
     spend.fact_spend_rollup,
     families.family_spend_by_state,

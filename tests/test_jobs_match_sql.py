@@ -5,6 +5,7 @@ import pytest
 from stampbook.abuse import bursts, resubmissions, rings
 from stampbook.identity import clusters
 from stampbook.maintenance import (
+    archive,
     card_holders,
     child_changes,
     consumers,
@@ -19,6 +20,7 @@ from stampbook.quality import (
     column_profile,
     drift,
     integer_casts,
+    receipt_claims,
     receipt_lines,
     receipt_timing,
     reconciliation,
@@ -52,7 +54,6 @@ EXACT = {
     ingest.ingest_receipts: ingest.INGESTED_RECEIPTS_SQL,
     ingest.ingest_registrations: ingest.INGESTED_REGISTRATIONS_SQL,
     ingest.ingest_addresses: ingest.INGESTED_ADDRESSES_SQL,
-    addresses.append_address_documents: addresses.APPENDED_ADDRESSES_SQL,
     load.load_all_targets: load.LOADED_TOTALS_SQL,
     dimensions.load_registration_dim: dimensions.REGISTRATION_DIM_SQL,
     dimensions.load_child_dim: dimensions.CHILD_DIM_SQL,
@@ -79,6 +80,8 @@ EXACT = {
     receipt_timing.unloaded_receipts: receipt_timing.RECEIPTS_LEFT_OUT_SQL,
     receipt_timing.receipt_arrival_lag: receipt_timing.ARRIVAL_LAGS_SQL,
     transaction_ids.transaction_id_gaps: transaction_ids.ID_GAPS_SQL,
+    receipt_claims.reconcile_receipt_claims: receipt_claims.DISPUTED_CLAIMS_SQL,
+    archive.archive_staging: archive.STORED_TOTALS_SQL,
     drift.receipt_feed_drift: drift.VALUE_DRIFT_SQL,
     spend.fact_spend_rollup: spend.SPEND_ROLLUP_SQL,
     families.family_spend_by_state: families.FAMILY_SPEND_SQL,
@@ -104,6 +107,7 @@ EXACT = {
 }
 
 WITH_RANDOM_KEY = {
+    addresses.append_address_documents: (addresses.APPENDED_ADDRESSES_SQL, "document_id"),
     fact.load_transaction_fact: (fact.TRANSACTION_FACT_SQL, "rtl_txn_key"),
     history.backfill_transaction_fact: (history.FACT_HISTORY_SQL, "rtl_txn_key"),
     late_receipts.merge_late_receipts: (late_receipts.REPAIRED_FACT_SQL, "rtl_txn_key"),

@@ -1,11 +1,13 @@
 from decimal import Decimal
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from stampbook.feeds import ADDRESSES, RECEIPTS, REGISTRATIONS, TRANSACTIONS
 from stampbook.maintenance import late_receipts
+from stampbook.maintenance.archive import archive_before
 from stampbook.maintenance.card_holders import holders_as_of, placeholder_members
 from stampbook.maintenance.child_changes import child_changes
 from stampbook.maintenance.compaction import compact_feed, compact_transactions, data_files
@@ -14,6 +16,8 @@ from stampbook.maintenance.erasure import ErasureIncomplete, TooManyDepartures,
 from stampbook.maintenance.transactions import merge_delivery, transaction_table
 from stampbook.snapshot import Snapshot
 from stampbook.star.dimensions import registration_dim
+from stampbook.star.fact import transaction_fact
+from stampbook.storage.staging import Staging
 from tests.support import (
     DAY,
     addresses,
@@ -47,6 +51,16 @@ def test_merging_a_delivery_again_changes_no_values(spark, tmp_path):
     assert bag(table.read().drop("outcome")) == bag(row[:-1] for row in merged)
 
 
+def test_a_merge_writes_only_the_delivered_rows(spark, tmp_path):
+    table = transaction_table(spark, tmp_path)
+    merge_delivery(table, transactions(*map(transaction, [*range(100), 2**30])), day(1))
+    before = set(tmp_path.rglob("*.parquet"))
+    merge_delivery(table, transactions(transaction(5, points=1), transaction(200)), day(2))
+    after = set(tmp_path.rglob("*.parquet"))
+    assert before < after and spark.read.parquet(*map(str, after - before)).count() == 2
+    assert bag(table.read(), "outcome") == {("kept",): 100, ("updated",): 1, ("inserted",): 1}
+
+
 def test_consumers_keep_their_keys_through_repeated_and_late_extracts(spark, tmp_path):
     table = consumer_table(spark, tmp_path)
     merge_extracts(table, registrations(*[registration(c, on=day(11)) for c in ("stays", "goes")]))
@@ -189,3 +203,28 @@ def test_rewrites_keep_a_column_that_only_some_files_have(with_a_departure, rewr
     rewrite(staging)
     stored = staging.spark.read.parquet(staging.folder(RECEIPTS), mergeSchema=True)
     assert bag(stored, "store") == {("S1",): 1, (None,): 3}
+
+
+def test_a_stopped_archiving_loses_nothing_and_later_facts_stay_the_same(
+    spark, staging, tmp_path, monkeypatch
+):
+    def lose_a_file_and_stop(feed, load_date):
+        next(Path(staging.folder(feed, load_date)).glob("*.parquet")).unlink()
+        raise KeyboardInterrupt
+
+    old, archive = [receipt("1", on=day(10))] * 40, Staging(spark, tmp_path / "archive")
+    staging.backfill(RECEIPTS, receipts(*old, receipt("2")).repartition(3))
+    staying = set(Path(staging.folder(RECEIPTS, DAY)).iterdir())
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(staging, "give_up", lose_a_file_and_stop)
+        archive_before(staging, archive, [RECEIPTS], DAY)
+    for _ in range(2):
+        archive_before(staging, archive, [RECEIPTS], DAY)
+        assert bag(archive.read(RECEIPTS)) == bag(old)
+        assert listed(staging.read(RECEIPTS)) == [receipt("2")]
+    assert set(Path(staging.folder(RECEIPTS, DAY)).iterdir()) == staying
+    assert not staging.is_delivered(RECEIPTS, day(10))
+
+    sales, holders = transactions(*map(transaction, (1, 2, 3))), registration_dim(registrations())
+    fact = transaction_fact(sales, staging.read_for_load(RECEIPTS), holders, DAY)
+    assert bag(fact, "txn_id") == bag(zip("23"))

@@ -8,14 +8,16 @@ from stampbook.feeds import RECEIPTS, REGISTRATIONS, TRANSACTIONS
 from stampbook.plans.daily import run_day, step_totals
 from stampbook.plans.ingest import ingest
 from stampbook.plans.journal import RunJournal
-from stampbook.plans.load import load, load_order, run_statement, target_rows
+from stampbook.plans.load import FeedMissing, load, load_order, run_statement, target_rows
 from stampbook.plans.rehearsal import land_files, snapshot_settings
+from stampbook.plans.release import current_release, release
 from stampbook.session import scoped_conf
 from stampbook.settings import Target
 from stampbook.snapshot import Snapshot
 from stampbook.sources import Source
 from stampbook.star.dimensions import CHILD_DIM_SQL, REGISTRATION_DIM_SQL
-from stampbook.star.fact import TRANSACTION_FACT_SQL, day_star
+from stampbook.star.fact import TRANSACTION_FACT_SQL, day_star, transaction_fact
+from stampbook.storage.scratch import materialize
 from tests.support import (
     DAY,
     assert_matches_sql,
@@ -24,8 +26,10 @@ from tests.support import (
     frame,
     listed,
     physical_plan,
+    plan_nodes,
     receipt,
     receipts,
+    shuffled_rows,
     transaction,
     transactions,
 )
@@ -96,6 +100,8 @@ def test_each_target_chooses_whether_a_bad_cast_fails(spark, settings):
     assert listed(target_rows(spark, chosen, "lenient", DAY, feeds.get)) == [(None, -1)]
     with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
         listed(target_rows(spark, chosen, "strict", DAY, feeds.get))
+    own = target_rows(spark, chosen, "lenient", DAY, feeds.get).sparkSession
+    assert [each.conf.get("spark.sql.ansi.enabled") for each in (own, spark)] == ["false", "true"]
 
 
 def test_the_fact_reads_one_date_and_only_the_ids_of_other_receipts(spark, settings):
@@ -104,14 +110,81 @@ def test_the_fact_reads_one_date_and_only_the_ids_of_other_receipts(spark, setti
     scans = [line for line in plan.splitlines() if "FileScan" in line and "/staging/" in line]
     (history,) = [scan for scan in scans if f"= {DAY})], PushedFilters" not in scan]
     assert history.endswith("ReadSchema: struct<sblp_transaction_id:string>")
-    assert len(scans) == 4 and "Python" not in plan
+    assert len(scans) == 5 and "Python" not in plan
 
 
 def test_without_hot_keys_the_fact_shuffles_each_side_of_a_join_once(spark, empty, like_a_cluster):
     settings, read_feed = snapshot_settings(spark, empty), Snapshot(spark, empty).staged
     load(spark, settings.only(targets=["REGIS_DIM"]), DAY, read_feed)
     plan = physical_plan(target_rows(spark, settings, "RTL_TXN_FCT", DAY, read_feed))
-    assert (plan.count("Join "), plan.count("Exchange ")) == (3, 6)
+    of_rows = plan.count("Exchange hashpartitioning") - plan.count("hashpartitioning(_grouping")
+    assert (plan.count("SortMergeJoin "), of_rows, plan.count("BroadcastExchange")) == (3, 6, 1)
+
+
+@pytest.mark.parametrize("form", ["functions", "statement"])
+def test_ten_times_the_receipt_history_adds_no_shuffled_rows(spark, small, settings, form):
+    snapshot = Snapshot(spark, small)
+    load(spark, settings.only(targets=["REGIS_DIM"]), DAY, snapshot.staged)
+    regis_dim = settings.read_target(spark, "REGIS_DIM")
+
+    def shuffled_with(unrelated: int) -> int:
+        ids = spark.range(10**7, 10**7 + unrelated).crossJoin(receipts(receipt("", on=day(1))))
+        old = ids.withColumn("sblp_transaction_id", F.col("id").cast("string")).drop("id")
+        history = materialize(snapshot.receipts.union(old), "history")
+        feeds = {TRANSACTIONS: snapshot.transactions, RECEIPTS: history}
+        with scoped_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+            if form == "functions":
+                return shuffled_rows(transaction_fact(*feeds.values(), regis_dim, DAY))
+            return shuffled_rows(target_rows(spark, settings, "RTL_TXN_FCT", DAY, feeds.get))
+
+    assert 0 < shuffled_with(100_000) <= 1.01 * shuffled_with(10_000)
+
+
+@pytest.mark.parametrize("form", ["functions", "statement"])
+def test_a_load_probes_each_input_once_and_broadcasts_no_salted_rows(
+    spark, large, settings, monkeypatch, form
+):
+    snapshot, probes, sample = Snapshot(spark, large), [], type(spark.range(0)).sample
+    load(spark, settings.only(targets=["REGIS_DIM"]), DAY, snapshot.staged)
+    regis_dim = settings.read_target(spark, "REGIS_DIM")
+
+    def counted_sample(rows, *arguments, **options):
+        probes.append(rows)
+        return sample(rows, *arguments, **options)
+
+    monkeypatch.setattr(type(regis_dim), "sample", counted_sample)
+    for limit in ("1k", "100k", "300k"):
+        wide = {"spark.sql.shuffle.partitions": 2000, "spark.sql.autoBroadcastJoinThreshold": limit}
+        probes.clear()
+        with scoped_conf(spark, wide):
+            if form == "functions":
+                fact = transaction_fact(snapshot.transactions, snapshot.receipts, regis_dim, DAY)
+            else:
+                fact = target_rows(spark, settings, "RTL_TXN_FCT", DAY, snapshot.staged)
+            broadcasts = [str(n) for n in plan_nodes(fact) if n.nodeName() == "BroadcastExchange"]
+        assert len(probes) <= 3 and not any("map(" in below for below in broadcasts)
+
+
+def test_the_fact_statement_spreads_a_card_with_very_many_holders(spark, settings, like_a_cluster):
+    holders = spark.range(30_000, numPartitions=1).selectExpr("'L1' lty_id", "string(id) cnsm_id")
+    settings.open_warehouse(spark).overwrite("REGIS_DIM", holders)
+    feeds = {
+        TRANSACTIONS: transactions(transaction(1), transaction(2)),
+        RECEIPTS: receipts(receipt("1"), receipt("2", card="nobody's")),
+    }
+    fact = target_rows(spark, settings, "RTL_TXN_FCT", DAY, feeds.get)
+    sizes = bag(fact, F.spark_partition_id())
+    assert sizes.total() == 30_001 and max(sizes.values()) < 30_000 / 2.5
+
+
+def test_a_load_needs_every_feed_of_a_target(spark, settings):
+    run_day(spark, settings, DAY)
+    before = settings.read_target(spark, "RTL_TXN_FCT").count()
+    ingest(spark, settings.only(feeds=[RECEIPTS, REGISTRATIONS]), day(14))
+    for attempt in (load, run_day):
+        with pytest.raises(FeedMissing, match="RTL_TXN_FCT: no complete delivery of SB"):
+            attempt(spark, settings.only(feeds=[]), day(14))
+    assert settings.read_target(spark, "RTL_TXN_FCT").count() == before > 0
 
 
 @pytest.mark.parametrize("hot", ["loyalty_id", "sblp_transaction_id", "app_transaction_id"])
@@ -172,3 +245,28 @@ def test_the_journal_keeps_dates_apart_and_forgets_on_a_fresh_start(spark, tmp_p
     assert journal.finished_steps() == {"SB": 1, "OL": 2}
     assert RunJournal(spark, str(tmp_path), day(14)).finished_steps() == {}
     assert (journal.begin(fresh=True), journal.finished_steps()) == (3, {})
+
+
+def test_readers_see_all_tables_of_a_release_or_none(spark, settings, tmp_path):
+    counted = Target(
+        "COUNTED",
+        "SELECT n, 1 / (day(:run_date) - 14) AS fails_on_the_14th FROM dim",
+        tables={"dim": "REGIS_DIM"},
+        queries={"dim": "SELECT count(*) AS n FROM regis_dim WHERE '{' <> ''"},
+    )
+    bulk = replace(settings.warehouse, transfer=str(tmp_path))
+    targets = {"REGIS_DIM": settings.targets["REGIS_DIM"], "COUNTED": counted}
+    site = replace(settings.only(feeds=[REGISTRATIONS]), warehouse=bulk, targets=targets)
+    assert current_release(spark, site) is None
+    for run_date in (DAY, day(14)):
+        ingest(spark, site, run_date)
+    release(spark, site, DAY)
+    for run_date, reason in ((day(14), "DIVIDE_BY_ZERO"), (day(15), "no complete delivery")):
+        with pytest.raises(Exception, match=reason):
+            release(spark, site, run_date)
+
+    run_date, released = current_release(spark, site)
+    ((rows,),) = listed(released.read_target(spark, "COUNTED"), "n")
+    assert run_date == DAY
+    assert bag(released.read_target(spark, "REGIS_DIM"), "ins_dt") == {(DAY,): rows}
+    assert len(list(tmp_path.glob("REGIS_DIM/*/_SUCCESS"))) == 2
