@@ -22,6 +22,7 @@ from stampbook.llm.words import (
     run_positions,
     run_starts,
     split_words,
+    sum_runs,
     tally,
 )
 
@@ -77,6 +78,26 @@ def similarities(left: WeightedSets, right: WeightedSets) -> np.ndarray:
     return shared / (left.totals() + right.totals() - shared)
 
 
+class SetComparer:
+    """Exact similarities of one set with many others of the same batch."""
+
+    def __init__(self, sets: WeightedSets):
+        elements, self._codes = np.unique(sets.elements(), return_inverse=True)
+        self._weights, self._totals = sets.weights, sets.totals()
+        self._sizes = np.bincount(sets.owners())
+        self._starts = run_starts(self._sizes)
+        self._dense = np.zeros(len(elements))
+
+    def similarities(self, one: int, others: np.ndarray) -> np.ndarray:
+        own = slice(self._starts[one], self._starts[one] + self._sizes[one])
+        theirs = ranges(self._starts[others], self._sizes[others])
+        self._dense[self._codes[own]] = self._weights[own]
+        overlap = np.minimum(self._dense[self._codes[theirs]], self._weights[theirs])
+        self._dense[self._codes[own]] = 0
+        shared = sum_runs(overlap, self._sizes[others])
+        return shared / (self._totals[one] + self._totals[others] - shared)
+
+
 def signatures(sets: WeightedSets, coordinates: int) -> np.ndarray:
     """For each set, which must not be empty, a fingerprint of the earliest dart per coordinate.
 

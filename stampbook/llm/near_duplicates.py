@@ -5,7 +5,7 @@
    unites even a huge group of near copies.
 3. Buckets that still hold several classes may hide further links. A text drops out if too much of
    it occurs in no other class, as with texts that only share a passage. The rest meet the other
-   classes of their bucket in a grid of bounded cells.
+   classes of their buckets in a grid of bounded cells, which give one link per merge of classes.
 
 Every link is confirmed by the exact similarity of the two texts, and no bucket is capped.
 """
@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stampbook.llm.corpus import read_documents, whole_text
-from stampbook.llm.darts import shingle_sets, signatures, similarities
+from stampbook.llm.darts import SetComparer, shingle_sets, signatures, similarities
 from stampbook.llm.link_classes import link_classes
 from stampbook.llm.lookups import join_ids
 from stampbook.llm.words import as_lists, in_slices, mix
 from stampbook.operators.joins import SkewedRows, never_broadcast, salted_join
+from stampbook.session import shuffle_partitions
 from stampbook.storage.scratch import materialize
 
 COORDINATES = 128
@@ -31,7 +32,10 @@ COORDINATES = 128
 SKETCH_DEVIATIONS = 5
 # Step 2 tries this many partners per text; step 3 takes care of all others.
 FIRST_PARTNERS = 3
+# In a cell, a text counts for this much more than its weight, which bounds their number too.
+TEXT_OVERHEAD = 500
 ROUNDING = 1e-9
+PLACE = "struct<row: long, column: long, seeks: boolean>"
 
 
 @dataclass(frozen=True)
@@ -39,14 +43,20 @@ class Likeness:
     """Texts are linked if their shingles of `width` words reach this weighted Jaccard `threshold`.
 
     With 25 bands of 5 coordinates, a pair at 0.8 is missed once in 20,000 times and a pair at 0.9
-    practically never. Lower thresholds need fewer `band_rows`. `cell_texts` is the side of a cell
-    in step 3, and changes no result.
+    practically never. Lower thresholds need fewer `band_rows`. `cell_weight`, about a number of
+    words, is the side of a cell in step 3, and changes no result.
     """
 
     threshold: float = 0.8
     width: int = 5
     band_rows: int = 5
-    cell_texts: int = 1000
+    cell_weight: int = 500_000
+
+    def max_sketch_distance(self) -> float:
+        """Different darts show in a sketch's two bits three times out of four."""
+        chance = 0.75 * (1 - self.threshold)
+        deviation = math.sqrt(COORDINATES * chance * (1 - chance))
+        return COORDINATES * chance + SKETCH_DEVIATIONS * deviation
 
 
 def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -71,10 +81,10 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     classes = link_classes(links)
 
     contested = materialize(_contested(_with_class(members, classes)), "contested")
-    suspects = _suspects(contested, candidates, likeness).join(sketches, "doc_id")
+    suspects = _suspects(contested, candidates, likeness)
     remaining = materialize(contested.join(suspects, "doc_id"), "suspects")
     if not remaining.isEmpty():
-        further = _confirm(_other_class_partners(remaining, likeness), candidates, likeness)
+        further = _further_links(remaining, candidates.join(sketches, "doc_id"), likeness)
         classes = link_classes(links.union(further))
 
     by_digest = _with_class(texts, classes).select("digest", "class_id")
@@ -130,7 +140,8 @@ def _first_partners(members: DataFrame, sketches: DataFrame, likeness: Likeness)
     pairs = members.where("doc_id != first").select("doc_id", F.col("first").alias("other"))
     sketched = _with_both_ends(pairs.distinct(), sketches, probe=pairs)
     likeliest = Window.partitionBy("doc_id").orderBy(_sketch_distance(), "other")
-    ranked = sketched.where(_sketches_agree(likeness)).withColumn("n", F.row_number().over(likeliest))
+    likely = sketched.where(_sketch_distance() <= likeness.max_sketch_distance())
+    ranked = likely.withColumn("n", F.row_number().over(likeliest))
     return ranked.where(F.col("n") <= FIRST_PARTNERS).select("doc_id", "other")
 
 
@@ -145,10 +156,7 @@ def _contested(members: DataFrame) -> DataFrame:
 
 
 def _suspects(contested: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    """The contested texts that share enough with other classes to have a link there.
-
-    `total` is a text's weight, and `shared` that of its shingles which another class has too.
-    """
+    """The contested texts, with their `total` weight, that share enough with other classes."""
 
     def weigh(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, likeness.width)
@@ -173,37 +181,62 @@ def _suspects(contested: DataFrame, candidates: DataFrame, likeness: Likeness) -
         .agg(F.sum("weight").alias("shared"))
         .join(sets.select("doc_id", total.alias("total")), "doc_id")
         .where(F.col("shared") >= (likeness.threshold - ROUNDING) * F.col("total"))
+        .drop("shared")
     )
 
 
-def _other_class_partners(suspects: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs of one bucket and two classes that neither weights nor sketches rule out.
+def _further_links(suspects: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The links between the classes of the suspects, as a stored table.
 
-    Only texts outside a bucket's largest class look for partners, so a crowd of near copies with a
-    few strays costs the crowd times the strays. Both sides are dealt to the cells of a grid.
+    Buckets with the same largest class are taken together, so a crowd of near copies travels once,
+    not once per band. Only the strays outside that class look for partners. They are dealt to the
+    rows of a grid and all members to its columns.
     """
-    members = _contested(suspects)
-    stray = F.col("class_id") != F.col("largest.class_id")
-    sides = {"row": F.col("size") - F.col("largest.count"), "column": F.col("size")}
-    cells = {axis: F.ceil(texts / likeness.cell_texts) for axis, texts in sides.items()}
-    traits = F.struct("doc_id", "class_id", "shared", "total", "sketch", stray.alias("stray"))
-
-    def dealt(rows: DataFrame, name: str, own: str, across: str) -> DataFrame:
-        one = F.pmod(F.xxhash64("doc_id"), cells[own]).alias(own)
-        each = F.explode(F.sequence(F.lit(0), cells[across] - 1)).alias(across)
-        return never_broadcast(rows.select("bucket", one, each, traits.alias(name)))
-
-    strays = dealt(members.where(stray), "left", "row", "column")
-    pairs = strays.join(dealt(members, "right", "column", "row"), ["bucket", "row", "column"])
-    left, right = F.col("left"), F.col("right")
-    overlap = F.least(left["shared"], right["shared"])
-    possible = (
-        (left["class_id"] != right["class_id"])
-        & (~right["stray"] | (left["doc_id"] < right["doc_id"]))
-        & (overlap >= (likeness.threshold - ROUNDING) * (left["total"] + right["total"] - overlap))
-        & _sketches_agree(likeness)
+    members = _contested(suspects).withColumn("crowd", F.col("largest.class_id"))
+    members = materialize(members.select("crowd", "doc_id", "class_id", "total").distinct(), "crowds")
+    stray, weight = F.col("class_id") != F.col("crowd"), F.col("total") + TEXT_OVERHEAD
+    grids = members.groupBy("crowd").agg(
+        F.ceil(F.sum(F.when(stray, weight)) / likeness.cell_weight).alias("rows"),
+        F.ceil(F.sum(weight) / likeness.cell_weight).alias("columns"),
     )
-    return pairs.where(possible).select("left.doc_id", right["doc_id"].alias("other")).distinct()
+
+    def dealt(own: str, across: str, seeks: bool) -> Column:
+        def place(other: Column) -> Column:
+            at = {own: F.pmod(F.xxhash64("doc_id"), own), across: other}
+            return F.struct(at["rows"], at["columns"], F.lit(seeks)).cast(PLACE)
+
+        return F.transform(F.sequence(F.lit(0), F.col(across) - 1), place)
+
+    offered = dealt("columns", "rows", seeks=False)
+    places = F.when(stray, F.concat(dealt("rows", "columns", seeks=True), offered)).otherwise(offered)
+    cells = (
+        salted_join(members, grids, ["crowd"], "inner", "doc_id")
+        .join(texts, "doc_id")
+        .select("crowd", F.inline(places), "class_id", "sketch", "text")
+        .repartition(shuffle_partitions(texts.sparkSession), "crowd", "row", "column")
+        .groupBy("crowd", "row", "column")
+    )
+    links = cells.applyInArrow(lambda cell: _link_cell(cell, likeness), "doc_id long, other long")
+    return materialize(links, "further-links")
+
+
+def _link_cell(cell: pa.Table, likeness: Likeness) -> pa.Table:
+    """Compare each text that `seeks` with the others that are not yet in its class."""
+    sets = SetComparer(shingle_sets(cell["text"].combine_chunks(), likeness.width))
+    sketches = cell["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64)
+    sketches = sketches.reshape(len(cell), 2, -1)
+    classes, seeks = cell["class_id"].to_numpy().copy(), cell["seeks"].to_numpy()
+    links = []
+    for text in np.flatnonzero(seeks):
+        others = np.flatnonzero(~seeks & (classes != classes[text]))
+        flips = sketches[others] ^ sketches[text]
+        distances = np.bitwise_count(flips[:, 0] | flips[:, 1]).sum(axis=1)
+        others = others[distances <= likeness.max_sketch_distance()]
+        alike = others[sets.similarities(text, others) >= likeness.threshold - ROUNDING]
+        for linked in set(classes[alike]):
+            links.append((classes[text], linked))
+            classes[classes == linked] = classes[text]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["doc_id", "other"])
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -243,13 +276,6 @@ def _sketch_distance() -> Column:
     return sum(F.bit_count(flips[at].bitwiseOR(flips[words + at])) for at in range(words))
 
 
-def _sketches_agree(likeness: Likeness) -> Column:
-    """Different darts show in two bits three times out of four."""
-    chance = 0.75 * (1 - likeness.threshold)
-    deviation = math.sqrt(COORDINATES * chance * (1 - chance))
-    return _sketch_distance() <= COORDINATES * chance + SKETCH_DEVIATIONS * deviation
-
-
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and whether it is the one to keep."""
     classed = near_duplicate_classes(read_documents(spark, data_dir))

@@ -98,7 +98,7 @@ def test_crowds_chains_and_shared_passages_equal_brute_force(
     for _ in range(40):
         texts.append(edited(texts[-1], 3, draw))
     draw.shuffle(texts)
-    classes = near_duplicate_classes(documents(texts).repartition(3), Likeness(cell_texts=20))
+    classes = near_duplicate_classes(documents(texts).repartition(3), Likeness(cell_weight=14_000))
     assert bag(classes) == bag(plain_classes(texts))
 
 
