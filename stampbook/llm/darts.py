@@ -28,9 +28,7 @@ from stampbook.llm.words import (
 
 ELEMENT_BITS = 64 - SLICE_ROWS.bit_length()
 # A unit square holds a Poisson(1) number of darts: one for each of these that its hash exceeds.
-DART_THRESHOLDS = (np.cumsum([1 / math.e / math.factorial(n) for n in range(14)]) * 2.0**64).astype(
-    np.uint64
-)
+DART_THRESHOLDS = np.uint64(np.cumsum([2**64 / math.e / math.factorial(n) for n in range(14)]))
 
 
 class WeightedSets(NamedTuple):
@@ -49,6 +47,9 @@ class WeightedSets(NamedTuple):
     def totals(self) -> np.ndarray:
         return np.bincount(self.owners(), self.weights, self.count)
 
+    def sizes(self) -> np.ndarray:
+        return np.bincount(self.owners(), minlength=self.count)
+
 
 def shingle_sets(texts: pa.Array, width: int) -> WeightedSets:
     """Each text's runs of `width` words, with A-Z in lower case; a shorter text is one shingle.
@@ -71,20 +72,28 @@ def shingle_sets(texts: pa.Array, width: int) -> WeightedSets:
 
 
 def similarities(left: WeightedSets, right: WeightedSets) -> np.ndarray:
-    """The exact weighted Jaccard similarity of each left set and the right one of its number."""
+    """The weighted and, in a second row, the plain Jaccard similarity of sets of equal number."""
     at = np.searchsorted(right.keys, left.keys).clip(max=len(right.keys) - 1)
     overlap = np.minimum(left.weights, right.weights[at]) * (right.keys[at] == left.keys)
-    shared = np.bincount(left.owners(), overlap, left.count)
-    return shared / (left.totals() + right.totals() - shared)
+    sizes = left.sizes()
+    return _jaccards(overlap, sizes, left.totals() + right.totals(), sizes + right.sizes())
+
+
+def _jaccards(
+    overlap: np.ndarray, runs: np.ndarray, totals: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """From each pair's run of common weights, and the sums of its two totals and two sizes."""
+    shared = np.stack([sum_runs(overlap, runs), sum_runs(overlap > 0, runs)])
+    return shared / (np.stack([totals, sizes]) - shared)
 
 
 class SetComparer:
-    """Exact similarities of one set with many others of the same batch."""
+    """The two `similarities` of one set with many others of the same batch."""
 
     def __init__(self, sets: WeightedSets):
         elements, self._codes = np.unique(sets.elements(), return_inverse=True)
         self._weights, self._totals = sets.weights, sets.totals()
-        self._sizes = np.bincount(sets.owners())
+        self._sizes = sets.sizes()
         self._starts = run_starts(self._sizes)
         self._dense = np.zeros(len(elements))
 
@@ -94,8 +103,8 @@ class SetComparer:
         self._dense[self._codes[own]] = self._weights[own]
         overlap = np.minimum(self._dense[self._codes[theirs]], self._weights[theirs])
         self._dense[self._codes[own]] = 0
-        shared = sum_runs(overlap, self._sizes[others])
-        return shared / (self._totals[one] + self._totals[others] - shared)
+        totals, sizes = self._totals[one] + self._totals[others], self._sizes[others]
+        return _jaccards(overlap, sizes, totals, sizes + self._sizes[one])
 
 
 def signatures(sets: WeightedSets, coordinates: int) -> np.ndarray:

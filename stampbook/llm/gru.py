@@ -160,7 +160,7 @@ class Gru:
             column[:] = np.bincount(symbols, of_embedded[:, unit].ravel(), len(column))
 
     def _choices(self, targets: np.ndarray) -> list[tuple[slice | None, slice, np.ndarray]]:
-        """Each softmax that sorted targets need: its symbols (none for classes), rows and answers."""
+        """Each softmax for sorted targets: its symbols (none for classes), rows and answers."""
         cuts = np.searchsorted(targets, self.bounds)
         choices = [(None, slice(None), np.repeat(np.arange(len(cuts) - 1), np.diff(cuts)))]
         for first, end, start, stop in zip(self.bounds, self.bounds[1:], cuts, cuts[1:]):

@@ -39,7 +39,9 @@ HELD_OUT_FOLD = (2, 7)
 END_TOKEN = int(np.uint64(xxh3_64_intdigest(b"")).view(np.int64))
 OTHER = 1
 DISCOUNT = 0.75
-ENCODED = "symbols binary, n_tokens long, n_known long, add_one double, own double, rare array<long>"
+ENCODED = (
+    "symbols binary, n_tokens long, n_known long, add_one double, own double, rare array<long>"
+)
 
 
 @dataclass(frozen=True)
@@ -92,7 +94,8 @@ def score_documents(
     learn from, the untrained network scores. Repeated rows and null ids stay and each counts, an
     empty table gives no rows, and other input columns are ignored.
     """
-    docs = docs.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), whole_text().alias("text"))
+    held_out = held_out.eqNullSafe(True).alias("held_out")
+    docs = docs.select("doc_id", held_out, whole_text().alias("text"))
     counts = materialize(_token_counts(docs.where(~F.col("held_out"))), "token-counts")
     vocabulary = _vocabulary(counts, settings)
     encoded = materialize(_encode(docs, vocabulary), "symbols")

@@ -40,11 +40,12 @@ PLACE = "struct<row: long, column: long, seeks: boolean>"
 
 @dataclass(frozen=True)
 class Likeness:
-    """Texts are linked if their shingles of `width` words reach this weighted Jaccard `threshold`.
+    """Texts are linked if their shingles of `width` words reach this Jaccard `threshold`.
 
-    With 25 bands of 5 coordinates, a pair at 0.8 is missed once in 20,000 times and a pair at 0.9
-    practically never. Lower thresholds need fewer `band_rows`. `cell_weight`, about a number of
-    words, is the side of a cell in step 3, and changes no result.
+    It may be reached with or without the weights, since a text that only repeats more of another is
+    a copy too. With 25 bands of 5 coordinates, a pair of weighted similarity 0.8 is missed once in
+    20,000 times, and one of 0.9 practically never. Lower thresholds need fewer `band_rows`.
+    `cell_weight`, about a number of words, is the side of a cell in step 3.
     """
 
     threshold: float = 0.8
@@ -52,6 +53,9 @@ class Likeness:
     band_rows: int = 5
     cell_weight: int = 500_000
 
+    def reached_by(self, jaccards: np.ndarray) -> np.ndarray:
+        return jaccards.max(axis=0) >= self.threshold - ROUNDING
+
     def max_sketch_distance(self) -> float:
         """Different darts show in a sketch's two bits three times out of four."""
         chance = 0.75 * (1 - self.threshold)
@@ -88,14 +92,14 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
         classes = link_classes(links.union(further))
 
     by_digest = _with_class(texts, classes).select("digest", "class_id")
-    classed = salted_join(signed.select("doc_id", "digest"), by_digest, ["digest"], "left", "doc_id")
-    return classed.drop("digest")
+    copies = signed.select("doc_id", "digest")
+    return salted_join(copies, by_digest, ["digest"], "left", "doc_id").drop("digest")
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The row of smallest id from each class, once and unchanged, and all rows without an id."""
     classed = near_duplicate_classes(docs, likeness).dropna().groupBy("doc_id")
-    ids = classed.agg(F.bool_or(F.expr("doc_id = class_id")).alias("stays"), F.count("*").alias("n"))
+    ids = classed.agg(F.expr("bool_or(doc_id = class_id) AS stays"), F.count("*").alias("n"))
     surplus = materialize(ids.where(~F.col("stays") | (F.col("n") > 1)), "surplus")
     kept = join_ids(docs, surplus.select("doc_id"), "left_anti")
     repeated = surplus.where("stays").select("doc_id")
@@ -162,7 +166,7 @@ def _suspects(contested: DataFrame, candidates: DataFrame, likeness: Likeness) -
         sets = shingle_sets(texts, likeness.width)
         fields = [sets.elements().view(np.int64), sets.weights]
         shingles = pa.StructArray.from_arrays(fields, ["shingle", "weight"])
-        return as_lists(shingles, np.bincount(sets.owners()))
+        return as_lists(shingles, sets.sizes())
 
     @F.arrow_udf("array<struct<shingle: long, weight: double>>")
     def weigh_shingles(texts: pa.Array) -> pa.Array:
@@ -176,12 +180,13 @@ def _suspects(contested: DataFrame, candidates: DataFrame, likeness: Likeness) -
     common = materialize(spread.where("wide").select("shingle"), "common-shingles")
     shared = salted_join(shingles.drop("class_id"), common, ["shingle"], "left_semi", "doc_id")
     total = F.aggregate("shingles.weight", F.lit(0.0), lambda so_far, weight: so_far + weight)
+    least = likeness.threshold - ROUNDING
     return (
         shared.groupBy("doc_id")
-        .agg(F.sum("weight").alias("shared"))
-        .join(sets.select("doc_id", total.alias("total")), "doc_id")
-        .where(F.col("shared") >= (likeness.threshold - ROUNDING) * F.col("total"))
-        .drop("shared")
+        .agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
+        .join(sets.select("doc_id", total.alias("total"), F.size("shingles").alias("of")), "doc_id")
+        .where((F.col("weight") >= least * F.col("total")) | (F.col("n") >= least * F.col("of")))
+        .select("doc_id", "total")
     )
 
 
@@ -192,8 +197,9 @@ def _further_links(suspects: DataFrame, texts: DataFrame, likeness: Likeness) ->
     not once per band. Only the strays outside that class look for partners. They are dealt to the
     rows of a grid and all members to its columns.
     """
-    members = _contested(suspects).withColumn("crowd", F.col("largest.class_id"))
-    members = materialize(members.select("crowd", "doc_id", "class_id", "total").distinct(), "crowds")
+    crowd = F.col("largest.class_id").alias("crowd")
+    members = _contested(suspects).select(crowd, "doc_id", "class_id", "total")
+    members = materialize(members.distinct(), "crowds")
     stray, weight = F.col("class_id") != F.col("crowd"), F.col("total") + TEXT_OVERHEAD
     grids = members.groupBy("crowd").agg(
         F.ceil(F.sum(F.when(stray, weight)) / likeness.cell_weight).alias("rows"),
@@ -207,8 +213,8 @@ def _further_links(suspects: DataFrame, texts: DataFrame, likeness: Likeness) ->
 
         return F.transform(F.sequence(F.lit(0), F.col(across) - 1), place)
 
-    offered = dealt("columns", "rows", seeks=False)
-    places = F.when(stray, F.concat(dealt("rows", "columns", seeks=True), offered)).otherwise(offered)
+    seeking, offered = dealt("rows", "columns", seeks=True), dealt("columns", "rows", seeks=False)
+    places = F.when(stray, F.concat(seeking, offered)).otherwise(offered)
     cells = (
         salted_join(members, grids, ["crowd"], "inner", "doc_id")
         .join(texts, "doc_id")
@@ -232,7 +238,7 @@ def _link_cell(cell: pa.Table, likeness: Likeness) -> pa.Table:
         flips = sketches[others] ^ sketches[text]
         distances = np.bitwise_count(flips[:, 0] | flips[:, 1]).sum(axis=1)
         others = others[distances <= likeness.max_sketch_distance()]
-        alike = others[sets.similarities(text, others) >= likeness.threshold - ROUNDING]
+        alike = others[likeness.reached_by(sets.similarities(text, others))]
         for linked in set(classes[alike]):
             links.append((classes[text], linked))
             classes[classes == linked] = classes[text]
@@ -243,14 +249,15 @@ def _confirm(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
     """The pairs whose texts reach the threshold, as a stored table."""
 
     def compare(*sides: pa.Array) -> pa.Array:
-        return pa.array(similarities(*[shingle_sets(side, likeness.width) for side in sides]))
+        sets = [shingle_sets(side, likeness.width) for side in sides]
+        return pa.array(likeness.reached_by(similarities(*sets)))
 
-    @F.arrow_udf("double")
+    @F.arrow_udf("boolean")
     def compare_texts(left: pa.Array, right: pa.Array) -> pa.Array:
         return in_slices(compare, left, right)
 
     pairs = materialize(pairs, "pairs")
-    alike = compare_texts("left.text", "right.text") >= likeness.threshold - ROUNDING
+    alike = compare_texts("left.text", "right.text")
     links = _with_both_ends(pairs, texts, probe=pairs).where(alike)
     return materialize(links.select("doc_id", "other"), "links")
 
@@ -271,8 +278,8 @@ def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _sketch_distance() -> Column:
     """The coordinates in which the sketches of `left` and `right` differ."""
-    words = COORDINATES // 64
-    flips = [F.col("left.sketch")[at].bitwiseXOR(F.col("right.sketch")[at]) for at in range(2 * words)]
+    left, right, words = F.col("left.sketch"), F.col("right.sketch"), COORDINATES // 64
+    flips = [left[at].bitwiseXOR(right[at]) for at in range(2 * words)]
     return sum(F.bit_count(flips[at].bitwiseOR(flips[words + at])) for at in range(words))
 
 

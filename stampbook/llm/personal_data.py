@@ -143,7 +143,8 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "local_phone",
-        r"[(0-9](?<![\w+(.-].)(?<![0-9] .)[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-]?[0-9]{4}(?![ .-]?[0-9])",
+        r"[(0-9](?<![\w+(.-].)(?<![0-9] .)"
+        r"[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-]?[0-9]{4}(?![ .-]?[0-9])",
         score=0.3,
         supporting="phone|call|tel|mobile|fax|telefon|téléphone|teléfono",
     ),
@@ -260,7 +261,7 @@ def _without(text: Column, spans: Column) -> Column:
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's spans as `kind:start:end`, with counts and a digest of the four main kinds."""
+    """Each document's spans as `kind:start:end`, and counts and a digest of the main kinds."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

@@ -55,7 +55,11 @@ def build_index(docs: DataFrame, folder: str, shard_postings: int = SHARD_POSTIN
 
 
 def search(
-    queries: DataFrame, folder: str, k: int = 10, bm25: Bm25 = Bm25(), block_terms: int = BLOCK_TERMS
+    queries: DataFrame,
+    folder: str,
+    k: int = 10,
+    bm25: Bm25 = Bm25(),
+    block_terms: int = BLOCK_TERMS,
 ) -> DataFrame:
     """For each `query_id`, the `rank`, `doc_id` and `score` of its best k documents in an index.
 
@@ -77,7 +81,8 @@ def search(
             (codes, lengths, (wanted, idf, terms / docs, bm25.k1, bm25.b))
         )
         ids = pa.table({"query": np.arange(len(block)), "query_id": block["query_id"]})
-        named = _search_in_waves(index, shared, k).join(F.broadcast(spark.createDataFrame(ids)), "query")
+        hits = _search_in_waves(index, shared, k)
+        named = hits.join(F.broadcast(spark.createDataFrame(ids)), "query")
         score = (F.col("score") * SCORE_UNIT).alias("score")
         named.select("query_id", "rank", "doc_id", score).write.mode("append").parquet(results)
         shared.destroy()
@@ -96,7 +101,8 @@ def _query_blocks(queries: DataFrame, block_terms: int) -> DataFrame:
     def query_terms(texts: pa.Array) -> pa.Array:
         return in_slices(distinct_terms, texts)
 
-    parsed = queries.select(F.col("query_id").cast("long"), query_terms(whole_text()).alias("terms"))
+    terms = query_terms(whole_text()).alias("terms")
+    parsed = queries.select(F.col("query_id").cast("long"), terms)
     size = F.expr("length(terms) div 8")
     parsed = materialize(parsed.distinct(), "queries").where(size > 0)
     summed = running_totals(parsed, [], ["query_id", "terms"], {"so_far": size})
@@ -139,7 +145,7 @@ def _search_shards(shards: DataFrame, block: Broadcast, known: Broadcast, k: int
         for shard in (row for batch in batches for row in batch.to_struct_array()):
             searcher = ShardSearcher(shard, *statistics)
             ids, scores = zip(*[searcher.top(q, k, floor) for q, floor in zip(queries, thresholds)])
-            thresholds = [found[-1] if len(found) == k else t for found, t in zip(scores, thresholds)]
+            thresholds = [top[-1] if len(top) == k else old for top, old in zip(scores, thresholds)]
             numbers = np.repeat(np.arange(len(queries)), list(map(len, ids)))
             hits = [numbers, np.concatenate(ids), np.concatenate(scores)]
             yield pa.record_batch(hits, ["query", "doc_id", "score"])

@@ -111,7 +111,7 @@ class ShardSearcher:
         self._index_long_lists()
 
     def _index_long_lists(self) -> None:
-        """Block maxima and lookup keys for the lists worth skipping: a posting per block or more."""
+        """Block maxima and lookup keys for the lists worth skipping, with a posting per block."""
         blocks = -(-len(self.doc_ids) // BLOCK_DOCS)
         long = np.flatnonzero(self._sizes >= blocks)
         self._row_of = np.full(len(self._sizes), -1)

@@ -45,14 +45,14 @@ def plain_log_likelihood(network: Gru, symbols) -> float:
 def plain_base(rows: list[tuple]) -> list[tuple]:
     texts = [[word.encode().lower() for word in words_of(text)] + [None] for _, _, text in rows]
     counts = Counter(token for row, text in zip(rows, texts) if not row[1] for token in text)
-    total = counts.total()
+    total, outcomes = counts.total(), len(counts) + 1
     return [
         (
             *row[:2],
             len(text),
             sum(token in counts for token in text),
             total,
-            math.fsum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in text),
+            math.fsum(math.log10((counts[token] + 1) / (total + outcomes)) for token in text),
         )
         for row, text in zip(rows, texts)
     ]

@@ -5,7 +5,15 @@ import pytest
 
 from stampbook.llm import mixing
 from stampbook.llm.mixing import allot, cycled_weights, measure_sizes, mix, plan_mix, source_mix
-from tests.llm.support import ODD_TEXTS, by_id, documents, table_rows, with_clashes, words_of
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    plain_targets,
+    table_rows,
+    with_clashes,
+    words_of,
+)
 from tests.support import bag, frame, listed
 
 SIZES = "doc_id long, source string, size long"
@@ -15,17 +23,6 @@ def weights(**by_source):
     return frame("source string, weight double", by_source.items())
 
 
-def plain_targets(sizes: dict, weights: dict, budget: float, epochs: float = 3) -> dict:
-    targets, open_sources = {}, set(sizes)
-    while open_sources:
-        level = (budget - sum(targets.values())) / sum(weights[name] for name in open_sources)
-        over = {name for name in open_sources if level * weights[name] > epochs * sizes[name]}
-        for name in over or open_sources:
-            targets[name] = min(level * weights[name], epochs * sizes[name])
-        open_sources -= set(targets)
-    return targets
-
-
 def test_excess_is_shared_again_until_no_source_is_over_its_cap():
     sizes = frame(SIZES, [(1, "a", 10), (2, "b", 120), (3, "c", 870), (4, "d", 0)])
     plan = plan_mix(sizes, weights(a=5, b=2, c=1, d=4))

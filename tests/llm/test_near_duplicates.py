@@ -34,15 +34,17 @@ def plain_shingles(text: str | None) -> dict:
     return {shingle: 1 + math.log(count) for shingle, count in counts.items()}
 
 
-def plain_similarity(left: dict, right: dict) -> float:
-    shared = sum(min(left[shingle], right[shingle]) for shingle in left.keys() & right.keys())
-    return shared and shared / (sum(left.values()) + sum(right.values()) - shared)
+def plain_similarities(left: dict, right: dict) -> tuple[float, float]:
+    common = left.keys() & right.keys()
+    shared = sum(min(left[shingle], right[shingle]) for shingle in common)
+    weighted = shared and shared / (sum(left.values()) + sum(right.values()) - shared)
+    return weighted, len(common) / (len(left) + len(right) - len(common))
 
 
 def plain_classes(texts: list) -> list[tuple]:
     sets, classes = list(map(plain_shingles, texts)), list(range(len(texts)))
     for one, other in combinations(range(len(texts)), 2):
-        if plain_similarity(sets[one], sets[other]) >= 0.8:
+        if max(plain_similarities(sets[one], sets[other])) >= 0.8:
             low, high = sorted((classes[one], classes[other]))
             classes = [low if id == high else id for id in classes]
     return list(enumerate(classes))
@@ -74,8 +76,8 @@ def test_similarities_equal_brute_force():
     draw = random.Random(0)
     left, right = ([" ".join(draw.choices("aAb", k=n % 40)) for n in range(200)] for _ in "lr")
     found = similarities(*[shingle_sets(pa.array(side), 5) for side in (left, right)])
-    expected = [plain_similarity(*map(plain_shingles, pair)) for pair in zip(left, right)]
-    assert found == pytest.approx(expected)
+    expected = [plain_similarities(*map(plain_shingles, pair)) for pair in zip(left, right)]
+    assert found.T == pytest.approx(np.array(expected))
 
 
 @pytest.mark.parametrize("links_per_task", [1000, 10])
@@ -106,13 +108,14 @@ def test_odd_and_long_texts_and_a_tie_with_the_threshold():
     long = prose(0, 400_000)
     texts = [*ODD_TEXTS, "ONE", long, long + " more", long[:20_000] + prose(1, 20_000)]
     texts += [prose(2, 104), prose(2, 84), prose(3, 104), prose(3, 83)]
+    texts += [prose(4, 100), f"{prose(4, 100)} {prose(4, 45)}"]
     classes = bag(near_duplicate_classes(documents(texts)))
     assert classes == bag(plain_classes(texts))
-    assert {(2, 0), (8, 3), (10, 9), (11, 11), (13, 12), (15, 15)} <= set(classes)
+    assert {(2, 0), (8, 3), (10, 9), (11, 11), (13, 12), (15, 15), (17, 16)} <= set(classes)
 
 
 def test_one_row_of_each_class_stays_despite_repeats_null_ids_and_clashes():
-    rows = [(id, text, None, None, None) for id, text in [(2, "a"), (1, "a"), (3, "b"), (None, "a")]]
+    rows = [(id, text, None, None, None) for id, text in zip([2, 1, 3, None], "aaba")]
     docs = with_clashes(frame(DOCUMENTS, rows + rows[:2]), "class_id", "digest", "row", "n")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and bag(kept) == bag(listed(docs)[1:4])

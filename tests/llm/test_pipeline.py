@@ -1,17 +1,34 @@
 """The address in these tests is made up."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import cycle
 
 import pytest
 
 from corpus_pipeline import STAGES, run
 from stampbook.llm.corpus import read_documents
 from stampbook.storage.scratch import materialize
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, prose, table_rows, with_clashes
+from tests.llm.support import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    by_id,
+    plain_targets,
+    prose,
+    table_rows,
+    with_clashes,
+    words_of,
+)
 from tests.support import bag, frame, listed
 
 
+def sizes_by_source(docs) -> dict[str, list[int]]:
+    sizes = defaultdict(list)
+    for source, text in listed(docs, "source", "text"):
+        sizes[source].append(len(words_of(text)))
+    return sizes
+
+
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, medium):
     tables = [read_documents(spark, medium)]
     for name, stage in STAGES:
@@ -27,7 +44,11 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, medium):
     assert redacted.keys() == single.keys() and redacted != single
     assert not any(re.search(r"\w@\w", row["text"]) for row in redacted.values())
     assert all(row["n_chars"] == len(row["text"]) for row in redacted.values())
-    assert set(bag(mixed).values()) == {1, 2, 3} and set(bag(mixed)) < set(bag(tables[3]))
+    assert 1 < max(bag(mixed).values()) <= 3 and set(bag(mixed)) < set(bag(tables[3]))
+    offered, taken = sizes_by_source(tables[3]), sizes_by_source(mixed)
+    sizes = {source: sum(offered[source]) for source in sorted(offered)}
+    targets = plain_targets(sizes, dict(zip(sizes, cycle([5, 2, 1]))), sum(sizes.values()))
+    assert all(abs(sum(taken[name]) - targets[name]) <= max(offered[name]) / 2 for name in sizes)
     assert bag(tokens.where("round_trip"), "doc_id") == bag(mixed, "doc_id")
 
 

@@ -28,7 +28,8 @@ def plain_search(docs: list[tuple], queries: list[tuple], k: int) -> list[tuple]
         terms, scores = set(plain_terms(text)), []
         for id, counts, length in counted:
             damping = 1.2 * (0.25 + 0.75 * length / mean)
-            gains = [idf[t] * 2.2 * counts[t] / (counts[t] + damping) for t in counts.keys() & terms]
+            common = counts.keys() & terms
+            gains = [idf[term] * 2.2 * counts[term] / (counts[term] + damping) for term in common]
             scores += [(-math.fsum(gains), id)] if gains else []
         hits += [(query_id, n, id, -score) for n, (score, id) in enumerate(sorted(scores)[:k], 1)]
     return hits
@@ -47,7 +48,8 @@ def zipf_texts(count: int, seed: int, longest: int = 120) -> list[str]:
 
 
 def shards_of(texts: list[str], postings: int) -> list[pa.RecordBatch]:
-    return list(build_shards([pa.record_batch({"doc_id": range(len(texts)), "text": texts})], postings))
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    return list(build_shards([batch], postings))
 
 
 @pytest.mark.parametrize("partitions, k", [(1, 1), (30, 7)])
@@ -90,7 +92,7 @@ def test_odd_and_long_texts_repeats_and_clashes(tmp_path):
     assert_same_hits(found, plain_search([*rows, rows[3]], queries, 10))
 
 
-@pytest.mark.parametrize("texts, queries", [([], ["a"]), ([None], ["a"]), (["a"], []), (["a"], ["b"])])
+@pytest.mark.parametrize("texts, queries", [("", "a"), ([None], "a"), ("a", ""), ("a", "b")])
 def test_nothing_to_find(tmp_path, texts, queries):
     build_index(documents(texts), f"{tmp_path}/index")
     assert search(frame(QUERIES, enumerate(queries)), f"{tmp_path}/index").collect() == []
