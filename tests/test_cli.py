@@ -190,3 +190,20 @@ def test_receipts_with_another_separator_are_not_checked_as_if_they_had_pipes(ro
     with pytest.raises(SystemExit):
         run(root, "check-receipts", root / "quarantine", "--config", root / "commas.toml")
     assert "pipe-delimited" in capsys.readouterr().err
+
+
+def test_a_release_is_what_the_audit_reads_and_archiving_does_not_change_it(spark, root, tmp_path):
+    write(tmp_path / "own.toml", f'staging = "{tmp_path}/s"', f'warehouse.path = "{tmp_path}/w"')
+
+    def run_apart(*arguments, on=13):
+        configs = [f"--config={root}/site.toml", f"--config={tmp_path}/own.toml"]
+        main([*map(str, arguments), *configs, f"--run-date={day(on)}"])
+
+    for number in (12, 13):
+        run_apart("ingest", on=number)
+    run_apart("archive", tmp_path / "archive", day(13))
+    run_apart("release")
+    with pytest.raises(SystemExit):
+        run_apart("release", on=12)
+    run_apart("audit")
+    assert bag(spark.read.parquet(f"{tmp_path}/archive/SB"), "ins_dt") == {(day(12),): 2}

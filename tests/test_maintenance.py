@@ -17,6 +17,8 @@ from stampbook.maintenance.transactions import merge_delivery, transaction_table
 from stampbook.snapshot import Snapshot
 from stampbook.star.dimensions import registration_dim
 from stampbook.star.fact import transaction_fact
+from stampbook.storage import files
+from stampbook.storage.scratch import shared_root
 from stampbook.storage.staging import Staging
 from tests.support import (
     DAY,
@@ -166,6 +168,13 @@ def test_erasure_touches_nothing_if_too_many_would_go(with_a_departure):
     assert with_a_departure.read(ADDRESSES).count() == 2
 
 
+def test_erasure_leaves_no_list_of_the_departed_behind(spark, with_a_departure):
+    work = f"{shared_root(spark)}/stampbook"
+    before = files.names(spark, work)
+    erase_departed(with_a_departure)
+    assert files.names(spark, work) == before
+
+
 def test_erasure_notices_ids_that_remain(with_a_departure, monkeypatch):
     monkeypatch.setattr(with_a_departure, "rewrite", lambda *_: None)
     with pytest.raises(ErasureIncomplete):

@@ -1,6 +1,8 @@
 from bisect import bisect_left, bisect_right
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from stampbook.feeds import ADDRESSES, RECEIPTS
 from stampbook.plans.addresses import work_collection
@@ -11,7 +13,7 @@ from stampbook.quality.integer_casts import conversion_outcomes
 from stampbook.quality.receipt_lines import judge_receipt_lines, stage_sound_receipts
 from stampbook.quality.reconciliation import control_totals
 from stampbook.quality.star_audit import audit_tables
-from stampbook.quality.transaction_ids import extract_key_ranges, id_gaps, key_ranges
+from stampbook.quality.transaction_ids import extract_key_ranges, gap_pieces, id_gaps, key_ranges
 from stampbook.snapshot import Snapshot
 from stampbook.sources.lines import LINES_SCHEMA
 from stampbook.storage.staging import Staging
@@ -22,6 +24,7 @@ from tests.support import (
     frame,
     lines,
     listed,
+    physical_plan,
     receipt,
     receipts,
     registration,
@@ -159,3 +162,23 @@ def test_the_audit_counts_each_kind_of_damage(like_a_cluster):
         ("RTL_TXN_FCT", "repeated_key", 4, 2, False),
         ("RTL_TXN_FCT", "unregistered_consumer", 4, 2, False),
     ]
+
+
+def test_gaps_across_buckets_equal_those_of_sorted_ids(like_a_cluster):
+    random = Random(0)
+    edges = [sign * 2**bits * n for sign in (1, -1) for bits in (21, 42, 60) for n in range(4)]
+    drawn = [random.choice(edges) + random.randint(-3, 3) for _ in range(100)]
+    known, mentioned = set(drawn[:30]), set(drawn[30:])
+    ids = sorted(known)
+    expected = [
+        (low + 1, high - 1, high - low - 1, sum(low < id < high for id in mentioned))
+        for low, high in zip(ids, ids[1:])
+        if high > low + 1
+    ]
+    found = id_gaps(frame("id long", zip(known)), frame("id long", zip(mentioned)))
+    assert bag(found) == bag(expected)
+
+
+def test_ids_are_shuffled_twice_to_find_their_gaps(spark):
+    ids = spark.range(10).withColumn("id", F.col("id") * 3)
+    assert physical_plan(gap_pieces(ids, ids)).count("Exchange") == 2

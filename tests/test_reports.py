@@ -1,5 +1,8 @@
 from datetime import date, datetime, timedelta
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from stampbook.reports import estimates
 from stampbook.reports.activity import daily_active_members
 from stampbook.reports.points import points_ledger, unspent_by_month
@@ -7,6 +10,7 @@ from stampbook.reports.products import products_bought_together
 from stampbook.reports.profiles import consumer_profiles
 from stampbook.reports.rfm import rfm_scores
 from stampbook.sql_fragments import CURRENT_TRANSACTIONS
+from stampbook.storage.scratch import materialize
 from tests.support import (
     DAY,
     NOON,
@@ -19,6 +23,7 @@ from tests.support import (
     receipts,
     registration,
     registrations,
+    shuffled_rows,
     sql_rows,
     transaction,
     transactions,
@@ -36,6 +41,24 @@ def test_the_ledger_uses_corrections_and_breaks_ties_by_id():
     ]
 
 
+def test_the_ledger_shuffles_its_entries_twice_and_splits_a_hot_card(spark, like_a_cluster):
+    count, hot = 40_000, F.col("id") % 2 == 0
+    columns = {
+        "app_transaction_id": F.col("id"),
+        "internal_member_id": F.when(hot, "guest").otherwise((F.col("id") % 999).cast("string")),
+        "transaction_point_value": (F.col("id") % 7 - 3).cast("int"),
+        "activity_timestamp": F.col("activity_timestamp") + F.make_dt_interval(F.col("id") % 101),
+    }
+    sales = spark.range(count).crossJoin(transactions(transaction(0))).withColumns(columns)
+    sales = materialize(sales.drop("id"), "sales")
+    in_order = Window.partitionBy("internal_member_id").orderBy("activity_timestamp", sales[0])
+    totals = F.count("*").over(in_order), F.sum("transaction_point_value").over(in_order)
+    ledger = points_ledger(sales)
+    assert bag(ledger, ledger[0], "entry_no", "balance") == bag(sales, sales[0], *totals)
+    assert max(bag(ledger, F.spark_partition_id(), F.col("entry_no") > 0).values()) < 0.35 * count
+    assert shuffled_rows(ledger) < 2.05 * count
+
+
 def test_spending_uses_a_members_own_oldest_points_whenever_it_happens():
     entries = [("A", 1, -15), ("A", 2, 10), ("A", 3, 10), ("B", 2, 5), ("C", 3, 1), ("C", 4, -50)]
     rows = [
