@@ -8,7 +8,8 @@ does. So `</turn>` becomes `<\/turn>`, the step can be undone, and all other tex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stampbook.llm.chat_layouts import LAYOUTS, Layouts, as_record, canonical_turns
+from stampbook.llm.chat_layouts import LAYOUTS, Layouts, canonical_turns
+from stampbook.llm.corpus import whole_text
 from stampbook.llm.expressions import offsets
 
 OPEN, BODY, CLOSE = "<turn>", "<text>", "</turn>"
@@ -22,7 +23,7 @@ def format_chats(
 ) -> DataFrame:
     """The `formatted` text and the `loss_mask` of each `conv_id` and `part`.
 
-    A row of `records` has a `conv_id`, a `position` in it, and a JSON `record` of one or many
+    A row of `records` has a `conv_id`, a `position` in it, and a `record` of one or many
     turns in any of the `layouts`. A part covers `records_per_part` consecutive positions, so a
     long conversation spreads over many tasks; its text is that of its parts in order. The mask
     lists the `start` and `end` of each assistant text, in code points of the part.
@@ -96,7 +97,7 @@ def read_trained_text(formatted: Column, loss_mask: Column) -> Column:
 
 def turn_records(conversations: DataFrame) -> DataFrame:
     """A table of `conv_id`, `turn`, `role` and `text` as input for `format_chats`."""
-    record = as_record("role", "text").alias("record")
+    record = F.struct(whole_text("role").alias("role"), whole_text().alias("text")).alias("record")
     return conversations.select("conv_id", F.col("turn").alias("position"), record)
 
 

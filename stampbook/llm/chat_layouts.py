@@ -1,4 +1,4 @@
-"""Turning JSON records of many layouts into canonical turns, in Spark's own functions.
+"""Turning records of many layouts into canonical turns, in Spark's own functions.
 
 The nested field paths of a record are hashed into a fingerprint, and the fingerprint selects a
 declarative mapping. Fields that no mapping names are left out of it, so metadata does no harm.
@@ -82,16 +82,18 @@ LAYOUTS: Layouts = {
 
 
 def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
-    """Each row with the `fingerprint` of its JSON `record`, its `layout` and its `turns`.
+    """Each row with the `fingerprint` of its `record`, its `layout` and its `turns`.
 
-    A null role or text is empty. A record that is null, is not JSON or fits no layout stays, with
-    a null layout and no turns, so that its fingerprint can be looked into. Repeated rows stay, an
-    empty table stays empty, and input columns of the three names are replaced.
+    A record is a struct, a variant or JSON text; Spark parses the last only if no string in it is
+    over 20 million characters. A null role or text is empty. A record that is null, unparsed or of
+    no layout stays, with a null layout and no turns, so that it can be looked into. Repeated rows
+    stay, an empty table stays empty, and input columns of the three names are replaced.
     """
     known = sorted({path for steps in layouts.values() for step in steps for path in step.paths()})
     depth = max(path.count(".") + path.count("[]") + 1 for path in known)
     names = F.create_map(*[F.lit(part) for pair in fingerprints(layouts).items() for part in pair])
-    parsed = F.try_parse_json("record")
+    ((_, kind),) = records.select("record").dtypes
+    parsed = {"string": F.try_parse_json, "variant": F.col}.get(kind, F.to_variant_object)("record")
 
     def fingerprint(record: Column) -> Column:
         paths = F.array_intersect(F.lit(known), _field_paths(record, None, depth))
@@ -111,11 +113,6 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
     )
 
 
-def as_record(*columns: str) -> Column:
-    """Typed columns as a JSON record. Nulls are written, since they are part of the layout."""
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
-
-
 def fingerprints(layouts: Layouts) -> dict[str, str]:
     """The layout of each fingerprint; a layout has one for each choice of its optional fields."""
     names: dict[str, str] = {}

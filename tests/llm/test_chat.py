@@ -105,6 +105,11 @@ def test_nulls_ties_repeats_and_a_very_long_text():
     assert digests(frame(TURNS, [])).collect() == []
 
 
+def test_a_turn_too_long_for_the_json_parser_is_kept():
+    turns = frame(TURNS, [(1, 0, "assistant", "a" * 21_000_000)])
+    assert listed(digests(turns), "n_turns", "loss_chars") == [(1, 21_000_000)]
+
+
 def test_a_long_conversation_is_formatted_in_parts():
     rows = [(1, turn, "assistant", str(turn)) for turn in range(1000)]
     parts = format_chats(turn_records(frame(TURNS, rows)), records_per_part=300)
