@@ -14,8 +14,7 @@ from stampbook.storage import files
 
 IDS_PER_PART_BITS = 24
 MAX_PARTS = 4096
-
-_VERSION = "_version-"
+VERSIONS_PER_FOLDER = 256
 
 # For each part, the numbered folders that hold it: its whole rows, then the changes since.
 Layout = dict[int, list[int]]
@@ -54,8 +53,11 @@ class KeyedTable:
 
     def version(self) -> int:
         """The last version written, or -1 if there is none."""
-        written = files.names(self.spark, self.folder, f"{_VERSION}*")
-        return max((int(name.removeprefix(_VERSION)) for name in written), default=-1)
+        versions = f"{self.folder}/_versions"
+        for group in reversed(files.names(self.spark, versions)):
+            if written := files.names(self.spark, f"{versions}/{group}", "[0-9]*"):
+                return max(map(int, written))
+        return -1
 
     def parts_of(self, rows: DataFrame) -> set[int]:
         """The parts that rows with the key columns fall in."""
@@ -134,11 +136,13 @@ class KeyedTable:
     def _path(self, part: int, slot: int) -> str:
         return f"{self.folder}/rows/part={part}/slot={slot}"
 
+    def _listing(self, version: int) -> str:
+        return f"{self.folder}/_versions/{version // VERSIONS_PER_FOLDER:08d}/{version}"
+
     def _commit(self, layout: Layout, version: int) -> None:
-        listing = json.dumps(sorted(layout.items()))
-        files.write_text(self.spark, f"{self.folder}/{_VERSION}{version}", listing)
+        files.write_text(self.spark, self._listing(version), json.dumps(sorted(layout.items())))
 
     def _layout(self) -> Layout:
         if (version := self.version()) < 0:
             return {}
-        return dict(json.loads(files.read_text(self.spark, f"{self.folder}/{_VERSION}{version}")))
+        return dict(json.loads(files.read_text(self.spark, self._listing(version))))
