@@ -71,7 +71,8 @@ def test_only_complete_addresses_reach_the_collection(spark, staging):
     collection = work_collection(spark)
     delivery = frame(LINES_SCHEMA, lines(sound, "\t", *reasons))
     append_sound_addresses(delivery, collection, staging, DAY)
-    assert listed(collection.read(spark)) == [('s"1', " ", "Äsh", "12", "1234567")]
+    ((document_id, *fields),) = listed(collection.read(spark))
+    assert len(document_id) == 24 and fields == ['s"1', " ", "Äsh", "12", "1234567"]
     assert dict(listed(staging.read(ADDRESSES), "line_text", "reason")) == reasons
 
 
