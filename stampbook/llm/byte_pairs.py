@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampbook.llm.corpus import read_documents, whole_text
+from stampbook.llm.corpus import read_documents, use_small_batches, whole_text
 from stampbook.llm.expressions import once
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -41,6 +41,7 @@ class BytePairCodec:
     def __init__(
         self, spark: SparkSession, rank_file: str | None = None, chunk_chars: int = CHUNK_CHARS
     ):
+        use_small_batches(spark)
         ranks = read_ranks(rank_file or Path(os.environ["TOKENIZER_DIR"], RANK_FILE))
         self._chunk_chars = chunk_chars
         self._splitting, self._unsplit = (

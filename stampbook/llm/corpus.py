@@ -9,6 +9,7 @@ from stampbook.operators.joins import estimated_bytes
 WORD = r"[^\x20\x09-\x0D]+"
 # Spark does not split files into smaller pieces than this.
 SMALLEST_SPLIT_BYTES = 4 << 20
+BATCH_BYTES = 8 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,6 +25,16 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand Python tasks `BATCH_BYTES` at a time, unless the session has a size of its own.
+
+    With Spark's default, eight times that, each worker keeps hundreds of megabytes. The setting
+    must outlast the call, since results are computed only when they are used.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(name, spark.conf.get(name, str(BATCH_BYTES)))
+
+
 def whole_text(column: str = "text") -> Column:
     """The text as every operator reads it: null is empty, and broken UTF-8 is U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))

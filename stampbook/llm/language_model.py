@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from stampbook.llm.corpus import in_fold, read_documents, whole_text
+from stampbook.llm.corpus import in_fold, read_documents, use_small_batches, whole_text
 from stampbook.llm.gru import END, Gru
 from stampbook.llm.words import (
     as_binaries,
@@ -94,6 +94,7 @@ def score_documents(
     learn from, the untrained network scores. Repeated rows and null ids stay and each counts, an
     empty table gives no rows, and other input columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     held_out = held_out.eqNullSafe(True).alias("held_out")
     docs = docs.select("doc_id", held_out, whole_text().alias("text"))
     counts = materialize(_token_counts(docs.where(~F.col("held_out"))), "token-counts")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stampbook.llm.corpus import read_documents, whole_text
+from stampbook.llm.corpus import read_documents, use_small_batches, whole_text
 from stampbook.llm.darts import SetComparer, shingle_sets, signatures, similarities
 from stampbook.llm.link_classes import link_classes
 from stampbook.llm.lookups import join_ids
@@ -71,6 +71,7 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     links. Repeated rows stay; rows without an id link nothing and have no class; different texts
     under one id may join their classes. An empty table gives no rows; other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     signed = materialize(_signed(docs, likeness), "signatures")
     texts = signed.dropna(subset="doc_id").groupBy("digest")

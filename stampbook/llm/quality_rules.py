@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampbook.llm.corpus import read_documents, whole_text
+from stampbook.llm.corpus import read_documents, use_small_batches, whole_text
 from stampbook.llm.lookups import annotate, group_key
 from stampbook.llm.quantiles import merge, quantiles, sketch
 from stampbook.llm.words import Words, in_slices, mix, split_words
@@ -90,6 +90,7 @@ def measure(docs: DataFrame) -> DataFrame:
     def count_texts(texts: pa.Array) -> pa.Array:
         return in_slices(_counts, texts)
 
+    use_small_batches(docs.sparkSession)
     counted = docs.select("doc_id", "lang", "source", count_texts(whole_text()).alias("counts"))
     words = F.col("n_words")
     failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)

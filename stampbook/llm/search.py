@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stampbook.llm.corpus import read_documents, whole_text
+from stampbook.llm.corpus import read_documents, use_small_batches, whole_text
 from stampbook.llm.wand import SCORE_UNIT, SHARD_SCHEMA, ShardSearcher, build_shards, postings_of
 from stampbook.llm.words import as_binaries, from_binaries, in_slices
 from stampbook.operators.running import running_totals
@@ -49,6 +49,7 @@ def build_index(docs: DataFrame, folder: str, shard_postings: int = SHARD_POSTIN
     text counts as a document and is never found. Each of repeated rows is indexed, rows without a
     `doc_id` are not, and other columns are ignored. An empty table gives an empty index.
     """
+    use_small_batches(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).dropna()
     shards = rows.mapInArrow(lambda batches: build_shards(batches, shard_postings), SHARD_SCHEMA)
     shards.write.parquet(folder)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampbook.llm.corpus import in_fold, read_documents, read_table, whole_text
+from stampbook.llm.corpus import in_fold, read_documents, read_table, use_small_batches, whole_text
 from stampbook.llm.lookups import join_ids
 from stampbook.llm.words import (
     GOLDEN,
@@ -93,6 +93,7 @@ class ToxicityModel:
         return docs.where(self._score(docs.sparkSession) < threshold)
 
     def _score(self, spark: SparkSession) -> Column:
+        use_small_batches(spark)
         effects = self.weights * feature_values(self.features)
         sparse = spark.sparkContext.broadcast((self.features, effects))
 
@@ -123,6 +124,7 @@ def train_toxicity(
     text count once, so no group of them outweighs the rest or fills a learner. Without examples
     the model is only an intercept that rejects nothing.
     """
+    use_small_batches(docs.sparkSession)
     labels = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
     labels = labels.agg(F.max("toxic").cast("int").alias("toxic"))
     labelled = join_ids(docs.select("doc_id", whole_text().alias("text")), labels, "inner")
