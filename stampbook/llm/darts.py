@@ -57,6 +57,8 @@ def shingle_sets(texts: pa.Array, width: int) -> WeightedSets:
     A shingle that occurs n times weighs 1 + ln n: repeats count, but a line that is repeated a
     hundred times does not outweigh the text around it.
     """
+    if len(texts) > SLICE_ROWS:
+        raise ValueError(f"Keys can number {SLICE_ROWS} texts at a time, not {len(texts)}.")
     words = split_words(pc.ascii_lower(texts))
     padded = np.maximum(words.lengths, width)
     hashes = np.zeros(padded.sum(), np.uint64)

@@ -83,6 +83,26 @@ class Vocabulary:
         return DISCOUNT * (self.distinct - named) + 1
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """A stored table of all token `counts`, the frequent part of it, and the trained network."""
+
+    counts: DataFrame
+    vocabulary: Vocabulary
+    network: Gru
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """The columns of `score_documents` for further documents, which all count as held out."""
+        return _scores(self, _encode(_texts(docs, F.lit(True)), self.vocabulary))
+
+
+def train_language_model(
+    docs: DataFrame, settings: ModelSettings = ModelSettings()
+) -> LanguageModel:
+    """Learn from the whole `text` of every row, for instance of a corpus known to be good."""
+    return _fit(_texts(docs, F.lit(False)), settings)[0]
+
+
 def score_documents(
     docs: DataFrame, held_out: Column, settings: ModelSettings = ModelSettings()
 ) -> DataFrame:
@@ -94,17 +114,30 @@ def score_documents(
     learn from, the untrained network scores. Repeated rows and null ids stay and each counts, an
     empty table gives no rows, and other input columns are ignored.
     """
+    model, encoded = _fit(_texts(docs, held_out), settings)
+    return _scores(model, encoded)
+
+
+def _texts(docs: DataFrame, held_out: Column) -> DataFrame:
     use_small_batches(docs.sparkSession)
     held_out = held_out.eqNullSafe(True).alias("held_out")
-    docs = docs.select("doc_id", held_out, whole_text().alias("text"))
-    counts = materialize(_token_counts(docs.where(~F.col("held_out"))), "token-counts")
+    return docs.select("doc_id", held_out, whole_text().alias("text"))
+
+
+def _fit(texts: DataFrame, settings: ModelSettings) -> tuple[LanguageModel, DataFrame]:
+    """The model of the texts that are not held out, and all texts as it has encoded them."""
+    learnt = ~F.col("held_out")
+    counts = materialize(_token_counts(texts.where(learnt)), "token-counts")
     vocabulary = _vocabulary(counts, settings)
-    encoded = materialize(_encode(docs, vocabulary), "symbols")
-    network = _train(encoded.where(~F.col("held_out")), vocabulary, settings)
+    encoded = _encode(texts, vocabulary)
+    network = _train(encoded.where(learnt), vocabulary, settings)
+    return LanguageModel(counts, vocabulary, network), encoded
+
 
-    scored = encoded.withColumn("network", _log10_likelihood(docs.sparkSession, network))
-    rare = _rare_word_sums(encoded, counts, vocabulary)
-    joined = scored.join(rare, "row", "left")
+def _scores(model: LanguageModel, encoded: DataFrame) -> DataFrame:
+    vocabulary = model.vocabulary
+    scored = encoded.withColumn("network", _log10_likelihood(encoded.sparkSession, model.network))
+    joined = scored.join(_rare_word_sums(encoded, model.counts, vocabulary), "row", "left")
 
     def summed(name: str) -> Column:
         return F.col(name) + F.coalesce(f"rare_{name}", F.lit(0))
@@ -190,7 +223,7 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     row = F.monotonically_increasing_id().alias("row")
     encoded = docs.withColumn("encoded", encode_texts("text"))
-    return encoded.select(row, "doc_id", "held_out", "encoded.*")
+    return materialize(encoded.select(row, "doc_id", "held_out", "encoded.*"), "symbols")
 
 
 def _rare_word_sums(encoded: DataFrame, counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:

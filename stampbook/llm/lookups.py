@@ -44,5 +44,10 @@ def join_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how)
 
 
+def drop_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose `doc_id` is not among these, with their columns in the same order."""
+    return join_ids(rows, ids.select("doc_id"), "left_anti").select(rows["*"])
+
+
 def _named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from stampbook.llm.corpus import read_documents, use_small_batches, whole_text
 from stampbook.llm.darts import SetComparer, shingle_sets, signatures, similarities
 from stampbook.llm.link_classes import link_classes
-from stampbook.llm.lookups import join_ids
+from stampbook.llm.lookups import drop_ids, join_ids
 from stampbook.llm.words import as_lists, in_slices, mix
 from stampbook.operators.joins import SkewedRows, never_broadcast, salted_join
 from stampbook.session import shuffle_partitions
@@ -102,13 +102,13 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     classed = near_duplicate_classes(docs, likeness).dropna().groupBy("doc_id")
     ids = classed.agg(F.expr("bool_or(doc_id = class_id) AS stays"), F.count("*").alias("n"))
     surplus = materialize(ids.where(~F.col("stays") | (F.col("n") > 1)), "surplus")
-    kept = join_ids(docs, surplus.select("doc_id"), "left_anti")
+    kept = drop_ids(docs, surplus)
     repeated = surplus.where("stays").select("doc_id")
-    if not repeated.isEmpty():
-        first = F.min_by(F.struct("*"), whole_text()).alias("row")
-        once = join_ids(docs, repeated, "left_semi").groupBy("doc_id").agg(first)
-        kept = kept.union(once.select("row.*"))
-    return kept.select([f"`{name}`" for name in docs.columns])
+    if repeated.isEmpty():
+        return kept
+    rows = docs.select("doc_id", whole_text().alias("text"), F.struct("*").alias("row"))
+    once = join_ids(rows, repeated, "left_semi").groupBy("doc_id")
+    return kept.union(once.agg(F.min_by("row", "text").alias("row")).select("row.*"))
 
 
 def _signed(docs: DataFrame, likeness: Likeness) -> DataFrame:

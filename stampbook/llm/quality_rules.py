@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook.llm.corpus import read_documents, use_small_batches, whole_text
-from stampbook.llm.lookups import annotate, group_key
+from stampbook.llm.lookups import annotate, drop_ids, group_key
 from stampbook.llm.quantiles import merge, quantiles, sketch
 from stampbook.llm.words import Words, in_slices, mix, split_words
 from stampbook.operators.joins import salted_join
@@ -83,6 +83,15 @@ def judge_quality(
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
 
 
+def keep_good(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """The documents, unchanged, that `judge_quality` did not reject.
+
+    They are matched by `doc_id`, so rows that share an id go together and rows without one stay.
+    """
+    rejected = materialize(judged.where(~F.col("kept")).select("doc_id").distinct(), "rejected")
+    return drop_ids(docs, rejected)
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """Each document's `COUNTS` and `base_failed`, beside its id, language and source."""
 

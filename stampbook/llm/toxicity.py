@@ -79,6 +79,16 @@ class ToxicityModel:
     features: np.ndarray
     weights: np.ndarray
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the weights to a new Parquet folder."""
+        weights = pa.table({"feature": self.features, "weight": self.weights})
+        spark.createDataFrame(weights).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        weights = spark.read.parquet(folder).toArrow()
+        return cls(weights["feature"].to_numpy(), weights["weight"].to_numpy())
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row with the `score` of its whole `text`: the chance that it is toxic.
 

@@ -8,7 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from stampbook.llm.gru import END, Gru
-from stampbook.llm.language_model import ModelSettings, document_likelihoods, score_documents
+from stampbook.llm.language_model import (
+    ModelSettings,
+    document_likelihoods,
+    score_documents,
+    train_language_model,
+)
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, table_rows, with_clashes, words_of
 from tests.support import bag, listed
 
@@ -82,9 +87,9 @@ def test_the_gradient_equals_finite_differences(network):
 
 
 def test_averaged_shards_learn_word_order():
-    texts = ["a b c d " * 10, "d c b a " * 10] + ["a b c d " * 10] * 1500
     settings = replace(QUICK, tokens_per_shard=15_000)
-    scored = by_id(score_documents(documents(texts), F.col("doc_id") < 2, settings))
+    model = train_language_model(documents(["a b c d " * 10] * 1500), settings)
+    scored = by_id(model.score(documents(["a b c d " * 10, "d c b a " * 10])))
     assert scored[0]["base_score"] == pytest.approx(scored[1]["base_score"])
     assert 3 * scored[0]["score"] > scored[0]["base_score"] > scored[1]["score"]
 

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from stampbook.llm.quality_rules import COUNTS, document_quality, judge_quality, measure
+from stampbook.llm.quality_rules import COUNTS, document_quality, judge_quality, keep_good, measure
 from stampbook.llm.quantiles import RELATIVE_ERROR, merge, quantiles, sketch
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, table_rows, with_clashes, words_of
 from tests.support import bag, frame, listed
@@ -61,7 +61,9 @@ def test_odd_texts_repeats_clashes_and_empty_tables():
     good = documents([prose(0, 80)], first_id=100)
     docs = with_clashes(documents(ODD_TEXTS).union(good).union(good), "kept", "n_words", "counts")
     expected = [(id, False) for id in range(len(ODD_TEXTS))] + [(100, True)] * 2
-    assert bag(judge_quality(docs), "doc_id", "kept") == bag(expected)
+    judged, id_last = judge_quality(docs), docs.select("text", "kept", "doc_id")
+    assert bag(judged, "doc_id", "kept") == bag(expected)
+    assert listed(keep_good(id_last, judged)) == [(prose(0, 80), "clash", 100)] * 2
     assert listed(judge_quality(documents([None])), "outliers", "kept") == [([], False)]
     assert judge_quality(documents([])).collect() == []
 

@@ -10,6 +10,7 @@ from stampbook.llm.toxicity import (
     PAIR_VALUE,
     THRESHOLD,
     Ftrl,
+    ToxicityModel,
     text_features,
     toxicity_scores,
     train_toxicity,
@@ -74,6 +75,12 @@ def test_several_learners_give_a_sparse_model_that_reads_whole_texts(model):
     assert len(model.features) < 50
 
 
+def test_a_saved_model_scores_the_same(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    texts = ["grumpf", around(1, "")]
+    assert scores(ToxicityModel.load(spark, f"{tmp_path}/model"), texts) == scores(model, texts)
+
+
 def test_skip_grams_tell_what_single_words_cannot():
     model = trained_on(lambda id: f"you x{id} turnip", lambda id: f"turnip x{id} you", count=2000)
     rude, polite = scores(model, [around(7000, "you old turnip"), around(7000, "turnip for you")])
