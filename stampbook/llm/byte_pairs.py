@@ -58,24 +58,12 @@ class BytePairCodec:
         text is encoded in chunks, with the same result. Repeated rows stay, an empty table stays
         empty, and input columns of the two names are replaced.
         """
-        splitting, unsplit, chunk_chars = self._splitting, self._unsplit, self._chunk_chars
-
-        def chunk_ids(chunk: str) -> bytes:
-            if len(chunk) <= MATCHER_CHARS:
-                ids = splitting.value.encode_ordinary(chunk)
-            else:
-                matches = regex.findall(SPLIT_PATTERN, chunk)
-                ids = [token for match in matches for token in unsplit.value.encode_ordinary(match)]
-            return np.array(ids, ID_TYPE).tobytes()
 
         @F.arrow_udf("binary")
         def encode_texts(texts: pa.Array) -> pa.Array:
-            chunked = (safe_chunks(text.as_py(), chunk_chars) for text in texts)
-            return pa.array([b"".join(map(chunk_ids, chunks)) for chunks in chunked], pa.binary())
+            return self._encoded(texts)
 
-        encoded = docs.withColumn("token_ids", once(encode_texts(whole_text())))
-        count = (F.length("token_ids") / ID_TYPE.itemsize).cast("long")
-        return encoded.withColumn("n_tokens", count)
+        return _counted(docs.withColumn("token_ids", once(encode_texts(whole_text()))))
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Each row with the bytes of its `token_ids` as `decoded`; null ids give no bytes.
@@ -83,15 +71,45 @@ class BytePairCodec:
         The result is binary, since ids cut from a longer run may end within a character. An id
         that the vocabulary lacks is an error.
         """
-        vocabulary = self._splitting
 
         @F.arrow_udf("binary")
         def decode_ids(runs: pa.Array) -> pa.Array:
-            ids = (np.frombuffer(run.as_py() or b"", ID_TYPE).tolist() for run in runs)
-            return pa.array(list(map(vocabulary.value.decode_bytes, ids)), pa.binary())
+            return self._decoded(runs)
 
         return encoded.withColumn("decoded", decode_ids("token_ids"))
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """The same as `decode(encode(docs))`, with one Python worker per task instead of two."""
+
+        @F.arrow_udf("token_ids binary, decoded binary")
+        def encode_texts(texts: pa.Array) -> pa.Array:
+            ids = self._encoded(texts)
+            return pa.StructArray.from_arrays([ids, self._decoded(ids)], ["token_ids", "decoded"])
+
+        both = docs.withColumn("token_ids", once(encode_texts(whole_text())))
+        parts = {name: F.col("token_ids")[name] for name in ("token_ids", "decoded")}
+        return _counted(both.withColumns(parts))
+
+    def _encoded(self, texts: pa.Array) -> pa.Array:
+        chunked = (safe_chunks(text.as_py(), self._chunk_chars) for text in texts)
+        return pa.array([b"".join(map(self._chunk_ids, chunks)) for chunks in chunked], pa.binary())
+
+    def _chunk_ids(self, chunk: str) -> bytes:
+        if len(chunk) <= MATCHER_CHARS:
+            ids = self._splitting.value.encode_ordinary(chunk)
+        else:
+            matches = map(self._unsplit.value.encode_ordinary, regex.findall(SPLIT_PATTERN, chunk))
+            ids = [token for match in matches for token in match]
+        return np.array(ids, ID_TYPE).tobytes()
+
+    def _decoded(self, runs: pa.Array) -> pa.Array:
+        ids = (np.frombuffer(run.as_py() or b"", ID_TYPE).tolist() for run in runs)
+        return pa.array(list(map(self._splitting.value.decode_bytes, ids)), pa.binary())
+
+
+def _counted(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", (F.length("token_ids") / ID_TYPE.itemsize).cast("long"))
+
 
 def read_ranks(rank_file: str | Path) -> dict[bytes, int]:
     """A rank file has one line per token: its bytes in base 64, and its id."""
@@ -110,8 +128,8 @@ def safe_chunks(text: str, chunk_chars: int) -> Iterator[str]:
 
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes they decode to."""
-    codec = BytePairCodec(spark)
-    return codec.decode(codec.encode(read_documents(spark, data_dir))).select(
+    both_ways = BytePairCodec(spark).round_trip(read_documents(spark, data_dir))
+    return both_ways.select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -7,7 +7,7 @@ Scoring is a plain map with the few remaining weights broadcast.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,23 +17,15 @@ from pyspark.sql import functions as F
 
 from stampbook.llm.corpus import in_fold, read_documents, read_table, use_small_batches, whole_text
 from stampbook.llm.lookups import join_ids
-from stampbook.llm.words import (
-    GOLDEN,
-    as_binaries,
-    from_binaries,
-    in_slices,
-    mix,
-    split_terms,
-    tally,
-    text_slices,
-)
+from stampbook.llm.words import as_binaries, in_slices, split_terms
 
 # Single words hash into the lower half of the features and pairs, which would drown them, into the
 # upper. A model holds at most this many weights.
 FEATURE_BITS = 22
 FEATURES, FIRST_PAIR, INTERCEPT = 1 << FEATURE_BITS, 1 << FEATURE_BITS - 1, 0
-# Pairs are of neighbours, and of words with one or two skipped between them.
-PAIR_DISTANCES = (1, 2, 3)
+# Pairs are of neighbours, and of words with one or two skipped between them. Each distance has its
+# own odd factor for the first word's hash.
+PAIRS = {1: 0x9E3779B1, 2: 0x85EBCA77, 3: 0xC2B2AE3D}
 # A word is in six pairs; at full value they would take the weight that belongs to it.
 PAIR_VALUE = 0.25
 # The intercept learns faster and is penalised less, or common words would stand in for it.
@@ -57,11 +49,11 @@ class Ftrl:
         shrunk = sums.clip(-self.l1, self.l1) - sums
         return shrunk / (norms / self.alpha + (self.beta / self.alpha + self.l2))
 
-    def fit(self, examples: list[tuple[np.ndarray, int]]) -> np.ndarray:
-        """All weights, from the distinct features and the label of each example."""
+    def fit(self, examples: Callable[[], Iterable[tuple[np.ndarray, int]]]) -> "ToxicityModel":
+        """Learn from `examples()`, which gives each one's distinct features and label."""
         state = np.zeros(FEATURES, [("sum", np.float32), ("norm", np.float32)])
         for _ in range(self.epochs):
-            for features, label in examples:
+            for features, label in examples():
                 own, values = state.take(features), feature_values(features)
                 weights = self.weights(own["sum"], own["norm"])
                 gradient = (_logistic(weights @ values) - label) * values
@@ -69,7 +61,8 @@ class Ftrl:
                 own["sum"] += gradient - (norms - own["norm"]) / self.alpha * weights
                 own["norm"] = norms
                 state.put(features, own)
-        return self.weights(state["sum"], state["norm"])
+        kept = np.union1d(np.flatnonzero(np.abs(state["sum"]) > self.l1), [INTERCEPT])
+        return ToxicityModel(kept, self.weights(state["sum"][kept], state["norm"][kept]))
 
 
 @dataclass(frozen=True)
@@ -111,11 +104,11 @@ class ToxicityModel:
         def score_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             dense = np.zeros(FEATURES, np.float32)
             dense.put(*sparse.value)
-            weighted = dense != 0
 
             def scores(texts: pa.Array) -> pa.Array:
-                owners, features = text_features(*_term_hashes(texts), among=weighted)
-                return pa.array(_logistic(np.bincount(owners, dense[features], len(texts))))
+                terms, lengths = _term_hashes(texts)
+                features = map(text_features, np.split(terms, np.cumsum(lengths)[:-1]))
+                return pa.array(_logistic(np.array([dense[f].sum(dtype=float) for f in features])))
 
             return (in_slices(scores, texts) for texts in batches)
 
@@ -148,10 +141,13 @@ def train_toxicity(
         return in_slices(lambda part: as_binaries(*_term_hashes(part)), texts)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if examples := [example for batch in batches for example in _examples(batch)]:
-            weights = optimizer.fit(examples)
-            kept = np.union1d(np.flatnonzero(weights), [INTERCEPT])
-            yield pa.record_batch({"feature": kept, "weight": weights[kept]})
+        # Features are made anew in each epoch, since they take four times the room of terms.
+        held = [(row["terms"], row["toxic"]) for batch in batches for row in batch.to_pylist()]
+        if held:
+            own = optimizer.fit(
+                lambda: ((text_features(np.frombuffer(terms, np.uint32)), y) for terms, y in held)
+            )
+            yield pa.record_batch({"feature": own.features, "weight": own.weights})
 
     examples = labelled.select(hash_terms("text").alias("terms"), "toxic").distinct()
     sums = (
@@ -168,24 +164,13 @@ def train_toxicity(
     return ToxicityModel(sums["feature"].to_numpy(), sums["weight"].to_numpy() / active_learners)
 
 
-def text_features(
-    terms: np.ndarray, lengths: np.ndarray, among: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and a feature of it, in order.
-
-    `terms` are the hashed terms of texts of these `lengths`. `among` masks the features wanted.
-    """
-    texts = np.arange(len(lengths))
-    owners, terms = np.repeat(texts, lengths), mix(terms.astype(np.uint64))
-    shift = 65 - FEATURE_BITS
-    found = [(texts, np.full_like(texts, INTERCEPT)), (owners, (terms >> shift).view(np.int64))]
-    for distance in PAIR_DISTANCES:
-        pairs = (terms[:-distance] * (2 * distance + 1) + terms[distance:]) * GOLDEN >> shift
-        within = owners[:-distance] == owners[distance:]
-        found.append((owners[distance:][within], pairs.view(np.int64)[within] + FIRST_PAIR))
-    keys = np.concatenate([owner << FEATURE_BITS | features for owner, features in found])
-    keys, _ = tally(keys if among is None else keys[among[keys & FEATURES - 1]])
-    return keys >> FEATURE_BITS, (keys & FEATURES - 1).astype(np.int32)
+def text_features(terms: np.ndarray) -> np.ndarray:
+    """The distinct features of a text, in order, from the 32-bit hashes of its terms."""
+    shift = 33 - FEATURE_BITS
+    pairs = [terms[:-distance] * factor + terms[distance:] for distance, factor in PAIRS.items()]
+    parts = np.uint32([INTERCEPT]), terms >> shift, np.concatenate(pairs) >> shift | FIRST_PAIR
+    features = np.sort(np.concatenate(parts))
+    return features[np.append(True, features[1:] != features[:-1])].astype(np.intp)
 
 
 def feature_values(features: np.ndarray) -> np.ndarray:
@@ -199,13 +184,6 @@ def _term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return terms.hashes().astype(np.uint32), terms.lengths
 
 
-def _examples(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, int]]:
-    for part in text_slices(batch["terms"]):
-        owners, features = text_features(*from_binaries(batch["terms"][part], np.uint32))
-        per_text = np.split(features, np.flatnonzero(np.diff(owners)) + 1)
-        yield from zip(per_text, batch["toxic"][part].to_pylist(), strict=True)
-
-
 def _logistic(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)
 

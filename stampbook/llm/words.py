@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 # Tasks work on this much text at a time, whatever the size of Spark's batches.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 14
 # Quotes, dashes and stops outside ASCII, which are trimmed from the ends of terms.
 TYPOGRAPHIC_MARKS = "«»‹›‘’‚“”„–—…¡¿·、。，"

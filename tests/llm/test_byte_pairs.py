@@ -76,5 +76,6 @@ def test_the_corpus_is_encoded_once_and_decoded_once(spark, medium, library):
         digests = [sha256(data).hexdigest() for data in (packed(ids), row["text"].encode())]
         expected.append((row["doc_id"], len(ids), *digests))
     result = token_round_trips(spark, medium)
-    assert physical_plan(result).count("encode_texts(") == 1
+    plan = physical_plan(result)
+    assert plan.count("encode_texts(") == plan.count("ArrowEvalPython") == 1
     assert bag(result) == bag(expected)

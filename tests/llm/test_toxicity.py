@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from stampbook.llm.toxicity import (
+    FEATURES,
     FIRST_PAIR,
     PAIR_VALUE,
     THRESHOLD,
@@ -16,6 +17,7 @@ from stampbook.llm.toxicity import (
     train_toxicity,
     training_labels,
 )
+from stampbook.llm.words import mix
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, table_rows, with_clashes
 from tests.support import bag, frame, listed
 
@@ -58,12 +60,14 @@ def test_the_optimizer_follows_the_published_update():
             g = error * x[i]
             z[i] += g - (math.sqrt(n[i] + g * g) - math.sqrt(n[i])) / ftrl.alpha * weight(i)
             n[i] += g * g
-    assert ftrl.fit(examples)[features] == pytest.approx(list(map(weight, features)), abs=1e-5)
+    fitted, weights = ftrl.fit(lambda: examples), np.zeros(FEATURES)
+    weights[fitted.features] = fitted.weights
+    assert weights[features] == pytest.approx(list(map(weight, features)), abs=1e-5)
 
 
 def test_features_are_words_and_near_pairs_within_one_text():
-    owners, _ = text_features(np.arange(1, 8, dtype=np.uint32), np.array([5, 0, 2]))
-    assert np.bincount(owners).tolist() == [1 + 5 + 4 + 3 + 2, 1, 1 + 2 + 1]
+    counts = [len(text_features(np.uint32(mix(np.arange(n, dtype=np.uint64))))) for n in (5, 0, 2)]
+    assert counts == [1 + 5 + 4 + 3 + 2, 1, 1 + 2 + 1]
 
 
 def test_several_learners_give_a_sparse_model_that_reads_whole_texts(model):
