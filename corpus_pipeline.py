@@ -40,9 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids in place of its text, and whether they decode to that text again."""
-    codec = BytePairCodec(spark)
     intact = (F.col("decoded") == whole_text().cast("binary")).alias("round_trip")
-    decoded = codec.decode(codec.encode(docs))
+    decoded = BytePairCodec(spark).round_trip(docs)
     return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", intact)
 
 
