@@ -3,6 +3,9 @@
 Each stage takes `(spark, docs, sf_dir)` and works on all that the one before kept. Its result is
 written as Parquet and read again, so no lineage reaches across stages. All but the last return the
 columns of `documents`.
+
+Every stage reads whole texts of any length and turns an empty table into an empty one. Further
+columns, whatever their names, pass unchanged through all stages but the last.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,28 +21,45 @@ from stampbook.storage.scratch import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove what a classifier, trained on the folder's labels, rejects. No labels, no removal."""
+    """Remove what a classifier, trained on the folder's labels, rejects.
+
+    A score on the threshold is rejected. A null text is scored as an empty one, and repeated rows
+    share their fate. Without usable labels nothing is removed.
+    """
     return train_toxicity(docs, training_labels(spark, sf_dir)).keep_clean(docs)
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class of near copies; null and empty texts are one class."""
+    """Keep the smallest id of each class of near copies.
+
+    Null and empty texts are one class. Of repeated rows one stays; rows without an id all do.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and bring `n_chars` up to date. A null text stays null."""
+    """Replace personal data by its kind, and bring `n_chars` up to date.
+
+    A null text stays null and has 0 characters. Spans that overlap go as one. No row is removed.
+    """
     return redact(docs).withColumn("n_chars", F.length(whole_text()).cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their weights. Copies keep their id."""
+    """Repeat or leave out documents until the sources have their weights.
+
+    Copies keep their id, and rows with the same id share their fate. A null source is the last
+    source, and null and empty texts have size 0.
+    """
     sizes = measure_sizes(docs)
     return mix(docs, plan_mix(sizes, cycled_weights(sizes)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids in place of its text, and whether they decode to that text again."""
+    """Each row's token ids in place of its text, and whether they decode to that text again.
+
+    Null and empty texts have no tokens. Repeated rows are each encoded.
+    """
     intact = (F.col("decoded") == whole_text().cast("binary")).alias("round_trip")
     decoded = BytePairCodec(spark).round_trip(docs)
     return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", intact)
