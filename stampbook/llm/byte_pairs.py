@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from stampbook.llm.corpus import read_documents, use_small_batches, whole_text
 from stampbook.llm.expressions import once
+from stampbook.llm.words import in_slices
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The pattern that the rank files were made with. No token spans two of its matches.
@@ -61,7 +62,7 @@ class BytePairCodec:
 
         @F.arrow_udf("binary")
         def encode_texts(texts: pa.Array) -> pa.Array:
-            return self._encoded(texts)
+            return in_slices(self._encoded, texts)
 
         return _counted(docs.withColumn("token_ids", once(encode_texts(whole_text()))))
 
@@ -74,18 +75,21 @@ class BytePairCodec:
 
         @F.arrow_udf("binary")
         def decode_ids(runs: pa.Array) -> pa.Array:
-            return self._decoded(runs)
+            return in_slices(self._decoded, runs.fill_null(b""))
 
         return encoded.withColumn("decoded", decode_ids("token_ids"))
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """The same as `decode(encode(docs))`, with one Python worker per task instead of two."""
 
-        @F.arrow_udf("token_ids binary, decoded binary")
-        def encode_texts(texts: pa.Array) -> pa.Array:
+        def both_ways(texts: pa.Array) -> pa.Array:
             ids = self._encoded(texts)
             return pa.StructArray.from_arrays([ids, self._decoded(ids)], ["token_ids", "decoded"])
 
+        @F.arrow_udf("token_ids binary, decoded binary")
+        def encode_texts(texts: pa.Array) -> pa.Array:
+            return in_slices(both_ways, texts)
+
         both = docs.withColumn("token_ids", once(encode_texts(whole_text())))
         parts = {name: F.col("token_ids")[name] for name in ("token_ids", "decoded")}
         return _counted(both.withColumns(parts))
@@ -103,7 +107,7 @@ class BytePairCodec:
         return np.array(ids, ID_TYPE).tobytes()
 
     def _decoded(self, runs: pa.Array) -> pa.Array:
-        ids = (np.frombuffer(run.as_py() or b"", ID_TYPE).tolist() for run in runs)
+        ids = (np.frombuffer(run.as_py(), ID_TYPE).tolist() for run in runs)
         return pa.array(list(map(self._splitting.value.decode_bytes, ids)), pa.binary())
 
 

@@ -71,7 +71,15 @@ def text_slices(*columns: pa.Array) -> Iterator[slice]:
 def in_slices(compute: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
     """Apply a function of these columns slice by slice, so that its arrays stay small."""
     parts = ([texts[part] for texts in columns] for part in text_slices(*columns))
-    return pa.concat_arrays([compute(*part) for part in parts])
+    result = pa.concat_arrays([compute(*part) for part in parts], pa.system_memory_pool())
+    release_memory()
+    return result
+
+
+def release_memory() -> None:
+    """Give freed memory back. A worker outlives its tasks, and would keep its peak for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
