@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampbook.operators.joins import HotKeys, SkewedRows, salted_join
+from stampbook.operators.joins import HotKeys, PartitionedRows, SkewedRows, salted_join
 from stampbook.snapshot import Snapshot
 from stampbook.storage.scratch import materialize
 
@@ -51,20 +51,22 @@ def _rings(flagged: DataFrame, links: DataFrame) -> list[DataFrame]:
 
     The links of a ring that has been followed lead nowhere new. They are dropped whenever such
     cards come to `DROP_SHARE` of the links, so every rewrite shrinks the table by a good part.
-    Between rewrites the rings are small, and go to the links instead of the links to them.
+    Between rewrites the links stay partitioned by card and by device, and the rings go to them.
     """
     rings, reached = [flagged], flagged.count()
     while reached:
         probe = HotKeys(links, ["loyalty_id"], ["mobile_uid"])
-        by_card = SkewedRows(links, ["loyalty_id"], "mobile_uid", probe)
-        by_device = SkewedRows(links, ["mobile_uid"], "loyalty_id", probe)
         first, allowance = len(rings) - 1, links.count() * DROP_SHARE
-        while reached and allowance >= 0:
-            rings.append(materialize(_next_ring(by_card, by_device, rings), "ring"))
-            allowance, reached = allowance - reached, rings[-1].count()
-        if reached:
-            followed = reduce(DataFrame.union, rings[first:-1])
-            links = materialize(by_card.join(followed, "left_anti"), "unused-links")
+        with (
+            PartitionedRows(links, ["loyalty_id"], "mobile_uid", probe) as by_card,
+            PartitionedRows(links, ["mobile_uid"], "loyalty_id", probe) as by_device,
+        ):
+            while reached and allowance >= 0:
+                rings.append(materialize(_next_ring(by_card, by_device, rings), "ring"))
+                allowance, reached = allowance - reached, rings[-1].count()
+            if reached:
+                followed = reduce(DataFrame.union, rings[first:-1])
+                links = materialize(by_card.join(followed, "left_anti"), "unused-links")
     return rings
 
 

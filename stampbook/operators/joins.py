@@ -11,8 +11,10 @@ identical rows spread too and a retried task deals its rows as before.
 
 import math
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import AbstractContextManager
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,9 +114,9 @@ class SkewedRows:
         if within_broadcast_limit(lookup):
             return self.rows.join(F.broadcast(lookup), self.on, how)
         if not self.hot_keys:
-            return self.rows.join(lookup, self.on, how)
+            return self._shuffled_join(self.rows, lookup, self.on, how)
         rows, lookup = self._salted(self.rows, lookup, "_salt")
-        return rows.join(lookup, [*self.on, "_salt"], how).drop("_salt")
+        return self._shuffled_join(rows, lookup, [*self.on, "_salt"], how).drop("_salt")
 
     def join_many(self, others: "DataFrame | SkewedRows", how: str = "inner") -> DataFrame:
         """Join with rows that may have dominant keys of their own."""
@@ -132,6 +134,11 @@ class SkewedRows:
         unmatched = self.join(other.rows.select(self.on).distinct(), "left_anti")
         return pairs.unionByName(unmatched, allowMissingColumns=True)
 
+    def _shuffled_join(
+        self, rows: DataFrame, lookup: DataFrame, keys: list[str], how: str
+    ) -> DataFrame:
+        return rows.join(lookup, keys, how)
+
     def _check(self, other: DataFrame, how: str, allowed: Sequence[str]) -> None:
         if how not in allowed:
             raise ValueError(f"This salted join is one of {allowed}, not {how!r}.")
@@ -152,6 +159,29 @@ class SkewedRows:
         return own.withColumn(name, one), never_broadcast(other.withColumn(name, each))
 
 
+class PartitionedRows(SkewedRows, AbstractContextManager):
+    """Stored rows that meet one lookup after another inside a `with` block.
+
+    The first lookup that is too large to broadcast has them shuffled and sorted. They then stay on
+    the executors' disks until the block ends, so only the lookups move. What is lost with an
+    executor is made again from the stored table.
+    """
+
+    _kept: DataFrame | None = None
+
+    def _shuffled_join(
+        self, rows: DataFrame, lookup: DataFrame, keys: list[str], how: str
+    ) -> DataFrame:
+        if self._kept is None:
+            dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+            self._kept = dealt.sortWithinPartitions(*keys).persist(StorageLevel.DISK_ONLY)
+        return self._kept.join(lookup, keys, how)
+
+    def __exit__(self, *_: object) -> None:
+        if self._kept is not None:
+            self._kept.unpersist()
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark exploded rows before a join: Spark estimates their size as if they were not exploded."""
     return rows.hint("merge")

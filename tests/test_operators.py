@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from stampbook.operators.components import connected_components, edges_by_shared_key
 from stampbook.operators.copies import add_stable_key, count_up
 from stampbook.operators.item_sets import frequent_sets
-from stampbook.operators.joins import SkewedRows, salted_join
+from stampbook.operators.joins import PartitionedRows, SkewedRows, salted_join
 from stampbook.operators.load_dates import load_calendar
 from stampbook.operators.near_texts import CROWD, near_texts
 from stampbook.operators.running import exact_medians, running_totals
 from stampbook.operators.versions import greatest_per_key
 from stampbook.session import scoped_conf
 from tests import brute_force
-from tests.support import bag, day, frame, listed, physical_plan
+from tests.support import bag, day, frame, listed, physical_plan, shuffled_rows
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -59,6 +59,19 @@ def test_keys_may_dominate_either_side_of_a_join(spark, skewed, how):
     assert bag(joined) == bag(skewed.join(others, "key", how))
 
 
+@pytest.mark.parametrize("key", ["key", "id"])
+def test_partitioned_rows_stay_in_place_while_lookups_come_and_go(skewed, key):
+    def lookup(*values):
+        return frame(skewed.select(key).schema, [(value,) for value in values])
+
+    with PartitionedRows(skewed, [key], "id") as placed:
+        assert bool(placed.hot_keys) == (key == "key")
+        assert bag(placed.join(lookup(0, 9))) == bag(skewed.join(lookup(0, 9), key))
+        assert shuffled_rows(placed.join(lookup(5, 13))) == 2
+        outliving = placed.join(lookup(5, 13))
+    assert shuffled_rows(outliving) > 10_000
+
+
 def test_salted_join_refuses_what_it_would_get_wrong(skewed):
     with pytest.raises(ValueError, match="one of"):
         salted_join(skewed, skewed, ["key"], "full", spread_by="id")
