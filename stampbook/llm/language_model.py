@@ -11,7 +11,7 @@ on from the same weights with a shard each, and their results are averaged.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,8 @@ HELD_OUT_FOLD = (2, 7)
 # The end of a text hashes like the empty word, which no text has.
 END_TOKEN = int(np.uint64(xxh3_64_intdigest(b"")).view(np.int64))
 OTHER = 1
+# Texts are stored with 16 bits per symbol.
+MAX_SYMBOLS = 1 << 16
 DISCOUNT = 0.75
 ENCODED = (
     "symbols binary, n_tokens long, n_known long, add_one double, own double, rare array<long>"
@@ -61,6 +63,10 @@ class ModelSettings:
     broadcast_words: int = 1 << 22
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if not OTHER < self.symbols <= MAX_SYMBOLS:
+            raise ValueError(f"A network has 2 to {MAX_SYMBOLS} symbols, not {self.symbols}.")
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -90,6 +96,23 @@ class LanguageModel:
     counts: DataFrame
     vocabulary: Vocabulary
     network: Gru
+    settings: ModelSettings
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the counts and the network to new Parquet tables in a folder."""
+        self.counts.write.parquet(f"{folder}/counts")
+        weights = {"bounds": self.network.bounds, "parameters": self.network.parameters}
+        network = pa.Table.from_pylist([asdict(self.settings) | weights])
+        spark.createDataFrame(network).write.parquet(f"{folder}/network")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        counts = spark.read.parquet(f"{folder}/counts")
+        stored = spark.read.parquet(f"{folder}/network").first().asDict()
+        bounds, parameters = np.array(stored.pop("bounds")), np.float32(stored.pop("parameters"))
+        settings = ModelSettings(**stored)
+        network = Gru(bounds, settings.units, parameters)
+        return cls(counts, _vocabulary(counts, settings), network, settings)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """The columns of `score_documents` for further documents, which all count as held out."""
@@ -131,7 +154,7 @@ def _fit(texts: DataFrame, settings: ModelSettings) -> tuple[LanguageModel, Data
     vocabulary = _vocabulary(counts, settings)
     encoded = _encode(texts, vocabulary)
     network = _train(encoded.where(learnt), vocabulary, settings)
-    return LanguageModel(counts, vocabulary, network), encoded
+    return LanguageModel(counts, vocabulary, network, settings), encoded
 
 
 def _scores(model: LanguageModel, encoded: DataFrame) -> DataFrame:

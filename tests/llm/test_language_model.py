@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stampbook.llm.gru import END, Gru
 from stampbook.llm.language_model import (
+    LanguageModel,
     ModelSettings,
     document_likelihoods,
     score_documents,
@@ -133,3 +134,19 @@ def test_the_model_beats_the_unigrams_on_held_out_documents(spark, medium):
     held = [row for row in scored if row["held_out"]]
     gain = sum(row["score"] - row["base_score"] for row in held)
     assert gain / sum(row["n_tokens"] for row in held) > 0.5
+
+
+def test_a_saved_model_scores_as_before(spark, tmp_path):
+    settings = ModelSettings(symbols=4, units=3, rounds=1, broadcast_words=25)
+    model = train_language_model(documents(ODD_TEXTS), settings)
+    model.save(spark, f"{tmp_path}/model")
+    loaded = LanguageModel.load(spark, f"{tmp_path}/model")
+    further = documents([*ODD_TEXTS, "a b unseen one"])
+    assert loaded.settings == settings
+    assert by_id(loaded.score(further)) == by_id(model.score(further))
+
+
+@pytest.mark.parametrize("symbols", [1, 65_537])
+def test_a_number_of_symbols_that_cannot_be_stored_is_refused(symbols):
+    with pytest.raises(ValueError, match="symbols"):
+        ModelSettings(symbols=symbols)
