@@ -1,13 +1,25 @@
 from datetime import timedelta
 from random import Random
 
+from stampbook.abuse import rings
 from stampbook.abuse.anomalies import TRAITS, anomaly_scores, member_anomaly_scores
 from stampbook.abuse.bursts import bursts
 from stampbook.abuse.resubmissions import repeated_baskets
 from stampbook.abuse.rings import distance_to_flagged
 from stampbook.snapshot import Snapshot
 from stampbook.sql_fragments import CURRENT_TRANSACTIONS
-from tests.support import NOON, bag, listed, receipt, receipts, sql_rows, transaction, transactions
+from stampbook.storage.scratch import materialize
+from tests.support import (
+    NOON,
+    bag,
+    listed,
+    receipt,
+    receipts,
+    shuffled_rows,
+    sql_rows,
+    transaction,
+    transactions,
+)
 
 
 def test_a_resubmission_needs_another_id_but_not_the_same_order():
@@ -46,6 +58,22 @@ def test_rings_follow_chains_and_busy_devices_to_the_nearest_flagged_card():
     assert bag(distance_to_flagged(receipts(*scans))) == bag(expected)
 
 
+def test_a_hop_shuffles_its_ring_and_not_the_links(like_a_cluster, monkeypatch):
+    moved = []
+
+    def measured(rows, label):
+        if label == "ring":
+            moved.append(shuffled_rows(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(rings, "materialize", measured)
+    scans = [receipt("1", f"c{n // 2}", device=f"d{(n + 1) // 2}") for n in range(4000)]
+    flag = receipt("1", "c0", status="FLAGGED")
+    found = distance_to_flagged(receipts(flag, *scans[:5], *scans[6:]))
+    assert bag(found, "loyalty_id", "hops") == bag([("c0", 0), ("c1", 1), ("c2", 2)])
+    assert len(moved) == 4 and max(moved) < 50
+
+
 def test_planted_abusers_rank_first_and_a_merely_busy_member_does_not():
     random, sales, scans = Random(0), [], []
 
