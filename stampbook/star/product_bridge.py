@@ -1,6 +1,6 @@
 """The bridge from transactions to products, which lets the fact be analysed by product."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook import sql_fragments as sql
@@ -13,17 +13,42 @@ from stampbook.storage.warehouse import publish, work_warehouse
 def product_bridge(receipts: DataFrame) -> DataFrame:
     """One row per transaction and product on its latest receipt, with quantity and first place.
 
-    Lists are unfolded after the receipt is chosen, so the one shuffle moves whole lists.
+    Lists are unfolded after the receipt is chosen, so the one shuffle moves whole lists. Products
+    are counted within each list, so a task never holds the unfolded rows of its other receipts.
     """
     listed = receipts.select(receipt_txn_id().alias("txn_id"), "ins_dt", "products").dropna()
     latest = greatest_per_key(listed, ["txn_id"], ["ins_dt", "products"])
-    entries = latest.select(
-        "txn_id", "ins_dt", F.posexplode(product_entries()).alias("place", "product")
+    # As columns of their own, these arrays are built once per receipt and not once per entry.
+    runs = latest.withColumn("entries", _sorted_entries()).withColumn("starts", _run_starts())
+    return runs.select("txn_id", F.inline(F.transform("starts", _counted_run)), "ins_dt")
+
+
+def _sorted_entries() -> Column:
+    """The list's products with their places, so ordered that a product's repeats form one run."""
+    placed = F.transform(
+        product_entries(),
+        lambda product, index: F.struct(product.alias("product"), (index + 1).alias("place")),
     )
-    return entries.groupBy("txn_id", "product").agg(
-        F.count("*").cast("int").alias("quantity"),
-        (F.min("place") + 1).alias("first_position"),
-        F.max("ins_dt").alias("ins_dt"),
+    return F.sort_array(placed)
+
+
+def _run_starts() -> Column:
+    """The indexes in `entries` at which another product begins."""
+
+    def is_start(index: Column) -> Column:
+        return ~F.get("entries", index).product.eqNullSafe(F.get("entries", index - 1).product)
+
+    return F.filter(F.transform("entries", lambda _, index: index), is_start)
+
+
+def _counted_run(start: Column, number: Column) -> Column:
+    """Product, quantity and first place of the run with this `number` in `starts`."""
+    first = F.get("entries", start)
+    end = F.coalesce(F.get("starts", number + 1), F.size("entries"))
+    return F.struct(
+        first.product.alias("product"),
+        (end - start).alias("quantity"),
+        first.place.alias("first_position"),
     )
 
 

@@ -148,6 +148,13 @@ def shuffled_rows(rows: DataFrame) -> int:
     return sum(metrics.apply("shuffleRecordsWritten").value() for metrics in exchanges)
 
 
+def peak_memory(rows: DataFrame) -> int:
+    """Compute the rows, and add up the most bytes that each task's sorts and hash tables held."""
+    rows.collect()
+    peaks = [node.metrics().get("peakMemory") for node in plan_nodes(rows)]
+    return sum(peak.get().value() for peak in peaks if peak.isDefined())
+
+
 def _struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 

@@ -16,6 +16,7 @@ from tests.support import (
     bag,
     day,
     listed,
+    peak_memory,
     receipt,
     receipts,
     registration,
@@ -105,6 +106,21 @@ def test_the_bridge_unfolds_the_latest_list():
     assert bag(product_bridge(receipts(*scans))) == bag([(1, "b", 2, 1, DAY), (1, "a", 1, 2, DAY)])
 
 
+def test_the_bridge_needs_no_more_memory_when_lists_unfold_into_more_rows(like_a_cluster):
+    def memory_with(distinct: int) -> int:
+        products = ",".join(f"p{n % distinct:03d}" for n in range(500))
+        scans = receipts(*[receipt(str(n), products=products) for n in range(200)])
+        return peak_memory(product_bridge(scans))
+
+    assert 0 < memory_with(distinct=500) <= memory_with(distinct=1)
+
+
+def test_the_bridge_counts_the_repeats_in_a_very_long_list():
+    products = ",".join(f"p{n % 40_000}" for n in range(100_000))
+    expected = [(1, f"p{n}", 3 if n < 20_000 else 2, n + 1, DAY) for n in range(40_000)]
+    assert bag(product_bridge(receipts(receipt("1", products=products)))) == bag(expected)
+
+
 def test_the_exported_fact_comes_back_with_markers_as_nulls(spark, snapshot):
     expected = [
         [None if value == "@NULL@" else value for value in row]
